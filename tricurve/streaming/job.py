@@ -1,15 +1,22 @@
 """What all streaming jobs share: starting, stopping and storing each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tricurve.runtime import cores
+from tricurve.sources.stored_table import StoredTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lives in RocksDB. A batch uploads only its changes, and does not look rows up merely to count them.
+_STORE = "spark.sql.streaming.stateStore"
+_STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @contextmanager
@@ -31,11 +38,13 @@ def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
 class StreamJob(ABC):
     """A streaming query whose progress, state and tables all live in one ``folder``.
 
-    After a stop, Spark repeats the unfinished batch under its old number. Tables skip a change whose name they
-    already hold, so the repeat only completes what is missing.
+    Each batch is merged into the table ``sink``, and further tables follow from what that merge wrote. After a stop,
+    Spark repeats the unfinished batch under its old number. Tables skip a change whose name they already hold, so
+    the repeat only completes what is missing.
     """
 
     output_mode = "update"
+    sink: StoredTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
@@ -44,13 +53,20 @@ class StreamJob(ABC):
     def changes(self, *streams: DataFrame) -> DataFrame:
         """The streaming plan: the rows that are new or changed in each batch."""
 
-    @abstractmethod
-    def store(self, batch: str, changes: DataFrame) -> None:
-        """Bring the tables up to date with the changes of one batch."""
+    def for_sink(self, batch: str, changes: DataFrame) -> DataFrame:
+        """The rows that the sink gets for the changes of one batch."""
+        return changes
+
+    def follow_up(self, batch: str) -> None:
+        """Bring further tables up to date, once the sink holds the batch."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result as it stands."""
+        return self.sink.read()
+
+    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> StoredTable:
+        """One of the job's tables."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
 
     def start(self, *streams: DataFrame, state_partitions: int | None = None, **trigger) -> StreamingQuery:
         """Start or resume the job, with a ``trigger`` such as ``processingTime="1 minute"``.
@@ -63,12 +79,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        state = {
-            "spark.sql.shuffle.partitions": str(state_partitions or cores(self.spark)),
-            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        }
-        with _settings(self.spark, state):
+        partitions = {"spark.sql.shuffle.partitions": str(state_partitions or cores(self.spark))}
+        with _settings(self.spark, _STATE_SETTINGS | partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:
@@ -76,10 +88,10 @@ class StreamJob(ABC):
         self.start(*streams, availableNow=True).awaitTermination()
 
     def _on_batch(self, changes: DataFrame, number: int) -> None:
-        # Counting runs every partition, which Spark needs to save the state even if all writes are skipped.
-        changes.persist()
-        try:
-            if changes.count():
-                self.store(f"batch-{number}", changes)
-        finally:
-            changes.unpersist()
+        batch = f"batch-{number}"
+        if self.sink.has(batch):
+            # Spark saves the state of a repeated batch only if its rows are consumed.
+            changes.write.format("noop").mode("append").save()
+        else:
+            self.sink.merge(batch, self.for_sink(batch, changes))
+        self.follow_up(batch)

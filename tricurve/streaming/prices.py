@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tricurve import feeds
 from tricurve.operators.filling import PRICE_DECIMALS, on_line
-from tricurve.sources.stored_table import StoredTable
 from tricurve.streaming.job import StreamJob
 
 
@@ -15,16 +14,15 @@ class LatestPrices(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "stock string, trade_date date, price double, correction_id bigint"
-        self.days = StoredTable(spark, f"{folder}/days", schema, key=["stock", "trade_date"])
-        self.latest = StoredTable(spark, f"{folder}/latest", schema, key=["stock"])
+        self.sink = self.table("days", schema, key=["stock", "trade_date"])
+        self.latest = self.table("latest", schema, key=["stock"])
 
     def changes(self, corrections: DataFrame) -> DataFrame:
         return feeds.last_notices(corrections)
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.days.merge(batch, changes)
-        touched = changes.select("stock").distinct()
-        standing = self.days.read(among=touched).where("price IS NOT NULL")
+    def follow_up(self, batch: str) -> None:
+        touched = self.sink.written_by(batch).select("stock").distinct()
+        standing = self.sink.read(among=touched).where("price IS NOT NULL")
         latest = standing.groupBy("stock").agg(F.expr("max(struct(trade_date, price, correction_id)) AS latest"))
         self.latest.merge(batch, latest.select("stock", "latest.*"), remove=touched)
 
@@ -40,20 +38,22 @@ class InterpolatedPrices(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        priced = "key string, day date, value double, batch string"
+        self.sink = self.table("priced", "key string, day date, value double, batch string", key=["key", "day"])
         filled = "stock string, trade_date date, price double, interpolated boolean"
-        self.priced = StoredTable(spark, f"{folder}/priced", priced, key=["key", "day"])
-        self.filled = StoredTable(spark, f"{folder}/filled", filled, key=["stock", "trade_date"])
+        self.filled = self.table("filled", filled, key=["stock", "trade_date"])
 
     def changes(self, prices: DataFrame) -> DataFrame:
         return feeds.daily_prices(prices)
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.priced.merge(batch, changes.withColumn("batch", F.lit(batch)))
-        history = self.priced.read(among=changes.select("key").distinct()).withColumn("changed", F.col("batch") == batch)
+    def for_sink(self, batch: str, changes: DataFrame) -> DataFrame:
+        return changes.withColumn("batch", F.lit(batch))
+
+    def follow_up(self, batch: str) -> None:
+        history = self.sink.read(among=self.sink.written_by(batch).select("key").distinct())
         following = F.lead(F.struct("day", "value", "changed")).over(Window.partitionBy("key").orderBy("day"))
         days = (
-            history.withColumn("next", following)
+            history.withColumn("changed", F.col("batch") == batch)
+            .withColumn("next", following)
             .where("changed OR next.changed")
             .selectExpr("*", "coalesce(datediff(next.day, day), 1) AS width")
             .selectExpr("*", "explode(sequence(0, width - 1)) AS along")

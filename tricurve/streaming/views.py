@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve import feeds
-from tricurve.runtime import together
 from tricurve.sources.raw_files import VIEW_LAYOUT, parse_lines
-from tricurve.sources.stored_table import StoredTable
 from tricurve.sources.tables import SCHEMAS
 from tricurve.streaming.job import StreamJob
 
@@ -18,17 +16,11 @@ class ViewFileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.records = StoredTable(spark, f"{folder}/records", VIEW_LAYOUT.schema)
+        self.sink = self.table("records", VIEW_LAYOUT.schema)
 
     def changes(self, lines: DataFrame) -> DataFrame:
         return parse_lines(lines, VIEW_LAYOUT).dropna().dropDuplicates()
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.records.merge(batch, changes)
-
-    def read(self) -> DataFrame:
-        return self.records.read()
-
 
 class DailyViews(StreamJob):
     """Keeps each article's total per day. Only the totals that a batch touches are written."""
@@ -36,18 +28,12 @@ class DailyViews(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "article string, view_day date, views bigint, n_rows bigint"
-        self.totals = StoredTable(spark, f"{folder}/totals", schema, key=["article", "view_day"])
+        self.sink = self.table("totals", schema, key=["article", "view_day"])
 
     def changes(self, view_log: DataFrame) -> DataFrame:
         by_day = feeds.counted_views(view_log).groupBy("article", F.expr("date(view_hour) AS view_day"))
         return by_day.agg(F.sum("views").alias("views"), F.count("*").alias("n_rows"))
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.totals.merge(batch, changes)
-
-    def read(self) -> DataFrame:
-        return self.totals.read()
-
 
 class LateViews(StreamJob):
     """Diverts the rows received after their day closed to ``late_rows``, and tallies both kinds per day.
@@ -57,31 +43,31 @@ class LateViews(StreamJob):
     """
 
     output_mode = "append"
-    _TALLIES = {
-        "timely_rows": "count_if(NOT late)",
-        "timely_views": "sum(IF(late, 0, views))",
-        "late_rows": "count_if(late)",
-        "late_views": "sum(IF(late, views, 0))",
-    }
 
     def __init__(self, spark: SparkSession, folder: str, open_days: int = 2):
         super().__init__(spark, folder)
         self.open_days = open_days
-        self.late_rows = StoredTable(spark, f"{folder}/late_rows", SCHEMAS["article_views"])
-        schema = ", ".join(["view_day date", *(f"{name} bigint" for name in self._TALLIES)])
-        self.tallies = StoredTable(spark, f"{folder}/tallies", schema)
+        log_row = SCHEMAS["article_views"]
+        self.sink = self.table("tallies", f"view_day date, late_row struct<{log_row}>, n_rows bigint, views bigint")
+        self.late_rows = self.table("late_rows", log_row)
 
     def changes(self, view_log: DataFrame) -> DataFrame:
-        late = f"datediff(date(received_at), date(view_hour)) >= {self.open_days} AS late"
-        return feeds.counted_views(view_log).selectExpr("*", "date(view_hour) AS view_day", late)
-
-    def store(self, batch: str, changes: DataFrame) -> None:
-        tallies = changes.groupBy("view_day").agg(*[F.expr(f"{sql} AS {name}") for name, sql in self._TALLIES.items()])
-        together(
-            self.spark,
-            lambda: self.late_rows.merge(batch, changes.where("late")),
-            lambda: self.tallies.merge(batch, tallies),
-        )
+        return feeds.counted_views(view_log)
+
+    def for_sink(self, batch: str, changes: DataFrame) -> DataFrame:
+        """One tally for each day's timely rows, and one for each late row."""
+        late = f"datediff(date(received_at), date(view_hour)) >= {self.open_days}"
+        marked = changes.selectExpr("date(view_hour) AS view_day", f"IF({late}, struct(*), NULL) AS late_row", "views")
+        return marked.groupBy("view_day", "late_row").agg(F.count("*").alias("n_rows"), F.sum("views").alias("views"))
+
+    def follow_up(self, batch: str) -> None:
+        self.late_rows.merge(batch, self.sink.written_by(batch).where("late_row IS NOT NULL").select("late_row.*"))
 
     def read(self) -> DataFrame:
-        return self.tallies.read().groupBy("view_day").agg(*[F.sum(name).alias(name) for name in self._TALLIES])
+        tallies = self.sink.read().withColumn("late", F.isnotnull("late_row"))
+        return tallies.groupBy("view_day").agg(
+            F.expr("sum(IF(late, 0, n_rows)) AS timely_rows"),
+            F.expr("sum(IF(late, 0, views)) AS timely_views"),
+            F.expr("sum(IF(late, n_rows, 0)) AS late_rows"),
+            F.expr("sum(IF(late, views, 0)) AS late_views"),
+        )

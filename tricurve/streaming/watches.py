@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tricurve import feeds
 from tricurve.functions.matrices import nullable, row_cosines
 from tricurve.operators.lookup import VectorLookup, attach_vectors
-from tricurve.runtime import checkpoint
+from tricurve.runtime import checkpoint, cores
 from tricurve.search.scoring import COMBINERS
-from tricurve.sources.stored_table import StoredTable
 from tricurve.streaming.daily import DAILY_KEY, DAILY_SCHEMA, daily_values_of_feeds
 from tricurve.streaming.job import StreamJob
 from tricurve.watches import WatchedSeries
@@ -26,16 +25,13 @@ class WatchAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, series: WatchedSeries, thresholds: Mapping[str, float]):
         super().__init__(spark, folder)
         self.series, self.thresholds = series, thresholds
-        self.alerts = StoredTable(spark, f"{folder}/alerts", "watch_id bigint, stock string, combiner string, score double")
+        self.sink = self.table("alerts", "watch_id bigint, stock string, combiner string, score double")
 
     def changes(self, watches: DataFrame) -> DataFrame:
         return watches
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.alerts.merge(batch, self.series.matches(changes, self.thresholds))
-
-    def read(self) -> DataFrame:
-        return self.alerts.read()
+    def for_sink(self, batch: str, changes: DataFrame) -> DataFrame:
+        return self.series.matches(changes, self.thresholds)
 
 
 def _points(history: pa.ListScalar) -> np.ndarray:
@@ -71,8 +67,8 @@ class RunningCosines(StreamJob):
         usable = watches.where("stock IS NOT NULL AND y1_article <> y2_article").where(F.col("combiner").isin(*COMBINERS))
         series = [f"named_struct('kind', '{kind}', 'key', {role}) AS {role}" for role, kind in self._ROLES.items()]
         self.watches = checkpoint(usable.selectExpr("watch_id", "combiner", *series))
-        self.daily = StoredTable(spark, f"{folder}/daily", DAILY_SCHEMA, DAILY_KEY)
-        self.scores = StoredTable(spark, f"{folder}/scores", "watch_id bigint, n_days bigint, score double", ["watch_id"])
+        self.sink = self.table("daily", DAILY_SCHEMA, DAILY_KEY)
+        self.scores = self.table("scores", "watch_id bigint, n_days bigint, score double", key=["watch_id"])
 
     def _by_series(self, watches: DataFrame) -> DataFrame:
         return watches.selectExpr("*", f"inline(array({', '.join(self._ROLES)}))")
@@ -84,13 +80,13 @@ class RunningCosines(StreamJob):
 
         return daily_values_of_feeds(watched(prices, "stock"), watched(view_log, "article"))
 
-    def store(self, batch: str, changes: DataFrame) -> None:
-        self.daily.merge(batch, changes)
-        touched = self._by_series(self.watches).join(changes.select("kind", "key").distinct(), ["kind", "key"])
-        affected = checkpoint(touched.select(*self.watches.columns).distinct())
-        days = self.daily.read(among=self._by_series(affected).select("kind", "key").distinct())
-        in_turns = "flatten(sort_array(collect_list(array(double(unix_date(day)), value)))) AS vec"
-        histories = VectorLookup(days.groupBy("kind", "key").agg(F.expr(in_turns)).selectExpr("struct(kind, key) key", "vec"))
+    def follow_up(self, batch: str) -> None:
+        touched = self.sink.written_by(batch).select("kind", "key").distinct()
+        mentions = self._by_series(self.watches).join(touched, ["kind", "key"]).select(*self.watches.columns)
+        affected = checkpoint(mentions.repartition(cores(self.spark), "watch_id").distinct())
+        days = self.sink.read(among=self._by_series(affected).select("kind", "key").distinct())
+        in_turns = F.expr("flatten(sort_array(collect_list(array(double(unix_date(day)), value)))) AS vec")
+        histories = VectorLookup(days.groupBy("kind", "key").agg(in_turns).selectExpr("struct(kind, key) key", "vec"))
         attached = attach_vectors(affected, **dict.fromkeys(self._ROLES, histories)).where("stock_vec IS NOT NULL")
         cosine = F.arrow_udf(_cosines_on_priced_days, "double")("combiner", *[f"{role}_vec" for role in self._ROLES])
         self.scores.merge(batch, attached.withColumns({"n_days": F.expr("size(stock_vec) DIV 2"), "score": cosine}))
