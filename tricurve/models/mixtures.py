@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tricurve.functions.matrices import divide, nullable, row_cosines, row_norms, to_matrix
 from tricurve.functions.vectors import vec_cosine, vec_is_zero
 from tricurve.operators.blocks import map_blocks
-from tricurve.operators.lookup import VectorLookup, attach_vectors
+from tricurve.operators.lookup import VectorLookup, attach_vectors, hot_keys, salted_join
 from tricurve.operators.ranking import top_per_group
-from tricurve.runtime import checkpoint
+from tricurve.runtime import checkpoint, cores
 
 # A candidate can still improve a fit if its cosine with what remains of the target is above this.
 _PULL = 1e-9
@@ -97,7 +97,7 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
         f"target {types['target']}, keys array<{types['key']}>, weights array<double>, "
         "remainder array<double>, residual double, tried bigint"
     )
-    attached = attach_vectors(working, target=targets, key=candidates)
+    attached = attach_vectors(working.repartition(cores(working.sparkSession), "target"), target=targets, key=candidates)
     return checkpoint(attached.groupBy("target").applyInArrow(fit, schema))
 
 
@@ -121,7 +121,8 @@ def nonnegative_mix(
         remainders = VectorLookup(improving.selectExpr("target AS key", "remainder AS vec"))
         others = attach_vectors(links.join(improving, "target", "left_semi"), target=remainders, key=candidates)
         pulls = others.select("target", "key", vec_cosine(F.col("target_vec"), F.col("key_vec")).alias("pull"))
-        promising = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], working_set).select("target", "key")
+        strongest = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], working_set)
+        promising = strongest.where(F.col("pull") > _PULL).select("target", "key")
         working = promising.union(improving.selectExpr("target", "explode(keys)")).distinct()
         fits.append(_fit_working_sets(working, targets, candidates))
         earlier = fits[-2].selectExpr("target", "residual AS earlier_residual")
@@ -130,4 +131,4 @@ def nonnegative_mix(
     best = top_per_group(reduce(DataFrame.union, fits).drop("remainder"), ["target"], ["residual"], 1)
     weights = best.selectExpr("target", "inline(arrays_zip(keys, weights)) AS (key, weight)")
     weighted = links.join(weights, ["target", "key"], "left").fillna(0.0, "weight")
-    return weighted.join(best.select("target", "residual"), "target")
+    return salted_join(weighted, best.select("target", "residual"), "target", hot_keys(links, "target"), ["key"])

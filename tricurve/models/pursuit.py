@@ -15,7 +15,7 @@ from tricurve.operators.ranking import top_per_group
 from tricurve.operators.vectors import nonzero_vectors
 from tricurve.runtime import checkpoint, together
 from tricurve.search.grid import Cell, single_grid
-from tricurve.search.scoring import slices
+from tricurve.search.scoring import CANCELLATION, slices
 
 # Given all candidates of a cell, returns the function that scores them (columns) for some targets (rows) in
 # view of each target's picks so far (targets x picks x steps). NaN rules a candidate out.
@@ -86,7 +86,7 @@ def _cosine_of_mean(candidates: np.ndarray) -> Callable[[np.ndarray, np.ndarray]
         joint = apart + 2 * totals @ candidates.T
         scores = divide(np.vecdot(targets, totals)[:, None] + targets @ candidates.T, np.sqrt(np.abs(joint)))
         # A candidate that nearly cancels the basket is added up directly, to keep its precision.
-        cancelling = joint < 1e-3 * apart
+        cancelling = joint < CANCELLATION * apart
         for row in np.flatnonzero(cancelling.any(axis=1)):
             scores[row, cancelling[row]] = row_cosines(targets[row], totals[row] + candidates[cancelling[row]])
         return scores

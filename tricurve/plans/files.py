@@ -54,14 +54,14 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_stock_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the price files into gap-free daily series of the studied market, and return the folder's rows."""
     folder = new_work_folder(spark, "stock-series")
-    prepare_price_files(spark, unpack_lines(spark, data_dir, "price_lines"), folder, mode="overwrite")
+    prepare_price_files(spark, unpack_lines(spark, data_dir, "price_lines"), folder, overwrite=True)
     return read_series_csv(spark, folder, "double").toDF("stock", "rn", "price")
 
 
 def prepare_article_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the view files into daily series with zeros on silent days, and return the folder's rows."""
     folder = new_work_folder(spark, "article-series")
-    prepare_view_files(spark, unpack_lines(spark, data_dir, "view_lines"), folder, mode="overwrite")
+    prepare_view_files(spark, unpack_lines(spark, data_dir, "view_lines"), folder, overwrite=True)
     return read_series_csv(spark, folder, "bigint").toDF("article", "rn", "views")
 
 
@@ -71,7 +71,7 @@ def export_series_files(spark: SparkSession, data_dir: str, single_file: bool =
 
     def export(kind: str) -> DataFrame:
         series = numbered_series(spark, data_dir, kind).where("key <> '' AND step IS NOT NULL")
-        write_series_csv(series, f"{folder}/{kind}", mode="overwrite", single_file=single_file)
+        write_series_csv(series, f"{folder}/{kind}", overwrite=True, single_file=single_file)
         read_back = read_series_checked(spark, f"{folder}/{kind}", dict(series.dtypes)["value"])
         return read_back.selectExpr(f"'{kind}' AS kind", "key AS series", "step AS rn", "double(value) AS value")
 

@@ -108,6 +108,13 @@ LAST_NOTICES = """last_notices AS (
     WHERE stock IS NOT NULL AND trade_date IS NOT NULL AND (withdrawn OR isfinite(price))
     QUALIFY row_number() OVER (PARTITION BY stock, trade_date ORDER BY received_at DESC, correction_id DESC) = 1)"""
 
+CORRECTED_DAYS = (
+    DAILY_PRICES,
+    LAST_NOTICES,
+    """corrected AS (FROM last_notices
+                     UNION ALL SELECT *, NULL FROM daily_prices ANTI JOIN last_notices USING (stock, trade_date))""",
+)
+
 COUNTED_VIEWS = """counted_views AS (
     SELECT DISTINCT *, view_hour::DATE AS view_day FROM article_views
     WHERE article IS NOT NULL AND view_hour IS NOT NULL AND views IS NOT NULL)"""

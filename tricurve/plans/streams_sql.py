@@ -1,6 +1,7 @@
 """Expected final results of the jobs in ``streams``, computed in one go."""
 
 from tricurve.plans.inputs_sql import (
+    CORRECTED_DAYS,
     COUNTED_VIEWS,
     DAILY_PRICES,
     LAST_NOTICES,
@@ -8,9 +9,13 @@ from tricurve.plans.inputs_sql import (
     TUNED_THRESHOLD,
     VIEW_RECORDS,
     WATCHES,
+    complete_vectors,
     cosine,
+    interpolated,
     rounded,
     statement,
+    triples,
+    zero_filled,
 )
 
 VALID_VIEW_RECORDS = statement(
@@ -75,3 +80,18 @@ RUNNING_COSINES = statement(
 )
 
 STREAMED_STOCK_MATCHES = statement(*MEAN_TRIPLES, "SELECT * EXCLUDE (combiner) FROM triples WHERE cos_sim > 0.994")
+
+_LATEST_DAY_ZERO = "(FROM day_zero)"
+_VIEWS_IN_THE_WINDOW = f"""(SELECT article, view_day, views FROM counted_views
+                            WHERE view_day - {_LATEST_DAY_ZERO} BETWEEN 1 AND 1000)"""
+
+# The rolling search returns announcements, which depend on the batches. These are the matches they must add up to.
+MATCHES_OF_THE_LATEST_WINDOW = statement(
+    *CORRECTED_DAYS,
+    COUNTED_VIEWS,
+    "day_zero AS (SELECT least(max(trade_date), (SELECT max(view_day) FROM counted_views)) - 1000 FROM daily_prices)",
+    complete_vectors("stocks", interpolated("(SELECT stock, trade_date, price FROM corrected)", _LATEST_DAY_ZERO)),
+    complete_vectors("articles", zero_filled(_VIEWS_IN_THE_WINDOW, _LATEST_DAY_ZERO)),
+    triples("avg"),
+    "SELECT stock, y1_article, y2_article FROM triples WHERE cos_sim > 0.9946",
+)

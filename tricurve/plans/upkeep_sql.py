@@ -3,9 +3,8 @@
 from tricurve.plans.inputs_sql import (
     ALL_TRIPLES,
     ARTICLES,
+    CORRECTED_DAYS,
     COUNTED_VIEWS,
-    DAILY_PRICES,
-    LAST_NOTICES,
     PRICES,
     STOCKS,
     TUNED_THRESHOLD,
@@ -17,19 +16,13 @@ from tricurve.plans.inputs_sql import (
     triples,
 )
 
-_CORRECTED = (
-    DAILY_PRICES,
-    LAST_NOTICES,
-    """corrected AS (FROM last_notices
-                     UNION ALL SELECT *, NULL FROM daily_prices ANTI JOIN last_notices USING (stock, trade_date))""",
-)
 _CORRECTED_SERIES = interpolated(
     "(SELECT stock, trade_date, price FROM corrected UNION ALL SELECT stock, NULL, NULL FROM stock_prices)"
 )
 
-CORRECTED_PRICES = statement(*_CORRECTED, "SELECT * FROM corrected WHERE price IS NOT NULL")
+CORRECTED_PRICES = statement(*CORRECTED_DAYS, "SELECT * FROM corrected WHERE price IS NOT NULL")
 
-CORRECTED_STOCK_SERIES = statement(*_CORRECTED, f"SELECT key AS stock, rn, value AS price FROM {_CORRECTED_SERIES}")
+CORRECTED_STOCK_SERIES = statement(*CORRECTED_DAYS, f"SELECT key AS stock, rn, value AS price FROM {_CORRECTED_SERIES}")
 
 ROLLED_VIEW_WINDOW = statement(
     COUNTED_VIEWS,
@@ -43,7 +36,7 @@ ROLLED_VIEW_WINDOW = statement(
 )
 
 CHANGED_MATCHES = statement(
-    *_CORRECTED,
+    *CORRECTED_DAYS,
     ARTICLES,
     complete_vectors("old_stocks", interpolated(PRICES)),
     complete_vectors("new_stocks", _CORRECTED_SERIES),

@@ -8,6 +8,7 @@ group that holds a third of the vectors simply gets more tiles.
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from math import ceil, sqrt
 
 import numpy as np
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tricurve.functions.matrices import to_matrix
+from tricurve.functions.matrices import row_norms, to_matrix, unit_rows
 from tricurve.functions.vectors import UNEQUAL_LENGTHS
-from tricurve.runtime import TILE_ROWS, checkpoint, cores, setting
+from tricurve.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, cores, setting
 
 # Candidates may carry this boolean column. Pairs in which neither candidate leads are then left out.
 LEAD = "lead"
@@ -52,6 +53,21 @@ class Cell:
         """False if hashing left a tile empty."""
         return len(self.targets) > 0 and len(self.candidates) > 0
 
+    @cached_property
+    def unit_targets(self) -> np.ndarray:
+        """The targets at length 1. A zero vector is NaN, and so gets no score."""
+        return unit_rows(self.targets)
+
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """The norm of each candidate."""
+        return row_norms(self.candidates)
+
+    @cached_property
+    def dots(self) -> np.ndarray:
+        """The dot products of the candidates (rows) with the unit targets (columns)."""
+        return self.candidates @ self.unit_targets.T
+
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The indexes ``first < second`` of the candidate pairs that belong to this cell, in key order."""
         tile, partner = (self.candidate_rows[name].to_numpy() for name in ("tile", "partner"))
@@ -129,8 +145,9 @@ def _with_counts(
     per_group = members.groupBy(*groups).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
     per_group = per_group.selectExpr("*", f"{cells} AS cells")
     if groups:
-        total = per_group.selectExpr("sum(cells)").first()[0] or 0
-        counted = members.join(per_group, list(groups))
+        total, size = per_group.selectExpr("nvl(sum(cells), 0)", "nvl(sum(64 + length(to_json(struct(*)))), 0)").first()
+        small = size <= setting(members.sparkSession, BROADCAST_BYTES)
+        counted = members.join(F.broadcast(per_group) if small else per_group, list(groups))
     else:
         overall = per_group.first()
         total = overall["cells"]
@@ -168,7 +185,9 @@ def _triple_cells(members: DataFrame, groups: Sequence[str], target_tiles: str)
         )
         .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
     )
-    cell = "int((low * tiles - low * (low + 1) DIV 2 + high) * target_tiles + target_tile) AS cell"
+    # A tile paired with itself is half the work. Those cells are numbered last, to even out the final tasks.
+    tile_pair = f"IF(low < high, low * tiles - (low + 1) * (low + 2) DIV 2 + high, {tile_pairs} - 1 - low)"
+    cell = f"int({tile_pair} * target_tiles + target_tile) AS cell"
     return copies.selectExpr(*members.columns, "tile", "partner", cell), cells
 
 

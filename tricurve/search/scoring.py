@@ -19,12 +19,24 @@ COMBINERS = {"avg": lambda a, b: (a + b) / 2, "min": np.minimum, "max": np.maxim
 
 TRIPLE_SCHEMA = "target {target}, key1 {key}, key2 {key}, score double"
 
-# Block sizes: few enough combined vectors to stay in the CPU cache, and a bound on the triples in flight.
+# Block sizes: combined vectors that fit the CPU cache, pairs in one matrix product, and triples in flight.
 CACHED_ROWS = 32
+PAIRS_PER_PRODUCT = 256
 BLOCK_TRIPLES = 1 << 21
 
+# A sum whose square is below this share of its terms' squares has lost digits, and is computed directly instead.
+CANCELLATION = 1e-3
+
+# A sketch has this many cosine waves. A vector of few steps gets them all, which makes its bound tight.
 _WAVES = 30
+_FEW_STEPS = 100
+
+# Above this share of hopeful triples, one matrix product for all is faster than scoring them singly.
+_DENSE_SHARE = 0.02
+
+# Targets under one common bound, and steps under one piece of a candidate's envelope.
 _BUNDLE = 16
+_ENVELOPE_STEPS = 20
 
 
 class Triples(NamedTuple):
@@ -71,7 +83,7 @@ def rescore(triples: Triples, targets: np.ndarray, candidates: np.ndarray, combi
 
 
 class Scorer:
-    """Scores the triples of a cell with any combiner.
+    """Finds the triples of a cell that score strictly above their target's floor, for any combiner.
 
     A unit vector is sketched as its coordinates on the slowest cosine waves plus the length of the remainder.
     By the Cauchy-Schwarz inequality, the dot product of two sketches is at least that of their vectors.
@@ -79,105 +91,167 @@ class Scorer:
 
     def __init__(self, cell: Cell, combiner: Combiner):
         self.cell, self.combine = cell, combining_function(combiner)
-        self.targets = unit_rows(cell.targets)
+        self.set_floors(-np.inf)
 
-    def blocks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The cell's pairs in key order. The blocks start small, so that a rising floor takes effect early."""
+    def set_floors(self, floors: float | np.ndarray) -> None:
+        """Set one floor for all targets, or one for each."""
+        self.floors = np.broadcast_to(np.clip(floors, -2.0, 2.0), len(self.cell.targets))
+        self._screen = None
+
+    def blocks(self) -> Iterator[Triples]:
+        """The triples above the floors, by blocks of pairs in key order. The floors may rise between blocks."""
         first, second = self.cell.pairs()
         start, size = 0, CACHED_ROWS
         while start < len(first):
-            yield first[start : start + size], second[start : start + size]
-            start, size = start + size, max(CACHED_ROWS, min(2 * size, BLOCK_TRIPLES // len(self.targets)))
-
-    def all_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """The scores of some pairs (rows) with all targets (columns); NaN where a vector is zero."""
-        combined = self._combined(first, second)
-        return divide(combined @ self.targets.T, row_norms(combined)[:, None])
-
-    def above(self, first: np.ndarray, second: np.ndarray, floors: np.ndarray) -> Triples:
-        """The triples of some pairs that score strictly above the floor of their target."""
-        # The floor is one more coordinate, lowered by more than single precision can err.
-        sketches = np.column_stack([self._target_sketches, 1e-5 - floors.clip(-2, 2)]).astype(np.float32)
-        sketches[np.isnan(sketches).any(axis=1)] = 0
-        found = []
+            yield self.above(first[start : start + size], second[start : start + size])
+            start, size = start + size, max(CACHED_ROWS, min(2 * size, BLOCK_TRIPLES // len(self.floors)))
+
+    def above(self, first: np.ndarray, second: np.ndarray) -> Triples:
+        """The triples of some pairs that are above the floors."""
+        if self._screen is None:
+            # The floor becomes one more coordinate, lowered by more than single precision can err.
+            self._screen = _with_remainder(self._target_coordinates, 1e-4 - self.floors).T.copy()
+        coordinates, squares = np.empty((len(first), self._waves.shape[1])), np.empty(len(first))
         for block in slices(len(first), CACHED_ROWS):
             combined = self._combined(first[block], second[block])
-            inverse_norms = divide(1.0, row_norms(combined))[:, None]
-            pair_sketches = np.ones((len(combined), sketches.shape[1]), np.float32)
-            pair_sketches[:, :-1] = self._sketch(combined @ self._waves * inverse_norms)
-            hopeful = pair_sketches @ sketches.T > 0
-            if hopeful.any():
-                pairs, targets = np.flatnonzero(hopeful.any(axis=1)), np.flatnonzero(hopeful.any(axis=0))
-                scores = combined[pairs] @ self.targets[targets].T * inverse_norms[pairs]
-                row, column = np.nonzero(scores > floors[targets])
-                pair = block.start + pairs[row]
-                found.append(Triples(targets[column], first[pair], second[pair], scores[row, column]))
-        return Triples.concat(found)
+            coordinates[block], squares[block] = combined @ self._waves, np.vecdot(combined, combined)
+        sketches = _with_remainder(divide(coordinates, np.sqrt(squares)[:, None]), np.ones(len(first)))
+        hopeful = sketches @ self._screen > 0
+        pairs = np.flatnonzero(hopeful.any(axis=1))
+        first, second, hopeful = first[pairs], second[pairs], hopeful[pairs]
+
+        if np.count_nonzero(hopeful) > _DENSE_SHARE * hopeful.size:
+            scores = self._all_scores(first, second)
+            pair, target = _positions(scores > self.floors)
+            return Triples(target, first[pair], second[pair], scores[pair, target])
+        pair, target = _positions(hopeful)
+        unscored = Triples(target, first[pair], second[pair], np.empty(len(pair)))
+        scores = rescore(unscored, self.cell.unit_targets, self.cell.candidates, self.combine)
+        return unscored._replace(score=scores).take(scores > self.floors[target])
+
+    def _all_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        scores = np.empty((len(first), len(self.floors)))
+        for block in slices(len(first), PAIRS_PER_PRODUCT):
+            combined = self._combined(first[block], second[block])
+            scores[block] = divide(combined @ self.cell.unit_targets.T, row_norms(combined)[:, None])
+        return scores
 
     def _combined(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         return self.combine(self.cell.candidates[first], self.cell.candidates[second])
 
     @cached_property
     def _waves(self) -> np.ndarray:
-        length = self.targets.shape[1]
-        phases = np.outer(np.arange(min(_WAVES, length)), np.arange(length) + 0.5)
+        length = self.cell.targets.shape[1]
+        phases = np.outer(np.arange(length if length <= _FEW_STEPS else _WAVES), np.arange(length) + 0.5)
         return np.ascontiguousarray(unit_rows(np.cos(np.pi / length * phases)).T)
 
     @cached_property
-    def _target_sketches(self) -> np.ndarray:
-        return self._sketch(self.targets @ self._waves)
+    def _target_coordinates(self) -> np.ndarray:
+        return self.cell.unit_targets @ self._waves
+
 
-    @staticmethod
-    def _sketch(coordinates: np.ndarray) -> np.ndarray:
-        return np.column_stack([coordinates, np.sqrt(np.abs(1 - np.vecdot(coordinates, coordinates)))])
+class ExtremeScorer(Scorer):
+    """For the minimum or maximum, first drops the pairs whose combination is little more than one of the two.
+
+    Series differ widely in size, so usually one lies above the other nearly everywhere. Their envelopes bound how
+    far the combination can turn away from the prevailing one, which must make up for its angle to the nearest target.
+    """
+
+    def __init__(self, cell: Cell, combiner: str):
+        super().__init__(cell, combiner)
+        starts = np.arange(0, cell.candidates.shape[1], _ENVELOPE_STEPS)
+        self._lows, self._highs = (rule.reduceat(cell.candidates, starts, axis=1) for rule in (np.minimum, np.maximum))
+        self._nearest_angles = np.arccos(divide(np.fmax.reduce(cell.dots, axis=1), cell.norms).clip(-1, 1))
+
+    def above(self, first: np.ndarray, second: np.ndarray) -> Triples:
+        norms = self.cell.norms
+        small, large = np.where(norms[first] < norms[second], (first, second), (second, first))
+        prevailing = large if self.combine is np.maximum else small
+        overlap = np.sqrt(_ENVELOPE_STEPS) * row_norms(np.maximum(self._highs[small] - self._lows[large], 0))
+        sine = divide(overlap, norms[prevailing])
+        reach = np.arcsin(np.minimum(sine, 1)) + np.arccos(self.floors.min().clip(-1, 1)) + 1e-6
+        hopeless = (sine < 1) & (self._nearest_angles[prevailing] > reach)
+        return super().above(first[~hopeless], second[~hopeless])
 
 
 class MeanScorer(Scorer):
-    """Scores with the mean, which is linear and so needs no combined vectors.
+    """For the mean, which is linear and so needs no combined vectors.
 
     For a unit target x the score is (x.a + x.b) / |a + b|, and |a + b| follows from a.a, b.b and a.b. Targets
     are bundled, and the largest x.a and x.b of a bundle bound all its scores at once.
     """
 
     def __init__(self, cell: Cell):
+        self._gram = cell.candidates @ cell.candidates.T
+        self._dots = _bundled(cell.dots)
+        self._plain_peaks = np.fmax.reduce(self._dots, axis=-1)
         super().__init__(cell, "avg")
-        self.gram = cell.candidates @ cell.candidates.T
-        self.squares = self.gram.diagonal().copy()
-        self.dots = self._bundled(cell.candidates @ self.targets.T)
-        self.peaks = np.fmax.reduce(self.dots, axis=-1)
-
-    def all_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        norms, cancelling = self._norms(first, second)
-        scores = (self.dots[first] + self.dots[second]).reshape(len(first), -1)[:, : len(self.targets)] / norms
-        scores[cancelling] = super().all_scores(first[cancelling], second[cancelling])
-        return scores
 
-    def above(self, first: np.ndarray, second: np.ndarray, floors: np.ndarray) -> Triples:
-        norms, cancelling = self._norms(first, second)
-        bundled_floors = self._bundled(floors)
-        lowest_floors = np.fmin.reduce(bundled_floors, axis=-1)
-        pair, bundle = np.nonzero((self.peaks[first] + self.peaks[second]) / norms > lowest_floors)
+    def set_floors(self, floors: float | np.ndarray) -> None:
+        super().set_floors(floors)
+        self._floors = _bundled(self.floors)
+        self._peaks, self._bars = self._plain_peaks, np.fmin.reduce(self._floors, axis=-1)
+        if np.ptp(self.floors) > 1e-6:
+            # Hold each bundle to its highest floor, and credit the other targets with the difference.
+            self._bars = np.fmax.reduce(self._floors, axis=-1)
+            credit = self.cell.norms[:, None, None] * (self._bars[:, None] - self._floors + 1e-12)
+            self._peaks = np.fmax.reduce(np.add(credit, self._dots, out=credit), axis=-1)
+
+    def above(self, first: np.ndarray, second: np.ndarray) -> Triples:
+        apart = self._gram[first, first] + self._gram[second, second]
+        together = apart + 2 * self._gram[first, second]
+        reliable = together > CANCELLATION * apart
+        norms = np.sqrt(np.where(reliable, together, np.nan))[:, None]
+
+        pair, bundle = _positions((self._peaks[first] + self._peaks[second]) / norms > self._bars)
         a, b = first[pair], second[pair]
-        scores = (self.dots[a, bundle] + self.dots[b, bundle]) / norms[pair]
-        row, offset = np.nonzero(scores > bundled_floors[bundle])
+        scores = (self._dots[a, bundle] + self._dots[b, bundle]) / norms[pair]
+        row, offset = _positions(scores > self._floors[bundle])
         found = Triples(bundle[row] * _BUNDLE + offset, a[row], b[row], scores[row, offset])
-        if cancelling.any():
-            return Triples.concat([found, super().above(first[cancelling], second[cancelling], floors)])
-        return found
-
-    def _norms(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """|a + b| as a column, and which pairs are so nearly opposite that they must be added up directly."""
-        apart = self.squares[first] + self.squares[second]
-        together = apart + 2 * self.gram[first, second]
-        reliable = together > 1e-3 * apart
-        return np.sqrt(np.where(reliable, together, np.nan))[:, None], ~reliable & (apart > 0)
 
-    @staticmethod
-    def _bundled(per_target: np.ndarray) -> np.ndarray:
-        filler = np.full((*per_target.shape[:-1], -per_target.shape[-1] % _BUNDLE), np.nan)
-        return np.concatenate([per_target, filler], axis=-1).reshape(*per_target.shape[:-1], -1, _BUNDLE)
+        opposed = ~reliable & (apart > 0)
+        return Triples.concat([found, super().above(first[opposed], second[opposed])]) if opposed.any() else found
 
 
 def scorer_for(cell: Cell, combiner: Combiner) -> Scorer:
     """The fastest scorer for a combiner."""
-    return MeanScorer(cell) if combiner == "avg" else Scorer(cell, combiner)
+    if combiner == "avg":
+        return MeanScorer(cell)
+    return ExtremeScorer(cell, combiner) if combiner in ("min", "max") else Scorer(cell, combiner)
+
+
+def scores_of_all_combiners(cell: Cell, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
+    """Every score of some pairs under each of the ``COMBINERS``, in blocks of pairs by targets.
+
+    As min + max = a + b, one matrix product serves all three, and none is needed where the series never cross.
+    """
+    for block in slices(len(first), PAIRS_PER_PRODUCT):
+        i, j = first[block], second[block]
+        a, b = cell.candidates[i], cell.candidates[j]
+        a_dips, b_dips = (a < b).any(axis=1), (b < a).any(axis=1)
+        both, lowest, crossing = cell.dots[i] + cell.dots[j], cell.dots[np.where(a_dips, i, j)], a_dips & b_dips
+        lowest[crossing] = np.minimum(a[crossing], b[crossing]) @ cell.unit_targets.T
+        for name, dots in {"avg": both / 2, "min": lowest, "max": both - lowest}.items():
+            combined = COMBINERS[name](a, b)
+            norms = row_norms(combined)
+            cancelled = (norms**2 < CANCELLATION * (cell.norms[i] ** 2 + cell.norms[j] ** 2)) & (name != "min")
+            dots[cancelled] = combined[cancelled] @ cell.unit_targets.T
+            dots *= divide(1.0, norms)[:, None]
+            yield name, dots
+
+
+def _with_remainder(coordinates: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Sketches of unit vectors in single precision: their coordinates, the length of what remains, and ``last``."""
+    remainder = np.sqrt(np.abs(1 - np.vecdot(coordinates, coordinates)))
+    return np.column_stack([coordinates, remainder, last]).astype(np.float32)
+
+
+def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, but several times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
+def _bundled(per_target: np.ndarray) -> np.ndarray:
+    """Split the last axis into bundles, and fill the last bundle up with NaN."""
+    filler = np.full((*per_target.shape[:-1], -per_target.shape[-1] % _BUNDLE), np.nan)
+    return np.concatenate([per_target, filler], axis=-1).reshape(*per_target.shape[:-1], -1, _BUNDLE)

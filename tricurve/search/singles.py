@@ -21,7 +21,7 @@ _TARGETS_PER_PRODUCT = 256
 
 def _cosines(cell: Cell) -> Iterator[tuple[int, np.ndarray]]:
     """Blocks of the cell's cosines, targets by candidates, each with the index of its first target."""
-    targets, candidates = unit_rows(cell.targets), unit_rows(cell.candidates)
+    targets, candidates = cell.unit_targets, unit_rows(cell.candidates)
     return ((block.start, targets[block] @ candidates.T) for block in slices(len(targets), _TARGETS_PER_PRODUCT))
 
 

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricurve.functions.matrices import nullable, to_matrix, unit_rows
+from tricurve.functions.matrices import divide, nullable, to_matrix
 from tricurve.search.grid import LEAD, Cell, triple_grid
 from tricurve.search.scoring import TRIPLE_SCHEMA, Combiner, Triples, combining_function, rescore, scorer_for
 
@@ -16,11 +16,11 @@ _BATCH_ROWS = 50_000
 
 def cell_matches(cell: Cell, combiner: Combiner, threshold: float) -> Iterator[Triples]:
     """The matches of one cell, in batches, so that a low threshold cannot exhaust the task's memory."""
-    scorer, floors = scorer_for(cell, combiner), np.full(len(cell.targets), float(threshold))
-    pending, size = [], 0
-    for first, second in scorer.blocks():
-        pending.append(scorer.above(first, second, floors))
-        size += len(pending[-1].score)
+    scorer, pending, size = scorer_for(cell, combiner), [], 0
+    scorer.set_floors(threshold)
+    for found in scorer.blocks():
+        pending.append(found)
+        size += len(found.score)
         if size >= _BATCH_ROWS:
             yield Triples.concat(pending)
             pending, size = [], 0
@@ -79,9 +79,9 @@ def search_with_gain(targets: DataFrame, candidates: DataFrame, threshold: float
     """
 
     def kernel(cell: Cell) -> Iterator[dict]:
-        alone = np.nan_to_num(unit_rows(cell.targets) @ unit_rows(cell.candidates).T, copy=False)
+        alone = np.nan_to_num(divide(cell.dots, cell.norms[:, None]), copy=False)
         for found in cell_matches(cell, "avg", threshold):
-            best_single = np.maximum(alone[found.target, found.first], alone[found.target, found.second])
+            best_single = np.maximum(alone[found.first, found.target], alone[found.second, found.target])
             gaining = found.score - best_single > gain
             yield found.take(gaining).named(cell) | {"best_single": best_single[gaining]}
 
