@@ -22,7 +22,9 @@ OTHER_SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "supplier": "s_suppkey bigint, s_name string",
     "part": "p_partkey bigint, p_brand string",
-    "lineitem": "l_partkey bigint, l_suppkey bigint, l_quantity double, l_extendedprice double, l_shipdate timestamp_ntz",
+    "lineitem": (
+        "l_partkey bigint, l_suppkey bigint, l_quantity double, l_extendedprice double, l_shipdate timestamp_ntz"
+    ),
 }
 
 
@@ -66,7 +68,8 @@ def _numbered(curves, as_value, faults):
     rows = [(name, step, as_value(value)) for name, curve in curves.items() for step, value in enumerate(curve, 1)]
     name = next(iter(curves))
     rows += [(name, 0, as_value(9)), (name, 1001, as_value(9)), (name, None, as_value(9)), (None, 1, as_value(9))]
-    rows += [(name, 5, as_value(-1)), (name, 6, None), (name, -INT_MAX - 1, as_value(1)), (None, None, None), *rows[:20]]
+    rows += [(name, 5, as_value(-1)), (name, 6, None), (name, -INT_MAX - 1, as_value(1)), (None, None, None)]
+    rows += rows[:20]
     rows += [("1,000 rows with a hole", max(step, 2), as_value(3)) for step in range(1, 1001)]
     return [*rows, ("no steps", None, None), *((name, 7, fault) for fault in faults)]
 
@@ -81,8 +84,11 @@ def _prices(random, stocks):
     rows += [(name, day, price + 1, volume) for name, day, price, volume in rows[::301]] + rows[::97]
     rows += [(name, day, price, None) for name, day, price, _ in rows[::211]]
     rows += [(name, day, fault, 1.0) for name, day, _, _ in rows[::499] for fault in (NAN, NAN, INF, None)]
-    rows += [(None, date(2019, 1, 1), 1.0, 1.0), ("undated", None, 1e-7, None), ("unpriced", date(2019, 1, 1), NAN, 1.0)]
+    rows += [(None, date(2019, 1, 1), 1.0, 1.0), ("undated", None, 1e-7, None)]
+    rows += [("unpriced", date(2019, 1, 1), NAN, 1.0)]
     rows += [(f"{MARKET}_early", date(2018, 3, 31), 2.5e7, 1.0), (f"{MARKET}_padded", date(2021, 1, 6), 1.2345678, 1.0)]
+    rows += [("split", date(2019, 1, day), price, 1.0) for day, price in enumerate([8.0] * 4 + [0.0] + [4.0] * 3, 1)]
+    rows += [("typo", date(2019, 1, day), price, 1.0) for day, price in enumerate([8.0] * 3 + [80.0] + [8.0] * 3, 1)]
     rows += [("tie", date(2019, 1, 1), 0.0, 1.0), ("tie", date(2019, 1, 3), 0.03125, 1.0)]
     return [rows[index] for index in random.permutation(len(rows))]
 
@@ -100,7 +106,8 @@ def _corrections(random, stocks):
         )
         for _ in range(300)
     ]
-    notices += [(name, date(2021, 1, 6), 1.0, None, True, datetime(2021, 2, 1)) for name in (f"{MARKET}_padded", "gone")]
+    for name in (f"{MARKET}_padded", "never priced"):
+        notices.append((name, date(2021, 1, 6), 1.0, None, True, datetime(2021, 2, 1)))
     rows = [(index, *notice) for index, notice in enumerate(notices)]
     return rows + rows[::7]
 
@@ -116,6 +123,7 @@ def _views(random, articles):
     rows += [(name, hour, views, at + timedelta(days=700)) for name, hour, views, at in rows[::503]] + rows[::53]
     seen = datetime(2020, 6, 1)
     rows += [(None, seen, 1, seen), ("A", None, 1, seen), ("no counts", seen, None, seen), (None, None, None, seen)] * 2
+    rows += [("robot", seen + timedelta(days=day), views, seen) for day, views in enumerate([2, 0, 3, INT_MAX])]
     rows += [(f"rare {index}", seen + timedelta(days=index), 3, seen) for index in range(9)]
     return [rows[index] for index in random.permutation(len(rows))]
 
@@ -131,7 +139,8 @@ def _price_lines(prices):
     records = [(name, day and f"{day:%m/%d/%Y}", price, volume) for name, day, price, volume in prices if price != INF]
     endings = ["", ",", ",02/30/2019,1,1", ",1/2/2019,1,1", ",2019-01-02,1,1", ",01/02/19,1,1", ",01/02/0000,1,1"]
     endings += [f",01/02/2019,{number},1" for number in ("12d", "0x1p3", "1_0", '"1,204.5"', "+.5e1", "5.", "-", "NaN")]
-    endings += [",01/03/2019,2,12k", ",01/04/2019,2,NaN", ",01/07/2019,2,1,extra", ',"01/08/2019","3",""', ",01/09/2019,4"]
+    endings += [",01/03/2019,2,12k", ",01/04/2019,2,NaN", ",01/07/2019,2,1,extra"]
+    endings += [',"01/08/2019","3",""', ",01/09/2019,4"]
     damaged = ["", ",,,", "export interrupted", *(f"{MARKET}_damaged{ending}" for ending in endings)]
     return _lines(records, damaged, ["prices 1+1%20.txt", "007", "_b=c:d.txt", "größe.txt"])
 
@@ -141,7 +150,8 @@ def _view_lines(views):
     endings = ["", ",2019010124,1", ",2019022900,1", ",20190101,1", ",201901010000,1", ",2019-01-01,1", ",2019010100"]
     endings += [f",2019010205,{count}" for count in ("+5", "-2", "1.0", "1e3", "2147483648", "007", "many", "5,mobile")]
     headers = ["article,timestamp,views", "article,timestamp,views,agent"]
-    return _lines(records, [*headers, "", ",,", *(f"damaged{ending}" for ending in endings)], ["a.csv", "b.csv", "c.csv"])
+    damaged = [*headers, "", ",,", *(f"damaged{ending}" for ending in endings)]
+    return _lines(records, damaged, ["a.csv", "b.csv", "c.csv"])
 
 
 def _watches(random, stocks, articles):
@@ -151,15 +161,18 @@ def _watches(random, stocks, articles):
     stock_names, titles = [*stocks, *[next(iter(stocks))] * 6, "tie", "unknown", None], [*articles, "unknown", None]
     combiners = [*["avg", "min", "max"] * 5, "AVG", "median", None]
     triples = [(draw(stock_names), draw(titles), draw(titles), draw(combiners)) for _ in range(120)]
-    pairs = [("up", "down"), ("down", "up"), ("even days", "odd days"), ("a,b", "negated"), ("a,b", "double"), ("A", "A")]
+    pairs = [("up", "down"), ("down", "up"), ("even days", "odd days")]
+    pairs += [("a,b", "negated"), ("a,b", "double"), ("A", "A")]
     triples += [(stock_names[0], *pair, combiner) for pair in pairs for combiner in ("avg", "min")]
     return [(index - 9, *triple, datetime(2021, 1, 1)) for index, triple in enumerate(triples)]
 
 
 def _embeddings(random):
-    rows = [(random.normal(size=size).tolist(), label) for size, label, n in ((8, 0, 20), (3, 0, 5), (8, 1, 2)) for _ in range(n)]
+    lengths_and_labels = [(8, 0)] * 20 + [(3, 0)] * 5 + [(8, 1)] * 2
+    rows = [(random.normal(size=length).tolist(), label) for length, label in lengths_and_labels]
     rows += [rows[0], rows[0], ([0.0] * 8, 0), ([], 0), (None, 0), ([1.0] * 8, None)]
-    rows += [([fault, *[1.0] * 7], 0) for fault in (NAN, INF, None)] + [([value], 2) for value in (1.0, -2.0, -3.0, 0.0)]
+    rows += [([fault, *[1.0] * 7], 0) for fault in (NAN, INF, None)]
+    rows += [([value], 2) for value in (1.0, -2.0, -3.0, 0.0)]
     return [(index, *row) for index, row in enumerate(rows)]
 
 

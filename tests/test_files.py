@@ -7,7 +7,14 @@ import pytest
 
 from tests.helpers import assert_rows, series_frame
 from tricurve import cli, workflows
-from tricurve.sources.raw_files import PRICE_LAYOUT, Layout, load_with_quarantine, read_count_csv, read_level_csv, write_line_files
+from tricurve.sources.raw_files import (
+    PRICE_LAYOUT,
+    Layout,
+    load_with_quarantine,
+    read_count_csv,
+    read_level_csv,
+    write_line_files,
+)
 from tricurve.sources.series_files import read_series_checked, read_series_csv, read_series_lines, write_series_csv
 
 _ = None
@@ -38,7 +45,8 @@ def test_another_layout_can_be_declared(spark, tmp_path):
 
 
 def test_archived_lines_are_restored_in_order(spark, tmp_path):
-    lines = spark.createDataFrame([(9, "a", "last"), (2, "b", "other"), (1, "a", "first")], ["line_id", "file_name", "raw_line"])
+    rows = [(9, "a", "last"), (2, "b", "other"), (1, "a", "first")]
+    lines = spark.createDataFrame(rows, ["line_id", "file_name", "raw_line"])
     write_line_files(lines, str(tmp_path / "raw"))
     assert lines_in(tmp_path / "raw" / "file_name=a") == ["first", "last"]
 

@@ -11,6 +11,7 @@ from tests.helpers import assert_rows, by_key, series_frame
 from tricurve import Calendar, prepare_counts, prepare_levels
 from tricurve.operators import filling
 from tricurve.operators.alignment import align, daily_values, series_grid, sort_series, trim_padding
+from tricurve.operators.preparation import choose_series
 from tricurve.operators.selection import drop_exact_duplicates, filter_keys, first_keys, largest_keys, restrict_to_keys
 
 _ = None
@@ -89,7 +90,8 @@ def test_each_way_of_filling(spark):
 
 
 def test_only_interpolated_values_are_rounded_and_ties_go_up(spark):
-    filled = by_key(filling.interpolate_linear(series_frame(spark, {"edge": [_, 1.2345678], "tie": [0, _, 0.03125]}), 3))
+    series = series_frame(spark, {"edge": [_, 1.2345678], "tie": [0, _, 0.03125]})
+    filled = by_key(filling.interpolate_linear(series, 3))
     assert filled == {"edge": [1.2345678] * 3, "tie": [0, 0.01563, 0.03125]}
 
 
@@ -107,8 +109,8 @@ def test_only_values_within_the_padding_anchor_an_edge(spark, padding, expected)
 
 def test_series_without_values_on_the_calendar_are_kept(spark):
     rows = observations(spark, [("xa", 70, 5.0), ("xb", 2, 5.0), ("xc", 1, 5.0), ("a", 1, 5.0)])
-    assert by_key(prepare_levels(rows, january(), key_contains="x", max_series=2)) == {"xa": [_] * 3, "xb": [5] * 3}
-    assert by_key(prepare_counts(rows, january(), max_series=2)) == {"a": [5, 0, 0], "xa": [0] * 3}
+    assert by_key(prepare_levels(choose_series(rows, "x", 2), january())) == {"xa": [_] * 3, "xb": [5] * 3}
+    assert by_key(prepare_counts(choose_series(rows, max_series=2), january())) == {"a": [5, 0, 0], "xa": [0] * 3}
 
 
 def interpolate_by_hand(values):
@@ -117,7 +119,8 @@ def interpolate_by_hand(values):
         earlier, later = [point for point in known if point[0] <= step], [point for point in known if point[0] >= step]
         if earlier and later and values[step] is None:
             (s0, v0), (s1, v1) = earlier[-1], later[0]
-            yield float(Decimal(repr(v0 + (v1 - v0) / (s1 - s0) * (step - s0))).quantize(Decimal("1e-5"), ROUND_HALF_UP))
+            on_the_line = v0 + (v1 - v0) / (s1 - s0) * (step - s0)
+            yield float(Decimal(repr(on_the_line)).quantize(Decimal("1e-5"), ROUND_HALF_UP))
         else:
             yield (earlier[-1:] or later or [(step, None)])[0][1]
 

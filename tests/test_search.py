@@ -9,15 +9,26 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.helpers import RULES, all_triples, assert_rows, cosine, matching, random_walks, ranked, series_frame, vector_frame
+from tests.helpers import (
+    RULES,
+    all_triples,
+    assert_rows,
+    cosine,
+    matching,
+    random_walks,
+    ranked,
+    series_frame,
+    vector_frame,
+)
 from tricurve import best_per_target, best_triples, search_triples
 from tricurve.functions.matrices import from_matrix
 from tricurve.functions.vectors import UNEQUAL_LENGTHS
 from tricurve.runtime import TILE_ROWS
 from tricurve.search import singles
-from tricurve.search.distribution import estimate_quantiles, thresholds_for_budgets
-from tricurve.search.grid import LEAD, Cell, triple_grid
-from tricurve.search.scoring import Triples, scorer_for, scores_of_all_combiners
+from tricurve.search.cell import Cell, Triples
+from tricurve.search.distribution import estimate_quantiles, scores_of_all_combiners, thresholds_for_budgets
+from tricurve.search.grid import LEAD, triple_grid
+from tricurve.search.scoring import scorer_for
 from tricurve.search.sql import search_triples_sql
 from tricurve.search.triples import skip_sparse_pairs
 
@@ -114,12 +125,14 @@ def test_budgets_are_exact_when_lists_are_merged_in_several_levels(spark, tight_
     sets = random_walks(4, 20, 6), random_walks(5, 40, 6)
     assert triple_grid(*frames(spark, sets)).cells > 64
     scores = sorted((triple[-1] for triple in all_triples(*sets, "max")), reverse=True)
-    assert_rows(thresholds_for_budgets(*frames(spark, sets), ["max"], [0, 30]), [("max", b, scores[b]) for b in (0, 30)])
+    thresholds = thresholds_for_budgets(*frames(spark, sets), ["max"], [0, 30])
+    assert_rows(thresholds, [("max", 0, scores[0]), ("max", 30, scores[30])])
 
 
 @pytest.mark.parametrize("threshold", [0.97, 0.0])
 def test_two_way_searches(spark, tight_limits, sets, threshold):
-    targets, candidates = sets[0] | random_walks(6, 15, LENGTH, "w", 0.1), sets[1] | random_walks(7, 15, LENGTH, "v", 0.1)
+    targets = sets[0] | random_walks(6, 15, LENGTH, "w", 0.1)
+    candidates = sets[1] | random_walks(7, 15, LENGTH, "v", 0.1)
     cosines = [(t, key, cosine(targets[t], vec)) for t in targets for key, vec in candidates.items()]
     assert_rows(singles.search_singles(*frames(spark, [targets, candidates]), threshold), matching(cosines, threshold))
 
@@ -132,7 +145,7 @@ def test_sampled_quantiles_are_close_to_the_true_ones(spark):
     sets = random_walks(8, 300, 12, wobble=0.2), random_walks(9, 300, 12, wobble=0.2)
     spark.conf.set(TILE_ROWS, 100)
     try:
-        estimates = estimate_quantiles(*frames(spark, sets), [0.1, 0.5, 0.99], sampled_pairs=15_000)
+        estimates = estimate_quantiles(*frames(spark, sets), [0.1, 0.5, 0.99], sample_size=15_000)
     finally:
         spark.conf.unset(TILE_ROWS)
     exact = {name: brute_force(*(np.array(list(side.values())) for side in sets), rule) for name, rule in RULES.items()}
@@ -140,6 +153,12 @@ def test_sampled_quantiles_are_close_to_the_true_ones(spark):
         assert (exact[combiner] <= estimate).mean() == pytest.approx(share, abs=min(0.01, (1 - share) / 2))
 
 
+def test_the_sample_grows_when_few_triples_have_a_score(spark):
+    candidates = {f"day{day}": vec for day, vec in enumerate(np.eye(60))} | {"again": np.eye(60)[0]}
+    estimates = estimate_quantiles(*frames(spark, [{"flat": np.ones(60)}, candidates]), [0.5], sample_size=50)
+    assert estimates.where("combiner = 'min'").first().estimate == pytest.approx(60**-0.5)
+
+
 def brute_force(targets, candidates, combine):
     """The scores of all pairs (rows, in index order) with all targets."""
     combined = combine(*(candidates[index] for index in np.triu_indices(len(candidates), 1)))

@@ -63,7 +63,8 @@ def test_a_stop_between_two_tables_loses_no_late_row(spark, tmp_path):
 
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
-    query = DailyViews(spark, f"{tmp_path}/job").start(Inbox(spark, tmp_path / "in", "article_views").stream, state_partitions=1)
+    inbox = Inbox(spark, tmp_path / "in", "article_views")
+    query = DailyViews(spark, f"{tmp_path}/job").start(inbox.stream, state_partitions=1)
     query.processAllAvailable()
     query.stop()
     assert spark.conf.getAll == before
@@ -111,7 +112,8 @@ def test_rolling_search_announces_matches_as_they_appear_and_lapse(spark, tmp_pa
     def deliver_views(number, **counts):
         views.deliver(*[(article, hour(number), count, hour(number + 1)) for article, count in counts.items()])
 
-    prices, notices, views = (Inbox(spark, tmp_path / t, t) for t in ("stock_prices", "price_corrections", "article_views"))
+    tables = ("stock_prices", "price_corrections", "article_views")
+    prices, notices, views = (Inbox(spark, tmp_path / table, table) for table in tables)
     job = RollingSearch(spark, f"{tmp_path}/job", Calendar(day(1), length=2, padding=0), "avg", 0.999)
 
     prices.deliver(("flat", day(2), 5.0, None), ("rising", day(2), 1.0, None), ("rising", day(3), 3.0, None))

@@ -64,7 +64,8 @@ def test_corrections_give_the_same_prices_in_any_batches(spark, tmp_path, prices
     table = PriceTable(spark, str(tmp_path))
     table.load(prices)
     for number, batch in enumerate(batches):
-        table.correct(f"batch{number}", spark.createDataFrame([NOTICES[i] for i in batch], SCHEMAS["price_corrections"]))
+        notices = spark.createDataFrame([NOTICES[index] for index in batch], SCHEMAS["price_corrections"])
+        table.correct(f"batch{number}", notices)
     expected = [("s", day(2), 7.0, 4), ("s", day(3), 3.0, None), ("new", day(2), 8.0, 5), ("other", day(1), 2.0, None)]
     assert_rows(table.read(), expected)
 

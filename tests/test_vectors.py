@@ -34,7 +34,8 @@ def test_reshaping(spark):
     table = vector_frame(spark, {"flat": [0.1] * 3, "rising": [1, 2, 6]})
     assert dict(vectors.centre_vectors(table).collect()) == {"flat": [0, 0, 0], "rising": [-2, -1, 3]}
     assert_rows(vectors.split_periods(table.where("key = 'rising'"), 2), [("rising", [1, 2], 1), ("rising", [6], 2)])
-    assert by_key(vectors.running_vectors(series_frame(spark, {"k": [5, 5, 1]})), "vec")["k"] == [[5], [5, 5], [5, 5, 1]]
+    running = vectors.running_vectors(series_frame(spark, {"k": [5, 5, 1]}))
+    assert by_key(running, "vec")["k"] == [[5], [5, 5], [5, 5, 1]]
 
 
 @pytest.fixture(params=["column", "sql"])

@@ -47,12 +47,12 @@ class Calendar:
     def step_of(self, day: Column) -> Column:
         """The step of each date in a column; null for dates between two steps or beyond the padding."""
         offset = F.datediff(day, F.lit(self.day(0)))
-        on_calendar = day.between(self.day(self.first_step), self.day(self.last_step)) & (offset % self.stride == 0)
-        return F.when(on_calendar, (offset / self.stride).cast("int"))
+        return F.when(self.covers(day, padded=True) & (offset % self.stride == 0), (offset / self.stride).cast("int"))
 
-    def covers(self, day: Column) -> Column:
-        """Whether a date lies between step 1 and step ``length``."""
-        return day.between(self.day(1), self.day(self.length))
+    def covers(self, day: Column, padded: bool = False) -> Column:
+        """Whether a date lies between step 1 and step ``length``, or anywhere within the ``padded`` calendar."""
+        first, last = (self.first_step, self.last_step) if padded else (1, self.length)
+        return day.between(self.day(first), self.day(last))
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row ``(step, day)`` for every step, padding included."""

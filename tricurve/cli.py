@@ -9,7 +9,7 @@ from importlib import import_module
 from pyspark.sql import SparkSession
 
 from tricurve import study, workflows
-from tricurve.search.scoring import COMBINERS
+from tricurve.functions.combiners import COMBINERS
 
 _OPTIONS = {
     "--market": {"default": study.MARKET, "help": "text that a stock's name must contain"},

@@ -97,7 +97,8 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
         f"target {types['target']}, keys array<{types['key']}>, weights array<double>, "
         "remainder array<double>, residual double, tried bigint"
     )
-    attached = attach_vectors(working.repartition(cores(working.sparkSession), "target"), target=targets, key=candidates)
+    by_target = working.repartition(cores(working.sparkSession), "target")
+    attached = attach_vectors(by_target, target=targets, key=candidates)
     return checkpoint(attached.groupBy("target").applyInArrow(fit, schema))
 
 
@@ -112,7 +113,8 @@ def nonnegative_mix(
     those that went unused. When that no longer helps, the fit is the optimum over all candidates.
     """
     attached = attach_vectors(links.select("target", "key").distinct(), target=targets, key=candidates)
-    links = checkpoint(attached.where(F.isnotnull("target_vec") & ~vec_is_zero(F.col("key_vec"))).select("target", "key"))
+    usable = attached.where(F.isnotnull("target_vec") & ~vec_is_zero(F.col("key_vec")))
+    links = checkpoint(usable.select("target", "key"))
 
     first_sets = top_per_group(links, ["target"], ["key"], working_set).drop("place")
     fits = [_fit_working_sets(first_sets, targets, candidates)]

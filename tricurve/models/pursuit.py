@@ -14,8 +14,9 @@ from tricurve.operators.blocks import map_blocks
 from tricurve.operators.ranking import top_per_group
 from tricurve.operators.vectors import nonzero_vectors
 from tricurve.runtime import checkpoint, together
-from tricurve.search.grid import Cell, single_grid
-from tricurve.search.scoring import CANCELLATION, slices
+from tricurve.search.cell import Cell, slices
+from tricurve.search.grid import single_grid
+from tricurve.search.scoring import CANCELLATION
 
 # Given all candidates of a cell, returns the function that scores them (columns) for some targets (rows) in
 # view of each target's picks so far (targets x picks x steps). NaN rules a candidate out.

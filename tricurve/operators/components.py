@@ -10,7 +10,7 @@ from tricurve.operators.lookup import hot_keys, salted_join
 from tricurve.runtime import checkpoint
 
 
-def _contract_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _batches_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each batch of edges by stars that connect the same nodes. It is the map-side combine of the job."""
     for batch in batches:
         parents: dict = {}
@@ -47,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length. Hubs are salted, and every pass is checkpointed.
     """
     edges = edges.toDF("node", "parent").where("node <> parent").distinct()
-    edges = checkpoint(edges.mapInArrow(_contract_batches, edges.schema).distinct())
+    edges = checkpoint(edges.mapInArrow(_batches_to_stars, edges.schema).distinct())
     while not _are_stars(edges):
         large_stars = _with_lowest_parent(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
         small_stars = _with_lowest_parent(checkpoint(large_stars), "node").selectExpr(

@@ -58,7 +58,8 @@ def centre_vectors(vectors: DataFrame) -> DataFrame:
     Values are measured from the first element, so a constant vector becomes exactly zero, not rounding noise.
     """
     mean = "aggregate(vec, 0D, (total, v) -> total + (v - vec[0])) / size(vec)"
-    return vectors.withColumn("vec", F.expr(f"zip_with(vec, array_repeat({mean}, size(vec)), (v, m) -> v - vec[0] - m)"))
+    centred = f"zip_with(vec, array_repeat({mean}, size(vec)), (v, mean) -> v - vec[0] - mean)"
+    return vectors.withColumn("vec", F.expr(centred))
 
 
 def split_periods(vectors: DataFrame, steps: int) -> DataFrame:

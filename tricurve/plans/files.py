@@ -39,7 +39,7 @@ def read_view_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the flawless raw lines into two typed tables, and return the others with the reason for setting them aside."""
+    """Load the flawless raw lines into two typed tables, and return the others with what is wrong with them."""
     folder = new_work_folder(spark, "checked-lines")
 
     def load(source: str, layout: Layout) -> DataFrame:

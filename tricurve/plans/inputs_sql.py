@@ -1,4 +1,4 @@
-"""Building blocks of the expected results, in DuckDB's SQL. They compute by brute force and are meant for small data."""
+"""Building blocks of the expected results, in DuckDB's SQL. They use brute force and suit small data only."""
 
 DAY_ZERO = "DATE '2018-04-06'"
 MARKET = "'Nordamerika_USA-S-P'"
@@ -68,7 +68,8 @@ def bracketed(observations: str, day_zero: str = DAY_ZERO) -> str:
         known AS (SELECT key, (day - {day_zero})::INT AS rn, max(value) AS value FROM seen
                   WHERE isfinite(value) AND rn BETWEEN -5 AND 1006 GROUP BY ALL),
         grid AS (SELECT key, unnest(range(1, 1001))::INT AS rn FROM (SELECT DISTINCT key FROM seen WHERE key NOTNULL))
-        SELECT g.key, g.rn, if(a.rn = g.rn, a.value, NULL) AS value, a.rn AS s0, a.value AS v0, b.rn AS s1, b.value AS v1
+        SELECT g.key, g.rn, if(a.rn = g.rn, a.value, NULL) AS value,
+               a.rn AS s0, a.value AS v0, b.rn AS s1, b.value AS v1
         FROM grid g
         ASOF LEFT JOIN known a ON g.key = a.key AND g.rn >= a.rn
         ASOF LEFT JOIN known b ON g.key = b.key AND g.rn <= b.rn)"""
@@ -95,7 +96,8 @@ STOCKS = complete_vectors("stocks", "stock_series")
 ARTICLES = complete_vectors("articles", "article_series")
 MEAN_TRIPLES = (STOCKS, ARTICLES, triples("avg"))
 ALL_TRIPLES = (STOCKS, ARTICLES, triples("avg", "min", "max"))
-SINGLES = f"singles AS (SELECT s.key stock, a.key article, {cosine('s.vec', 'a.vec')} cos_sim FROM stocks s, articles a)"
+SINGLES = f"""singles AS (
+    SELECT s.key AS stock, a.key AS article, {cosine("s.vec", "a.vec")} AS cos_sim FROM stocks s, articles a)"""
 
 PRICES = "(SELECT stock, trade_date, price FROM stock_prices)"
 
@@ -125,13 +127,14 @@ _FIELDS = """list_transform(
 
 
 def _number(field: str) -> str:
-    return rf"if(regexp_full_match({field}, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN'), try_cast({field} AS DOUBLE), NULL)"
+    decimal = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN"
+    return f"if(regexp_full_match({field}, '{decimal}'), try_cast({field} AS DOUBLE), NULL)"
 
 
 PRICE_RECORDS = rf"""price_records AS (
     SELECT *, f[1] AS stock,
-           if(regexp_full_match(f[2], '\d\d/\d\d/\d{{4}}') AND f[2][7:] > '0000', try_strptime(f[2], '%m/%d/%Y'), NULL)::DATE
-               AS trade_date,
+           if(regexp_full_match(f[2], '\d\d/\d\d/\d{{4}}') AND f[2][7:] > '0000',
+              try_strptime(f[2], '%m/%d/%Y'), NULL)::DATE AS trade_date,
            {_number("f[3]")} AS price, {_number("f[4]")} AS volume
     FROM (SELECT *, {_FIELDS} AS f FROM price_lines WHERE raw_line <> ''))"""
 
@@ -142,15 +145,18 @@ VIEW_RECORDS = rf"""view_records AS (
            if(regexp_full_match(f[3], '[+-]?\d+'), try_cast(f[3] AS INT), NULL) AS views
     FROM (SELECT *, {_FIELDS} AS f FROM view_lines WHERE raw_line NOT IN ('', 'article,timestamp,views')))"""
 
-PRICE_FILE_SERIES = interpolated(f"(SELECT stock, trade_date, price FROM price_records WHERE contains(stock, {MARKET}))")
+PRICE_FILE_SERIES = interpolated(
+    f"(SELECT stock, trade_date, price FROM price_records WHERE contains(stock, {MARKET}))"
+)
 VIEW_FILE_SERIES = zero_filled("(SELECT DISTINCT article, view_day, views FROM view_records)")
 
-_WATCH_CURVE = " ".join(f"WHEN '{name}' THEN {combined(name, 'a.vec', 'b.vec')}" for name in ("avg", "min", "max"))
+_CURVES = " ".join(f"WHEN '{name}' THEN {combined(name, 'a.vec', 'b.vec')}" for name in ("avg", "min", "max"))
+WATCH_CURVE = f"CASE combiner {_CURVES} END"
 WATCHES = (
     STOCKS,
     ARTICLES,
     f"""watches AS (
-        SELECT w.*, s.vec AS prices, a.vec AS views1, b.vec AS views2, CASE combiner {_WATCH_CURVE} END AS combined
+        SELECT w.*, s.vec AS prices, a.vec AS views1, b.vec AS views2, {WATCH_CURVE} AS combined
         FROM watched_triples w
         JOIN stocks s ON s.key = stock JOIN articles a ON a.key = y1_article JOIN articles b ON b.key = y2_article)""",
     "usable_watches AS MATERIALIZED (FROM watches WHERE y1_article <> y2_article AND combined IS NOT NULL)",

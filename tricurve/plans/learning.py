@@ -11,7 +11,7 @@ from tricurve.models.pursuit import greedy_baskets, regress_on_candidates
 from tricurve.plans.inputs import article_vectors, both_vectors, stock_vectors, watch_list, watched_series
 from tricurve.sources.tables import read_table
 from tricurve.study import CALENDAR, THRESHOLD, TRAINING_DAYS
-from tricurve.watches import distinct_triples
+from tricurve.watches import distinct_pairs
 
 
 def greedy_article_basket(spark: SparkSession, data_dir: str, most: int = 5) -> DataFrame:
@@ -21,7 +21,7 @@ def greedy_article_basket(spark: SparkSession, data_dir: str, most: int = 5) ->
 
 def fit_pair_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each distinct watched triple, the weights of its two articles that fit the stock best."""
-    triples = distinct_triples(read_table(spark, data_dir, "watched_triples"))
+    triples = distinct_pairs(read_table(spark, data_dir, "watched_triples"), per="stock")
     attached = watched_series(spark, data_dir).with_vectors(triples)
     fitted = mixtures.fit_pair_weights(attached, "stock_vec", "y1_article_vec", "y2_article_vec")
     return fitted.withColumnRenamed("score", "cos_sim")
@@ -32,7 +32,8 @@ def nonnegative_article_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     series = watched_series(spark, data_dir)
     watches = read_table(spark, data_dir, "watched_triples")
     links = watches.selectExpr("stock AS target", "explode(array(y1_article, y2_article)) AS key")
-    return mixtures.nonnegative_mix(links, series.stocks, series.articles).toDF("stock", "article", "weight", "residual")
+    mix = mixtures.nonnegative_mix(links, series.stocks, series.articles)
+    return mix.toDF("stock", "article", "weight", "residual")
 
 
 def cluster_article_shapes(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -71,8 +72,9 @@ def learned_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_article_views(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
     """A backtest of the view forecast on each article's last four weeks, learnt from the days before them."""
     known = CALENDAR.length - horizon
-    articles = article_vectors(spark, data_dir)
-    history = articles.selectExpr("key", f"slice(vec, 1, {known}) AS vec", f"slice(vec, {known + 1}, {horizon}) AS actual")
+    history = article_vectors(spark, data_dir).selectExpr(
+        "key", f"slice(vec, 1, {known}) AS vec", f"slice(vec, {known + 1}, {horizon}) AS actual"
+    )
     days = forecast_counts(history, horizon).selectExpr("key", "actual", "posexplode(forecast) AS (i, forecast)")
     return days.selectExpr("key AS article", f"{known + 1} + i AS rn", "int(actual[i]) AS actual", "forecast")
 
@@ -81,7 +83,7 @@ def predict_price_from_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's last 200 prices as estimated from article views, beside its earlier mean price as a baseline."""
     fitted = regress_on_candidates(*both_vectors(spark, data_dir), TRAINING_DAYS)
     baseline = f"aggregate(slice(vec, 1, {TRAINING_DAYS}), 0D, (total, v) -> total + v) / {TRAINING_DAYS} AS baseline"
-    days = fitted.selectExpr("*", baseline).selectExpr("key", "vec", "baseline", "posexplode(estimates) AS (i, estimate)")
+    days = fitted.selectExpr("*", baseline).selectExpr("*", "posexplode(estimates) AS (i, estimate)")
     return days.selectExpr(
         "key AS stock", f"{TRAINING_DAYS + 1} + i AS rn", f"vec[{TRAINING_DAYS} + i] AS actual", "baseline", "estimate"
     )

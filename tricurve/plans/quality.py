@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve import feeds
-from tricurve.operators import profiling
-from tricurve.operators.alignment import to_steps
+from tricurve.operators import anomalies, profiling
+from tricurve.operators.alignment import daily_values, to_steps
 from tricurve.operators.filling import gaps
 from tricurve.operators.selection import count_copies
-from tricurve.plans.inputs import KINDS, numbered_series
+from tricurve.plans.inputs import article_vectors, numbered_series
 from tricurve.sources.tables import read_table
 from tricurve.study import CALENDAR, LONGEST_ORDINARY_GAP
 
@@ -19,11 +19,12 @@ def _price_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which numbered series can be searched, and the missing, repeated and conflicting steps of each."""
-    stocks, articles = (
-        profiling.check_series(numbered_series(spark, data_dir, kind), CALENDAR.length).selectExpr(f"'{kind}' kind", "*")
-        for kind in KINDS
-    )
-    return stocks.union(articles).withColumnRenamed("key", "series")
+
+    def check(kind: str) -> DataFrame:
+        report = profiling.check_series(numbered_series(spark, data_dir, kind), CALENDAR.length)
+        return report.select(F.lit(kind).alias("kind"), "*")
+
+    return check("stock").union(check("article")).withColumnRenamed("key", "series")
 
 
 def dedupe_view_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +88,20 @@ def approx_traffic_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.percentile_approx("views", [0.5, 0.99], accuracy=2000).alias("views"),
     )
     return months.selectExpr("month_start", "n_rows", "n_articles", "views[0] AS views_p50", "views[1] AS views_p99")
+
+
+def copied_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete article series that are exact copies of each other. One of each group is enough for a search."""
+    return anomalies.copied_vectors(article_vectors(spark, data_dir)).withColumnRenamed("key", "article")
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days from which a price stays at least 1.4 times higher or lower: likely splits that were not adjusted."""
+    jumps = anomalies.level_jumps(feeds.daily_prices(read_table(spark, data_dir, "stock_prices")), factor=1.4, days=3)
+    return jumps.toDF("stock", "trade_date", "price", "previous_price")
+
+
+def view_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days with at least 100 times an article's usual views, as from robots, and their weight in a cosine."""
+    daily = daily_values(feeds.view_observations(read_table(spark, data_dir, "article_views")), "sum")
+    return anomalies.bursts(daily, factor=100).toDF("article", "view_day", "views", "typical_views", "energy_share")

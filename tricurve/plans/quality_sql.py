@@ -1,6 +1,6 @@
 """Expected results of the jobs in ``quality``."""
 
-from tricurve.plans.inputs_sql import DAILY_PRICES, DAY_ZERO, statement
+from tricurve.plans.inputs_sql import ARTICLES, COUNTED_VIEWS, DAILY_PRICES, DAY_ZERO, statement
 
 SERIES_FAULTS = statement(
     """numbered AS (
@@ -11,7 +11,8 @@ SERIES_FAULTS = statement(
     """sizes AS (SELECT kind, series, count(*) AS n_rows, count(*) FILTER (NOT usable) AS unusable_rows
                  FROM numbered GROUP BY ALL)""",
     """steps AS (
-        SELECT kind, series, n_rows, unusable_rows, rn, count(value) AS n, count(DISTINCT value) AS kinds, max(value) AS top
+        SELECT kind, series, n_rows, unusable_rows, rn,
+               count(value) AS n, count(DISTINCT value) AS kinds, max(value) AS top
         FROM (SELECT *, unnest(range(1, 1001)) AS rn FROM sizes)
         LEFT JOIN (FROM numbered WHERE usable) USING (kind, series, rn) GROUP BY ALL)""",
     """SELECT kind, series, n_rows, unusable_rows,
@@ -34,9 +35,10 @@ PRICE_PROFILES = statement(
     DAILY_PRICES,
     """sizes AS (
         SELECT stock, count(*) AS n_rows, count(*) - count(DISTINCT (trade_date, price, volume)) AS repeated_rows,
-               max(list_position(list_transform(range(25), lambda d: printf('%.' || d || 'f', price)::DOUBLE), price) - 1)
-                   FILTER (isfinite(price))::INT AS max_decimals
-        FROM stock_prices WHERE stock IS NOT NULL GROUP BY stock)""",
+               max(list_position(printed, price) - 1) FILTER (isfinite(price))::INT AS max_decimals
+        FROM (SELECT *, list_transform(range(25), lambda d: printf('%.' || d || 'f', price)::DOUBLE) AS printed
+              FROM stock_prices)
+        WHERE stock IS NOT NULL GROUP BY stock)""",
     """days AS (SELECT *, trade_date - lag(trade_date) OVER (PARTITION BY stock ORDER BY trade_date) - 1 AS gap
                 FROM daily_prices)""",
     """SELECT stock, n_rows, repeated_rows, count(trade_date) AS priced_days, min(trade_date) AS first_day,
@@ -70,9 +72,33 @@ CALENDAR_COVERAGE = statement(
 FILL_ERRORS = statement(
     DAILY_PRICES,
     """tests AS (
-        SELECT *, lag(price) OVER w AS v0, lead(price) OVER w AS v1, lag(trade_date) OVER w AS d0, lead(trade_date) OVER w AS d1
+        SELECT *, lag(price) OVER w AS v0, lead(price) OVER w AS v1,
+               lag(trade_date) OVER w AS d0, lead(trade_date) OVER w AS d1
         FROM daily_prices WINDOW w AS (PARTITION BY stock ORDER BY trade_date) QUALIFY d0 < d1)""",
     """SELECT stock, count(*) AS n_tests, avg(abs(v0 - price)) AS forward_error, avg(abs(v1 - price)) AS backward_error,
               avg(abs(v0 + (v1 - v0) * (trade_date - d0) / (d1 - d0) - price)) AS linear_error
        FROM tests GROUP BY stock""",
 )
+
+COPIED_ARTICLES = statement(
+    ARTICLES,
+    """SELECT a.key AS article, min(b.key) AS original, count(*) AS copies
+       FROM articles a JOIN articles b USING (vec) GROUP BY a.key HAVING copies > 1""",
+)
+
+SUSPECTED_SPLITS = statement(
+    DAILY_PRICES,
+    """around AS (
+        SELECT *, list(price) OVER (PARTITION BY stock ORDER BY trade_date ROWS BETWEEN 3 PRECEDING AND 2 FOLLOWING) p
+        FROM daily_prices WHERE price > 0)""",
+    """SELECT stock, trade_date, price, p[3] AS previous_price FROM around
+       WHERE len(p) = 6 AND (list_min(p[:3]) >= 1.4 * list_max(p[4:]) OR list_min(p[4:]) >= 1.4 * list_max(p[:3]))""",
+)
+
+VIEW_BURSTS = statement(
+    COUNTED_VIEWS,
+    "days AS (SELECT article, view_day, sum(views)::BIGINT AS total FROM counted_views GROUP BY ALL HAVING total > 0)",
+    "usual AS (SELECT article, median(total) AS typical_views, sum(total ** 2) AS energy FROM days GROUP BY article)",
+    """SELECT article, view_day, total AS views, typical_views, total ** 2 / energy AS energy_share
+       FROM days JOIN usual USING (article) WHERE total >= 100 * typical_views""",
+)

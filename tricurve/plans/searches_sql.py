@@ -41,7 +41,8 @@ CORRELATION_MATCHES = statement(
                   FROM articles a JOIN articles b ON a.key < b.key)""",
     *(
         f"""moving_{side} AS MATERIALIZED (
-            SELECT *, {_CENTRED} FROM (SELECT *, list_avg(vec) AS mean FROM {side}) WHERE list_min(vec) < list_max(vec))"""
+            SELECT *, {_CENTRED} FROM (SELECT *, list_avg(vec) AS mean FROM {side})
+            WHERE list_min(vec) < list_max(vec))"""
         for side in ("stocks", "pairs")
     ),
     f"""SELECT key AS stock, y1_article, y2_article, {cosine("s.moves", "p.moves")} AS correlation
@@ -91,7 +92,8 @@ SINGLE_ARTICLE_MATCHES = statement(STOCKS, ARTICLES, SINGLES, "SELECT * FROM sin
 
 SIMILAR_ARTICLE_PAIRS = statement(
     ARTICLES,
-    f"""SELECT a.key AS y1_article, b.key AS y2_article, {cosine("a.vec", "b.vec")} AS cos_sim, a.vec = b.vec AS identical
+    f"""SELECT a.key AS y1_article, b.key AS y2_article, {cosine("a.vec", "b.vec")} AS cos_sim,
+               a.vec = b.vec AS identical
         FROM articles a JOIN articles b ON a.key < b.key WHERE cos_sim > 0.994""",
 )
 

@@ -32,8 +32,10 @@ DAILY_VIEW_TOTALS = statement(
 LATE_VIEW_TALLIES = statement(
     COUNTED_VIEWS,
     """SELECT view_day,
-              count(*) FILTER (NOT late) AS timely_rows, coalesce(sum(views) FILTER (NOT late), 0)::BIGINT AS timely_views,
-              count(*) FILTER (late) AS late_rows, coalesce(sum(views) FILTER (late), 0)::BIGINT AS late_views
+              count(*) FILTER (NOT late) AS timely_rows,
+              coalesce(sum(views) FILTER (NOT late), 0)::BIGINT AS timely_views,
+              count(*) FILTER (late) AS late_rows,
+              coalesce(sum(views) FILTER (late), 0)::BIGINT AS late_views
        FROM (SELECT *, received_at >= view_day + INTERVAL 48 HOURS AS late FROM counted_views) GROUP BY view_day""",
 )
 
@@ -49,8 +51,9 @@ _BETWEEN_PRICED_DAYS = rounded(
 
 INTERPOLATED_DAILY_PRICES = statement(
     DAILY_PRICES,
-    """days AS (SELECT stock, unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS trade_date
-                FROM daily_prices GROUP BY stock)""",
+    """days AS (
+        SELECT stock, unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS trade_date
+        FROM daily_prices GROUP BY stock)""",
     f"""SELECT d.stock, d.trade_date, coalesce({_BETWEEN_PRICED_DAYS}, a.price) AS price,
                a.trade_date < d.trade_date AS interpolated
         FROM days d

@@ -41,7 +41,8 @@ CHOSEN_SERIES_MATCHES = statement(
         FROM stocks s, articles a)""",
     "squared AS MATERIALIZED (SELECT *, list_dot_product(vec, vec) AS square FROM articles)",
     """pairs AS MATERIALIZED (
-        SELECT a.key AS y1_article, b.key AS y2_article, sqrt(a.square + b.square + 2 * list_dot_product(a.vec, b.vec)) AS size
+        SELECT a.key AS y1_article, b.key AS y2_article,
+               sqrt(a.square + b.square + 2 * list_dot_product(a.vec, b.vec)) AS size
         FROM squared a JOIN squared b ON a.key < b.key)""",
     """SELECT a.stock, y1_article, y2_article, (a.dot + b.dot) / nullif(size, 0) AS cos_sim
        FROM pairs JOIN along a ON a.article = y1_article JOIN along b ON b.article = y2_article AND b.stock = a.stock
@@ -49,7 +50,8 @@ CHOSEN_SERIES_MATCHES = statement(
 )
 
 _SHIPPING_DAY_ZERO = "DATE '1998-04-06'"
-_SUPPLIER_PRICES = "(SELECT s_name, l_shipdate::DATE, l_extendedprice FROM lineitem JOIN supplier ON l_suppkey = s_suppkey)"
+_SUPPLIER_PRICES = """(SELECT s_name, l_shipdate::DATE, l_extendedprice
+                       FROM lineitem JOIN supplier ON l_suppkey = s_suppkey)"""
 _BRAND_DEMAND = """(SELECT p_brand, l_shipdate::DATE, l_quantity FROM lineitem JOIN part ON l_partkey = p_partkey
                     WHERE l_shipdate IS NOT NULL AND isfinite(l_quantity))"""
 

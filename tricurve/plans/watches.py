@@ -6,7 +6,8 @@ from tricurve.functions.sql import register_sql_functions
 from tricurve.operators import curves
 from tricurve.plans.inputs import watch_list, watched_series
 from tricurve.sources.tables import read_table
-from tricurve.watches import distinct_triples
+from tricurve.study import TUNED_THRESHOLDS, as_matches
+from tricurve.watches import distinct_pairs
 
 COMBINER_COSINES = """
 WITH combined AS (
@@ -43,7 +44,7 @@ def score_watched_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_vector_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct watched triple under all three combiners, computed in SQL with the vector functions."""
     register_sql_functions(spark)
-    triples = distinct_triples(read_table(spark, data_dir, "watched_triples"))
+    triples = distinct_pairs(read_table(spark, data_dir, "watched_triples"), per="stock")
     return spark.sql(COMBINER_COSINES, triples=watched_series(spark, data_dir).with_vectors(triples))
 
 
@@ -62,3 +63,9 @@ def watch_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each watch's score is by chance, judged by the scores of its views shifted in time."""
     tested = curves.rotation_test(_curves(spark, data_dir))
     return tested.selectExpr("watch_id", "score AS cos_sim", "n_as_good", "p_value")
+
+
+def screen_watched_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stocks that match a watched pair of articles, which shows whether the pair is specific to its stock."""
+    watches = read_table(spark, data_dir, "watched_triples")
+    return as_matches(watched_series(spark, data_dir).screen(watches, TUNED_THRESHOLDS))

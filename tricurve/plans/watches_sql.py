@@ -1,6 +1,6 @@
 """Expected results of the jobs in ``watches``."""
 
-from tricurve.plans.inputs_sql import WATCHES, combined, cosine, norm, statement
+from tricurve.plans.inputs_sql import TUNED_THRESHOLD, WATCH_CURVE, WATCHES, combined, cosine, norm, statement
 
 WATCH_CURVES = statement(*WATCHES, "SELECT watch_id, combiner, prices, combined FROM usable_watches")
 
@@ -35,10 +35,12 @@ BEST_WATCH_LAGS = statement(
     *WATCHES,
     """shifted AS (
         SELECT watch_id, k::INT AS best_lag,
-               prices[greatest(1, 1 + k):least(1000, 1000 + k)] AS x, combined[greatest(1, 1 - k):least(1000, 1000 - k)] AS y
+               prices[greatest(1, 1 + k):least(1000, 1000 + k)] AS x,
+               combined[greatest(1, 1 - k):least(1000, 1000 - k)] AS y
         FROM usable_watches, range(-14, 15) AS lags (k))""",
     f"""SELECT watch_id, best_lag, {cosine("x", "y")} AS cos_sim FROM shifted WHERE cos_sim IS NOT NULL
-        QUALIFY row_number() OVER (PARTITION BY watch_id ORDER BY round(cos_sim, 9) DESC, abs(best_lag), -best_lag) = 1""",
+        QUALIFY row_number() OVER (
+            PARTITION BY watch_id ORDER BY round(cos_sim, 9) DESC, abs(best_lag), -best_lag) = 1""",
 )
 
 WATCH_P_VALUES = statement(
@@ -48,7 +50,18 @@ WATCH_P_VALUES = statement(
                {cosine("prices", "combined")} AS cos_sim
         FROM usable_watches WHERE cos_sim IS NOT NULL)""",
     """SELECT watch_id, cos_sim,
-              count(*) FILTER (list_dot_product(prices, twice[k + 1:k + 1000]) / size >= cos_sim - 1e-9)::INT AS n_as_good,
+              count(*) FILTER (list_dot_product(prices, twice[k + 1:k + 1000]) / size >= cos_sim - 1e-9)::INT
+                  AS n_as_good,
               (n_as_good + 1) / 1000 AS p_value
        FROM scored, range(1, 1000) AS turns (k) GROUP BY watch_id, cos_sim""",
 )
+
+MATCHES_OF_WATCHED_PAIRS = statement(
+    *WATCHES,
+    f"""pairs AS (
+        SELECT DISTINCT combiner, least(a.key, b.key) AS y1, greatest(a.key, b.key) AS y2, {WATCH_CURVE} AS curve
+        FROM watched_triples JOIN articles a ON a.key = y1_article JOIN articles b ON b.key = y2_article
+        WHERE a.key <> b.key)""",
+    f"""SELECT key AS stock, combiner, y1 AS y1_article, y2 AS y2_article, {cosine("vec", "curve")} AS cos_sim
+        FROM stocks, pairs WHERE cos_sim > {TUNED_THRESHOLD}""",
+)

@@ -2,25 +2,22 @@
 
 Targets and candidates are hashed into tiles of bounded size. A *cell* is one target tile with one or two
 candidate tiles, and each vector is copied only to the cells of its tile. One shuffle thus puts every pair or
-triple into exactly one cell. Nothing is broadcast, and cells are alike in size because keys are distinct: a
+triple into exactly one cell. No vector is broadcast, and cells are alike in size because keys are distinct: a
 group that holds a third of the vectors simply gets more tiles.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from math import ceil, sqrt
+from math import ceil, isqrt, sqrt
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tricurve.functions.matrices import row_norms, to_matrix, unit_rows
-from tricurve.functions.vectors import UNEQUAL_LENGTHS
 from tricurve.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, cores, setting
+from tricurve.search.cell import Cell
 
 # Candidates may carry this boolean column. Pairs in which neither candidate leads are then left out.
 LEAD = "lead"
@@ -33,53 +30,13 @@ SMALLEST_TILE = 64
 
 _TASKS_PER_CORE = 16
 
-
-class Cell:
-    """The rows of one cell. Both sides are sorted by key, so a smaller index means a smaller key."""
-
-    def __init__(self, rows: pa.Table):
-        self.number = rows["cell"][0].as_py()
-        self.target_rows = rows.filter(rows["target"].is_valid()).sort_by("target")
-        self.candidate_rows = rows.filter(rows["key"].is_valid()).sort_by("key")
-        self.target_keys = self.target_rows["target"].combine_chunks()
-        self.keys = self.candidate_rows["key"].combine_chunks()
-        self.targets = to_matrix(self.target_rows["vec"])
-        self.candidates = to_matrix(self.candidate_rows["vec"])
-        if self.has_both_sides and self.targets.shape[1] != self.candidates.shape[1]:
-            raise ValueError(UNEQUAL_LENGTHS)
-
-    @property
-    def has_both_sides(self) -> bool:
-        """False if hashing left a tile empty."""
-        return len(self.targets) > 0 and len(self.candidates) > 0
-
-    @cached_property
-    def unit_targets(self) -> np.ndarray:
-        """The targets at length 1. A zero vector is NaN, and so gets no score."""
-        return unit_rows(self.targets)
-
-    @cached_property
-    def norms(self) -> np.ndarray:
-        """The norm of each candidate."""
-        return row_norms(self.candidates)
-
-    @cached_property
-    def dots(self) -> np.ndarray:
-        """The dot products of the candidates (rows) with the unit targets (columns)."""
-        return self.candidates @ self.unit_targets.T
-
-    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """The indexes ``first < second`` of the candidate pairs that belong to this cell, in key order."""
-        tile, partner = (self.candidate_rows[name].to_numpy() for name in ("tile", "partner"))
-        return np.nonzero(np.triu(partner[:, None] == tile, 1))
-
-
+# Turns a cell into batches of result rows, each a dict of equally long columns.
 Kernel = Callable[[Cell], Iterator[dict]]
 
 
 @dataclass(frozen=True)
 class Grid:
-    """Vectors, copied to the ``cells`` in which they are needed."""
+    """Vectors, each copied to those of the ``cells`` in which it is needed."""
 
     rows: DataFrame
     cells: int
@@ -87,11 +44,12 @@ class Grid:
     needs_targets: bool = True
 
     def apply(self, kernel: Kernel, schema: str) -> DataFrame:
-        """Run ``kernel`` on every cell and return the batches of columns that it yields, after the group columns.
+        """Run ``kernel`` on every cell. The result has the group columns, then those of ``schema``.
 
         In ``schema``, ``{target}`` and ``{key}`` stand for the key types of the two sides.
         """
-        groups, needs_targets, types = list(self.groups), self.needs_targets, dict(self.rows.dtypes)
+        groups, needs_targets = list(self.groups), self.needs_targets
+        types = dict(self.rows.dtypes)
         output = StructType.fromDDL(", ".join([*(f"{name} {types[name]}" for name in groups), schema.format(**types)]))
         arrow_output = to_arrow_schema(output)
 
@@ -105,28 +63,57 @@ class Grid:
                     labels = {name: pa.repeat(cell.candidate_rows[name][0], size) for name in groups}
                     yield pa.record_batch(labels | columns).cast(arrow_output)
 
-        # A cell's work is out of proportion to its bytes, so the partitions are fixed here, not left to coalescing.
-        partitions = _partitions(self.rows.sparkSession, self.cells)
-        if groups:
-            placed = self.rows.repartition(2 * partitions, *groups, "cell")
-        else:
-            placed = self.rows.repartitionById(partitions, "cell")
-        return placed.groupBy(*groups, "cell").applyInArrow(run, output)
+        return self._dealt_out().groupBy("task", *groups, "cell").applyInArrow(run, output)
 
+    def _dealt_out(self) -> DataFrame:
+        """Deal the cells out to the tasks in turn. Spark would go by bytes, which say little about a cell's work."""
+        spark = self.rows.sparkSession
+        most = _TASKS_PER_CORE * max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        tasks = min(max(self.cells, cores(spark)), most)
+        start = F.hash(*self.groups) if self.groups else F.lit(0)
+        task = F.pmod(start + F.col("cell"), F.lit(tasks)).cast("int")
+        return self.rows.withColumn("task", task).repartitionById(tasks, "task")
 
-def _partitions(spark: SparkSession, cells: int) -> int:
-    slots = max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(1, min(cells, _TASKS_PER_CORE * slots))
 
+def triple_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = ()) -> Grid:
+    """Cells in which every target meets every unordered pair of the candidates in its group exactly once."""
+    tile_rows = TARGET_TILE_FACTOR * setting(targets.sparkSession, TILE_ROWS)
+    rows, cells = _triple_cells(gather(targets, candidates), groups, tile_count("count(target)", tile_rows))
+    return Grid(rows, cells, groups)
 
-def tile_count(rows: str, largest: int, wanted: int = 1) -> str:
-    """SQL for the number of tiles that ``rows`` vectors need: ``wanted`` if they fill that many, more if too large."""
-    return f"int(greatest(ceil({rows} / {largest}), least({wanted}, ceil({rows} / {SMALLEST_TILE}))))"
 
+def pair_grid(candidates: DataFrame) -> Grid:
+    """Cells, without targets, that hold every unordered pair of candidates exactly once."""
+    rows, cells = _triple_cells(gather(candidates.where("false"), candidates), (), target_tiles="1")
+    return Grid(rows, cells, needs_targets=False)
 
-def tiles_for_all_cores(spark: SparkSession) -> int:
-    """How many candidate tiles give every core a pair of tiles."""
-    return ceil(sqrt(2 * cores(spark)))
+
+def single_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = ()) -> Grid:
+    """Cells in which every target meets every single candidate of its group exactly once."""
+    spark, members = targets.sparkSession, gather(targets, candidates)
+    tile_rows = 2 * setting(spark, TILE_ROWS)
+    wanted = 1 if groups else isqrt(cores(spark))
+    tile_counts = {
+        "target_tiles": tile_count("count(target)", tile_rows, wanted),
+        "tiles": tile_count("count(key)", tile_rows, wanted),
+    }
+    counted, cells = _with_tile_counts(members, groups, tile_counts, cells="bigint(target_tiles) * tiles")
+    own_cells = """IF(key IS NULL,
+                      sequence(pmod(xxhash64(target), target_tiles), cells - 1, target_tiles),
+                      transform(sequence(0, target_tiles - 1), t -> pmod(xxhash64(key), tiles) * target_tiles + t))"""
+    return Grid(counted.selectExpr(*members.columns, f"explode({own_cells}) AS cell"), cells, groups)
+
+
+def diagonal_grid(members: DataFrame, target_tiles: int, tiles: int) -> Grid:
+    """A fair sample of the cells for gathered ``members``: each candidate tile meets only itself and some targets.
+
+    One tile count must divide the other, so that all tiles of a side are used equally often.
+    """
+    cells = max(target_tiles, tiles)
+    own_cells = f"""IF(key IS NULL,
+                       sequence(pmod(xxhash64(target), {target_tiles}), {cells - 1}, {target_tiles}),
+                       sequence(pmod(hash(key), {tiles}), {cells - 1}, {tiles}))"""
+    return Grid(members.selectExpr("*", "0 AS tile", "0 AS partner", f"explode({own_cells}) AS cell"), cells)
 
 
 def gather(targets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -138,80 +125,65 @@ def gather(targets: DataFrame, candidates: DataFrame) -> DataFrame:
     return checkpoint(targets.unionByName(candidates.where("key IS NOT NULL"), allowMissingColumns=True))
 
 
-def _with_counts(
-    members: DataFrame, groups: Sequence[str], counts: dict[str, str], cells: str
+def tile_count(rows: str, tile_rows: int, wanted: int = 1) -> str:
+    """SQL for the number of tiles that ``rows`` vectors need: ``wanted`` if they fill that many, more if too large."""
+    return f"int(greatest(ceil({rows} / {tile_rows}), least({wanted}, ceil({rows} / {SMALLEST_TILE}))))"
+
+
+def tiles_for_all_cores(spark: SparkSession) -> int:
+    """How many candidate tiles give every core a pair of tiles."""
+    return ceil(sqrt(2 * cores(spark)))
+
+
+def _with_tile_counts(
+    members: DataFrame, groups: Sequence[str], tile_counts: dict[str, str], cells: str
 ) -> tuple[DataFrame, int]:
-    """Add the aggregates ``counts`` of its group to every member, and total the ``cells`` that follow from them."""
-    per_group = members.groupBy(*groups).agg(*[F.expr(f"{count} AS {name}") for name, count in counts.items()])
-    per_group = per_group.selectExpr("*", f"{cells} AS cells")
+    """Give every member the ``tile_counts`` of its group and the ``cells`` that follow from them, and total those."""
+    aggregates = [F.expr(f"{count} AS {name}") for name, count in tile_counts.items()]
+    per_group = members.groupBy(*groups).agg(*aggregates).selectExpr("*", f"{cells} AS cells")
     if groups:
-        total, size = per_group.selectExpr("nvl(sum(cells), 0)", "nvl(sum(64 + length(to_json(struct(*)))), 0)").first()
-        small = size <= setting(members.sparkSession, BROADCAST_BYTES)
-        counted = members.join(F.broadcast(per_group) if small else per_group, list(groups))
+        total, size = per_group.selectExpr("sum(cells)", "sum(octet_length(to_json(struct(*))))").fillna(0).first()
+        fits_broadcast = size <= setting(members.sparkSession, BROADCAST_BYTES)
+        counted = members.join(F.broadcast(per_group) if fits_broadcast else per_group, list(groups))
     else:
-        overall = per_group.first()
+        overall = per_group.first().asDict()
         total = overall["cells"]
-        counted = members.selectExpr("*", *[f"{value} AS {name}" for name, value in overall.asDict().items()])
+        counted = members.selectExpr("*", *[f"{value} AS {name}" for name, value in overall.items()])
     return counted.where("cells > 0"), total
 
 
 def _triple_cells(members: DataFrame, groups: Sequence[str], target_tiles: str) -> tuple[DataFrame, int]:
     """Copy members to the cells ``(low, high, target_tile)``, where ``low <= high`` are candidate tiles.
 
-    Leading candidates fill the first tiles and ``low`` ranges over those alone.
+    A target goes to every pair of tiles. A candidate goes to every target tile, once for each partner of its own
+    tile. Leading candidates fill the first tiles, and ``low`` ranges over those alone.
     """
     spark = members.sparkSession
-    size, wanted = setting(spark, TILE_ROWS), 1 if groups else tiles_for_all_cores(spark)
+    tile_rows = setting(spark, TILE_ROWS)
+    wanted = 1 if groups else tiles_for_all_cores(spark)
     leads = LEAD if LEAD in members.columns else "true"
-    counts = {
+    tile_counts = {
         "target_tiles": target_tiles,
-        "lead_tiles": tile_count(f"count_if(key IS NOT NULL AND {leads})", size, wanted),
-        "other_tiles": tile_count(f"count_if(NOT {leads})", size),
+        "lead_tiles": tile_count(f"count_if(key IS NOT NULL AND {leads})", tile_rows, wanted),
+        "other_tiles": tile_count(f"count_if(NOT {leads})", tile_rows),
     }
-    tile_pairs = "bigint(lead_tiles) * (lead_tiles + 1 + 2 * other_tiles) DIV 2"
-    counted, cells = _with_counts(members, groups, counts, f"target_tiles * ({tile_pairs})")
+    tile_pairs = "(bigint(lead_tiles) * (lead_tiles + 1 + 2 * other_tiles) DIV 2)"
+    counted, cells = _with_tile_counts(members, groups, tile_counts, cells=f"target_tiles * {tile_pairs}")
 
-    tile = f"IF({leads}, pmod(xxhash64(key), lead_tiles), lead_tiles + pmod(xxhash64(key), other_tiles))"
+    own_tile = f"IF({leads}, pmod(xxhash64(key), lead_tiles), lead_tiles + pmod(xxhash64(key), other_tiles))"
+    to_target_tiles = "IF(is_target, array(pmod(xxhash64(target), target_tiles)), sequence(0L, target_tiles - 1))"
+    to_tiles = f"IF(is_target, sequence(0L, lead_tiles - 1), array({own_tile}))"
+    to_partners = "sequence(IF(is_target, tile, 0), IF(tile < lead_tiles, tiles, lead_tiles) - 1)"
     copies = (
         counted.selectExpr("*", "key IS NULL AS is_target", "lead_tiles + other_tiles AS tiles")
-        .selectExpr(
-            "*",
-            """explode(IF(is_target, array(pmod(xxhash64(target), target_tiles)), sequence(0L, target_tiles - 1)))
-               AS target_tile""",
-        )
-        .selectExpr("*", f"explode(IF(is_target, sequence(0L, lead_tiles - 1), array({tile}))) AS tile")
-        .selectExpr(
-            "*", "explode(sequence(IF(is_target, tile, 0), IF(tile < lead_tiles, tiles, lead_tiles) - 1)) AS partner"
-        )
+        .selectExpr("*", f"explode({to_target_tiles}) AS target_tile")
+        .selectExpr("*", f"explode({to_tiles}) AS tile")
+        .selectExpr("*", f"explode({to_partners}) AS partner")
         .selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
     )
-    # A tile paired with itself is half the work. Those cells are numbered last, to even out the final tasks.
+
+    # Pairs of different tiles are numbered row by row. A tile paired with itself is half the work, so those
+    # come last, where they even out the final tasks.
     tile_pair = f"IF(low < high, low * tiles - (low + 1) * (low + 2) DIV 2 + high, {tile_pairs} - 1 - low)"
-    cell = f"int({tile_pair} * target_tiles + target_tile) AS cell"
+    cell = f"{tile_pair} * target_tiles + target_tile AS cell"
     return copies.selectExpr(*members.columns, "tile", "partner", cell), cells
-
-
-def triple_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = ()) -> Grid:
-    """Cells in which every target meets every unordered pair of the candidates in its group exactly once."""
-    size = TARGET_TILE_FACTOR * setting(targets.sparkSession, TILE_ROWS)
-    rows, cells = _triple_cells(gather(targets, candidates), groups, tile_count("count(target)", size))
-    return Grid(rows, cells, groups)
-
-
-def pair_grid(candidates: DataFrame) -> Grid:
-    """Cells, without targets, that hold every unordered pair of candidates exactly once."""
-    rows, cells = _triple_cells(gather(candidates.where("false"), candidates), (), "1")
-    return Grid(rows, cells, needs_targets=False)
-
-
-def single_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = ()) -> Grid:
-    """Cells in which every target meets every single candidate of its group exactly once."""
-    spark = targets.sparkSession
-    size, wanted = 2 * setting(spark, TILE_ROWS), 1 if groups else int(sqrt(cores(spark)))
-    members = gather(targets, candidates)
-    counts = {"target_tiles": tile_count("count(target)", size, wanted), "tiles": tile_count("count(key)", size, wanted)}
-    counted, cells = _with_counts(members, groups, counts, "bigint(target_tiles) * tiles")
-    row_of_cells = "sequence(pmod(xxhash64(target), target_tiles), cells - 1, target_tiles)"
-    column_of_cells = "transform(sequence(0, target_tiles - 1), t -> pmod(xxhash64(key), tiles) * target_tiles + t)"
-    own_cells = f"CAST(IF(key IS NULL, {row_of_cells}, {column_of_cells}) AS ARRAY<INT>)"
-    return Grid(counted.selectExpr(*members.columns, f"explode({own_cells}) AS cell"), cells, groups)

@@ -4,25 +4,22 @@ Most triples are ruled out by an upper bound that costs far less than their scor
 estimated, so nothing is missed, and every score that is returned is computed in full double precision.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import cached_property
-from typing import NamedTuple
 
 import numpy as np
 
+from tricurve.functions.combiners import Combiner, combining_function
 from tricurve.functions.matrices import divide, row_cosines, row_norms, unit_rows
-from tricurve.search.grid import Cell
+from tricurve.search.cell import Cell, Triples, slices
 
-# A name from COMBINERS, or any symmetric, element-wise function of two NumPy arrays.
-Combiner = str | Callable[[np.ndarray, np.ndarray], np.ndarray]
-COMBINERS = {"avg": lambda a, b: (a + b) / 2, "min": np.minimum, "max": np.maximum}
-
-TRIPLE_SCHEMA = "target {target}, key1 {key}, key2 {key}, score double"
-
-# Block sizes: combined vectors that fit the CPU cache, pairs in one matrix product, and triples in flight.
+# How many combined vectors fit the CPU cache, and how many make a matrix product efficient.
 CACHED_ROWS = 32
 PAIRS_PER_PRODUCT = 256
-BLOCK_TRIPLES = 1 << 21
+
+# Limits on one block of work, which bound the memory in flight.
+_BLOCK_PAIRS = 4096
+_BLOCK_TRIPLES = 1 << 21
 
 # A sum whose square is below this share of its terms' squares has lost digits, and is computed directly instead.
 CANCELLATION = 1e-3
@@ -39,40 +36,6 @@ _BUNDLE = 16
 _ENVELOPE_STEPS = 20
 
 
-class Triples(NamedTuple):
-    """Scored triples, as indexes into the targets and candidates of a cell."""
-
-    target: np.ndarray
-    first: np.ndarray
-    second: np.ndarray
-    score: np.ndarray
-
-    @classmethod
-    def concat(cls, parts: Iterable["Triples"]) -> "Triples":
-        none = np.empty(0, np.intp)
-        return cls(*map(np.concatenate, zip((none, none, none, np.empty(0)), *parts)))
-
-    def take(self, chosen: np.ndarray | slice) -> "Triples":
-        return type(self)(*(field[chosen] for field in self))
-
-    def named(self, cell: Cell) -> dict:
-        """The columns of ``TRIPLE_SCHEMA``."""
-        key1, key2 = cell.keys.take(self.first), cell.keys.take(self.second)
-        return {"target": cell.target_keys.take(self.target), "key1": key1, "key2": key2, "score": self.score}
-
-
-def slices(total: int, size: int) -> Iterator[slice]:
-    """Consecutive slices of at most ``size`` that cover ``range(total)``."""
-    return (slice(start, start + size) for start in range(0, total, size))
-
-
-def combining_function(combiner: Combiner) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    """The function that a combiner stands for."""
-    if not callable(combiner) and combiner not in COMBINERS:
-        raise ValueError(f"combiner must be a function or one of {sorted(COMBINERS)}, not {combiner!r}")
-    return combiner if callable(combiner) else COMBINERS[combiner]
-
-
 def rescore(triples: Triples, targets: np.ndarray, candidates: np.ndarray, combiner: Combiner) -> np.ndarray:
     """Score given triples again, with another combiner or on other steps."""
     combine, scores = combining_function(combiner), np.empty(len(triples.score))
@@ -96,27 +59,20 @@ class Scorer:
     def set_floors(self, floors: float | np.ndarray) -> None:
         """Set one floor for all targets, or one for each."""
         self.floors = np.broadcast_to(np.clip(floors, -2.0, 2.0), len(self.cell.targets))
-        self._screen = None
+        self._target_sketches = None
 
     def blocks(self) -> Iterator[Triples]:
         """The triples above the floors, by blocks of pairs in key order. The floors may rise between blocks."""
         first, second = self.cell.pairs()
+        largest = max(CACHED_ROWS, min(_BLOCK_PAIRS, _BLOCK_TRIPLES // len(self.floors)))
         start, size = 0, CACHED_ROWS
         while start < len(first):
             yield self.above(first[start : start + size], second[start : start + size])
-            start, size = start + size, max(CACHED_ROWS, min(2 * size, BLOCK_TRIPLES // len(self.floors)))
+            start, size = start + size, min(2 * size, largest)
 
     def above(self, first: np.ndarray, second: np.ndarray) -> Triples:
         """The triples of some pairs that are above the floors."""
-        if self._screen is None:
-            # The floor becomes one more coordinate, lowered by more than single precision can err.
-            self._screen = _with_remainder(self._target_coordinates, 1e-4 - self.floors).T.copy()
-        coordinates, squares = np.empty((len(first), self._waves.shape[1])), np.empty(len(first))
-        for block in slices(len(first), CACHED_ROWS):
-            combined = self._combined(first[block], second[block])
-            coordinates[block], squares[block] = combined @ self._waves, np.vecdot(combined, combined)
-        sketches = _with_remainder(divide(coordinates, np.sqrt(squares)[:, None]), np.ones(len(first)))
-        hopeful = sketches @ self._screen > 0
+        hopeful = self._hopeful(first, second)
         pairs = np.flatnonzero(hopeful.any(axis=1))
         first, second, hopeful = first[pairs], second[pairs], hopeful[pairs]
 
@@ -124,11 +80,24 @@ class Scorer:
             scores = self._all_scores(first, second)
             pair, target = _positions(scores > self.floors)
             return Triples(target, first[pair], second[pair], scores[pair, target])
+
         pair, target = _positions(hopeful)
         unscored = Triples(target, first[pair], second[pair], np.empty(len(pair)))
         scores = rescore(unscored, self.cell.unit_targets, self.cell.candidates, self.combine)
         return unscored._replace(score=scores).take(scores > self.floors[target])
 
+    def _hopeful(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """For each pair (row) and target (column), whether their sketches leave room for a score above the floor."""
+        if self._target_sketches is None:
+            # The floor becomes one more coordinate, lowered by more than single precision can err.
+            self._target_sketches = _sketches(self._target_coordinates, 1e-4 - self.floors).T.copy()
+        coordinates, squares = np.empty((len(first), self._waves.shape[1])), np.empty(len(first))
+        for block in slices(len(first), CACHED_ROWS):
+            combined = self._combined(first[block], second[block])
+            coordinates[block], squares[block] = combined @ self._waves, np.vecdot(combined, combined)
+        unit_coordinates = divide(coordinates, np.sqrt(squares)[:, None])
+        return _sketches(unit_coordinates, np.ones(len(first))) @ self._target_sketches > 0
+
     def _all_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         scores = np.empty((len(first), len(self.floors)))
         for block in slices(len(first), PAIRS_PER_PRODUCT):
@@ -190,9 +159,11 @@ class MeanScorer(Scorer):
     def set_floors(self, floors: float | np.ndarray) -> None:
         super().set_floors(floors)
         self._floors = _bundled(self.floors)
-        self._peaks, self._bars = self._plain_peaks, np.fmin.reduce(self._floors, axis=-1)
-        if np.ptp(self.floors) > 1e-6:
+        if np.ptp(self.floors) < 1e-6:
+            self._peaks, self._bars = self._plain_peaks, np.fmin.reduce(self._floors, axis=-1)
+        else:
             # Hold each bundle to its highest floor, and credit the other targets with the difference.
+            # That never underrates them, because |a + b| <= |a| + |b|.
             self._bars = np.fmax.reduce(self._floors, axis=-1)
             credit = self.cell.norms[:, None, None] * (self._bars[:, None] - self._floors + 1e-12)
             self._peaks = np.fmax.reduce(np.add(credit, self._dots, out=credit), axis=-1)
@@ -209,8 +180,10 @@ class MeanScorer(Scorer):
         row, offset = _positions(scores > self._floors[bundle])
         found = Triples(bundle[row] * _BUNDLE + offset, a[row], b[row], scores[row, offset])
 
-        opposed = ~reliable & (apart > 0)
-        return Triples.concat([found, super().above(first[opposed], second[opposed])]) if opposed.any() else found
+        nearly_opposite = ~reliable & (apart > 0)
+        if nearly_opposite.any():
+            return Triples.concat([found, super().above(first[nearly_opposite], second[nearly_opposite])])
+        return found
 
 
 def scorer_for(cell: Cell, combiner: Combiner) -> Scorer:
@@ -220,27 +193,7 @@ def scorer_for(cell: Cell, combiner: Combiner) -> Scorer:
     return ExtremeScorer(cell, combiner) if combiner in ("min", "max") else Scorer(cell, combiner)
 
 
-def scores_of_all_combiners(cell: Cell, first: np.ndarray, second: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
-    """Every score of some pairs under each of the ``COMBINERS``, in blocks of pairs by targets.
-
-    As min + max = a + b, one matrix product serves all three, and none is needed where the series never cross.
-    """
-    for block in slices(len(first), PAIRS_PER_PRODUCT):
-        i, j = first[block], second[block]
-        a, b = cell.candidates[i], cell.candidates[j]
-        a_dips, b_dips = (a < b).any(axis=1), (b < a).any(axis=1)
-        both, lowest, crossing = cell.dots[i] + cell.dots[j], cell.dots[np.where(a_dips, i, j)], a_dips & b_dips
-        lowest[crossing] = np.minimum(a[crossing], b[crossing]) @ cell.unit_targets.T
-        for name, dots in {"avg": both / 2, "min": lowest, "max": both - lowest}.items():
-            combined = COMBINERS[name](a, b)
-            norms = row_norms(combined)
-            cancelled = (norms**2 < CANCELLATION * (cell.norms[i] ** 2 + cell.norms[j] ** 2)) & (name != "min")
-            dots[cancelled] = combined[cancelled] @ cell.unit_targets.T
-            dots *= divide(1.0, norms)[:, None]
-            yield name, dots
-
-
-def _with_remainder(coordinates: np.ndarray, last: np.ndarray) -> np.ndarray:
+def _sketches(coordinates: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Sketches of unit vectors in single precision: their coordinates, the length of what remains, and ``last``."""
     remainder = np.sqrt(np.abs(1 - np.vecdot(coordinates, coordinates)))
     return np.column_stack([coordinates, remainder, last]).astype(np.float32)

@@ -12,8 +12,8 @@ from tricurve.functions.scalars import best_first
 from tricurve.operators.ranking import top_per_group
 from tricurve.operators.vectors import nonzero_vectors
 from tricurve.runtime import checkpoint
-from tricurve.search.grid import Cell, single_grid
-from tricurve.search.scoring import slices
+from tricurve.search.cell import Cell, slices
+from tricurve.search.grid import single_grid
 
 _SCHEMA = "target {target}, key {key}, score double"
 _TARGETS_PER_PRODUCT = 256
@@ -103,17 +103,21 @@ def nearest_candidates(targets: DataFrame, candidates: DataFrame, k: int) -> Dat
     return top_per_group(finalists, ["target"], [best_first("score"), "key"], k)
 
 
-def score_triples(targets: DataFrame, pair_vectors: DataFrame) -> DataFrame:
-    """Score every target against every row ``(key1, key2, vec)`` of a list of pairs that are already combined.
+def score_triples(targets: DataFrame, pair_vectors: DataFrame, threshold: float | None = None) -> DataFrame:
+    """Score the targets against a list of pairs that are already combined into ``vec``.
 
-    The result has a row for each triple, with a null score for zero vectors. It suits a shortlist of pairs; to
-    search all pairs, use ``search_triples``, which never builds them.
+    The other columns of ``pair_vectors`` identify a pair and are kept. Without a ``threshold`` every triple gets a
+    row, with a null score for zero vectors. To search all pairs, use ``search_triples``, which never builds them.
     """
 
-    def kernel(cell: Cell) -> Iterator[dict]:
+    def every_score(cell: Cell) -> Iterator[dict]:
         for start, cosines in _cosines(cell):
             row, candidate = np.indices(cosines.shape).reshape(2, -1)
             yield _named(cell, start + row, candidate, cosines.ravel())
 
-    grid = single_grid(targets, pair_vectors.selectExpr("struct(key1, key2) AS key", "vec"))
-    return grid.apply(kernel, _SCHEMA).select("target", "key.key1", "key.key2", "score")
+    pairs = pair_vectors.select(F.struct(*pair_vectors.drop("vec").columns).alias("key"), "vec")
+    if threshold is None:
+        scored = single_grid(targets, pairs).apply(every_score, _SCHEMA)
+    else:
+        scored = search_singles(targets, pairs, threshold)
+    return scored.select("target", "key.*", "score")

@@ -7,9 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricurve.functions.combiners import Combiner, check_combiners
 from tricurve.functions.matrices import divide, nullable, to_matrix
-from tricurve.search.grid import LEAD, Cell, triple_grid
-from tricurve.search.scoring import TRIPLE_SCHEMA, Combiner, Triples, combining_function, rescore, scorer_for
+from tricurve.search.cell import TRIPLE_SCHEMA, Cell, Triples
+from tricurve.search.grid import LEAD, triple_grid
+from tricurve.search.scoring import rescore, scorer_for
 
 _BATCH_ROWS = 50_000
 
@@ -35,7 +37,7 @@ def search_triples(
     Both inputs are complete vectors of one length with distinct keys. With ``groups``, vectors meet only those
     that agree with them in these columns.
     """
-    combining_function(combiner)
+    check_combiners(combiner)
 
     def kernel(cell: Cell) -> Iterator[dict]:
         return (found.named(cell) for found in cell_matches(cell, combiner, threshold))
@@ -45,6 +47,7 @@ def search_triples(
 
 def search_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
     """Search with several named combiners, each with its own threshold, in one shuffle."""
+    check_combiners(*thresholds)
 
     def kernel(cell: Cell) -> Iterator[dict]:
         for combiner, threshold in thresholds.items():

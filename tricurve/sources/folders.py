@@ -14,8 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
+        self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def names(self) -> list[str]:
@@ -40,7 +39,7 @@ class Folder:
                 raise OSError(f"cannot move {name} from {source.path} to {self.path}")
 
     def _entry(self, name: str):
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._root.suffix(f"/{name}")
 
 
 class Step(NamedTuple):

@@ -7,11 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tricurve import feeds
+from tricurve.functions.combiners import COMBINERS
 from tricurve.functions.matrices import nullable, row_cosines
 from tricurve.operators.lookup import VectorLookup, attach_vectors
 from tricurve.runtime import checkpoint, cores
-from tricurve.search.scoring import COMBINERS
 from tricurve.streaming.daily import DAILY_KEY, DAILY_SCHEMA, daily_values_of_feeds
 from tricurve.streaming.job import StreamJob
 from tricurve.watches import WatchedSeries
@@ -64,7 +63,8 @@ class RunningCosines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame):
         super().__init__(spark, folder)
-        usable = watches.where("stock IS NOT NULL AND y1_article <> y2_article").where(F.col("combiner").isin(*COMBINERS))
+        known_combiner = F.col("combiner").isin(*COMBINERS)
+        usable = watches.dropna(subset="stock").where(F.expr("y1_article <> y2_article") & known_combiner)
         series = [f"named_struct('kind', '{kind}', 'key', {role}) AS {role}" for role, kind in self._ROLES.items()]
         self.watches = checkpoint(usable.selectExpr("watch_id", "combiner", *series))
         self.sink = self.table("daily", DAILY_SCHEMA, DAILY_KEY)

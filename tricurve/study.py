@@ -28,4 +28,5 @@ PAIR_GAIN = 0.005
 
 def as_matches(triples: DataFrame) -> DataFrame:
     """Give scored triples the study's column names."""
-    return triples.withColumnsRenamed({"target": "stock", "key1": "y1_article", "key2": "y2_article", "score": "cos_sim"})
+    names = {"target": "stock", "key1": "y1_article", "key2": "y2_article", "score": "cos_sim"}
+    return triples.withColumnsRenamed(names)

@@ -9,16 +9,17 @@ from tricurve.functions.vectors import COMBINERS, vec_cosine
 from tricurve.operators.lookup import VectorLookup, attach_vectors
 from tricurve.operators.ranking import above_threshold
 from tricurve.runtime import cores, together
+from tricurve.search.singles import score_triples
 
 _HAS_SERIES = "stock_vec IS NOT NULL AND y1_article_vec IS NOT NULL AND y2_article_vec IS NOT NULL"
 
 
-def distinct_triples(watches: DataFrame) -> DataFrame:
-    """Every watched stock and pair of different articles once, with ``y1_article < y2_article``."""
+def distinct_pairs(watches: DataFrame, per: str) -> DataFrame:
+    """Each pair of different articles once ``per`` "stock" or "combiner", with ``y1_article < y2_article``."""
     ordered = ["least(y1_article, y2_article) AS y1_article", "greatest(y1_article, y2_article) AS y2_article"]
-    triples = watches.where("stock IS NOT NULL AND y1_article <> y2_article").selectExpr("stock", *ordered).distinct()
-    # Each small row is about to grow by three vectors, which partitions that are sized by bytes do not foresee.
-    return triples.repartition(cores(watches.sparkSession))
+    pairs = watches.where(f"{per} IS NOT NULL AND y1_article <> y2_article").selectExpr(per, *ordered).distinct()
+    # Each small row is about to grow by whole vectors, which partitions that are sized by bytes do not foresee.
+    return pairs.repartition(cores(watches.sparkSession))
 
 
 def _by_combiner(choices: Mapping[str, Column | float]) -> Column:
@@ -70,3 +71,11 @@ class WatchedSeries:
     def matches(self, watches: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
         """The watches whose ``score`` is above the threshold of their own combiner."""
         return above_threshold(self.scores(watches), _by_combiner(thresholds))
+
+    def screen(self, watches: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
+        """Every stock, as ``target``, that matches a watched pair of articles under the watch's combiner."""
+        pairs = distinct_pairs(watches.where(F.col("combiner").isin(*thresholds)), per="combiner")
+        attached = attach_vectors(pairs, y1_article=self.articles, y2_article=self.articles).dropna()
+        curves = _with_combined(attached).selectExpr(*pairs.columns, "combined AS vec")
+        scored = score_triples(self.stocks.vectors, curves, min(thresholds.values()))
+        return above_threshold(scored, _by_combiner(thresholds))
