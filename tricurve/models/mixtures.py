@@ -97,9 +97,10 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
         f"target {types['target']}, keys array<{types['key']}>, weights array<double>, "
         "remainder array<double>, residual double, tried bigint"
     )
-    by_target = working.repartition(cores(working.sparkSession), "target")
-    attached = attach_vectors(by_target, target=targets, key=candidates)
-    return checkpoint(attached.groupBy("target").applyInArrow(fit, schema))
+    # The rows are tiny until they get their vectors. Left to itself, Spark would put them all into one task.
+    dealt_out = working.withColumn("lot", F.hash("target")).repartition(cores(working.sparkSession), "lot")
+    attached = attach_vectors(dealt_out, target=targets, key=candidates)
+    return checkpoint(attached.groupBy("lot", "target").applyInArrow(fit, schema))
 
 
 def nonnegative_mix(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tricurve.functions.matrices import divide, from_matrix, ranks, row_cosines, to_matrix, unit_rows
 from tricurve.functions.scalars import best_first
 from tricurve.operators.blocks import map_blocks
+from tricurve.operators.lookup import VectorLookup, attach_vectors
 from tricurve.operators.ranking import top_per_group
 from tricurve.operators.vectors import nonzero_vectors
 from tricurve.runtime import checkpoint, together
@@ -25,7 +26,7 @@ Rating = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 _TARGETS_PER_PRODUCT = 256
 
 
-def _pick_next(state: DataFrame, candidates: DataFrame, rating: Rating) -> DataFrame:
+def _pick_next(state: DataFrame, candidates: VectorLookup, rating: Rating) -> DataFrame:
     """Give each target of ``state`` its best further candidate, the new ``score`` and the ``gain`` in score.
 
     ``state`` holds the keys picked so far in ``picks`` and their vectors, end to end, in ``picked``.
@@ -45,19 +46,16 @@ def _pick_next(state: DataFrame, candidates: DataFrame, rating: Rating) -> DataF
             best = ranks(scores[row]).argmax(axis=1)
             yield {"target": cell.target_keys[block].take(row), "pick": cell.keys.take(best), "new": scores[row, best]}
 
-    offers = single_grid(state, candidates).apply(kernel, "target {target}, pick {key}, new double")
-    winners = top_per_group(offers, ["target"], [best_first("new"), "pick"], 1)
-    return (
-        state.join(winners.withColumnRenamed("target", "key"), "key")
-        .join(candidates.toDF("pick", "pick_vec"), "pick")
-        .selectExpr(
-            "key",
-            "vec",
-            "array_append(picks, pick) AS picks",
-            "concat(picked, pick_vec) AS picked",
-            "new AS score",
-            "new - score AS gain",
-        )
+    offers = single_grid(state, candidates.vectors).apply(kernel, "target {target}, pick {key}, new double")
+    winners = top_per_group(offers, ["target"], [best_first("new"), "pick"], 1).withColumnRenamed("target", "key")
+    # Spark underestimates rows that hold arrays. The hint keeps it from broadcasting either side.
+    return state.join(attach_vectors(winners, pick=candidates).hint("merge"), "key").selectExpr(
+        "key",
+        "vec",
+        "array_append(picks, pick) AS picks",
+        "concat(picked, pick_vec) AS picked",
+        "new AS score",
+        "new - score AS gain",
     )
 
 
@@ -68,12 +66,10 @@ def _pursue(targets: DataFrame, candidates: DataFrame, rating: Rating, most: int
     """
     no_picks = f"CAST(array() AS ARRAY<{dict(candidates.dtypes)['key']}>) AS picks"
     start = targets.selectExpr("key", "vec", no_picks, "slice(vec, 1, 0) AS picked", "double('-inf') AS score")
-    state, candidates = together(
-        targets.sparkSession, lambda: checkpoint(start), lambda: checkpoint(candidates.select("key", "vec"))
-    )
+    state, lookup = together(targets.sparkSession, lambda: checkpoint(start), lambda: VectorLookup(candidates))
     states = [state]
     for _ in range(most):
-        picked = _pick_next(states[-1], candidates, rating)
+        picked = _pick_next(states[-1], lookup, rating)
         states.append(checkpoint(picked.where(F.col("gain") > least_gain).drop("gain")))
     return reduce(DataFrame.unionByName, states)
 

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A choice of at most this many keys is broadcast to the rows, which then need no shuffle.
+_FEW_KEYS = 100_000
+
 
 def drop_exact_duplicates(rows: DataFrame) -> DataFrame:
     """Keep one of the rows that are equal in every column. Nulls equal each other."""
@@ -26,13 +29,18 @@ def series_keys(rows: DataFrame) -> DataFrame:
 
 def first_keys(rows: DataFrame, n: int) -> DataFrame:
     """The ``n`` smallest keys: a choice that repeats whatever the order of the rows."""
-    return series_keys(rows).orderBy("key").limit(n)
+    return _leading(series_keys(rows).orderBy("key"), n)
 
 
 def largest_keys(rows: DataFrame, n: int) -> DataFrame:
     """The ``n`` keys with the largest sum of values, ties going to the smaller key."""
     totals = rows.where("key IS NOT NULL").groupBy("key").agg(F.sum("value").alias("total"))
-    return totals.orderBy(F.desc("total"), "key").limit(n).select("key")
+    return _leading(totals.orderBy(F.desc("total"), "key"), n)
+
+
+def _leading(ordered: DataFrame, n: int) -> DataFrame:
+    keys = ordered.limit(n).select("key")
+    return F.broadcast(keys) if n <= _FEW_KEYS else keys
 
 
 def restrict_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
