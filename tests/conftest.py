@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
@@ -30,16 +31,34 @@ def data_root():
 
 
 @pytest.fixture
-def tight_limits(spark):
-    """Limits so low that small tables take the paths of huge ones: many tiles, salted joins, no broadcast."""
-    limits = {TILE_ROWS: 4, BROADCAST_BYTES: 0, HOT_KEY_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
-    for name, value in limits.items():
+def configure(spark):
+    """Sets session settings until the end of the test."""
+    changed = []
+
+    def set_for_this_test(name, value):
         spark.conf.set(name, value)
-    yield
-    for name in limits:
+        changed.append(name)
+
+    yield set_for_this_test
+    for name in changed:
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def tight_limits(configure):
+    """Limits so low that small tables take the paths of huge ones: many tiles, salted joins, no broadcast."""
+    configure(TILE_ROWS, 4)
+    configure(HOT_KEY_ROWS, 3)
+    configure(BROADCAST_BYTES, 0)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Keeps Spark from merging the partitions of a small table into one."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))

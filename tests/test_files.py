@@ -74,15 +74,11 @@ def test_every_line_is_loaded_skipped_or_quarantined(spark, tmp_path):
 
 
 @pytest.mark.parametrize("single_file", [False, True])
-def test_series_are_written_sorted_and_read_back_unchanged(spark, tmp_path, single_file):
+def test_series_are_written_sorted_and_read_back_unchanged(spark, tmp_path, single_file, many_partitions):
     names = sorted(["", " pad ", "#tag", "a,b", '"', "back\\", "null", "NaN", "ｚ", "\U00020bb7"])
     values = [0.1 + 0.2, _, float("nan"), float("-inf"), 5e-324, *[1.0] * 6]
     series, folder = series_frame(spark, dict.fromkeys(reversed(names), values)), tmp_path / "series"
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        write_series_csv(series, str(folder), single_file=single_file)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    write_series_csv(series, str(folder), single_file=single_file)
     assert (len(list(folder.glob("part-*"))) == 1) == single_file
     assert [row[:2] for row in csv.reader(lines_in(folder))] == [[name, str(s)] for name in names for s in range(1, 12)]
     for read in (read_series_csv, read_series_lines, read_series_checked):

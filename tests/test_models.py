@@ -17,14 +17,11 @@ from tricurve.operators.components import connected_components
 from tricurve.operators.lookup import VectorLookup
 
 
-def test_components_of_long_chains_and_hubs(spark, tight_limits):
+def test_components_of_long_chains_and_hubs(spark, tight_limits, configure):
     chain = np.random.default_rng(1).permutation(24).tolist()
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 120)), (201, 200), (200, 201), (300, 300)]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    try:
-        found = connected_components(spark.createDataFrame([*edges, (None, 5)], "a int, b int"))
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    found = connected_components(spark.createDataFrame([*edges, (None, 5)], "a int, b int"))
     groups = [chain, [150, *range(100, 120)], [200, 201]]
     assert_rows(found, [(node, min(group), len(group)) for group in groups for node in group])
 

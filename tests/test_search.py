@@ -141,13 +141,10 @@ def test_two_way_searches(spark, tight_limits, sets, threshold):
     assert_rows(singles.similar_pairs(vector_frame(spark, candidates), threshold), expected)
 
 
-def test_sampled_quantiles_are_close_to_the_true_ones(spark):
+def test_sampled_quantiles_are_close_to_the_true_ones(spark, configure):
     sets = random_walks(8, 300, 12, wobble=0.2), random_walks(9, 300, 12, wobble=0.2)
-    spark.conf.set(TILE_ROWS, 100)
-    try:
-        estimates = estimate_quantiles(*frames(spark, sets), [0.1, 0.5, 0.99], sample_size=15_000)
-    finally:
-        spark.conf.unset(TILE_ROWS)
+    configure(TILE_ROWS, 100)
+    estimates = estimate_quantiles(*frames(spark, sets), [0.1, 0.5, 0.99], sample_size=15_000)
     exact = {name: brute_force(*(np.array(list(side.values())) for side in sets), rule) for name, rule in RULES.items()}
     for combiner, share, estimate in estimates.collect():
         assert (exact[combiner] <= estimate).mean() == pytest.approx(share, abs=min(0.01, (1 - share) / 2))

@@ -61,6 +61,15 @@ def test_a_stop_between_two_tables_loses_no_late_row(spark, tmp_path):
     assert_rows(job.read(), [(day(1), 1, 5, 1, 2)])
 
 
+def test_a_flood_of_copies_does_not_reach_the_state(spark, tmp_path):
+    inbox, job = Inbox(spark, tmp_path / "in", "article_views"), DailyViews(spark, f"{tmp_path}/job")
+    query = job.start(inbox.deliver(*[("a", hour(1), 5, hour(2))] * 1000), availableNow=True)
+    query.awaitTermination()
+    dropped = [state.customMetrics.get("numDroppedDuplicateRows") for state in query.lastProgress.stateOperators]
+    assert set(dropped) == {None, 0}
+    assert_rows(job.read(), [("a", day(1), 5, 1)])
+
+
 def test_starting_a_job_leaves_the_session_as_it_was(spark, tmp_path):
     before = spark.conf.getAll
     inbox = Inbox(spark, tmp_path / "in", "article_views")

@@ -69,13 +69,9 @@ def test_unequal_lengths_are_an_error(call, name):
         call(name, [1, 2], [3])
 
 
-def test_ordinals_are_dense_across_partitions(spark):
+def test_ordinals_are_dense_across_partitions(spark, many_partitions):
     keys = spark.range(3000).selectExpr("string(id * 7919 % 10007) AS key", "id % 3 = 0 AS kind")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        numbered = number_series(keys, per=["kind"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    numbered = number_series(keys, per=["kind"])
     rows = sorted(keys.collect())
     kinds = ([row for row in rows if row.kind == kind] for kind in (False, True))
     assert_rows(numbered, [(*row, ordinal) for kind in kinds for ordinal, row in enumerate(kind)])

@@ -67,5 +67,5 @@ def trim_padding(rows: DataFrame, length: int) -> DataFrame:
 
 
 def sort_series(series: DataFrame) -> DataFrame:
-    """Order the whole table by key and step."""
-    return series.orderBy("key", "step")
+    """Order the whole table by key and step. Ties are told apart by their partition, so that they can be split up."""
+    return series.withColumn("_origin", F.spark_partition_id()).orderBy("key", "step", "_origin").drop("_origin")

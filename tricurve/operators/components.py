@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.mapInArrow(_batches_to_stars, edges.schema).distinct())
     while not _are_stars(edges):
         large_stars = _with_lowest_parent(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
-        small_stars = _with_lowest_parent(checkpoint(large_stars), "node").selectExpr(
+        small_stars = _with_lowest_parent(checkpoint(large_stars.distinct()), "node").selectExpr(
             "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
         edges = checkpoint(small_stars.distinct())

@@ -10,6 +10,14 @@ from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint, setting
 # Bounds the broadcast list of hot keys. A key beyond it holds under one in this many rows and needs no salt.
 _MOST_HOT_KEYS = 10_000
 
+_ROW_OVERHEAD = 64
+
+
+def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
+    """Measure a table, given the SQL for the size of one row, against the session's limit for broadcasts."""
+    size = rows.selectExpr(f"sum({_ROW_OVERHEAD} + {row_bytes})").first()[0] or 0
+    return size <= setting(rows.sparkSession, BROADCAST_BYTES)
+
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of column ``key`` that fill too many rows for one task, with the ``shares`` to split each into."""
@@ -38,8 +46,7 @@ class VectorLookup:
 
     def __init__(self, vectors: DataFrame):
         self.vectors = checkpoint(vectors.select("key", "vec"))
-        size = self.vectors.selectExpr("sum(8L * size(vec) + octet_length(string(key)) + 64)").first()[0] or 0
-        self.fits_broadcast = size <= setting(vectors.sparkSession, BROADCAST_BYTES)
+        self.fits_broadcast = fits_broadcast(self.vectors, "8L * size(vec) + octet_length(string(key))")
 
 
 def attach_vectors(rows: DataFrame, **lookups: VectorLookup) -> DataFrame:

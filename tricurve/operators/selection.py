@@ -1,5 +1,8 @@
 """Choosing rows and series."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +11,18 @@ _FEW_KEYS = 100_000
 
 
 def drop_exact_duplicates(rows: DataFrame) -> DataFrame:
-    """Keep one of the rows that are equal in every column. Nulls equal each other."""
+    """Keep one of the rows of a table or stream that are equal in every column. Nulls equal each other."""
+    if rows.isStreaming:
+        # Spark has no map-side step for streams here, so a flood of copies would all go to one task.
+        rows = rows.mapInArrow(_distinct_within_batches, rows.schema)
     return rows.distinct()
 
 
+def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of ``copies`` in which it came."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve import feeds
+from tricurve.operators.selection import drop_exact_duplicates
 from tricurve.sources.raw_files import VIEW_LAYOUT, parse_lines
 from tricurve.sources.tables import SCHEMAS
 from tricurve.streaming.job import StreamJob
@@ -19,7 +20,7 @@ class ViewFileIngest(StreamJob):
         self.sink = self.table("records", VIEW_LAYOUT.schema)
 
     def changes(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines, VIEW_LAYOUT).dropna().dropDuplicates()
+        return drop_exact_duplicates(parse_lines(lines, VIEW_LAYOUT).dropna())
 
 
 class DailyViews(StreamJob):

@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from tricurve.functions.combiners import COMBINERS
 from tricurve.functions.matrices import nullable, row_cosines
-from tricurve.operators.lookup import VectorLookup, attach_vectors
+from tricurve.operators.lookup import VectorLookup, attach_vectors, fits_broadcast
 from tricurve.runtime import checkpoint, cores
 from tricurve.streaming.daily import DAILY_KEY, DAILY_SCHEMA, daily_values_of_feeds
 from tricurve.streaming.job import StreamJob
 from tricurve.watches import WatchedSeries
 
+# The columns of a watch that name a series, and the kind of series that each names.
+_ROLES = {"stock": "stock", "y1_article": "article", "y2_article": "article"}
+
 
 class WatchAlerts(StreamJob):
     """Scores watches as they are submitted, against fixed series, and appends an alert for each that matches."""
@@ -33,63 +36,76 @@ class WatchAlerts(StreamJob):
         return self.series.matches(changes, self.thresholds)
 
 
-def _points(history: pa.ListScalar) -> np.ndarray:
-    """The days and the values of a history that lists them in turns. A series that was never seen has none."""
-    return history.values.to_numpy().reshape(-1, 2).T if history.is_valid else np.empty((2, 0))
-
-
-def _on_days(history: pa.ListScalar, days: np.ndarray) -> np.ndarray:
-    known, values = _points(history)
-    found = np.searchsorted(known, days)
-    return np.where(np.append(known, np.nan)[found] == days, np.append(values, 0)[found], 0)
-
-
-def _cosines_on_priced_days(combiners: pa.Array, stocks: pa.Array, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    scores = np.empty(len(stocks))
-    for row, (combiner, stock, first, second) in enumerate(zip(combiners.to_pylist(), stocks, firsts, seconds)):
-        days, prices = _points(stock)
-        scores[row] = row_cosines(prices, COMBINERS[combiner](_on_days(first, days), _on_days(second, days)))
-    return nullable(scores)
-
-
 class RunningCosines(StreamJob):
     """Keeps the score of fixed watches current over each stock's priced days, while prices and views stream in.
 
-    Only watched series enter the state, and a batch rescores only the watches with a series that it touched.
-    Scores are computed afresh from the stored days: adjusting running sums for late rows would let errors build up.
+    A batch rescores only the watches with a series that it touched. Their scores are computed afresh from the
+    stored days, because adjusting running sums for late rows would let rounding errors build up.
     """
 
-    _ROLES = {"stock": "stock", "y1_article": "article", "y2_article": "article"}
-
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame):
         super().__init__(spark, folder)
-        known_combiner = F.col("combiner").isin(*COMBINERS)
-        usable = watches.dropna(subset="stock").where(F.expr("y1_article <> y2_article") & known_combiner)
-        series = [f"named_struct('kind', '{kind}', 'key', {role}) AS {role}" for role, kind in self._ROLES.items()]
-        self.watches = checkpoint(usable.selectExpr("watch_id", "combiner", *series))
         self.sink = self.table("daily", DAILY_SCHEMA, DAILY_KEY)
         self.scores = self.table("scores", "watch_id bigint, n_days bigint, score double", key=["watch_id"])
 
-    def _by_series(self, watches: DataFrame) -> DataFrame:
-        return watches.selectExpr("*", f"inline(array({', '.join(self._ROLES)}))")
+        named = watches.where("stock IS NOT NULL AND y1_article <> y2_article")
+        usable = named.where(F.col("combiner").isin(*COMBINERS))
+        series = [f"named_struct('kind', '{kind}', 'key', {role}) AS {role}" for role, kind in _ROLES.items()]
+        self.watches = checkpoint(usable.selectExpr("watch_id", "combiner", *series))
+        self.watched = checkpoint(_series_of(self.watches))
+        self.few_watched = fits_broadcast(self.watched, "octet_length(key)")
 
     def changes(self, prices: DataFrame, view_log: DataFrame) -> DataFrame:
-        def watched(rows: DataFrame, kind: str) -> DataFrame:
-            names = self._by_series(self.watches).where(F.col("kind") == kind).selectExpr(f"key AS {kind}")
-            return rows.join(names.distinct(), kind, "left_semi")
+        return daily_values_of_feeds(self._if_watched(prices, "stock"), self._if_watched(view_log, "article"))
 
-        return daily_values_of_feeds(watched(prices, "stock"), watched(view_log, "article"))
+    def _if_watched(self, rows: DataFrame, kind: str) -> DataFrame:
+        """Keep unwatched series out of the state, unless that would take a shuffle by their skewed names."""
+        names = self.watched.where(F.col("kind") == kind).selectExpr(f"key AS {kind}")
+        return rows.join(F.broadcast(names), kind, "left_semi") if self.few_watched else rows
 
     def follow_up(self, batch: str) -> None:
         touched = self.sink.written_by(batch).select("kind", "key").distinct()
-        mentions = self._by_series(self.watches).join(touched, ["kind", "key"]).select(*self.watches.columns)
+        mentions = _by_series(self.watches).join(touched, ["kind", "key"]).select(*self.watches.columns)
         affected = checkpoint(mentions.repartition(cores(self.spark), "watch_id").distinct())
-        days = self.sink.read(among=self._by_series(affected).select("kind", "key").distinct())
-        in_turns = F.expr("flatten(sort_array(collect_list(array(double(unix_date(day)), value)))) AS vec")
-        histories = VectorLookup(days.groupBy("kind", "key").agg(in_turns).selectExpr("struct(kind, key) key", "vec"))
-        attached = attach_vectors(affected, **dict.fromkeys(self._ROLES, histories)).where("stock_vec IS NOT NULL")
-        cosine = F.arrow_udf(_cosines_on_priced_days, "double")("combiner", *[f"{role}_vec" for role in self._ROLES])
+
+        histories = VectorLookup(_histories(self.sink.read(among=_series_of(affected))))
+        attached = attach_vectors(affected, **dict.fromkeys(_ROLES, histories)).where("stock_vec IS NOT NULL")
+        cosine = F.arrow_udf(_cosines_on_priced_days, "double")("combiner", *[f"{role}_vec" for role in _ROLES])
         self.scores.merge(batch, attached.withColumns({"n_days": F.expr("size(stock_vec) DIV 2"), "score": cosine}))
 
     def read(self) -> DataFrame:
         return self.scores.read()
+
+
+def _by_series(watches: DataFrame) -> DataFrame:
+    """Each watch three times, with the ``kind`` and ``key`` of one of its series."""
+    return watches.select("*", F.inline(F.array(*_ROLES)))
+
+
+def _series_of(watches: DataFrame) -> DataFrame:
+    return _by_series(watches).select("kind", "key").distinct()
+
+
+def _histories(daily: DataFrame) -> DataFrame:
+    """One vector for each series, which lists its day numbers and their values in turns, oldest first."""
+    in_turns = F.expr("flatten(sort_array(collect_list(array(double(unix_date(day)), value)))) AS vec")
+    return daily.groupBy("kind", "key").agg(in_turns).selectExpr("struct(kind, key) AS key", "vec")
+
+
+def _days_and_values(history: pa.ListScalar) -> np.ndarray:
+    return history.values.to_numpy().reshape(-1, 2).T if history.is_valid else np.empty((2, 0))
+
+
+def _on_days(history: pa.ListScalar, days: np.ndarray) -> np.ndarray:
+    """A series' values on the given days, and 0 where it has none."""
+    known, values = _days_and_values(history)
+    found = np.searchsorted(known, days)
+    return np.where(np.append(known, np.nan)[found] == days, np.append(values, 0)[found], 0)
+
+
+def _cosines_on_priced_days(combiners: pa.Array, stocks: pa.Array, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
+    scores = np.empty(len(stocks))
+    for row, (combiner, stock, first, second) in enumerate(zip(combiners.to_pylist(), stocks, firsts, seconds)):
+        days, prices = _days_and_values(stock)
+        scores[row] = row_cosines(prices, COMBINERS[combiner](_on_days(first, days), _on_days(second, days)))
+    return nullable(scores)
