@@ -12,7 +12,7 @@ from tricurve.models.forecast import forecast_counts
 from tricurve.models.gap_fill import fill_from_peers
 from tricurve.models.mixtures import nonnegative_least_squares, nonnegative_mix
 from tricurve.models.persistence import predict_persistence
-from tricurve.models.pursuit import regress_on_candidates
+from tricurve.models.regression import regress_on_candidates
 from tricurve.operators.components import connected_components
 from tricurve.operators.lookup import VectorLookup
 

@@ -44,6 +44,16 @@ def test_a_merge_replaces_all_rows_of_a_key_and_happens_once(spark, tmp_path, mo
     assert_rows(table.written_by("third"), [("c", 8)])
 
 
+@pytest.mark.parametrize(("wanted", "in_plan"), [(2, "In(key"), (300, "LeftSemi")])
+def test_few_keys_are_pushed_into_the_scan_and_many_are_joined(spark, tmp_path, capsys, wanted, in_plan):
+    table = StoredTable(spark, str(tmp_path), "key bigint", key=["key"])
+    table.write("start", spark.range(1000).toDF("key"))
+    found = table.read(among=spark.range(wanted).toDF("key"))
+    found.explain("formatted")
+    assert in_plan in capsys.readouterr().out
+    assert_rows(found, [(key,) for key in range(wanted)])
+
+
 NOTICES = [
     (1, "s", day(1), 5.0, None, False, datetime(2020, 2, 1)),
     (2, "s", day(1), None, None, True, datetime(2020, 2, 2)),

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricurve.functions.matrices import divide, nullable, row_cosines, row_norms, to_matrix
+from tricurve.functions.matrices import nullable, row_cosines, row_norms, to_matrix
 from tricurve.functions.vectors import vec_cosine, vec_is_zero
 from tricurve.operators.blocks import map_blocks
 from tricurve.operators.lookup import VectorLookup, attach_vectors, hot_keys, salted_join
@@ -16,7 +16,10 @@ from tricurve.runtime import checkpoint, cores
 
 # A candidate can still improve a fit if its cosine with what remains of the target is above this.
 _PULL = 1e-9
+
+# Relative sizes that count as rounding noise: of a residual, and of the squared sine between two candidates.
 _EXACT_FIT = 1e-12
+_PARALLEL = 1e-20
 
 
 def fit_pair_weights(triples: DataFrame, target: str, first: str, second: str) -> DataFrame:
@@ -28,13 +31,16 @@ def fit_pair_weights(triples: DataFrame, target: str, first: str, second: str) -
 
     def fit(x: np.ndarray, a: np.ndarray, b: np.ndarray) -> dict:
         aa, bb, ab, xa, xb = (np.vecdot(p, q) for p, q in ((a, a), (b, b), (a, b), (x, a), (x, b)))
-        novel = b - (ab / aa)[:, None] * a
-        novelty = np.vecdot(novel, novel)
-        both2 = divide(np.vecdot(x - (xa / aa)[:, None] * a, novel), novelty * (novelty > 1e-20 * bb))
-        both1 = (xa - both2 * ab) / aa
-        use_both, prefer_first = (both1 >= 0) & (both2 >= 0), xa / np.sqrt(aa) >= xb / np.sqrt(bb)
-        w1 = np.where(use_both, both1, prefer_first * np.maximum(xa, 0) / aa)
-        w2 = np.where(use_both, both2, ~prefer_first * np.maximum(xb, 0) / bb)
+        # The parts of x and b across a stay precise when a and b are nearly parallel. If they are, the result is NaN.
+        x_across, b_across = x - (xa / aa)[:, None] * a, b - (ab / aa)[:, None] * a
+        spread = np.vecdot(b_across, b_across)
+        free2 = np.vecdot(x_across, b_across) / np.where(spread > _PARALLEL * bb, spread, np.nan)
+        free1 = (xa - free2 * ab) / aa
+
+        use_both = (free1 >= 0) & (free2 >= 0)
+        first_is_closer = xa / np.sqrt(aa) >= xb / np.sqrt(bb)
+        w1 = np.select([use_both, first_is_closer], [free1, np.maximum(xa, 0) / aa])
+        w2 = np.select([use_both, ~first_is_closer], [free2, np.maximum(xb, 0) / bb])
         return {"w1": w1, "w2": w2, "score": nullable(row_cosines(x, w1[:, None] * a + w2[:, None] * b))}
 
     for name in (target, first, second):
@@ -54,26 +60,31 @@ def nonnegative_least_squares(candidates: np.ndarray, target: np.ndarray) -> np.
         pull = np.where((weights > 0) | stuck, 0, remainder @ columns)
         if pull.max() <= _PULL * distance or distance <= _EXACT_FIT * np.linalg.norm(target):
             return weights / norms
-        trial, active = weights.copy(), weights > 0
-        active[pull.argmax()] = True
-        while True:
-            optimum = np.zeros_like(trial)
-            optimum[active] = np.linalg.lstsq(columns[:, active], goal)[0]
-            blocked = np.flatnonzero(optimum < 0)
-            if len(blocked) == 0:
-                break
-            shares = trial[blocked] / (trial[blocked] - optimum[blocked])
-            trial = np.maximum(trial + shares.min() * (optimum - trial), 0)
-            active[blocked[shares.argmin()]] = False
+        improved = _admit(columns, goal, weights, pull.argmax())
         # Only a strictly better fit is accepted, so rounding cannot make the loop cycle.
-        if np.linalg.norm(goal - columns @ optimum) < distance:
-            weights, stuck = optimum, np.zeros_like(stuck)
+        if np.linalg.norm(goal - columns @ improved) < distance:
+            weights, stuck = improved, np.zeros_like(stuck)
         else:
             stuck[pull.argmax()] = True
 
 
+def _admit(columns: np.ndarray, goal: np.ndarray, weights: np.ndarray, newcomer: int) -> np.ndarray:
+    """Refit with one more column. On the way from the old weights to the new, drop each column that reaches zero."""
+    active = weights > 0
+    active[newcomer] = True
+    while True:
+        optimum = np.zeros_like(weights)
+        optimum[active] = np.linalg.lstsq(columns[:, active], goal)[0]
+        negative = np.flatnonzero(optimum < 0)
+        if len(negative) == 0:
+            return optimum
+        way_to_zero = weights[negative] / (weights[negative] - optimum[negative])
+        weights = np.maximum(weights + way_to_zero.min() * (optimum - weights), 0)
+        active[negative[way_to_zero.argmin()]] = False
+
+
 def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: VectorLookup) -> DataFrame:
-    """One row per target with the best mix of its working set: the ``keys`` used, their ``weights``, and the rest."""
+    """Each target's best mix of its working set: the ``keys`` used, their ``weights``, and the ``remainder``."""
     types = dict(working.dtypes)
 
     def fit(rows: pa.Table) -> pa.Table:
@@ -103,6 +114,15 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
     return checkpoint(attached.groupBy("lot", "target").applyInArrow(fit, schema))
 
 
+def _next_working_sets(fits: DataFrame, links: DataFrame, candidates: VectorLookup, size: int) -> DataFrame:
+    """For each fit, the candidates that it uses and the ``size`` others that best match what it leaves over."""
+    remainders = VectorLookup(fits.selectExpr("target AS key", "remainder AS vec"))
+    offered = attach_vectors(links.join(fits, "target", "left_semi"), target=remainders, key=candidates)
+    pulls = offered.select("target", "key", vec_cosine(F.col("target_vec"), F.col("key_vec")).alias("pull"))
+    promising = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], size).where(F.col("pull") > _PULL)
+    return promising.select("target", "key").union(fits.selectExpr("target", "explode(keys)")).distinct()
+
+
 def nonnegative_mix(
     links: DataFrame, targets: VectorLookup, candidates: VectorLookup, working_set: int = 500
 ) -> DataFrame:
@@ -121,12 +141,7 @@ def nonnegative_mix(
     fits = [_fit_working_sets(first_sets, targets, candidates)]
     improving = fits[0].where(F.col("tried") == working_set)
     while not improving.isEmpty():
-        remainders = VectorLookup(improving.selectExpr("target AS key", "remainder AS vec"))
-        others = attach_vectors(links.join(improving, "target", "left_semi"), target=remainders, key=candidates)
-        pulls = others.select("target", "key", vec_cosine(F.col("target_vec"), F.col("key_vec")).alias("pull"))
-        strongest = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], working_set)
-        promising = strongest.where(F.col("pull") > _PULL).select("target", "key")
-        working = promising.union(improving.selectExpr("target", "explode(keys)")).distinct()
+        working = _next_working_sets(improving, links, candidates, working_set)
         fits.append(_fit_working_sets(working, targets, candidates))
         earlier = fits[-2].selectExpr("target", "residual AS earlier_residual")
         improving = fits[-1].join(earlier, "target").where(f"residual < earlier_residual * (1 - {_EXACT_FIT})")

@@ -1,4 +1,4 @@
-"""Explaining each target by a few candidates that are picked greedily, one per pass over all candidates."""
+"""Picking a few candidates for each target greedily, one per pass over all candidates."""
 
 from collections.abc import Callable, Iterator
 from functools import reduce
@@ -8,146 +8,56 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricurve.functions.matrices import divide, from_matrix, ranks, row_cosines, to_matrix, unit_rows
+from tricurve.functions.matrices import ranks, to_matrix
 from tricurve.functions.scalars import best_first
-from tricurve.operators.blocks import map_blocks
 from tricurve.operators.lookup import VectorLookup, attach_vectors
 from tricurve.operators.ranking import top_per_group
-from tricurve.operators.vectors import nonzero_vectors
 from tricurve.runtime import checkpoint, together
-from tricurve.search.cell import Cell, slices
+from tricurve.search.cell import Cell
 from tricurve.search.grid import single_grid
-from tricurve.search.scoring import CANCELLATION
 
-# Given all candidates of a cell, returns the function that scores them (columns) for some targets (rows) in
-# view of each target's picks so far (targets x picks x steps). NaN rules a candidate out.
-Rating = Callable[[np.ndarray], Callable[[np.ndarray, np.ndarray], np.ndarray]]
+# Takes the targets, their picks so far (targets x picks x steps) and the candidates. Returns the score that each
+# target (row) would reach with each candidate (column) as its next pick, or NaN to rule the candidate out.
+Rating = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
-_TARGETS_PER_PRODUCT = 256
 
-
-def _pick_next(state: DataFrame, candidates: VectorLookup, rating: Rating) -> DataFrame:
-    """Give each target of ``state`` its best further candidate, the new ``score`` and the ``gain`` in score.
-
-    ``state`` holds the keys picked so far in ``picks`` and their vectors, end to end, in ``picked``.
-    """
-
-    def kernel(cell: Cell) -> Iterator[dict]:
-        rate = rating(cell.candidates)
-        for block in slices(len(cell.targets), _TARGETS_PER_PRODUCT):
-            rows, targets = cell.target_rows[block], cell.targets[block]
-            picked = to_matrix(rows["picked"])
-            scores = rate(targets, picked.reshape(len(rows), picked.shape[1] // targets.shape[1], targets.shape[1]))
-            picks = rows["picks"].combine_chunks()
-            taken = pc.index_in(picks.flatten(), cell.keys).fill_null(-1).to_numpy()
-            owners = np.repeat(np.arange(len(rows)), picks.value_lengths())
-            scores[owners[taken >= 0], taken[taken >= 0]] = np.nan
-            row = np.flatnonzero(~np.isnan(scores).all(axis=1))
-            best = ranks(scores[row]).argmax(axis=1)
-            yield {"target": cell.target_keys[block].take(row), "pick": cell.keys.take(best), "new": scores[row, best]}
-
-    offers = single_grid(state, candidates.vectors).apply(kernel, "target {target}, pick {key}, new double")
-    winners = top_per_group(offers, ["target"], [best_first("new"), "pick"], 1).withColumnRenamed("target", "key")
-    # Spark underestimates rows that hold arrays. The hint keeps it from broadcasting either side.
-    return state.join(attach_vectors(winners, pick=candidates).hint("merge"), "key").selectExpr(
-        "key",
-        "vec",
-        "array_append(picks, pick) AS picks",
-        "concat(picked, pick_vec) AS picked",
-        "new AS score",
-        "new - score AS gain",
-    )
-
-
-def _pursue(targets: DataFrame, candidates: DataFrame, rating: Rating, most: int, least_gain: float) -> DataFrame:
+def pursue(targets: DataFrame, candidates: DataFrame, rate: Rating, most: int, least_gain: float) -> DataFrame:
     """The state of every target before its first pick and after each one.
 
-    A target stops after ``most`` picks, or when a pick after the first gains no more than ``least_gain``.
+    A state is the target's ``key`` and ``vec``, the keys of its ``picks``, their vectors end to end in ``picked``,
+    and its ``score``. A target stops after ``most`` picks, or when a further one gains no more than ``least_gain``.
     """
     no_picks = f"CAST(array() AS ARRAY<{dict(candidates.dtypes)['key']}>) AS picks"
     start = targets.selectExpr("key", "vec", no_picks, "slice(vec, 1, 0) AS picked", "double('-inf') AS score")
     state, lookup = together(targets.sparkSession, lambda: checkpoint(start), lambda: VectorLookup(candidates))
     states = [state]
-    for _ in range(most):
-        picked = _pick_next(states[-1], lookup, rating)
-        states.append(checkpoint(picked.where(F.col("gain") > least_gain).drop("gain")))
+    while len(states) <= most and not states[-1].isEmpty():
+        states.append(checkpoint(_after_next_pick(states[-1], lookup, rate, least_gain)))
     return reduce(DataFrame.unionByName, states)
 
 
-def _cosine_of_mean(candidates: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-    squares = np.vecdot(candidates, candidates)
-
-    def rate(targets: np.ndarray, picked: np.ndarray) -> np.ndarray:
-        targets, totals = unit_rows(targets), picked.sum(axis=1)
-        apart = np.vecdot(totals, totals)[:, None] + squares
-        joint = apart + 2 * totals @ candidates.T
-        scores = divide(np.vecdot(targets, totals)[:, None] + targets @ candidates.T, np.sqrt(np.abs(joint)))
-        # A candidate that nearly cancels the basket is added up directly, to keep its precision.
-        cancelling = joint < CANCELLATION * apart
-        for row in np.flatnonzero(cancelling.any(axis=1)):
-            scores[row, cancelling[row]] = row_cosines(targets[row], totals[row] + candidates[cancelling[row]])
-        return scores
-
-    return rate
-
-
-def greedy_baskets(targets: DataFrame, candidates: DataFrame, most: int, least_gain: float = 1e-6) -> DataFrame:
-    """Grow a basket for each target by adding the candidate that most raises its cosine with the basket's mean.
-
-    Returns ``(target, size, key, score)`` for each addition. Zero vectors take no part.
-    """
-    states = _pursue(nonzero_vectors(targets), nonzero_vectors(candidates), _cosine_of_mean, most, least_gain)
-    grown = states.where("size(picks) > 0")
-    return grown.selectExpr("key AS target", "size(picks) AS size", "element_at(picks, -1) AS key", "score")
-
-
-def _standardised(curves: np.ndarray, steps: int) -> np.ndarray:
-    """Shift and scale each curve to mean 0 and norm 1 on its first ``steps``. One that is constant there becomes 0."""
-    curves = curves - curves[..., :1]
-    curves -= curves[..., :steps].mean(axis=-1, keepdims=True)
-    return np.nan_to_num(divide(curves, np.linalg.norm(curves[..., :steps], axis=-1, keepdims=True)), copy=False)
-
-
-def _variance_explained(steps: int) -> Rating:
-    def rating(candidates: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
-        candidates = _standardised(candidates[:, :steps], steps)
-
-        def rate(targets: np.ndarray, picked: np.ndarray) -> np.ndarray:
-            targets = _standardised(targets[:, :steps], steps)
-            basis = np.linalg.qr(_standardised(picked[..., :steps], steps).mT).Q.mT
-            along = np.vecdot(basis, targets[:, None])
-            unexplained = targets - (along[..., None] * basis).sum(axis=1)
-            novelty = 1 - sum((direction @ candidates.T) ** 2 for direction in basis.swapaxes(0, 1))
-            added = (unexplained @ candidates.T) ** 2 / np.where(novelty > 1e-6, novelty, np.nan)
-            return np.vecdot(along, along)[:, None] + np.where(added > 0, added, np.nan)
-
-        return rate
+def _after_next_pick(state: DataFrame, candidates: VectorLookup, rate: Rating, least_gain: float) -> DataFrame:
+    def best_in_cell(cell: Cell) -> Iterator[dict]:
+        n_targets, length = cell.targets.shape
+        picked = to_matrix(cell.target_rows["picked"])
+        scores = rate(cell.targets, picked.reshape(n_targets, picked.shape[1] // length, length), cell.candidates)
+        scores[_already_picked(cell)] = np.nan
+        target = np.flatnonzero(~np.isnan(scores).all(axis=1))
+        pick = ranks(scores[target]).argmax(axis=1)
+        yield {"key": cell.target_keys.take(target), "pick": cell.keys.take(pick), "new_score": scores[target, pick]}
 
-    return rating
-
-
-def regress_on_candidates(
-    targets: DataFrame, candidates: DataFrame, steps: int, most: int = 3, least_gain: float = 0.002
-) -> DataFrame:
-    """Learn each target from the candidates on the first ``steps`` steps, and give its ``estimates`` for the rest.
-
-    Forward selection picks up to ``most`` candidates for a linear model with an intercept, as long as each
-    explains a further ``least_gain`` of the variance. An estimate uses only the candidates' values at its own step.
-    It stays within one range's width of the values seen in training, so that a burst cannot carry it away.
-    """
+    offers = single_grid(state, candidates.vectors).apply(best_in_cell, "key {target}, pick {key}, new_score double")
+    winners = attach_vectors(top_per_group(offers, ["key"], [best_first("new_score"), "pick"], 1), pick=candidates)
+    # Spark underestimates rows that hold arrays. The hint keeps it from broadcasting either side.
+    gaining = state.join(winners.hint("merge"), "key").where(F.expr("new_score - score") > least_gain)
+    return gaining.selectExpr(
+        "key", "vec", "array_append(picks, pick) AS picks", "concat(picked, pick_vec) AS picked", "new_score AS score"
+    )
 
-    def estimate(known: np.ndarray, picked: np.ndarray) -> dict:
-        inputs = _standardised(picked.reshape(len(known), most, -1), steps)
-        mean, low, high = (measure(known, axis=1, keepdims=True) for measure in (np.mean, np.min, np.max))
-        weights = (known - mean)[:, None] @ np.linalg.pinv(inputs[..., :steps])
-        estimates = mean + (weights @ inputs[..., steps:])[:, 0]
-        return {"estimates": from_matrix(estimates.clip(2 * low - high, 2 * high - low))}
 
-    states = _pursue(targets, candidates, _variance_explained(steps), most, least_gain)
-    models = top_per_group(states, ["key"], [F.size("picks").desc()], 1).selectExpr(
-        "key",
-        "vec",
-        f"slice(vec, 1, {steps}) AS known",
-        f"concat(picked, array_repeat(0D, {most} * size(vec) - size(picked))) AS picked",
-    )
-    return map_blocks(models, ["known", "picked"], estimate, "estimates array<double>")
+def _already_picked(cell: Cell) -> tuple[np.ndarray, np.ndarray]:
+    """The target and the candidate index of every earlier pick that lies in this cell."""
+    picks = cell.target_rows["picks"].combine_chunks()
+    target = np.repeat(np.arange(len(picks)), picks.value_lengths())
+    candidate = pc.index_in(picks.flatten(), cell.keys).fill_null(-1).to_numpy()
+    return target[candidate >= 0], candidate[candidate >= 0]

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.models import mixtures, shapes
+from tricurve.models.baskets import greedy_baskets
 from tricurve.models.forecast import forecast_counts
 from tricurve.models.gap_fill import fill_from_peers
 from tricurve.models.persistence import predict_persistence
-from tricurve.models.pursuit import greedy_baskets, regress_on_candidates
+from tricurve.models.regression import regress_on_candidates
 from tricurve.plans.inputs import article_vectors, both_vectors, stock_vectors, watch_list, watched_series
 from tricurve.sources.tables import read_table
 from tricurve.study import CALENDAR, THRESHOLD, TRAINING_DAYS
