@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward_tables import write_awkward_tables
-from tricurve.runtime import BROADCAST_BYTES, CHECKPOINT_DIR, HOT_KEY_ROWS, TILE_ROWS
+from tests.helpers import TIGHT_LIMITS
+from tricurve.runtime import CHECKPOINT_DIR
 
 
 @pytest.fixture(scope="session")
@@ -46,11 +47,8 @@ def configure(spark):
 
 @pytest.fixture
 def tight_limits(configure):
-    """Limits so low that small tables take the paths of huge ones: many tiles, salted joins, no broadcast."""
-    configure(TILE_ROWS, 4)
-    configure(HOT_KEY_ROWS, 3)
-    configure(BROADCAST_BYTES, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    for name, value in TIGHT_LIMITS.items():
+        configure(name, value)
 
 
 @pytest.fixture

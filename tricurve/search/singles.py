@@ -58,21 +58,26 @@ def search_singles(targets: DataFrame, candidates: DataFrame, threshold: float)
     return grid.apply(kernel, _SCHEMA).drop("band")
 
 
+def _content_numbers(cell: Cell) -> list[np.ndarray]:
+    """A number for each target and each candidate, the same for equal vectors. Adding 0.0 unifies the two zeros."""
+    numbers: dict[bytes, int] = {}
+    return [
+        np.array([numbers.setdefault((vec + 0.0).tobytes(), len(numbers)) for vec in side])
+        for side in (cell.targets, cell.candidates)
+    ]
+
+
 def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     """All ``key1 < key2`` of one table whose cosine ``score`` is above ``threshold``, and if they are ``identical``."""
 
     def kernel(cell: Cell) -> Iterator[dict]:
-        visiting = cell.target_rows["shift"].to_numpy() != 0
+        from_lower_band = cell.target_rows["shift"].to_numpy() != 0
         target_keys, keys = (side.to_numpy(zero_copy_only=False) for side in (cell.target_keys, cell.keys))
-        contents: dict[bytes, int] = {}
-        target_content, content = (
-            np.array([contents.setdefault((vec + 0.0).tobytes(), len(contents)) for vec in side])
-            for side in (cell.targets, cell.candidates)
-        )
+        target_content, content = _content_numbers(cell)
         for start, cosines in _cosines(cell):
             row, candidate = np.nonzero(cosines > threshold)
             # Within one band, a pair turns up in both orders.
-            once = visiting[start + row] | (target_keys[start + row] < keys[candidate])
+            once = from_lower_band[start + row] | (target_keys[start + row] < keys[candidate])
             row, candidate = row[once], candidate[once]
             identical = target_content[start + row] == content[candidate]
             yield _named(cell, start + row, candidate, cosines[row, candidate]) | {"identical": identical}
