@@ -59,7 +59,6 @@ class Scorer:
     def set_floors(self, floors: float | np.ndarray) -> None:
         """Set one floor for all targets, or one for each."""
         self.floors = np.broadcast_to(np.clip(floors, -2.0, 2.0), len(self.cell.targets))
-        self._target_sketches = None
 
     def blocks(self) -> Iterator[Triples]:
         """The triples above the floors, by blocks of pairs in key order. The floors may rise between blocks."""
@@ -71,38 +70,45 @@ class Scorer:
             start, size = start + size, min(2 * size, largest)
 
     def above(self, first: np.ndarray, second: np.ndarray) -> Triples:
-        """The triples of some pairs that are above the floors."""
-        hopeful = self._hopeful(first, second)
-        pairs = np.flatnonzero(hopeful.any(axis=1))
-        first, second, hopeful = first[pairs], second[pairs], hopeful[pairs]
-
-        if np.count_nonzero(hopeful) > _DENSE_SHARE * hopeful.size:
-            scores = self._all_scores(first, second)
-            pair, target = _positions(scores > self.floors)
-            return Triples(target, first[pair], second[pair], scores[pair, target])
-
-        pair, target = _positions(hopeful)
-        unscored = Triples(target, first[pair], second[pair], np.empty(len(pair)))
-        scores = rescore(unscored, self.cell.unit_targets, self.cell.candidates, self.combine)
-        return unscored._replace(score=scores).take(scores > self.floors[target])
-
-    def _hopeful(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The triples of some pairs that are above the floors. Screens apply until few enough are left to score."""
+        for screen in (self._by_sketches, self._in_single_precision):
+            hopeful = screen(first, second)
+            pairs = np.flatnonzero(hopeful.any(axis=1))
+            first, second, hopeful = first[pairs], second[pairs], hopeful[pairs]
+            if np.count_nonzero(hopeful) <= _DENSE_SHARE * hopeful.size:
+                pair, target = _positions(hopeful)
+                unscored = Triples(target, first[pair], second[pair], np.empty(len(pair)))
+                scores = rescore(unscored, self.cell.unit_targets, self.cell.candidates, self.combine)
+                return unscored._replace(score=scores).take(scores > self.floors[target])
+
+        scores = self._all_scores(first, second, self.cell.unit_targets)
+        pair, target = _positions(scores > self.floors)
+        return Triples(target, first[pair], second[pair], scores[pair, target])
+
+    def _by_sketches(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         """For each pair (row) and target (column), whether their sketches leave room for a score above the floor."""
-        if self._target_sketches is None:
-            # The floor becomes one more coordinate, lowered by more than single precision can err.
-            self._target_sketches = _sketches(self._target_coordinates, 1e-4 - self.floors).T.copy()
         coordinates, squares = np.empty((len(first), self._waves.shape[1])), np.empty(len(first))
         for block in slices(len(first), CACHED_ROWS):
             combined = self._combined(first[block], second[block])
             coordinates[block], squares[block] = combined @ self._waves, np.vecdot(combined, combined)
-        unit_coordinates = divide(coordinates, np.sqrt(squares)[:, None])
-        return _sketches(unit_coordinates, np.ones(len(first))) @ self._target_sketches > 0
+        sketches = _sketches(divide(coordinates, np.sqrt(squares)[:, None]))
+        return sketches @ self._target_sketches > self._lowered_floors(terms=sketches.shape[1])
 
-    def _all_scores(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        scores = np.empty((len(first), len(self.floors)))
+    def _in_single_precision(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The same from whole vectors, for series that are too rough to be sketched."""
+        scores = self._all_scores(first, second, self._single_precision_targets)
+        return scores > self._lowered_floors(terms=self.cell.targets.shape[1])
+
+    def _lowered_floors(self, terms: int) -> np.ndarray:
+        """The floors, less the most that a single-precision product of two unit vectors can err."""
+        return (self.floors - (terms + 8) * np.finfo(np.float32).eps).astype(np.float32)
+
+    def _all_scores(self, first: np.ndarray, second: np.ndarray, unit_targets: np.ndarray) -> np.ndarray:
+        scores = np.empty((len(first), len(unit_targets)), unit_targets.dtype)
         for block in slices(len(first), PAIRS_PER_PRODUCT):
             combined = self._combined(first[block], second[block])
-            scores[block] = divide(combined @ self.cell.unit_targets.T, row_norms(combined)[:, None])
+            unit_pairs = divide(combined, row_norms(combined)[:, None]).astype(scores.dtype, copy=False)
+            scores[block] = unit_pairs @ unit_targets.T
         return scores
 
     def _combined(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -115,8 +121,12 @@ class Scorer:
         return np.ascontiguousarray(unit_rows(np.cos(np.pi / length * phases)).T)
 
     @cached_property
-    def _target_coordinates(self) -> np.ndarray:
-        return self.cell.unit_targets @ self._waves
+    def _target_sketches(self) -> np.ndarray:
+        return np.ascontiguousarray(_sketches(self.cell.unit_targets @ self._waves).T)
+
+    @cached_property
+    def _single_precision_targets(self) -> np.ndarray:
+        return self.cell.unit_targets.astype(np.float32)
 
 
 class ExtremeScorer(Scorer):
@@ -193,10 +203,10 @@ def scorer_for(cell: Cell, combiner: Combiner) -> Scorer:
     return ExtremeScorer(cell, combiner) if combiner in ("min", "max") else Scorer(cell, combiner)
 
 
-def _sketches(coordinates: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """Sketches of unit vectors in single precision: their coordinates, the length of what remains, and ``last``."""
+def _sketches(coordinates: np.ndarray) -> np.ndarray:
+    """Sketches of unit vectors in single precision: their coordinates and the length of what remains."""
     remainder = np.sqrt(np.abs(1 - np.vecdot(coordinates, coordinates)))
-    return np.column_stack([coordinates, remainder, last]).astype(np.float32)
+    return np.column_stack([coordinates, remainder]).astype(np.float32)
 
 
 def _positions(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
