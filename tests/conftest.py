@@ -1,5 +1,7 @@
 import os
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -62,3 +64,11 @@ def awkward_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
     write_awkward_tables(folder)
     return folder
+
+
+@pytest.fixture(scope="session")
+def empty_dir(awkward_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(awkward_dir).iterdir():
+        pq.write_table(pq.read_schema(table).empty_table(), folder / table.name)
+    return str(folder)

@@ -47,7 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     length. Hubs are salted, and every pass is checkpointed.
     """
     edges = edges.toDF("node", "parent").where("node <> parent").distinct()
-    edges = checkpoint(edges.mapInArrow(_batches_to_stars, edges.schema).distinct())
+    # The stars depend on the order of the rows, so they are stored before any shuffle can mix two attempts of a task.
+    edges = checkpoint(edges.mapInArrow(_batches_to_stars, edges.schema)).distinct()
     while not _are_stars(edges):
         large_stars = _with_lowest_parent(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
         small_stars = _with_lowest_parent(checkpoint(large_stars.distinct()), "node").selectExpr(

@@ -29,6 +29,7 @@ TARGET_TILE_FACTOR = 4
 SMALLEST_TILE = 64
 
 _TASKS_PER_CORE = 16
+_FEW_CELLS = 32
 
 # Turns a cell into batches of result rows, each a dict of equally long columns.
 Kernel = Callable[[Cell], Iterator[dict]]
@@ -149,6 +150,9 @@ def _with_tile_counts(
         overall = per_group.first().asDict()
         total = overall["cells"]
         counted = members.selectExpr("*", *[f"{value} AS {name}" for name, value in overall.items()])
+    if total > _FEW_CELLS:
+        # Targets get far more copies than candidates. Mixing the two first shares the copying among all cores.
+        counted = counted.repartition(min(total, cores(members.sparkSession)), "target", "key")
     return counted.where("cells > 0"), total
 
 

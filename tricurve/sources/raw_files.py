@@ -35,6 +35,7 @@ class Layout:
         return StructType.fromDDL(self.schema)
 
 
+# The formats in which the price and view files are delivered.
 PRICE_LAYOUT = Layout("stock string, trade_date date, price double, volume double", "MM/dd/yyyy")
 VIEW_LAYOUT = Layout("article string, view_day date, views int", "yyyyMMddHH", header="article,timestamp,views")
 
