@@ -119,7 +119,9 @@ def _next_working_sets(fits: DataFrame, links: DataFrame, candidates: VectorLook
     remainders = VectorLookup(fits.selectExpr("target AS key", "remainder AS vec"))
     offered = attach_vectors(links.join(fits, "target", "left_semi"), target=remainders, key=candidates)
     pulls = offered.select("target", "key", vec_cosine(F.col("target_vec"), F.col("key_vec")).alias("pull"))
-    promising = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], size).where(F.col("pull") > _PULL)
+    strongest = top_per_group(pulls, ["target"], [F.desc("pull"), "key"], size)
+    # If any candidate helps, the runners-up come along, as they are the likeliest to help after the refit.
+    promising = strongest.withColumn("top", F.expr("max(pull) OVER (PARTITION BY target)")).where(F.col("top") > _PULL)
     return promising.select("target", "key").union(fits.selectExpr("target", "explode(keys)")).distinct()
 
 
