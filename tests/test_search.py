@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.helpers import (
@@ -77,6 +78,17 @@ def test_the_threshold_is_strict(spark, combiner):
     assert search_triples(*sides, combiner, 0.999).first().score == 1.0
 
 
+def test_failed_tasks_are_repeated_without_losing_or_doubling_matches(spark, sets, configure):
+    def minimum_that_fails_once(a, b):
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("failed on purpose")
+        return np.minimum(a, b)
+
+    configure(TILE_ROWS, 10)
+    found = search_triples(*frames(spark, sets), minimum_that_fails_once, 0.995)
+    assert_rows(found, matching(all_triples(*sets, "min"), 0.995))
+
+
 def test_bad_arguments_are_reported(spark):
     sides = frames(spark, [{"x": [1, 0, 3]}, {"a": [2, 0], "b": [2, 1]}])
     with pytest.raises(ValueError, match="median"):

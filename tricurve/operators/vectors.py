@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tricurve.functions.scalars import is_finite
 from tricurve.functions.vectors import vec_is_zero
+from tricurve.operators.alignment import trim_padding
 
 # Neighbouring steps that share one row on their way through the shuffles.
 _RUN = 10
@@ -19,17 +20,11 @@ def to_vectors(series: DataFrame, length: int, fill: float | None = None) -> Dat
     Rows are first folded into fixed-size runs of steps on the map side. That shrinks both shuffles, and the
     list collected for a key stays bounded by ``length`` however often its rows repeat.
     """
-    usable = F.col("step").between(1, length) & is_finite(F.col("value"))
-    placed = series.where("key IS NOT NULL").select("key", F.when(usable, F.expr("step - 1")).alias("at"), "value")
     filler = f"double({'NULL' if fill is None else fill})"
-    slots = ", ".join(f"coalesce(max(IF(slot = {slot}, value, NULL)), {filler})" for slot in range(_RUN))
-    runs = (
-        placed.selectExpr("key", f"at DIV {_RUN} AS run", f"at % {_RUN} AS slot", "double(value) AS value")
-        .groupBy("key", "run")
-        .agg(F.expr(f"array({slots}) AS slots"))
-        .groupBy("key")
-        .agg(F.expr("sort_array(collect_list(struct(run, slots)) FILTER (WHERE run IS NOT NULL)) AS runs"))
-    )
+    in_order = "sort_array(collect_list(struct(run, slots)) FILTER (WHERE run IS NOT NULL)) AS runs"
+    runs = _runs(series, length, filler).groupBy("key").agg(F.expr(in_order))
+
+    # Usually all runs are there and are simply joined. Otherwise fillers stand in for those that are absent.
     skipped = f"array_repeat({filler}, int(r.run - coalesce(get(runs, i - 1).run, -1) - 1) * {_RUN})"
     in_place = f"flatten(transform(runs, (r, i) -> concat({skipped}, r.slots)))"
     padded = f"concat({in_place}, array_repeat({filler}, {length}))"
@@ -37,6 +32,15 @@ def to_vectors(series: DataFrame, length: int, fill: float | None = None) -> Dat
     return runs.selectExpr("key", f"slice({joined}, 1, {length}) AS vec")
 
 
+def _runs(series: DataFrame, length: int, filler: str) -> DataFrame:
+    """``(key, run, slots)`` for each run of steps with a value. Unusable rows form a null run, which keeps the key."""
+    usable = F.col("step").between(1, length) & is_finite(F.col("value"))
+    placed = series.where("key IS NOT NULL").select("key", F.when(usable, F.expr("step - 1")).alias("at"), "value")
+    slotted = placed.selectExpr("key", f"at DIV {_RUN} AS run", f"at % {_RUN} AS slot", "double(value) AS value")
+    slots = ", ".join(f"coalesce(max(IF(slot = {slot}, value, NULL)), {filler})" for slot in range(_RUN))
+    return slotted.groupBy("key", "run").agg(F.expr(f"array({slots}) AS slots"))
+
+
 def complete_vectors(vectors: DataFrame, length: int) -> DataFrame:
     """Keep the vectors that have a value at each of ``length`` steps."""
     return vectors.where(f"size(vec) = {length} AND forall(vec, v -> v IS NOT NULL)")
@@ -44,7 +48,7 @@ def complete_vectors(vectors: DataFrame, length: int) -> DataFrame:
 
 def searchable_vectors(series: DataFrame, length: int) -> DataFrame:
     """The vectors of all series that have a finite value at every step ``1..length``."""
-    return complete_vectors(to_vectors(series, length), length)
+    return complete_vectors(to_vectors(trim_padding(series, length), length), length)
 
 
 def nonzero_vectors(vectors: DataFrame) -> DataFrame:
