@@ -41,6 +41,20 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, ide
     return salted.drop("shares").join(copied.drop("shares"), [key, "salt"], "left").drop("salt")
 
 
+class Lookup:
+    """A table with one row per ``key``, computed once and measured, given the SQL for the size of a row."""
+
+    def __init__(self, table: DataFrame, key: str, row_bytes: str):
+        self.table, self.key = checkpoint(table), key
+        self.fits_broadcast = fits_broadcast(self.table, row_bytes)
+
+    def attach_to(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Left-join the table: as a broadcast if it is small, else with the hot keys salted by ``identity``."""
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(self.table), self.key, "left")
+        return salted_join(rows, self.table, self.key, checkpoint(hot_keys(rows, self.key)), identity)
+
+
 class VectorLookup:
     """A table of vectors, computed once and measured, in which other rows can look their series up."""
 
