@@ -31,21 +31,26 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture
 def configure(spark):
     """Sets session settings until the end of the test."""
-    changed = []
+    before = {}
 
     def set_for_this_test(name, value):
+        before.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
-        changed.append(name)
 
     yield set_for_this_test
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -54,6 +59,13 @@ def tight_limits(configure):
         configure(name, value)
 
 
+@pytest.fixture(params=["default", "tight"])
+def any_limits(request):
+    """Runs a test twice: as small inputs run, and along the paths of large ones."""
+    if request.param == "tight":
+        request.getfixturevalue("tight_limits")
+
+
 @pytest.fixture
 def many_partitions(configure):
     """Keeps Spark from merging the partitions of a small table into one."""

@@ -7,12 +7,18 @@ from pathlib import Path
 import duckdb
 import numpy as np
 
-from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
+from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_EDGES, TILE_ROWS
 
 RULES = {"avg": lambda a, b: (a + b) / 2, "min": np.minimum, "max": np.maximum}
 
 # Limits so low that small tables take the paths of huge ones: many tiles, salted joins, no broadcast.
-TIGHT_LIMITS = {TILE_ROWS: 4, HOT_KEY_ROWS: 3, BROADCAST_BYTES: 0, "spark.sql.autoBroadcastJoinThreshold": -1}
+TIGHT_LIMITS = {
+    TILE_ROWS: 4,
+    HOT_KEY_ROWS: 3,
+    TASK_EDGES: 8,
+    BROADCAST_BYTES: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
 
 
 def duckdb_over(data_dir):

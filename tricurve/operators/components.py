@@ -1,31 +1,52 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricurve.operators.lookup import hot_keys, salted_join
-from tricurve.runtime import checkpoint
+from tricurve.runtime import TASK_EDGES, checkpoint, setting
 
 
-def _batches_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each batch of edges by stars that connect the same nodes. It is the map-side combine of the job."""
-    for batch in batches:
-        parents: dict = {}
-        for a, b in zip(*(column.to_pylist() for column in batch.columns)):
-            low, high = sorted((_root(parents, a), _root(parents, b)))
-            parents[high] = low
-        nodes = [node for node, parent in parents.items() if node != parent]
-        yield pa.record_batch([nodes, [_root(parents, node) for node in nodes]], schema=batch.schema)
+def _lowest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For nodes numbered from 0, the smallest node that the edges connect each one to."""
+    roots = np.arange(count)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(jumped := roots[roots], roots):
+            roots = jumped
+        a, b = roots[a], roots[b]
+    return roots
+
 
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    edges = pa.concat_batches(batches)
+    nodes = pa.concat_arrays(edges.columns).unique().sort()
+    roots = _lowest_reachable(len(nodes), *(pc.index_in(ends, nodes).to_numpy() for ends in edges.columns))
+    leaves = np.flatnonzero(roots != np.arange(len(nodes)))
+    return pa.record_batch([nodes.take(leaves), nodes.take(roots[leaves])], schema=edges.schema)
 
-def _root(parents: dict, node):
-    while parents.setdefault(node, node) != node:
-        parents[node] = parents[parents[node]]
-        node = parents[node]
-    return node
+
+def contract_to_stars(batches: Iterable[pa.RecordBatch], most_edges: int) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by stars that connect the same nodes, holding about ``most_edges`` at a time.
+
+    It is the map-side combine of the job: however densely some nodes are linked, each keeps one edge, to the smallest.
+    """
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.num_rows for part in held) > most_edges:
+            held = [_stars(held)]
+            if 2 * held[0].num_rows > most_edges:
+                yield held.pop()
+    if held:
+        yield _stars(held)
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -39,24 +60,34 @@ def _are_stars(edges: DataFrame) -> bool:
     return ends.groupBy("node").agg(F.expr("min(parent) <> max(parent) AS torn")).where("torn").isEmpty()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component, size)`` for every node that a two-column table of edges links to another.
+def _contracted(edges: DataFrame) -> DataFrame:
+    """Contract the edges in as few tasks as their number allows, since a task merges only what it sees."""
+    edges, most_edges = checkpoint(edges), setting(edges.sparkSession, TASK_EDGES)
+    gathered = edges.coalesce(max(math.ceil(edges.count() / most_edges), 1))
+    # The stars depend on the order of the rows, so they are stored before any shuffle can mix two attempts of a task.
+    return checkpoint(gathered.mapInArrow(lambda batches: contract_to_stars(batches, most_edges), edges.schema))
+
+
+def component_members(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that a two-column table of edges connects to a smaller one.
 
     A component is named after its smallest node. This is the large-star, small-star algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014), whose passes grow with the logarithm of a chain's
     length. Hubs are salted, and every pass is checkpointed.
     """
-    edges = edges.toDF("node", "parent").where("node <> parent").distinct()
-    # The stars depend on the order of the rows, so they are stored before any shuffle can mix two attempts of a task.
-    edges = checkpoint(edges.mapInArrow(_batches_to_stars, edges.schema)).distinct()
+    edges = _contracted(edges.toDF("node", "parent").where("node <> parent"))
     while not _are_stars(edges):
         large_stars = _with_lowest_parent(edges, "parent").selectExpr("node", "coalesce(lowest, parent) AS parent")
         small_stars = _with_lowest_parent(checkpoint(large_stars.distinct()), "node").selectExpr(
             "IF(parent = lowest, node, parent) AS node", "lowest AS parent"
         )
         edges = checkpoint(small_stars.distinct())
+    return edges.toDF("node", "component").distinct()
+
 
-    members = edges.toDF("node", "component")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component, size)`` for every node that a two-column table of edges links to another."""
+    members = component_members(edges)
     sizes = members.groupBy("component").agg((F.count("*") + 1).alias("size"))
     sized = salted_join(members, sizes, "component", hot_keys(members, "component"), ["node"])
     return sized.unionByName(sizes.withColumn("node", F.col("component"))).select("node", "component", "size")

@@ -41,6 +41,11 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, ide
     return salted.drop("shares").join(copied.drop("shares"), [key, "salt"], "left").drop("salt")
 
 
+def split_join(rows: DataFrame, table: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
+    """Find the hot keys of ``rows``, which are read twice, and left-join ``table`` with those salted."""
+    return salted_join(rows, table, key, checkpoint(hot_keys(rows, key)), identity)
+
+
 class Lookup:
     """A table with one row per ``key``, computed once and measured, given the SQL for the size of a row."""
 
@@ -52,7 +57,7 @@ class Lookup:
         """Left-join the table: as a broadcast if it is small, else with the hot keys salted by ``identity``."""
         if self.fits_broadcast:
             return rows.join(F.broadcast(self.table), self.key, "left")
-        return salted_join(rows, self.table, self.key, checkpoint(hot_keys(rows, self.key)), identity)
+        return split_join(rows, self.table, self.key, identity)
 
 
 class VectorLookup:

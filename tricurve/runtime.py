@@ -15,7 +15,8 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 TILE_ROWS = "spark.tricurve.tileRows"
 BROADCAST_BYTES = "spark.tricurve.broadcastBytes"
 HOT_KEY_ROWS = "spark.tricurve.hotKeyRows"
-_DEFAULTS = {TILE_ROWS: 1024, BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 10_000}
+TASK_EDGES = "spark.tricurve.taskEdges"
+_DEFAULTS = {TILE_ROWS: 1024, BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 10_000, TASK_EDGES: 1 << 20}
 
 
 def setting(spark: SparkSession, name: str) -> int:
