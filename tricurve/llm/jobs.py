@@ -1,13 +1,19 @@
 """The corpus jobs. Each takes a session and a folder of Parquet tables and applies one operator to a whole table."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.llm.frames import literal_table
+from tricurve.llm.inner_products import top_inner_products
 from tricurve.llm.line_quality import LineModel, fit_line_model, score_quality
 from tricurve.llm.mixing import mix_sources, tempered_weights
+from tricurve.llm.pieces import Vocabulary, load_vocabulary
 from tricurve.llm.repetition import apply_quality_rules
 from tricurve.llm.sharding import shard_of, write_shards
+from tricurve.llm.simhash import near_duplicate_groups
+from tricurve.llm.tokens import decoded, encode_texts
 from tricurve.llm.urls import RULE_SCHEMA, filter_urls
 from tricurve.runtime import new_work_folder, spread
 from tricurve.sources.tables import read_table
@@ -15,6 +21,10 @@ from tricurve.sources.tables import read_table
 MOST_EPOCHS = 4
 SHARDS = 40
 GOOD_SCORE = 0.7
+SHINGLE_WORDS = 4
+MOST_DIFFERING_BITS = 4
+NEIGHBOURS = 20
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # (verdict, host, path)
 URL_RULES = [
@@ -52,6 +62,12 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, in hexadecimal, and the group of near copies that it belongs to."""
+    groups = near_duplicate_groups(_texts(spark, data_dir), SHINGLE_WORDS, MOST_DIFFERING_BITS)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents into 40 shards and list what was stored where, and where it would go with one shard more."""
     stored = write_shards(read_table(spark, data_dir, "documents"), new_work_folder(spark, "shards"), SHARDS)
@@ -67,6 +83,29 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def best_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the highest inner product, after quantising to 64ths."""
+    quantised = "transform(embedding, x -> IF(abs(x) < double('inf'), floor(64 * double(x)), NULL)) AS embedding"
+    vectors = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", quantised)
+    return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, NEIGHBOURS)
+
+
+def piece_vocabulary(folder: str | None = None) -> Vocabulary:
+    """The corpus's tokenizer, from ``folder`` or else from the one that the variable TOKENIZER_DIR names."""
+    return load_vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's piece ids, and whether decoding them gives its text back."""
+    vocabulary = piece_vocabulary(tokenizer_dir)
+    return encode_texts(_texts(spark, data_dir), vocabulary).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").alias("n_tokens"),
+        decoded(F.col("ids"), vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
 def _held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 

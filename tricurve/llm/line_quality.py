@@ -72,7 +72,8 @@ def line_features(words: Words, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
 def _with_neighbours(features: np.ndarray, opens: np.ndarray) -> np.ndarray:
     """A constant, each line's features, and those of the lines before and after; at a text's edge, its own again."""
     own, closes = np.arange(len(features)), np.roll(opens, -1)
-    return np.column_stack([np.ones(len(own)), opens, closes, features, features[own - ~opens], features[own + ~closes]])
+    before, after = features[own - ~opens], features[own + ~closes]
+    return np.column_stack([np.ones(len(own)), opens, closes, features, before, after])
 
 
 def _running_products(steps: np.ndarray, opens: np.ndarray) -> np.ndarray:

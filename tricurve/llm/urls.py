@@ -15,7 +15,7 @@ RULE_SCHEMA = "verdict string, host string, path string"
 
 _HOST_PATH_QUERY = r"://([^/?#]*)([^?#]*)\??([^#]*)"
 
-_LEXICAL_FEATURES = {
+LEXICAL_FEATURES = {
     "url_length": "length(url)",
     "host_length": "length(host)",
     "path_length": "length(path)",
@@ -73,7 +73,7 @@ def _with_features(urls: DataFrame, counts: Lookup, overall_rate: float, skipped
     for name, feature in zip(_AFFIXES, _RATES):
         urls = counts.attach_to(urls.withColumn("affix", _affix(name)), ["scatter"])
         urls = urls.withColumn(feature, rate).drop("affix", "seen", "blocked")
-    return urls.withColumns({name: F.expr(sql).cast("double") for name, sql in _LEXICAL_FEATURES.items()})
+    return urls.withColumns({name: F.expr(sql).cast("double") for name, sql in LEXICAL_FEATURES.items()})
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, trees: int = 10,
     overall_rate = urls.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
 
     sample = _with_features(urls.orderBy("scatter", "label").limit(max_rows), counts, overall_rate, F.col("fold"))
-    return UrlModel(fit_trees(sample, [*_LEXICAL_FEATURES, *_RATES], trees, depth), counts, overall_rate)
+    return UrlModel(fit_trees(sample, [*LEXICAL_FEATURES, *_RATES], trees, depth), counts, overall_rate)
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> Lookup:
