@@ -16,7 +16,16 @@ TILE_ROWS = "spark.tricurve.tileRows"
 BROADCAST_BYTES = "spark.tricurve.broadcastBytes"
 HOT_KEY_ROWS = "spark.tricurve.hotKeyRows"
 TASK_EDGES = "spark.tricurve.taskEdges"
-_DEFAULTS = {TILE_ROWS: 1024, BROADCAST_BYTES: 64 << 20, HOT_KEY_ROWS: 10_000, TASK_EDGES: 1 << 20}
+BUCKET_BYTES = "spark.tricurve.bucketBytes"
+_DEFAULTS = {
+    TILE_ROWS: 1024,
+    BROADCAST_BYTES: 64 << 20,
+    HOT_KEY_ROWS: 10_000,
+    TASK_EDGES: 1 << 20,
+    BUCKET_BYTES: 32 << 20,
+}
+
+_TASKS_PER_CORE = 16
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -48,8 +57,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def cores(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at a time."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks the cluster runs at a time.
+
+    A cluster that grows on demand starts with next to none, so there the session's shuffle partitions set the scale.
+    """
+    elastic = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark) if elastic else 1)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session cuts a shuffle, which is how its owner states the size of the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def most_tasks(spark: SparkSession) -> int:
+    """The limit for a stage whose tasks are counted from its work instead of its bytes."""
+    return _TASKS_PER_CORE * max(cores(spark), shuffle_partitions(spark))
 
 
 def spread(scan: DataFrame) -> DataFrame:
