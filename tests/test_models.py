@@ -101,6 +101,13 @@ def test_forecast_continues_the_weekly_pattern(spark):
     assert found == {"weekly": pytest.approx(weekly[100:]), "silent": [0] * 10}
 
 
+def test_forecast_learns_from_the_earliest_history_too(spark):
+    views = random_walks(1, 1, 972)["s00"]
+    noisy = np.append(np.random.default_rng(2).uniform(0, 100, 100), views[100:])
+    first, second = (forecast_counts(vector_frame(spark, {"a": each}), 28).first().forecast for each in (views, noisy))
+    assert first != pytest.approx(second, rel=1e-3)
+
+
 def test_persistence_falls_back_on_the_rate_when_training_shows_one_outcome(spark):
     rows = [(index, [1.0] * 10, [2.0] * 10) for index in range(4)]
     curves = spark.createDataFrame(rows, "id int, target_vec array<double>, combined array<double>")

@@ -1,8 +1,8 @@
 """Forecasting daily counts with one model that all series share.
 
 Counts are modelled as ln(1 + count). A series is described by its weekly pattern and by its level over several
-spans; all are medians, which ignore bursts. For each day ahead, a ridge regression over all series and several
-past starting points learns how much each of these should count.
+spans; all are medians, which ignore bursts. For each day ahead, a ridge regression over all series and starting
+points throughout their history learns how much each of these should count.
 """
 
 import numpy as np
@@ -17,7 +17,6 @@ _PATTERN_WEEKS = 26
 _LEVEL_SPANS = (1, 3, 28, 91, 182)
 _INPUTS = len(_LEVEL_SPANS) + 1
 
-_STARTING_POINTS = 16
 _DAYS_BETWEEN_STARTS = 23
 _LARGEST_CHANGE = 1.0
 _RIDGE = 1.0
@@ -47,7 +46,7 @@ def forecast_counts(vectors: DataFrame, horizon: int) -> DataFrame:
 
     def normal_equations(block: np.ndarray) -> np.ndarray:
         history, total = _logs(block), np.zeros((_INPUTS, _INPUTS + horizon))
-        for start in range(history.shape[1] - horizon, _WEEK, -_DAYS_BETWEEN_STARTS)[:_STARTING_POINTS]:
+        for start in range(history.shape[1] - horizon, _WEEK, -_DAYS_BETWEEN_STARTS):
             plain, inputs = _describe(history[:, :start], horizon)
             errors = (history[:, start : start + horizon] - plain).clip(-_LARGEST_CHANGE, _LARGEST_CHANGE)
             total += inputs.T @ np.column_stack([inputs, errors])
