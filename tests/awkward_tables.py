@@ -70,6 +70,8 @@ def _numbered(curves, as_value, faults):
     rows += [(name, 0, as_value(9)), (name, 1001, as_value(9)), (name, None, as_value(9)), (None, 1, as_value(9))]
     rows += [(name, 5, as_value(-1)), (name, 6, None), (name, -INT_MAX - 1, as_value(1)), (None, None, None)]
     rows += rows[:20]
+    rows += [("two\r\nlines", step, as_value(value)) for step, value in enumerate(curves[name], 1)]
+    rows += [("a\nb", 1, as_value(1)), ("\r", 2, None)]
     rows += [("1,000 rows with a hole", max(step, 2), as_value(3)) for step in range(1, 1001)]
     return [*rows, ("no steps", None, None), *((name, 7, fault) for fault in faults)]
 
