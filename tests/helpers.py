@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+from pyspark.sql import functions as F
 
 from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, TASK_EDGES, TILE_ROWS
 
@@ -57,13 +58,25 @@ def assert_rows(frame, expected):
     assert not different, f"{len(different)} rows differ, first (found, expected): {str(different[0])[:800]}"
 
 
+def _spark_type(name):
+    if name.endswith("[]"):
+        return f"array<{_spark_type(name[:-2])}>"
+    differing = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint", "TIMESTAMP": "timestamp_ntz"}
+    return differing.get(name, name.lower())
+
+
 def assert_equals_sql(frame, sql, data_dir):
-    """Assert that a DataFrame has the columns and rows of a DuckDB query."""
+    """Assert that a DataFrame has the columns, types and rows of a DuckDB query."""
     expected = duckdb_over(data_dir).sql(sql)
-    assert frame.columns == expected.columns
+    assert frame.dtypes == [(name, _spark_type(str(kind))) for name, kind in zip(expected.columns, expected.types)]
     assert_rows(frame, expected.fetchall())
 
 
+def largest_task(frame):
+    """The share of a DataFrame's rows that its busiest task produces."""
+    return frame.withColumn("task", F.spark_partition_id()).toPandas().task.value_counts(normalize=True).max()
+
+
 def assert_optimal(target, candidates, weights):
     """The conditions that hold at the optimum of a non-negative least-squares fit, and nowhere else."""
     remainder = target - weights @ candidates

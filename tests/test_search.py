@@ -26,12 +26,12 @@ from tricurve.functions.matrices import from_matrix
 from tricurve.functions.vectors import UNEQUAL_LENGTHS
 from tricurve.runtime import TILE_ROWS
 from tricurve.search import singles
-from tricurve.search.cell import Cell, Triples
+from tricurve.search.cell import TRIPLE_SCHEMA, Cell, Triples
 from tricurve.search.distribution import estimate_quantiles, scores_of_all_combiners, thresholds_for_budgets
-from tricurve.search.grid import LEAD, triple_grid
+from tricurve.search.grid import LEAD, Diagonals, gather, triple_grid
 from tricurve.search.scoring import scorer_for
 from tricurve.search.sql import search_triples_sql
-from tricurve.search.triples import skip_sparse_pairs
+from tricurve.search.triples import cell_matches, skip_sparse_pairs
 
 LENGTH = 130
 
@@ -168,6 +168,36 @@ def test_the_sample_grows_when_few_triples_have_a_score(spark):
     assert estimates.where("combiner = 'min'").first().estimate == pytest.approx(60**-0.5)
 
 
+@pytest.mark.parametrize(("viewed", "others"), [(20, "zero"), (2, "zero"), (20, "apart"), (2, "apart")])
+def test_quantiles_hold_when_the_few_scored_pairs_lie_across_tiles(spark, viewed, others):
+    length = 12 + (1100 if others == "apart" else 0)
+    targets, dense = (np.array(list(random_walks(seed, n, length).values())) for seed, n in ((1, 24), (2, viewed)))
+    dense[:, 12:] = 0
+    candidates = np.vstack([dense, np.eye(1100, length, 12)])
+    named = [{f"{number:04d}": vec for number, vec in enumerate(side)} for side in (targets, candidates)]
+    exact = brute_force(targets, dense, np.minimum)
+    estimates = estimate_quantiles(*frames(spark, named), [0.1, 0.5, 0.9]).where("combiner = 'min'").collect()
+    for _, share, estimate in estimates:
+        assert (exact <= estimate + 1e-9).mean() >= share - 0.01 and (exact < estimate - 1e-9).mean() <= share + 0.01
+
+
+@pytest.mark.parametrize(("target_tiles", "tiles"), [(1, 1), (2, 8), (8, 2)])
+def test_the_widest_sample_of_cells_holds_every_triple_once(spark, target_tiles, tiles):
+    def kernel(cell):
+        return (found.named(cell) for found in cell_matches(cell, "avg", -2))
+
+    sets = random_walks(1, 9, 4), random_walks(2, 20, 4)
+    grid = Diagonals(target_tiles, tiles, width=8).grid(gather(*frames(spark, sets)))
+    assert_rows(grid.apply(kernel, TRIPLE_SCHEMA), all_triples(*sets, "avg"))
+
+
+@pytest.mark.parametrize("scale", [1e160, 1e-170])
+def test_no_scale_changes_a_two_way_match(spark, scale):
+    rising = np.arange(1.0, 9.0)
+    for sets in ([{"x": scale * rising}, {"a": rising}], [{"x": rising}, {"a": scale * rising}]):
+        assert_rows(singles.search_singles(*frames(spark, sets), 0.994), [("x", "a", 1.0)])
+
+
 def brute_force(targets, candidates, combine):
     """The scores of all pairs (rows, in index order) with all targets."""
     combined = combine(*(candidates[index] for index in np.triu_indices(len(candidates), 1)))

@@ -1,6 +1,7 @@
 """What one task of a search works on."""
 
 from collections.abc import Iterable, Iterator
+from copy import copy
 from functools import cached_property
 from typing import NamedTuple
 
@@ -50,6 +51,17 @@ class Cell:
         """The dot products of the candidates (rows) with the unit targets (columns)."""
         return self.candidates @ self.unit_targets.T
 
+    def matrices(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """Another array column of the targets and of the candidates."""
+        return to_matrix(self.target_rows[column]), to_matrix(self.candidate_rows[column])
+
+    def with_targets(self, targets: np.ndarray) -> "Cell":
+        """The same cell with other vectors for its targets."""
+        changed = copy(self)
+        changed.targets, changed.unit_targets = targets, unit_rows(targets)
+        changed.dots = self.candidates @ changed.unit_targets.T
+        return changed
+
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
         """The indexes ``first < second`` of this cell's candidate pairs, in key order.
 

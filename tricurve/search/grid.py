@@ -9,6 +9,7 @@ group that holds a third of the vectors simply gets more tiles.
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, isqrt, sqrt
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tricurve.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, cores, setting
+from tricurve.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, cores, most_tasks, setting, shuffle_partitions
 from tricurve.search.cell import Cell
 
 # Candidates may carry this boolean column. Pairs in which neither candidate leads are then left out.
@@ -28,7 +29,6 @@ TARGET_TILE_FACTOR = 4
 # A small input is cut into more tiles than memory requires, to keep all cores busy, but not below this size.
 SMALLEST_TILE = 64
 
-_TASKS_PER_CORE = 16
 _FEW_CELLS = 32
 
 # Turns a cell into batches of result rows, each a dict of equally long columns.
@@ -43,19 +43,20 @@ class Grid:
     cells: int
     groups: Sequence[str] = ()
     needs_targets: bool = True
+    cell_type: type[Cell] = Cell
 
     def apply(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every cell. The result has the group columns, then those of ``schema``.
 
         In ``schema``, ``{target}`` and ``{key}`` stand for the key types of the two sides.
         """
-        groups, needs_targets = list(self.groups), self.needs_targets
+        groups, needs_targets, cell_type = list(self.groups), self.needs_targets, self.cell_type
         types = dict(self.rows.dtypes)
         output = StructType.fromDDL(", ".join([*(f"{name} {types[name]}" for name in groups), schema.format(**types)]))
         arrow_output = to_arrow_schema(output)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            cell = Cell(pa.Table.from_batches(batches))
+            cell = cell_type(pa.Table.from_batches(batches))
             if needs_targets and not cell.has_both_sides:
                 return
             for columns in kernel(cell):
@@ -69,8 +70,7 @@ class Grid:
     def _dealt_out(self) -> DataFrame:
         """Deal the cells out to the tasks in turn. Spark would go by bytes, which say little about a cell's work."""
         spark = self.rows.sparkSession
-        most = _TASKS_PER_CORE * max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        tasks = min(max(self.cells, cores(spark)), most)
+        tasks = min(max(self.cells, cores(spark)), most_tasks(spark))
         start = F.hash(*self.groups) if self.groups else F.lit(0)
         task = F.pmod(start + F.col("cell"), F.lit(tasks)).cast("int")
         return self.rows.withColumn("task", task).repartitionById(tasks, "task")
@@ -105,16 +105,49 @@ def single_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str]
     return Grid(counted.selectExpr(*members.columns, f"explode({own_cells}) AS cell"), cells, groups)
 
 
-def diagonal_grid(members: DataFrame, target_tiles: int, tiles: int) -> Grid:
-    """A fair sample of the cells for gathered ``members``: each candidate tile meets only itself and some targets.
+class Diagonals(NamedTuple):
+    """A fair sample of the cells, which a growing ``width`` extends to all of them.
 
-    One tile count must divide the other, so that all tiles of a side are used equally often.
+    The candidate tiles stand in a ring. Each meets itself and the next ``width - 1``, together with ``width`` out of
+    every few target tiles. Both tile counts are powers of two, so all tiles of a side are used equally often.
     """
-    cells = max(target_tiles, tiles)
-    own_cells = f"""IF(key IS NULL,
-                       sequence(pmod(xxhash64(target), {target_tiles}), {cells - 1}, {target_tiles}),
-                       sequence(pmod(hash(key), {tiles}), {cells - 1}, {tiles}))"""
-    return Grid(members.selectExpr("*", "0 AS tile", "0 AS partner", f"explode({own_cells}) AS cell"), cells)
+
+    target_tiles: int
+    tiles: int
+    width: int
+
+    @property
+    def pair_share(self) -> float:
+        """The share of all pairs that lie in some cell."""
+        return min(1.0, (2 * self.width - 1) / self.tiles)
+
+    @property
+    def meetings(self) -> int:
+        """How many target tiles each of those pairs meets."""
+        return min(self.target_tiles, self.width * max(1, self.target_tiles // self.tiles))
+
+    def grid(self, members: DataFrame) -> Grid:
+        """The cells for gathered ``members``. Tile pair p is tile ``p % tiles`` with the one ``p DIV tiles`` on."""
+        target_tiles, tiles, meetings = self.target_tiles, self.tiles, self.meetings
+        tile_pairs = min(self.width * tiles, tiles * (tiles + 1) // 2)
+        cells = tile_pairs * meetings
+        members = mixed_for_copying(members, cells)
+
+        of_target = f"explode(sequence(pmod(xxhash64(target), {target_tiles}), {cells - 1}, {target_tiles})) AS cell"
+        both_ways = f"array_distinct(array(gap * {tiles} + tile, gap * {tiles} + pmod(tile - gap, {tiles})))"
+        candidates = (
+            members.where("key IS NOT NULL")
+            .selectExpr("*", f"pmod(hash(key), {tiles}) AS tile")
+            .selectExpr("*", f"explode(sequence(0L, {(tile_pairs - 1) // tiles})) AS gap")
+            .selectExpr("*", f"explode(filter({both_ways}, pair -> pair < {tile_pairs})) AS pair")
+            .selectExpr(
+                *members.columns,
+                "tile",
+                f"pmod(IF(pair % {tiles} = tile, tile + gap, tile - gap), {tiles}) AS partner",
+                f"explode(sequence(pair * {meetings}, (pair + 1) * {meetings} - 1)) AS cell",
+            )
+        )
+        return Grid(candidates.unionByName(members.where("key IS NULL").selectExpr("*", of_target), True), cells)
 
 
 def gather(targets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -136,6 +169,14 @@ def tiles_for_all_cores(spark: SparkSession) -> int:
     return ceil(sqrt(2 * cores(spark)))
 
 
+def mixed_for_copying(members: DataFrame, cells: int) -> DataFrame:
+    """Deal members out at random to as many tasks as the cells call for, since some get far more copies than others."""
+    if cells <= _FEW_CELLS:
+        return members
+    spark = members.sparkSession
+    return members.repartition(min(cells, max(cores(spark), shuffle_partitions(spark))), "target", "key")
+
+
 def _with_tile_counts(
     members: DataFrame, groups: Sequence[str], tile_counts: dict[str, str], cells: str
 ) -> tuple[DataFrame, int]:
@@ -150,10 +191,7 @@ def _with_tile_counts(
         overall = per_group.first().asDict()
         total = overall["cells"]
         counted = members.selectExpr("*", *[f"{value} AS {name}" for name, value in overall.items()])
-    if total > _FEW_CELLS:
-        # Targets get far more copies than candidates. Mixing the two first shares the copying among all cores.
-        counted = counted.repartition(min(total, cores(members.sparkSession)), "target", "key")
-    return counted.where("cells > 0"), total
+    return mixed_for_copying(counted, total).where("cells > 0"), total
 
 
 def _triple_cells(members: DataFrame, groups: Sequence[str], target_tiles: str) -> tuple[DataFrame, int]:

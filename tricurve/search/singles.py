@@ -1,19 +1,22 @@
 """Two-way searches: a target against one candidate at a time."""
 
 from collections.abc import Iterator
-from math import acos
+from math import acos, ceil
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricurve.functions.matrices import nullable, ranks, unit_rows
 from tricurve.functions.scalars import best_first
+from tricurve.operators.blocks import map_blocks
 from tricurve.operators.ranking import top_per_group
 from tricurve.operators.vectors import nonzero_vectors
-from tricurve.runtime import checkpoint
+from tricurve.runtime import TILE_ROWS, checkpoint, setting
 from tricurve.search.cell import Cell, slices
-from tricurve.search.grid import single_grid
+from tricurve.search.cover import ANGLE_SLACK, angles, sample_centres, with_nearest_centre
+from tricurve.search.grid import Grid, gather, single_grid
 
 _SCHEMA = "target {target}, key {key}, score double"
 _TARGETS_PER_PRODUCT = 256
@@ -36,10 +39,11 @@ def _in_bands(vectors: DataFrame, threshold: float, shifts: tuple[int, ...]) ->
     inequality, two vectors that match lie in the same band or in neighbouring ones.
     """
     width = acos(min(max(threshold, -1.0), 1.0)) + 1e-6
-    total, squares = "aggregate(vec, 0D, (s, v) -> s + v)", "aggregate(vec, 0D, (s, v) -> s + v * v)"
+    total, squares = (f"aggregate(vec, 0D, (s, v) -> s + {term})" for term in ("v / peak", "pow(v / peak, 2)"))
     angle = f"acos(greatest(-1, least(1, try_divide({total}, sqrt({squares} * size(vec))))))"
     return (
         nonzero_vectors(vectors)
+        .withColumn("peak", F.expr("nullif(greatest(array_max(vec), -array_min(vec)), 0)"))
         .selectExpr("key", "vec", f"floor({angle} / {width!r}D) AS home")
         .withColumn("shift", F.explode(F.lit(list(shifts))))
         .selectExpr("key", "vec", "shift", "home + shift AS band")
@@ -88,9 +92,38 @@ def similar_pairs(vectors: DataFrame, threshold: float) -> DataFrame:
     return found.selectExpr("least(target, key) AS key1", "greatest(target, key) AS key2", "score", "identical")
 
 
-def nearest_candidates(targets: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def neighbourhood_grid(targets: DataFrame, candidates: DataFrame, k: int, leeway: float) -> Grid:
+    """Cells in which each target meets the candidates of roughly its own shape, at least ``k`` if there are as many.
+
+    Candidates gather around sampled centres, about a tile to each. A target takes the nearest centres, at least two,
+    until they hold ``k`` candidates, and then all that are up to ``1 + leeway`` times as far away, however many those
+    are.
+    """
+    members = gather(nonzero_vectors(targets), nonzero_vectors(candidates))
+    targets, candidates = (members.selectExpr(f"{side} AS key", "vec").dropna() for side in ("target", "key"))
+    centres = sample_centres(candidates, ceil(candidates.count() / setting(members.sparkSession, TILE_ROWS)))
+    if not len(centres):
+        return single_grid(targets, candidates)
+    gathered = checkpoint(with_nearest_centre(candidates, centres).drop("angle"))
+    counted = dict(gathered.groupBy("centre").count().collect())
+    sizes = np.array([counted.get(centre, 0) for centre in range(len(centres))])
+
+    def visits(block: np.ndarray) -> dict:
+        away = angles(unit_rows(block) @ centres.T)
+        order = np.argsort(away, axis=1)
+        needed = (np.cumsum(sizes[order], axis=1) - sizes[order] < k) | (np.arange(len(sizes)) < 2)
+        reach = (np.take_along_axis(away, order, axis=1) * needed).max(axis=1, keepdims=True)
+        row, centre = np.nonzero(away <= (1 + leeway) * reach + ANGLE_SLACK)
+        return {"centres": pa.ListArray.from_arrays(np.searchsorted(row, np.arange(len(block) + 1)), centre)}
+
+    visiting = map_blocks(targets.withColumn("shape", F.col("vec")), ["shape"], visits, "centres array<bigint>")
+    return single_grid(visiting.selectExpr("key", "vec", "explode(centres) AS centre"), gathered, ["centre"])
+
+
+def nearest_candidates(targets: DataFrame, candidates: DataFrame, k: int, leeway: float | None = None) -> DataFrame:
     """The ``k`` candidates with the highest cosine for every target, with their ``place``.
 
+    With a ``leeway``, they are the best of the target's ``neighbourhood_grid``, and a few true ones may be missed.
     A cell returns k rows per target, so the table of all cosines never exists.
     """
 
@@ -104,8 +137,11 @@ def nearest_candidates(targets: DataFrame, candidates: DataFrame, k: int) -> Dat
             row, candidate = np.nonzero(better | (tied & (tied.cumsum(axis=1) <= places_left)))
             yield _named(cell, start + row, candidate, cosines[row, candidate])
 
-    finalists = single_grid(nonzero_vectors(targets), nonzero_vectors(candidates)).apply(kernel, _SCHEMA)
-    return top_per_group(finalists, ["target"], [best_first("score"), "key"], k)
+    if leeway is None:
+        grid = single_grid(nonzero_vectors(targets), nonzero_vectors(candidates))
+    else:
+        grid = neighbourhood_grid(targets, candidates, k, leeway)
+    return top_per_group(grid.apply(kernel, _SCHEMA).drop("centre"), ["target"], [best_first("score"), "key"], k)
 
 
 def score_triples(targets: DataFrame, pair_vectors: DataFrame, threshold: float | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tricurve.functions.combiners import Combiner, check_combiners
-from tricurve.functions.matrices import divide, nullable, to_matrix
+from tricurve.functions.matrices import divide, nullable
 from tricurve.search.cell import TRIPLE_SCHEMA, Cell, Triples
 from tricurve.search.grid import LEAD, triple_grid
 from tricurve.search.scoring import rescore, scorer_for
@@ -97,7 +97,7 @@ def search_with_holdout(
     """Search on the first ``steps`` steps alone, and give each match its ``holdout_score`` on the others."""
 
     def kernel(cell: Cell) -> Iterator[dict]:
-        held_out = to_matrix(cell.target_rows["holdout"]), to_matrix(cell.candidate_rows["holdout"])
+        held_out = cell.matrices("holdout")
         for found in cell_matches(cell, combiner, threshold):
             yield found.named(cell) | {"holdout_score": nullable(rescore(found, *held_out, combiner))}
 
