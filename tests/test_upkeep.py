@@ -5,10 +5,11 @@ from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import RULES, all_triples, assert_rows, by_key, matching, random_walks, vector_frame
+from tests.helpers import RULES, all_triples, assert_rows, by_key, largest_task, matching, random_walks, vector_frame
 from tricurve import Calendar, feeds
+from tricurve.runtime import BUCKET_BYTES, HOT_KEY_ROWS
 from tricurve.sources import stored_table
-from tricurve.sources.folders import Folder
+from tricurve.sources.folders import Folder, Journal
 from tricurve.sources.stored_table import StoredTable
 from tricurve.sources.tables import SCHEMAS
 from tricurve.upkeep.count_window import CountWindow
@@ -27,7 +28,7 @@ def test_a_merge_replaces_all_rows_of_a_key_and_happens_once(spark, tmp_path, mo
     def rows(*pairs):
         return spark.createDataFrame(list(pairs), "key string, value int")
 
-    monkeypatch.setattr(stored_table, "_MOST_STEPS", 3)
+    monkeypatch.setattr(stored_table, "_MOST_PARTS", 3)
     table = StoredTable(spark, str(tmp_path), "key string, value int", key=["key"])
     assert table.read().isEmpty()
     table.write("start", rows(("a", 1), ("a", 2), ("b", 3), ("c", 4)))
@@ -38,13 +39,13 @@ def test_a_merge_replaces_all_rows_of_a_key_and_happens_once(spark, tmp_path, mo
     assert_rows(table.read(among=rows(("a", 0), ("c", 0)).select("key")), [("a", 5), ("c", 4)])
 
     table.merge("third", rows(("c", 8)))
-    assert all("third.whole" in path for path in table.read().inputFiles())
+    assert all("third.tidied" in path for path in table.read().inputFiles())
     assert_rows(table.read(), [("a", 5), ("b", 7), ("c", 8), ("d", 6)])
     assert_rows(table.read(before="second"), [("a", 5), ("c", 4), ("d", 6)])
     assert_rows(table.written_by("third"), [("c", 8)])
 
 
-@pytest.mark.parametrize(("wanted", "in_plan"), [(2, "In(key"), (300, "LeftSemi")])
+@pytest.mark.parametrize(("wanted", "in_plan"), [(2, "In(key"), (300, "Join")])
 def test_few_keys_are_pushed_into_the_scan_and_many_are_joined(spark, tmp_path, capsys, wanted, in_plan):
     table = StoredTable(spark, str(tmp_path), "key bigint", key=["key"])
     table.write("start", spark.range(1000).toDF("key"))
@@ -54,6 +55,53 @@ def test_few_keys_are_pushed_into_the_scan_and_many_are_joined(spark, tmp_path,
     assert_rows(found, [(key,) for key in range(wanted)])
 
 
+def files_by_bucket(frame):
+    files = {}
+    for path in sorted(frame.inputFiles()):
+        files.setdefault(path.split("/")[-2], []).append(path)
+    return files
+
+
+@pytest.fixture
+def bucketed(spark, tmp_path, configure):
+    """A table that has outgrown its first bucket."""
+    configure(BUCKET_BYTES, 10_000)
+    table = StoredTable(spark, str(tmp_path), "key bigint, kind int, value bigint", key=["key", "kind"])
+    table.write("start", spark.range(5000, numPartitions=1).selectExpr("id AS key", "0 AS kind", "xxhash64(id) value"))
+    assert len(files_by_bucket(table.read())) >= 4
+    return table
+
+
+@pytest.mark.parametrize("columns", [["key"], ["key", "kind"]])
+def test_many_keys_are_read_from_their_own_buckets_only(spark, bucketed, columns):
+    bucket, files = files_by_bucket(bucketed.read()).popitem()
+    wanted = spark.read.parquet(*files).where("key % 2 = 0")
+    found = bucketed.read(among=wanted.select(*columns))
+    assert wanted.count() > 200 and list(files_by_bucket(found)) == [bucket]
+    assert_rows(found, wanted.select(*found.columns).collect())
+
+
+def test_tiny_changes_rewrite_no_other_bucket_and_list_no_history(spark, tmp_path, bucketed, monkeypatch):
+    before, listed, names = files_by_bucket(bucketed.read()), [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.append(names(folder)) or listed[-1])
+    for number in range(1, 26):
+        row, outdated = (spark.sql(f"SELECT 7L AS key, {kind} AS kind, 1L AS value") for kind in (number, number - 1))
+        bucketed.merge(f"batch-{number}", row, remove=outdated)
+
+    reopened = StoredTable(spark, str(tmp_path), "key bigint, kind int, value bigint", key=["key", "kind"]).read()
+    (changed,) = [files for bucket, files in files_by_bucket(reopened).items() if files != before[bucket]]
+    assert len(changed) <= 10 and max(map(len, listed)) == 1
+    assert reopened.count() == 5000
+    assert_rows(reopened.where("key = 7"), [(7, 25, 1)])
+
+
+def test_a_key_with_a_third_of_the_rows_is_split(spark, tmp_path, tight_limits, many_partitions, configure):
+    configure(HOT_KEY_ROWS, 100)
+    table = StoredTable(spark, str(tmp_path), "key bigint, n bigint", key=["key", "n"])
+    table.write("start", spark.range(9000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS n"))
+    assert largest_task(table.read(among=spark.range(9000).toDF("key"))) < 0.2
+
+
 NOTICES = [
     (1, "s", day(1), 5.0, None, False, datetime(2020, 2, 1)),
     (2, "s", day(1), None, None, True, datetime(2020, 2, 2)),
@@ -138,14 +186,14 @@ def test_a_search_that_dies_while_writing_resumes_without_doubles(spark, tmp_pat
     frames = [vector_frame(spark, side) for side in sets]
     assert search().run(*frames, most_parts=2) == 4
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "touch", die)
+        patch.setattr(Journal, "append", die)
         search().run(*frames)
     assert search().run(*frames) == 0
 
     files = sorted(tmp_path.rglob("*"))
     assert search().run(*frames) == 0
     assert sorted(tmp_path.rglob("*")) == files
-    assert len(list((tmp_path / "matches").iterdir())) == 6 + 1
+    assert len(list((tmp_path / "matches").glob("*/*/_bucket=0"))) == 6 + 1
     assert_rows(search().read(), [(name, *m) for name in RULES for m in matching(all_triples(*sets, name), 0.997)])
     with pytest.raises(ValueError, match="cannot go on"):
         search(0.5).run(*frames)

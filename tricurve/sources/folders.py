@@ -1,7 +1,10 @@
 """Folders on any Hadoop file system, and output that survives a stopped run."""
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -13,7 +16,7 @@ class Folder:
     """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self._spark, self.path = spark, path.rstrip("/")
         self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -21,7 +24,28 @@ class Folder:
         """The sorted names of its entries, except those that Spark treats as hidden. It need not exist."""
         entries = self._files.listStatus(self._root) if self._files.exists(self._root) else []
         names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if not name.startswith(("_", ".")) or "=" in name)
+
+    def inner(self, name: str) -> "Folder":
+        """The folder at this relative path."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def size(self, name: str) -> int:
+        """The bytes in an entry and all below it."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears whole or not at all."""
+        draft = self._entry(f".{name}-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft)) as stream:
+            stream.write(text.encode())
+        if self.holds(name) or not self._files.rename(draft, self._entry(name)):
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
     def holds(self, name: str) -> bool:
         """Whether there is an entry at this relative path."""
@@ -42,6 +66,41 @@ class Folder:
         return self._root.suffix(f"/{name}")
 
 
+class Journal:
+    """Small records numbered from 1 without gaps, so that the latest is found without listing them."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder, self._known = Folder(spark, path), 0
+
+    def holds(self, number: int) -> bool:
+        """Whether there is a record with this number."""
+        return self._folder.holds(f"{number}.json")
+
+    def latest(self) -> int:
+        """The highest number, or 0. Strides double and then halve from the highest that this object has seen."""
+        stride = 1
+        while self.holds(self._known + stride):
+            self._known, stride = self._known + stride, 2 * stride
+        while stride := stride // 2:
+            self._known += stride * self.holds(self._known + stride)
+        return self._known
+
+    def entry(self, number: int) -> dict:
+        """One record."""
+        return json.loads(self._folder.read_text(f"{number}.json"))
+
+    def append(self, number: int, record: dict) -> None:
+        """Add the record that follows the latest."""
+        self._folder.write_text(f"{number}.json", json.dumps(record))
+
+
+def check_name(name: str) -> str:
+    """Return a name if it is fit to name a folder."""
+    if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", name, re.ASCII):
+        raise ValueError(f"a name starts with a letter or digit and may go on with '_', '.' and '-', unlike {name!r}")
+    return name
+
+
 class Step(NamedTuple):
     """One attempt at a named piece of output."""
 
@@ -67,9 +126,7 @@ class StepFolder:
 
     def once(self, name: str, write: Callable[[Step], None]) -> Step:
         """The finished step ``name``. If there is none yet, ``write`` fills the path of a new attempt."""
-        if not re.fullmatch(r"[\w.-]+", name, re.ASCII):
-            raise ValueError(f"a step's name may hold only letters, digits, '_', '.' and '-', not {name!r}")
-        step = next(self.finished(name), None)
+        step = next(self.finished(check_name(name)), None)
         if step is None:
             step = self._step(max((attempt.number for attempt in self._attempts()), default=0) + 1, name)
             write(step)
