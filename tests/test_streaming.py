@@ -1,16 +1,21 @@
 """Streaming jobs are right after every batch, and after a stop in the middle of one."""
 
+from collections import defaultdict
 from datetime import date, datetime
 
 import pytest
 
-from tests.helpers import all_triples, assert_equals_sql, assert_rows, matching, vector_frame
-from tricurve import Calendar
+from tests.helpers import all_triples, assert_equals_sql, assert_rows, largest_task, matching, vector_frame
+from tricurve import Calendar, search_triples
 from tricurve.plans import streams, streams_sql
+from tricurve.runtime import HOT_KEY_ROWS
+from tricurve.search.pruned import search_pruned
 from tricurve.sources.tables import SCHEMAS
 from tricurve.streaming.prices import InterpolatedPrices, LatestPrices
 from tricurve.streaming.search import RollingSearch, TargetSearch
 from tricurve.streaming.views import DailyViews, LateViews
+from tricurve.streaming.watches import RunningCosines
+from tricurve.upkeep import matches
 
 
 class Inbox:
@@ -142,3 +147,56 @@ def test_the_announcements_add_up_to_a_search_of_the_final_window(spark, awkward
     standing = announced.groupBy("stock", "y1_article", "y2_article").count().where("count % 2 = 1").drop("count")
     assert not standing.isEmpty()
     assert_equals_sql(standing, streams_sql.MATCHES_OF_THE_LATEST_WINDOW, awkward_dir)
+
+
+def test_rolling_search_follows_small_changes_cheaply_and_ignores_future_dates(spark, tmp_path, monkeypatch):
+    def deliver(new_prices=(), new_views=()):
+        for name, number, price in new_prices:
+            stocks[name][number - 1] = max(price, stocks[name][number - 1])
+        for name, number, count in new_views:
+            articles[name][number - 1] += count
+        prices.deliver(*[(name, day(number), float(price), None) for name, number, price in new_prices])
+        views.deliver(*[(name, hour(number), count, hour(5)) for name, number, count in new_views])
+        scored.clear()
+        job.catch_up(prices.stream, notices.stream, views.stream)
+
+        expected = matching(all_triples(stocks, articles, "avg"), 0.97)
+        assert_rows(job.matches.read().drop("new_keys"), expected)
+        announced = job.read().groupBy("target", "key1", "key2").count().where("count % 2 = 1").drop("count")
+        assert_rows(announced, [match[:3] for match in expected])
+        return sum(scored)
+
+    def counting_search(targets, candidates, combiner, threshold):
+        scored.append(search_triples(targets, candidates, combiner, -2).count())
+        return search_pruned(targets, candidates, combiner, threshold)
+
+    tables = ("stock_prices", "price_corrections", "article_views")
+    prices, notices, views = (Inbox(spark, tmp_path / table, table) for table in tables)
+    job = RollingSearch(spark, f"{tmp_path}/job", Calendar(day(1), length=2, padding=0), "avg", 0.97)
+    stocks, articles, scored = defaultdict(lambda: [0, 0]), defaultdict(lambda: [0, 0]), []
+    monkeypatch.setattr(matches, "search_pruned", counting_search)
+
+    first_views = [("a", 1, 4), ("b", 2, 4), ("c", 2, 12), ("d", 1, 1)]
+    assert deliver([("x", 1, 5), ("x", 2, 5), ("y", 1, 1), ("y", 2, 3)], first_views) == 2 * 6
+    prices.deliver(("x", date(2099, 1, 1), 1.0, None))
+    views.deliver(("a", datetime(2099, 1, 1), 1, hour(5)))
+    assert deliver(new_views=[("d", 1, 11)]) == 2 * 3
+    assert deliver([("y", 1, 3)], [("a", 1, 8)]) == 2 * 3 + 6
+    assert {row.window_end for row in job.read().collect()} == {day(2)}
+
+
+def test_running_cosines_keep_unwatched_series_out_and_split_a_much_watched_one(
+    spark, tmp_path, tight_limits, many_partitions, configure
+):
+    configure(HOT_KEY_ROWS, 20)
+    watches = spark.range(1800).selectExpr(
+        "id watch_id", "IF(id % 3 = 0, 'x', string(id)) stock", "'a' y1_article", "'b' y2_article", "'max' combiner"
+    )
+    prices, views = (Inbox(spark, tmp_path / table, table) for table in ("stock_prices", "article_views"))
+    prices.deliver(("x", day(1), 3.0, None), ("x", day(2), 4.0, None), ("unwatched", day(1), 1.0, None))
+    views.deliver(("a", hour(2), 7, hour(3)), ("a", hour(9), 1, hour(9)), ("unwatched", hour(1), 1, hour(2)))
+    job = RunningCosines(spark, f"{tmp_path}/job", watches)
+    job.catch_up(prices.stream, views.stream)
+    assert {row.key for row in job.sink.read().collect()} == {"x", "a"}
+    assert largest_task(job.mentions("batch-0")) < 0.25
+    assert_rows(job.read(), [(number, 2, 0.8) for number in range(0, 1800, 3)])

@@ -1,16 +1,18 @@
 """Streaming jobs on watched triples."""
 
 from collections.abc import Mapping
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.functions.combiners import COMBINERS
-from tricurve.functions.matrices import nullable, row_cosines
-from tricurve.operators.lookup import VectorLookup, attach_vectors, fits_broadcast
-from tricurve.runtime import checkpoint, cores
+from tricurve.functions.matrices import divide, nullable
+from tricurve.operators.lookup import Lookup, VectorLookup, attach_vectors, fits_broadcast
+from tricurve.runtime import HOT_KEY_ROWS, checkpoint, cores, setting
 from tricurve.streaming.daily import DAILY_KEY, DAILY_SCHEMA, daily_values_of_feeds
 from tricurve.streaming.job import StreamJob
 from tricurve.watches import WatchedSeries
@@ -18,6 +20,9 @@ from tricurve.watches import WatchedSeries
 # The columns of a watch that name a series, and the kind of series that each names.
 _ROLES = {"stock": "stock", "y1_article": "article", "y2_article": "article"}
 
+# A series with a third of a feed's rows gives each of its tasks a hundredth.
+_SALTS = 32
+
 
 class WatchAlerts(StreamJob):
     """Scores watches as they are submitted, against fixed series, and appends an alert for each that matches."""
@@ -52,21 +57,31 @@ class RunningCosines(StreamJob):
         usable = named.where(F.col("combiner").isin(*COMBINERS))
         series = [f"named_struct('kind', '{kind}', 'key', {role}) AS {role}" for role, kind in _ROLES.items()]
         self.watches = checkpoint(usable.selectExpr("watch_id", "combiner", *series))
-        self.watched = checkpoint(_series_of(self.watches))
+        self.watched, self.watch_count = checkpoint(_series_of(self.watches)), self.watches.count()
         self.few_watched = fits_broadcast(self.watched, "octet_length(key)")
 
     def changes(self, prices: DataFrame, view_log: DataFrame) -> DataFrame:
         return daily_values_of_feeds(self._if_watched(prices, "stock"), self._if_watched(view_log, "article"))
 
     def _if_watched(self, rows: DataFrame, kind: str) -> DataFrame:
-        """Keep unwatched series out of the state, unless that would take a shuffle by their skewed names."""
+        """Keep unwatched series out of the state. A stream cannot be counted first, so every name is salted."""
         names = self.watched.where(F.col("kind") == kind).selectExpr(f"key AS {kind}")
-        return rows.join(F.broadcast(names), kind, "left_semi") if self.few_watched else rows
+        if self.few_watched:
+            return rows.join(F.broadcast(names), kind, "left_semi")
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS)))
+        copied = names.withColumn("salt", F.expr(f"explode(sequence(0L, {_SALTS - 1}))"))
+        return salted.join(copied, [kind, "salt"], "left_semi").drop("salt")
+
+    def mentions(self, batch: str) -> DataFrame:
+        """Each watch once for each of its series that a batch changed. A much-watched series is split up."""
+        changed = self.sink.written_by(batch).selectExpr("struct(kind, key) AS series", "true AS touched").distinct()
+        touched = Lookup(changed, "series", "octet_length(series.key)")
+        by_series = self.watches.withColumn("series", F.explode(F.array(*_ROLES)))
+        return touched.attach_to(by_series, ["watch_id"]).where("touched").select(*self.watches.columns)
 
     def follow_up(self, batch: str) -> None:
-        touched = self.sink.written_by(batch).select("kind", "key").distinct()
-        mentions = _by_series(self.watches).join(touched, ["kind", "key"]).select(*self.watches.columns)
-        affected = checkpoint(mentions.repartition(cores(self.spark), "watch_id").distinct())
+        tasks = max(cores(self.spark), ceil(self.watch_count / setting(self.spark, HOT_KEY_ROWS)))
+        affected = checkpoint(self.mentions(batch).repartition(tasks, "watch_id").distinct())
 
         histories = VectorLookup(_histories(self.sink.read(among=_series_of(affected))))
         attached = attach_vectors(affected, **dict.fromkeys(_ROLES, histories)).where("stock_vec IS NOT NULL")
@@ -77,13 +92,8 @@ class RunningCosines(StreamJob):
         return self.scores.read()
 
 
-def _by_series(watches: DataFrame) -> DataFrame:
-    """Each watch three times, with the ``kind`` and ``key`` of one of its series."""
-    return watches.select("*", F.inline(F.array(*_ROLES)))
-
-
 def _series_of(watches: DataFrame) -> DataFrame:
-    return _by_series(watches).select("kind", "key").distinct()
+    return watches.select(F.inline(F.array(*_ROLES))).distinct()
 
 
 def _histories(daily: DataFrame) -> DataFrame:
@@ -92,20 +102,24 @@ def _histories(daily: DataFrame) -> DataFrame:
     return daily.groupBy("kind", "key").agg(in_turns).selectExpr("struct(kind, key) AS key", "vec")
 
 
-def _days_and_values(history: pa.ListScalar) -> np.ndarray:
-    return history.values.to_numpy().reshape(-1, 2).T if history.is_valid else np.empty((2, 0))
+def _points(histories: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The days of all rows as ascending numbers, with the row in the upper half of the bits, and their values."""
+    days, values = histories.flatten().to_numpy().reshape(-1, 2).T
+    rows = np.repeat(np.arange(len(histories)), histories.value_lengths().fill_null(0).to_numpy() // 2)
+    return (rows << 32) + (1 << 31) + days.astype(np.int64), values
 
 
-def _on_days(history: pa.ListScalar, days: np.ndarray) -> np.ndarray:
-    """A series' values on the given days, and 0 where it has none."""
-    known, values = _days_and_values(history)
+def _on_days(histories: pa.Array, days: np.ndarray) -> np.ndarray:
+    """The values at the given points, and 0 where there is none."""
+    known, values = _points(histories)
     found = np.searchsorted(known, days)
-    return np.where(np.append(known, np.nan)[found] == days, np.append(values, 0)[found], 0)
+    return np.where(np.append(known, -1)[found] == days, np.append(values, 0)[found], 0)
 
 
 def _cosines_on_priced_days(combiners: pa.Array, stocks: pa.Array, firsts: pa.Array, seconds: pa.Array) -> pa.Array:
-    scores = np.empty(len(stocks))
-    for row, (combiner, stock, first, second) in enumerate(zip(combiners.to_pylist(), stocks, firsts, seconds)):
-        days, prices = _days_and_values(stock)
-        scores[row] = row_cosines(prices, COMBINERS[combiner](_on_days(first, days), _on_days(second, days)))
-    return nullable(scores)
+    days, prices = _points(stocks)
+    rows, first, second = days >> 32, _on_days(firsts, days), _on_days(seconds, days)
+    rule = pc.index_in(combiners, pa.array(list(COMBINERS))).to_numpy()[rows]
+    combined = np.choose(rule, [combine(first, second) for combine in COMBINERS.values()])
+    dot, *squares = (np.bincount(rows, terms, len(stocks)) for terms in (prices * combined, prices**2, combined**2))
+    return nullable(divide(dot, np.sqrt(squares).prod(axis=0)))
