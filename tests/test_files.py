@@ -1,12 +1,14 @@
 """Raw files, prepared files and the commands that lead from one to the other. Damaged lines are made up."""
 
 import csv
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.helpers import assert_rows, series_frame
 from tricurve import cli, workflows
+from tricurve.search.grid import triple_grid
+from tricurve.search.triples import search_combiners
 from tricurve.sources.raw_files import (
     PRICE_LAYOUT,
     Layout,
@@ -16,6 +18,7 @@ from tricurve.sources.raw_files import (
     write_line_files,
 )
 from tricurve.sources.series_files import read_series_checked, read_series_csv, read_series_lines, write_series_csv
+from tricurve.sources.tables import SCHEMAS
 
 _ = None
 
@@ -91,9 +94,13 @@ def test_readings_that_disagree_are_reported(spark, tmp_path):
         read_series_checked(spark, str(tmp_path), "int")
 
 
-def test_a_name_with_a_line_break_is_refused(spark, tmp_path):
-    with pytest.raises(Exception, match="line break"):
-        write_series_csv(series_frame(spark, {"two\nlines": [1]}), str(tmp_path / "series"))
+def test_names_with_line_breaks_and_escapes_read_back_unchanged(spark, tmp_path):
+    names = ["two\nlines", "\r\n", "two\\nlines", "\x1b", "\x1bn", "\x1b\n", "\x1ben", '"\r,']
+    series = series_frame(spark, dict.fromkeys(names, [1]))
+    write_series_csv(series, str(tmp_path / "series"))
+    assert len(lines_in(tmp_path / "series")) == len(names)
+    for read in (read_series_csv, read_series_lines, read_series_checked):
+        assert_rows(read(spark, str(tmp_path / "series")), series.collect())
 
 
 def test_overwriting_replaces_series_but_nothing_else(spark, tmp_path):
@@ -152,3 +159,44 @@ def test_a_restarted_study_reuses_finished_folders_and_ignores_half_written_ones
     assert attempts() == [1, 2, 1]
     assert_rows(run("south"), [("south_acme", *MATCH[1:])])
     assert attempts() == [2, 2, 2]
+
+
+def test_a_study_notices_new_raw_files_and_can_keep_to_the_most_viewed(spark, raw, tmp_path):
+    def run(**settings):
+        found = workflows.run_study(spark, raw[0], str(views), f"{tmp_path}/study", "north", threshold=0.01, **settings)
+        return sorted(row[1:3] for row in found.collect())
+
+    views = tmp_path / "views"
+    views.mkdir()
+    (views / "first.csv").write_text("Tulip,2020123000,57\nRose,2020122900,50\n")
+    assert run() == [("Rose", "Tulip")]
+    (views / "second.csv").write_text("Zinnia,2015010100,90\nRose,undated,900\n")
+    assert run() == [("Rose", "Tulip"), ("Rose", "Zinnia"), ("Tulip", "Zinnia")]
+    assert run(max_series=2) == [("Tulip", "Zinnia")]
+
+
+def test_the_study_command_takes_several_combiners_and_a_number_of_series(spark, raw, tmp_path):
+    options = ["--market", "acme", "--max-series", "2", "--thresholds", "avg=0.5", "max=0.01"]
+    cli.main(["study", *raw, str(tmp_path / "study"), *options])
+    stored = spark.read.parquet(f"{tmp_path}/study/matches/*")
+    assert_rows(stored, [("max", *MATCH), ("max", "south_acme", *MATCH[1:])])
+
+
+def test_a_study_does_not_pair_sparse_articles(spark, raw, tmp_path, monkeypatch):
+    def count_cells(targets, candidates, thresholds):
+        cells.append(triple_grid(targets, candidates).cells)
+        return search_combiners(targets, candidates, thresholds)
+
+    cells = []
+    monkeypatch.setattr(workflows, "search_combiners", count_cells)
+    assert workflows.run_study(spark, *raw, str(tmp_path / "study"), "north").isEmpty()
+    assert cells == [0]
+
+
+def test_the_study_of_the_feeds_can_be_run_again_into_its_folder(spark, tmp_path):
+    views = [(name, datetime(2020, 12, day), 57, datetime(2021, 1, 1)) for name, day in (("Tulip", 30), ("Rose", 29))]
+    view_log = spark.createDataFrame(views, SCHEMAS["article_views"])
+    for stock in ("old_acme", "north_acme"):
+        prices = spark.createDataFrame([(stock, date(2020, 12, 30), 41.0, None)], SCHEMAS["stock_prices"])
+        found = workflows.run_chosen_study(prices, view_log, str(tmp_path), threshold=0.01, market="acme")
+        assert_rows(found, [(stock, *MATCH[1:])])

@@ -14,17 +14,21 @@ from tricurve.functions.combiners import COMBINERS
 _OPTIONS = {
     "--market": {"default": study.MARKET, "help": "text that a stock's name must contain"},
     "--end": {"type": date.fromisoformat, "default": study.CALENDAR.anchor, "help": "the calendar's last day"},
-    "--max-series": {"type": int, "help": "keep only this many series, the first by name"},
+    "--max-series": {"type": int, "help": "keep only this many: the first stocks by name, the most viewed articles"},
     "--overwrite": {"action": "store_true", "help": "replace the series of an earlier run"},
     "--combiner": {"choices": list(COMBINERS), "default": "avg", "help": "how two articles are combined"},
     "--threshold": {"type": float, "default": study.THRESHOLD, "help": "the cosine that a match must exceed"},
+    "--thresholds": {"nargs": "+", "metavar": "COMBINER=COSINE", "help": "search with several combiners instead"},
 }
 
 _COMMANDS = {
     "prepare-prices": ("turn raw price files into series", "prices output --market --end --max-series --overwrite"),
     "prepare-views": ("turn raw view files into series", "views output --end --max-series --overwrite"),
     "search": ("search two folders of series", "stocks articles output --combiner --threshold"),
-    "study": ("prepare and search in one restartable run", "prices views output --market --end --combiner --threshold"),
+    "study": (
+        "prepare and search in one restartable run",
+        "prices views output --market --end --max-series --combiner --threshold --thresholds",
+    ),
     "job": ("run a job of tricurve.plans, such as quality.price_profile", "name data_dir output"),
 }
 
@@ -55,8 +59,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
             matches = workflows.search_series_files(spark, args.stocks, args.articles, args.combiner, args.threshold)
             matches.write.parquet(args.output)
         case "study":
-            workflows.run_study(
-                spark, args.prices, args.views, args.output, args.market, args.end, args.combiner, args.threshold
+            pairs = (pair.split("=") for pair in args.thresholds or [f"{args.combiner}={args.threshold}"])
+            thresholds = {combiner: float(cosine) for combiner, cosine in pairs}
+            workflows.run_studies(
+                spark, args.prices, args.views, args.output, args.market, args.end, thresholds, args.max_series
             )
         case "job":
             module, _, job = args.name.partition(".")

@@ -61,6 +61,24 @@ def triples(*combiners: str, name: str = "triples", targets: str = "stocks", can
         FROM ({pairs}) p, (SELECT *, {norm("vec")} AS size FROM {targets}) t)"""
 
 
+def mean_scores(name: str, targets: str = "stocks", candidates: str = "articles") -> tuple[str, ...]:
+    """``name (stock, y1_article, y2_article, cos_sim)`` from dot products, for too many pairs to combine one by one."""
+    return (
+        f"""{name}_along AS MATERIALIZED (
+            SELECT s.key AS stock, a.key AS article, list_dot_product(s.vec, a.vec) / nullif({norm("s.vec")}, 0) AS dot
+            FROM {targets} s, {candidates} a)""",
+        f"{name}_squared AS MATERIALIZED (SELECT *, list_dot_product(vec, vec) AS square FROM {candidates})",
+        f"""{name}_pairs AS MATERIALIZED (
+            SELECT a.key AS y1_article, b.key AS y2_article,
+                   sqrt(a.square + b.square + 2 * list_dot_product(a.vec, b.vec)) AS size
+            FROM {name}_squared a JOIN {name}_squared b ON a.key < b.key)""",
+        f"""{name} AS NOT MATERIALIZED (
+            SELECT a.stock, y1_article, y2_article, (a.dot + b.dot) / nullif(size, 0) AS cos_sim
+            FROM {name}_pairs JOIN {name}_along a ON a.article = y1_article
+            JOIN {name}_along b ON b.article = y2_article AND b.stock = a.stock)""",
+    )
+
+
 def bracketed(observations: str, day_zero: str = DAY_ZERO) -> str:
     """For each key and step 1..1000 its ``value`` and the nearest known points ``(s0, v0)`` and ``(s1, v1)``."""
     return f"""(

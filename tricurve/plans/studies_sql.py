@@ -6,13 +6,14 @@ from tricurve.plans.inputs_sql import (
     PRICE_FILE_SERIES,
     PRICE_RECORDS,
     PRICES,
+    TUNED_THRESHOLD,
     VIEW_FILE_SERIES,
     VIEW_RECORDS,
     combined,
     complete_vectors,
     cosine,
     interpolated,
-    norm,
+    mean_scores,
     statement,
     triples,
     zero_filled,
@@ -27,7 +28,22 @@ RAW_FILE_MATCHES = statement(
     "SELECT * EXCLUDE (combiner) FROM triples WHERE cos_sim > 0.994",
 )
 
-# Half a million pairs are too many to combine one by one, so the mean's score is put together from dot products.
+_DAILY_COUNTS = "(SELECT DISTINCT article, view_day, views FROM view_records WHERE article IS NOT NULL)"
+
+CHOSEN_RAW_FILE_MATCHES = statement(
+    PRICE_RECORDS,
+    VIEW_RECORDS,
+    f"""first_stocks (key) AS (
+        SELECT DISTINCT stock FROM price_records WHERE contains(stock, {MARKET}) ORDER BY 1 LIMIT 1000)""",
+    f"""most_viewed (key) AS (
+        SELECT article FROM {_DAILY_COUNTS} GROUP BY article
+        ORDER BY coalesce(sum(views) FILTER (view_day IS NOT NULL), 0) DESC, article LIMIT 1000)""",
+    complete_vectors("stocks", f"(FROM {PRICE_FILE_SERIES} SEMI JOIN first_stocks USING (key))"),
+    complete_vectors("articles", f"(FROM {VIEW_FILE_SERIES} SEMI JOIN most_viewed USING (key))"),
+    triples("avg", "min", "max"),
+    f"FROM triples WHERE cos_sim > {TUNED_THRESHOLD}",
+)
+
 CHOSEN_SERIES_MATCHES = statement(
     COUNTED_VIEWS,
     f"first_stocks AS (SELECT DISTINCT stock FROM stock_prices WHERE contains(stock, {MARKET}) ORDER BY 1 LIMIT 1000)",
@@ -36,17 +52,8 @@ CHOSEN_SERIES_MATCHES = statement(
     complete_vectors(
         "articles", zero_filled("(SELECT article, view_day, views FROM counted_views JOIN most_viewed USING (article))")
     ),
-    f"""along AS MATERIALIZED (
-        SELECT s.key AS stock, a.key AS article, list_dot_product(s.vec, a.vec) / nullif({norm("s.vec")}, 0) AS dot
-        FROM stocks s, articles a)""",
-    "squared AS MATERIALIZED (SELECT *, list_dot_product(vec, vec) AS square FROM articles)",
-    """pairs AS MATERIALIZED (
-        SELECT a.key AS y1_article, b.key AS y2_article,
-               sqrt(a.square + b.square + 2 * list_dot_product(a.vec, b.vec)) AS size
-        FROM squared a JOIN squared b ON a.key < b.key)""",
-    """SELECT a.stock, y1_article, y2_article, (a.dot + b.dot) / nullif(size, 0) AS cos_sim
-       FROM pairs JOIN along a ON a.article = y1_article JOIN along b ON b.article = y2_article AND b.stock = a.stock
-       WHERE cos_sim > 0.994""",
+    *mean_scores("triples"),
+    "FROM triples WHERE cos_sim > 0.994",
 )
 
 _SHIPPING_DAY_ZERO = "DATE '1998-04-06'"
