@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tricurve.runtime import shuffle_partitions
+
 _STRETCHES_PER_PARTITION = 3
 
 
@@ -39,7 +41,7 @@ def laid_end_to_end(rows: DataFrame, group: str, group_share: Column, ties: Sequ
     No task sees a group whole. A group is cut into stretches of draws, more of them the larger its ``group_share`` of
     the table is. The rows add themselves up within a stretch, and only the stretches' totals meet in one place.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     number = F.floor(F.col("draw") * F.ceil(group_share * partitions * _STRETCHES_PER_PARTITION))
     rows = rows.withColumn("stretch", F.struct(F.col(group).alias("of"), number.alias("number")))
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegralType
 
 from tricurve.llm.texts import bounded_runs, ranges
 from tricurve.operators.ranking import number_series, top_per_group
-from tricurve.runtime import TILE_ROWS, checkpoint, setting
+from tricurve.runtime import TILE_ROWS, checkpoint, setting, shuffle_partitions
 
 # A tile is this many buckets, and a block of queries is as large.
 _BUCKETS_PER_TILE = 4
@@ -161,7 +161,7 @@ def _search_cells(queries: DataFrame, items: DataFrame, k: int, skip_own: bool,
         return pa.concat_tables(found)
 
     # A cell is few bytes but much work, so the number of tasks follows from the cells.
-    tasks = min(4 * cells, int(items.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = min(4 * cells, shuffle_partitions(items.sparkSession))
     asking, offered = (
         side.select(*(F.col(name).alias(name) for name in ("block", "tile", "id", "vec", *more)))
         .repartition(max(tasks, 1), "block", "tile")

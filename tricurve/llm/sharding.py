@@ -55,7 +55,8 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id") -> DataF
         draw=uniform_draw(*plain),
         size=F.lit(1),
     )
-    share = _as_map(weights)[F.col("shard")] / sum(weights.values())
+    sizes = dict.fromkeys(weights, 0) | dict(drawn.groupBy("shard").count().collect())
+    share = _as_map(sizes)[F.col("shard")] / max(sum(sizes.values()), 1)
     placed = laid_end_to_end(drawn, "shard", share, ["name"])
     return unpacked(placed.withColumnRenamed("offset", "slot"), "shard", "slot")
 
