@@ -20,7 +20,7 @@ from tricurve.llm.texts import bounded_runs, ranges
 from tricurve.operators.blocks import sum_blocks
 from tricurve.operators.components import contract_to_stars
 from tricurve.operators.lookup import Lookup
-from tricurve.runtime import TASK_EDGES, TILE_ROWS, setting
+from tricurve.runtime import TASK_EDGES, TILE_ROWS, cores, setting
 
 BITS = 64
 
@@ -29,6 +29,7 @@ _PROBE_COST = 30
 # Values of this many bits are counted exactly. Wider partitions are estimated from such slices.
 _SLICE_BITS = 16
 _STEP_VALUES = 1 << 20
+_PROBES_PER_TASK = 1 << 24
 
 
 def _ball(width: int, radius: int) -> int:
@@ -46,13 +47,16 @@ def _gathered(fingerprints: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return sum((fingerprints >> bit & 1) << place for place, bit in enumerate(bits))
 
 
+def _even_probes(parts: int, distance: int) -> int:
+    """How many buckets a fingerprint probes if its thresholds are as equal as they can be."""
+    return sum(_ball(BITS // parts, (distance + 1 + part) // parts - 1) for part in range(parts))
+
+
 def partition_count(fingerprints: int, distance: int) -> int:
     """The cheapest number of partitions for evenly spread bits. The more fingerprints, the fewer and wider."""
 
     def cost(parts: int) -> float:
-        width = BITS // parts
-        probes = sum(_ball(width, (distance + 1 + part) // parts - 1) for part in range(parts))
-        return probes * (_PROBE_COST + fingerprints / 2**width)
+        return _even_probes(parts, distance) * (_PROBE_COST + fingerprints / 2 ** (BITS // parts))
 
     return min(range(2, max(distance, 2) + 1), key=cost)
 
@@ -167,9 +171,12 @@ def _bucket_entries(distinct: DataFrame, distance: int) -> DataFrame:
                     for run in bounded_runs(np.full(len(probing), len(flips)), _STEP_VALUES):
                         yield entries(part, probing[run] & mask ^ flips, probing[run], False, True)
 
+    # Eight bytes grow into dozens or hundreds of rows, so the tasks are sized by what they will write.
+    tasks = 1 + count * _even_probes(len(partitions), distance) // _PROBES_PER_TASK
     schema = "part tinyint, value bigint, fingerprint bigint, resides boolean, probes boolean"
+    entered = distinct.repartition(max(tasks, cores(distinct.sparkSession)), "fingerprint").mapInArrow(enter, schema)
     # Two buckets that share a hash merely share their candidates.
-    return distinct.mapInArrow(enter, schema).selectExpr("xxhash64(part, value) AS bucket", "* EXCEPT (part, value)")
+    return entered.selectExpr("xxhash64(part, value) AS bucket", "* EXCEPT (part, value)")
 
 
 def _cells(entries: DataFrame) -> DataFrame:
