@@ -51,6 +51,15 @@ def test_unseen_documents_are_classified_well(spark, model):
     assert score_quality(docs, model).join(labels, "doc_id").where("int(score >= 0.7) = quality").count() >= 396
 
 
+def test_telling_words_are_learnt_even_in_well_formed_lines(spark):
+    def rows(numbers):
+        marked = ((n, prose(n, 12).replace(" ", " casino " if n % 2 else " garden ", 1), 1 - n % 2) for n in numbers)
+        return spark.createDataFrame(marked, "doc_id bigint, text string, quality int")
+
+    scored = score_quality(rows(range(1000, 1200)), fit_line_model(rows(range(600)), rows(range(600))))
+    assert scored.where("int(score >= 0.5) = quality").count() >= 190
+
+
 def test_lines_are_judged_one_by_one_and_weighted_by_length(spark, model):
     good, bad = prose(7, 200).split("\n"), junk(9, 80).split("\n")
     row = score_quality(spark.createDataFrame([("\n\n".join(good + bad),)], "text string"), model).first()

@@ -1,17 +1,20 @@
 """A document-quality classifier that judges every line in the light of its neighbours.
 
 It is a linear-chain conditional random field (Lafferty et al., 2001) over the labels bad and good. A line's evidence
-comes from its own features and those of the lines before and after it, and transition weights tie neighbouring labels
-together. Forward-backward gives each line's chance of being good; a document's quality is their length-weighted mean.
+comes from its own words and shape and from the shape of the lines before and after it, and transition weights tie
+neighbouring labels together. Forward-backward gives each line's chance of being good; a document's quality is their
+length-weighted mean.
 """
 
 import string
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tricurve.functions.matrices import from_matrix, to_matrix
@@ -29,6 +32,7 @@ _CHARACTER_CLASSES = {
 }
 _SENTENCE_ENDS = list(b".!?\"')")
 _SHORT_WORD = 3
+_TERM_BUCKETS = 1 << 16
 
 # Without examples to the contrary a line is taken for good, by these log-odds.
 _BENEFIT_OF_DOUBT = 2.0
@@ -36,9 +40,30 @@ _RIDGE = 1.0
 _STEPS = 80
 
 
-def line_features(words: Words, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
-    """One row of features for each line, none of them tied to a vocabulary, and the characters in its words."""
-    ids, word_lengths = words.ids(), words.lengths()
+class Described(NamedTuple):
+    """The lines of some texts: each one's text number, characters in words, features, and hashed vocabulary."""
+
+    text: np.ndarray
+    chars: np.ndarray
+    features: np.ndarray
+    terms: pa.ListArray
+
+
+def _terms(words: Words, ids: np.ndarray, line_words: np.ndarray, count: int) -> pa.ListArray:
+    """For each line, the hash bucket of each of its distinct words. ``line_words`` is sorted."""
+    example = np.zeros(ids.max(initial=-1) + 1, np.int64)
+    example[ids] = np.arange(len(ids))
+    spellings = (words.joined[start:end] for start, end in zip(words.starts[example].data, words.ends[example].data))
+    buckets = np.fromiter(map(zlib.crc32, spellings), np.uint32, len(example)) % _TERM_BUCKETS
+    distinct = line_words[np.diff(line_words, prepend=-1) != 0]
+    bounds = np.searchsorted(distinct, np.arange(count + 1) << 32)
+    return pa.ListArray.from_arrays(bounds, buckets[distinct & 0xFFFFFFFF].astype(np.int32))
+
+
+def describe_lines(texts: list[bytes]) -> Described:
+    """What the model sees of each line that has a word."""
+    words = Words(texts)
+    lines, ids, word_lengths = Lines(words), words.ids(), words.lengths()
     chars, counts = lines.sums(word_lengths), lines.word_counts
 
     table = bytearray(256)
@@ -50,13 +75,14 @@ def line_features(words: Words, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
     class_shares = [np.add.reduceat(mask, lines.starts, dtype=np.int32) / chars for mask in is_in.values()]
 
     line_words = np.repeat(np.arange(len(counts)), counts) << 32 | ids
+    in_order = np.sort(line_words)
     word_flags = [
         word_lengths <= _SHORT_WORD,
         is_in["upper"][words.starts],
         is_in["symbol"][words.starts],
         is_in["symbol"][words.ends - 1] | is_in["shout"][words.ends - 1],
         np.diff(line_words, prepend=-1) == 0,
-        np.diff(np.sort(line_words), prepend=-1) == 0,
+        np.diff(in_order, prepend=-1) == 0,
     ]
     features = [
         *class_shares,
@@ -66,7 +92,20 @@ def line_features(words: Words, lines: Lines) -> tuple[np.ndarray, np.ndarray]:
         np.isin(words.data[words.ends[lines.first_word + counts - 1] - 1], _SENTENCE_ENDS),
         lines.repeats_earlier,
     ]
-    return np.column_stack(features), chars
+    return Described(lines.text, chars, np.column_stack(features), _terms(words, ids, in_order, len(counts)))
+
+
+class _TermMatrix:
+    """The lines' terms as a sparse matrix, with rows of unit length."""
+
+    def __init__(self, terms: pa.ListArray):
+        self.counts, self.buckets = terms.value_lengths().to_numpy(), terms.flatten().to_numpy()
+
+    def times(self, weights: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(weights[self.buckets], np.cumsum(self.counts) - self.counts) / np.sqrt(self.counts)
+
+    def transposed_times(self, per_line: np.ndarray) -> np.ndarray:
+        return np.bincount(self.buckets, np.repeat(per_line / np.sqrt(self.counts), self.counts), _TERM_BUCKETS)
 
 
 def _with_neighbours(features: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -121,78 +160,80 @@ def forward_backward(
 
 @dataclass(frozen=True)
 class LineModel:
-    """The weights of the features, None if there was nothing to learn from, and of the four transitions."""
+    """The weights of the features (None if there was nothing to learn from), the terms and the four transitions."""
 
     weights: np.ndarray | None
+    term_weights: np.ndarray
     transitions: np.ndarray
 
-    def line_chances(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each line with a word: the number of its text, its characters, and its chance of being good."""
-        words = Words(texts)
-        lines = Lines(words)
-        features, chars = line_features(words, lines)
+    def chances(self, lines: Described) -> np.ndarray:
+        """Each line's chance of being good."""
         opens = np.diff(lines.text, prepend=-1) != 0
-        if self.weights is None:
-            evidence = np.full(len(chars), _BENEFIT_OF_DOUBT)
-        else:
-            evidence = _with_neighbours(features, opens) @ self.weights
-        return lines.text, chars, forward_backward(evidence, self.transitions, opens)[0]
+        by_shape = _BENEFIT_OF_DOUBT if self.weights is None else _with_neighbours(lines.features, opens) @ self.weights
+        evidence = by_shape + _TermMatrix(lines.terms).times(self.term_weights)
+        return forward_backward(evidence, self.transitions, opens)[0]
 
 
-def _fit(features: np.ndarray, good: np.ndarray, opens: np.ndarray) -> LineModel:
+def _fit(features: np.ndarray, terms: _TermMatrix, good: np.ndarray, opens: np.ndarray) -> LineModel:
     """Maximise the penalised likelihood of chains of labelled lines."""
     observed = np.bincount((2 * good[:-1] + good[1:])[~opens[1:]], minlength=4)
     # Centred features leave the constant alone to carry the overall odds, which speeds up the fit.
     centre = np.append(0, features[:, 1:].mean(axis=0))
-    features = features - centre
-    prior = np.zeros(features.shape[1] + 4)
+    features -= centre
+    prior, parts = np.zeros(len(centre) + _TERM_BUCKETS + 4), [len(centre), -4]
     prior[0] = _BENEFIT_OF_DOUBT
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        evidence, transitions, drift = features @ point[:-4], point[-4:], point - prior
+        (weights, term_weights, transitions), drift = np.split(point, parts), point - prior
+        evidence = features @ weights + terms.times(term_weights)
         chances, expected, log_partition = forward_backward(evidence, transitions.reshape(2, 2), opens)
         value = log_partition - evidence @ good - transitions @ observed + _RIDGE * (drift @ drift) / 2
-        return value, np.append((chances - good) @ features, expected.ravel() - observed) + _RIDGE * drift
+        slopes = (chances - good) @ features, terms.transposed_times(chances - good), expected.ravel() - observed
+        return value, np.concatenate(slopes) + _RIDGE * drift
 
-    best = minimise(loss, prior, _STEPS)
-    weights = best[:-4].copy()
+    weights, term_weights, transitions = np.split(minimise(loss, prior, _STEPS), parts)
     weights[0] -= weights @ centre
-    return LineModel(weights, best[-4:].reshape(2, 2))
+    return LineModel(weights, term_weights, transitions.reshape(2, 2))
 
 
 def _labelled_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         done = 0
         for texts in text_blocks(batch["text"]):
-            words = Words(texts)
-            lines = Lines(words)
+            lines = describe_lines(texts)
             line = np.arange(len(lines.text)) - np.searchsorted(lines.text, lines.text)
             own = {name: batch[name].take(done + lines.text) for name in ("draw", "good")}
-            yield pa.record_batch(own | {"line": line, "features": from_matrix(line_features(words, lines)[0])})
+            yield pa.record_batch(own | {"line": line, "features": from_matrix(lines.features), "terms": lines.terms})
             done += len(texts)
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, max_docs: int = 5000, max_lines: int = 200_000) -> LineModel:
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, max_docs: int = 5000, max_lines: int = 200_000, max_words: int = 4_000_000
+) -> LineModel:
     """Learn from the ``(doc_id, text)`` rows that ``labels`` marks with a ``quality`` of 0 or 1.
 
-    The sample is at most ``max_docs`` labels, chosen by hash, and at most ``max_lines`` of their lines. A line takes
-    the label of its document. Every third document is chained to the one before it, so that the field also sees the
-    quality change within a chain. Other labels are ignored, and of two for one id the lower counts. With no labelled
-    line, the model gives every line the benefit of the doubt, 0.88.
+    The sample is at most ``max_docs`` labels, chosen by hash, and of their documents at most ``max_lines`` lines with
+    ``max_words`` words. A line takes the label of its document. Every third document is chained to the one before it,
+    so that the field also sees the quality change within a chain. Other labels are ignored, and of two for one id the
+    lower counts. With no labelled line, the model gives every line the benefit of the doubt, 0.88.
     """
     marked = labels.select("doc_id", F.col("quality").cast("int").alias("good")).where("good IN (0, 1)")
     marked = marked.groupBy("doc_id").agg(F.min("good").alias("good"))
     sample = marked.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_docs)
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text")).join(F.broadcast(sample), "doc_id")
-    lines = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "good", "text").mapInArrow(
-        _labelled_lines, "draw bigint, good int, line bigint, features array<double>"
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    lines = texts.selectExpr("xxhash64(doc_id, text) AS draw", "good", "make_valid_utf8(text) AS text").mapInArrow(
+        _labelled_lines, "draw bigint, good int, line bigint, features array<double>, terms array<int>"
     )
-    table = lines.orderBy("draw", "line").limit(max_lines).toArrow()
+    words_so_far = F.sum(F.size("terms")).over(Window.orderBy("draw", "line"))
+    first = lines.dropDuplicates(["draw", "line"]).orderBy("draw", "line").limit(max_lines)
+    table = first.withColumn("words", words_so_far).where(F.col("words") <= max_words).toArrow()
     if not table.num_rows:
-        return LineModel(None, np.zeros((2, 2)))
+        return LineModel(None, np.zeros(_TERM_BUCKETS), np.zeros((2, 2)))
+
     firsts = table["line"].to_numpy() == 0
+    features = _with_neighbours(to_matrix(table["features"]), firsts)
     chain_opens = firsts & (np.cumsum(firsts) % 3 != 0)
-    return _fit(_with_neighbours(to_matrix(table["features"]), firsts), table["good"].to_numpy(), chain_opens)
+    return _fit(features, _TermMatrix(table["terms"].combine_chunks()), table["good"].to_numpy(), chain_opens)
 
 
 def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
@@ -206,9 +247,10 @@ def score_quality(docs: DataFrame, model: LineModel) -> DataFrame:
     def judge_lines(texts: pa.Array) -> pa.Array:
         judged = []
         for block in text_blocks(texts):
-            owners, chars, chances = model.line_chances(block)
-            good, total, lines = (np.bincount(owners, each, len(block)) for each in (chars * chances, chars, None))
-            per_line = pa.ListArray.from_arrays(np.append(0, lines.cumsum()).astype(np.int32), chances)
+            lines = describe_lines(block)
+            chances = model.chances(lines)
+            good, total = (np.bincount(lines.text, each, len(block)) for each in (lines.chars * chances, lines.chars))
+            per_line = pa.ListArray.from_arrays(np.searchsorted(lines.text, np.arange(len(block) + 1)), chances)
             # Rounding hides the last bits, which depend on a text's place in its block.
             scores = np.round(good / np.maximum(total, 1), 9)
             judged.append(pa.StructArray.from_arrays([scores, per_line], ["score", "line_scores"]))
