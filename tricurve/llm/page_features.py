@@ -46,6 +46,9 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # A class such as "has-sidebar" or "tag-social" describes an element without saying what it is.
 _DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 
+# For each name, a mark on every node.
+Flags = dict[str, np.ndarray]
+
 
 class Described(NamedTuple):
     """The nodes of some pages as one forest."""
@@ -81,45 +84,74 @@ def _placement(forest: Forest, name: str, region: np.ndarray) -> dict[str, np.nd
     return {f"{place} {name}": flags for place, flags in places.items()}
 
 
+def _roles(forest: Forest, role: Flags, headlines: np.ndarray, blocks: np.ndarray, page_share: np.ndarray) -> Flags:
+    """What each node and its ancestors declare, and whether the page declares its article to be somewhere else."""
+    # An element that holds the whole page, or the headline and most of it, wraps it, whatever it is called.
+    headed = (page_share > 0.5) & (forest.below(headlines) > 0)
+    wraps = (blocks > 2) & (headed | (blocks == blocks[forest.root]))
+    role = role | {name: role[name] & ~wraps for name in ("furniture", "header")}
+    within = {f"within {name}": forest.above(marks) > 0 for name, marks in role.items()}
+
+    main = role["main"] & ~within["within furniture"] & (blocks > 0)
+    mains = forest.below(main)
+    beside_main = (mains[forest.root] > 0) & (mains == 0) & (forest.above(main & (mains == 1)) == 0)
+    return role | within | {"beside main": beside_main}
+
+
+def _regions(forest: Forest, kind: Flags, role: Flags, prose: np.ndarray, blocks: np.ndarray) -> Flags:
+    """Where each node lies relative to its page's headline, story and core.
+
+    Blocks of ``prose`` vote for the container that they stand in, and the core is where the votes gather. The story is
+    the smallest element that joins the headline to a fair share of the sentences.
+    """
+    own, parent = np.arange(len(prose)), np.maximum(forest.parents, forest.root)
+    in_heading, in_paragraph = (kind["headline"] | kind["heading"])[parent], (kind["paragraph"] | kind["list"])[parent]
+    aside = role["beside main"] & ~in_heading
+    prose = prose * ~role["within furniture"] * np.where(aside, 0.1, 1)
+
+    sentences = forest.below(prose * (prose >= _SENTENCE) * ~in_heading * ~role["within header"])
+    prominence = np.where(kind["headline"][parent], 1e6, ~role["beside main"] / (1 + own - forest.root) ** 2)
+    headline = forest.best(prose * in_heading * prominence)
+    story = forest.best((own + 1) * (forest.below(headline) > 0) * (sentences > 0.15 * sentences[forest.root]))
+
+    holds = kind["container"] | kind["table"]
+    container, group = forest.nearest(holds), forest.nearest(holds & (blocks > 1))
+    votes = np.bincount(container, prose, len(own)) + 0.7 * np.bincount(group, prose * (group != container), len(own))
+    core = forest.best(votes * (1 + 2 * forest.above(story)))
+    in_core, is_loose = forest.above(core) > 0, kind["text"] & ~in_paragraph & ~in_heading
+    return {
+        **_placement(forest, "core", core),
+        **_placement(forest, "story", story),
+        **_placement(forest, "headline", headline),
+        "in core and story": in_core & (forest.above(story) > 0),
+        "nested in core": in_core & ~core[group] & ~core[container],
+        "in heading": in_heading,
+        "text beside main": kind["text"] & aside,
+        "loose text off core": is_loose & ~in_core,
+        "last loose text": forest.best((own + 1) * kind["text"]) & is_loose,
+        "longest text": forest.best(prose),
+    }
+
+
 def describe(pages: list[list[Node]]) -> Described:
     """The features of all nodes of some outlines. Those of one page do not depend on the other pages."""
     nodes, sizes = [node for page in pages for node in page], np.array([len(page) for page in pages], np.int64)
     local = np.array([node.parent for node in nodes], np.int64)
     forest = Forest(np.where(local < 0, -1, local + np.repeat(np.cumsum(sizes) - sizes, sizes)))
-    own, parent = np.arange(len(nodes)), np.where(forest.is_root, forest.root, forest.parents)
 
     declared = cache(_declared)
     kinds, *flags = np.array([declared(node.tag, node.names) for node in nodes], np.int64).reshape(-1, 1 + len(ROLES)).T
-    is_kind = {name: kinds == number for number, name in enumerate(KINDS)}
-    role = {name: flag > 0 for name, flag in zip(ROLES, flags)}
+    kind = {name: kinds == number for number, name in enumerate(KINDS)}
     own_chars, own_links, own_stop, own_stock = np.array([_wording(node) for node in nodes], float).reshape(-1, 4).T
 
-    chars, blocks = forest.below(own_chars), forest.below(is_kind["text"])
-    unlinked = forest.below(own_chars - own_links)
+    chars, blocks, unlinked = map(forest.below, (own_chars, kind["text"], own_chars - own_links))
     page_share = unlinked / np.maximum(unlinked[forest.root], 1)
-
-    # An element that holds the headline and most of the page wraps it, whatever it is called.
-    wraps = (page_share > 0.5) & (forest.below(is_kind["headline"]) > 0) & (blocks > 2)
-    role["furniture"], role["header"] = role["furniture"] & ~wraps, role["header"] & ~wraps
-    within = {name: forest.above(marks) > 0 for name, marks in role.items()}
-    main = role["main"] & ~within["furniture"]
-    holds_main = forest.below(main) > 0
-
-    # Paragraphs vote for the container that they stand in. The core is where the votes gather, and the story is the
-    # smallest element that joins a headline to sentences.
-    prose = (own_chars - own_links) * ~within["furniture"] * (1 - own_stock)
-    in_heading = is_kind["headline"][parent] | is_kind["heading"][parent]
-    sentences = forest.below(prose * (prose >= _SENTENCE) * ~in_heading * ~within["header"])
-    gathers = (is_kind["container"] | is_kind["table"]) & (blocks > 1)
-    votes = np.bincount(forest.nearest(gathers), prose, len(nodes))
-    prominence = np.where(is_kind["headline"][parent], 1e6, 1 / (1 + own - forest.root) ** 2)
-    headline = forest.best(prose * in_heading * prominence)
-    story = forest.best((own + 1) * (forest.below(headline) > 0) * (sentences > 0.15 * sentences[forest.root]))
+    role = _roles(forest, {name: flag > 0 for name, flag in zip(ROLES, flags)}, kind["headline"], blocks, page_share)
 
     # Comments and teasers come as siblings of one build.
-    built = np.column_stack([parent, kinds, forest.below(np.ones(len(nodes))).astype(np.int64)])
+    built = np.column_stack([forest.parents, kinds, forest.below(np.ones(len(nodes))).astype(np.int64)])
     _, build, alike = np.unique(built, axis=0, return_inverse=True, return_counts=True)
-    repeated = (alike[build] > 1) & (blocks > 1) & ~is_kind["table"]
+    repeated = (alike[build] > 1) & (blocks > 1) & ~kind["table"] & ~forest.is_root
 
     linked, per_block = 1 - unlinked / np.maximum(chars, 1), np.maximum(blocks, 1)
     wording = {
@@ -131,18 +163,14 @@ def describe(pages: list[list[Node]]) -> Described:
         "stock phrases": forest.below(own_stock) / per_block,
     }
     features = {
-        **is_kind,
+        **kind,
         **role,
-        **{f"within {name}": marks for name, marks in within.items()},
         **wording,
-        **{f"text {name}": values * is_kind["text"] for name, values in wording.items()},
-        **_placement(forest, "core", forest.best(votes * (1 + 2 * (forest.above(story) > 0)))),
-        **_placement(forest, "story", story),
-        **_placement(forest, "headline", headline),
+        **{f"text {name}": values * kind["text"] for name, values in wording.items()},
+        **_regions(forest, kind, role, (own_chars - own_links) * (1 - own_stock), blocks),
         "page": forest.is_root,
         "empty": blocks == 0,
         "page share": page_share,
-        "beside main": holds_main[forest.root] & ~holds_main & (forest.above(main) == 0),
         "repeated": repeated,
         "within repeated": forest.above(repeated) > 0,
     }
