@@ -1,5 +1,6 @@
 import os
 import random
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -36,7 +37,7 @@ def hard_texts(vocabulary):
 def encoded(spark, texts, vocabulary, **options):
     docs = spark.createDataFrame([(number, text, None) for number, text in enumerate(texts)], DOCUMENTS)
     rows = encode_texts(docs, vocabulary, **options).withColumn("back", decoded(F.col("ids"), vocabulary)).collect()
-    assert [row.back for row in sorted(rows)] == texts
+    assert [row.back for row in sorted(rows)] == texts and all(row.round_trip for row in rows)
     return [row.ids for row in sorted(rows)]
 
 
@@ -68,8 +69,8 @@ def test_forced_cuts_and_space_marks_still_decode_exactly(spark, vocabulary):
 def test_odd_rows_make_the_round_trip(spark, vocabulary, tight_limits):
     result = encode_texts(with_clashing_columns(odd_documents(spark), "key", "rare", "word", "IDS"), vocabulary)
     rows = result.withColumn("back", decoded(F.col("ids"), vocabulary)).collect()
-    assert len(rows) == 14 and all(row.back == row.text for row in rows)
-    assert {row.text: row.ids for row in rows if not row.text} == {None: None, "": []}
+    assert Counter((row.doc_id, row.back, row.source) for row in rows) == Counter(odd_documents(spark).collect())
+    assert {row.back: row.ids for row in rows if not row.back} == {None: None, "": []}
     assert_columns_survive(result, "key", "rare", "word")
 
 

@@ -13,7 +13,7 @@ from tricurve.llm.pieces import Vocabulary, load_vocabulary
 from tricurve.llm.repetition import apply_quality_rules
 from tricurve.llm.sharding import shard_of, write_shards
 from tricurve.llm.simhash import near_duplicate_groups
-from tricurve.llm.tokens import decoded, encode_texts
+from tricurve.llm.tokens import encode_texts
 from tricurve.llm.urls import RULE_SCHEMA, filter_urls
 from tricurve.runtime import new_work_folder, spread
 from tricurve.sources.tables import read_table
@@ -97,13 +97,8 @@ def piece_vocabulary(folder: str | None = None) -> Vocabulary:
 
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's piece ids, and whether decoding them gives its text back."""
-    vocabulary = piece_vocabulary(tokenizer_dir)
-    return encode_texts(_texts(spark, data_dir), vocabulary).select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").alias("n_tokens"),
-        decoded(F.col("ids"), vocabulary).eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = encode_texts(_texts(spark, data_dir), piece_vocabulary(tokenizer_dir))
+    return encoded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), "round_trip")
 
 
 def _held_out() -> Column:

@@ -1,11 +1,11 @@
 """Segmenting words into pieces with joins and a fold.
 
 Every substring of a word, up to the length of the longest piece, is joined to the table of pieces. The matches are the
-edges of the word's lattice, and a Viterbi pass over them keeps the best path to each position.
+edges of the word's lattice. A Viterbi pass takes them in order of their ends and keeps the best path to each position.
 
-For a unigram model the best path is the encoding. For a BPE model the best-scoring path is not, so the pass has a rule
-on transitions: two pieces may follow each other only if no merge across their boundary would have come before the
-merges that complete them. Exactly one path to each position obeys it, and it is the one that merging produces.
+For a unigram model, the better of two paths is the one with the higher total score. A BPE model's scores are only the
+order of its merges, and their highest total is not its encoding. There the better path is the one that merging reaches:
+a longer last piece wins if it joins the present one to a symbol that no earlier merge has taken away.
 """
 
 import pyarrow.compute as pc
@@ -14,50 +14,60 @@ from pyspark.sql import functions as F
 
 from tricurve.llm.pieces import Vocabulary
 
-# ``best[i]`` is the best path over the first i characters, with the ``rivals`` that could still merge across its end.
-# Among equal scores the longest last piece wins, and among equal merges the leftmost.
+# ``best[i]`` is the best path over the first i characters. Its last piece begins at ``start``, and ``merges`` holds the
+# edges that have built that piece from its last character. Edges with one end come shortest first.
 _VITERBI = """
 aggregate(
-    sequence(1, length(word)),
+    sort_array(edges),
     array(CAST(struct(0, 0, array(), array()) AS
-        STRUCT<score FLOAT, length INT, ids ARRAY<INT>, rivals ARRAY<STRUCT<score FLOAT, reach INT>>>)),
-    (best, stop) -> array_append(best, array_max(transform(
-        filter(edges, edge -> edge.stop = stop AND NOT exists(
-            best[edge.start].rivals, rival -> (rival.score >= get(edge.heads, rival.reach - 1)) IS TRUE)),
-        edge -> named_struct(
-            'score', CAST(best[edge.start].score + edge.score AS FLOAT),
-            'length', stop - edge.start,
-            'ids', best[edge.start].ids || edge.ids,
-            'rivals', transform(
-                filter(edges, other -> other.seam = stop AND other.score > get(edge.tails, stop - other.start - 1)),
-                other -> named_struct('score', other.score, 'reach', other.stop - stop)))))),
+        STRUCT<score FLOAT, start INT, ids ARRAY<INT>, merges ARRAY<STRUCT<seam INT, score FLOAT>>>)),
+    (best, edge) -> IF(
+        edge.length = 1 OR {better},
+        slice(best, 1, edge.stop) || array(named_struct(
+            'score', best[edge.start].score + edge.score,
+            'start', edge.start,
+            'ids', best[edge.start].ids || array(edge.id),
+            'merges', IF(edge.length = 1, array(), best[edge.stop].merges || array(struct(edge.seam, edge.score))))),
+        best),
     best -> element_at(best, -1).ids)
 """
 
+# Among equal totals the longest last piece wins, and among equal merges the leftmost.
+_HIGHER_TOTAL = "best[edge.start].score + edge.score >= best[edge.stop].score"
+_MERGED_IN_TIME = """edge.seam = best[edge.stop].start AND (
+    best[edge.seam].start = edge.start
+    OR exists(best[edge.seam].merges, rival -> rival.seam = edge.start AND rival.score < edge.score))"""
+
+# A character without a piece is an edge whose id is minus its position, until the path is known.
+_WITH_BYTE_FALLBACK = """IF(array_min(path) >= 0, path, flatten(transform(path, id -> IF(id >= 0, array(id), transform(
+    regexp_extract_all(hex(substring(word, -id, 1)), '..', 0), byte -> {first_byte_id} + int(conv(byte, 16, 10)))))))"""
+
 
 def lattice_edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """The rows once for each ``edge`` of their ``word``. A character without a piece is an edge of byte pieces."""
+    """The rows once for each ``edge``: a substring of their ``word`` that is a piece or a single character."""
     longest = pc.max(pc.utf8_length(vocabulary.pieces["piece"])).as_py()
     substrings = (
-        words.withColumn("start", F.expr("explode(sequence(0, length(word) - 1))"))
-        .withColumn("stop", F.expr(f"explode(sequence(start + 1, least(start + {longest}, length(word))))"))
-        .withColumn("piece", F.expr("substring(word, start + 1, stop - start)"))
+        words.withColumn("stop", F.expr("explode(sequence(1, length(word)))"))
+        .withColumn("length", F.expr(f"explode(sequence(1, least(stop, {longest})))"))
+        .withColumn("piece", F.expr("substring(word, stop - length + 1, length)"))
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(vocabulary.pieces))
-    byte_ids = f"""transform(
-        regexp_extract_all(hex(piece), '..', 0), byte -> {vocabulary.first_byte_id} + int(conv(byte, 16, 10)))"""
     edge = f"""struct(
-        start, stop, start + seam AS seam, heads, tails,
-        coalesce(score, float({vocabulary.unknown_score!r})) AS score,
-        IF(id IS NULL, {byte_ids}, array(id)) AS ids) AS edge"""
-    matched = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR stop = start + 1")
+        stop, length, stop - length AS start, stop - length + seam AS seam, coalesce(id, -stop) AS id,
+        coalesce(score, float({vocabulary.unknown_score!r})) AS score) AS edge"""
+    matched = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR length = 1")
     return matched.selectExpr(*words.columns, edge)
 
 
 def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the piece ``ids`` to distinct rows with a short, non-empty ``word``.
+    """Add the piece ``ids`` to rows that differ in ``(word, part)``. Words must be short and not empty.
 
-    If the rows are partitioned by word, the edges are made and folded in the same task and are never shuffled.
+    If the rows are partitioned by word, the edges are made and folded in the same task and are never shuffled. Sorting
+    the words first leaves the grouping little to do for their many edges.
     """
-    lattices = lattice_edges(words, vocabulary).groupBy(*words.columns).agg(F.collect_list("edge").alias("edges"))
-    return lattices.selectExpr(*words.columns, f"{_VITERBI} AS ids")
+    edges = lattice_edges(words.sortWithinPartitions("word", "part"), vocabulary)
+    carried = (F.first(name).alias(name) for name in words.drop("word", "part").columns)
+    lattices = edges.groupBy("word", "part").agg(F.collect_list("edge").alias("edges"), *carried)
+    path = _VITERBI.format(better=_MERGED_IN_TIME if vocabulary.merges else _HIGHER_TOTAL)
+    ids = _WITH_BYTE_FALLBACK.format(first_byte_id=vocabulary.first_byte_id)
+    return lattices.withColumn("path", F.expr(path)).selectExpr(*words.columns, f"{ids} AS ids")

@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,49 +12,31 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character without a piece scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
-_TABLE = pa.schema(
-    {
-        "piece": pa.string(),
-        "id": pa.int32(),
-        "score": pa.float32(),
-        "seam": pa.int32(),
-        "heads": pa.list_(pa.float32()),
-        "tails": pa.list_(pa.float32()),
-    }
-)
+_TABLE = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float32(), "seam": pa.int32()})
 
 
-def _merge_history(piece: str, scores: dict[str, float]) -> dict | None:
-    """How byte-pair encoding builds a piece from its characters, or None if it never does.
-
-    ``seam`` is where the last merge joins it. ``heads[n - 1]`` is the score of the merge that swallows the symbol made
-    of its first ``n`` characters: infinite if there never is such a symbol, and minus infinity for the whole piece.
-    ``tails`` says the same of its last characters.
-    """
-    symbols, seam, latest = list(piece), None, math.inf
-    heads, tails = ([math.inf] * (len(piece) - 1) + [-math.inf] for _ in range(2))
+def _seam(piece: str, scores: dict[str, float]) -> int | None:
+    """Where the last merge joins a piece that byte-pair encoding builds from characters; None if it never does."""
+    symbols, seam, latest = list(piece), 0, math.inf
     while len(symbols) > 1:
-        merges = [scores.get(left + right, -math.inf) for left, right in zip(symbols, symbols[1:])]
+        merges = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
         score = max(merges)
         if score == -math.inf:
             return None
         if score > latest:
             raise ValueError(f"the piece {piece!r} has a part that ranks above what it is merged from")
         at, latest = merges.index(score), score
-        if at == 0:
-            heads[len(symbols[0]) - 1] = score
-        if at == len(merges) - 1:
-            tails[len(symbols[-1]) - 1] = score
         seam = len(symbols[at])
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return {"seam": seam, "heads": heads, "tails": tails}
+    return seam
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """What encoding and decoding need from a model. Pieces are spelt with real spaces."""
+    """What encoding and decoding need from a model. Pieces have real spaces; ``merges`` marks a BPE model."""
 
     pieces: pa.Table
+    merges: bool
     surfaces: pa.Array
     unknown_id: int
     unknown_score: float
@@ -82,14 +65,13 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     names = [entry.piece.replace(_SPACE_MARK, " ") for entry in model.pieces]
     types = [entry.type for entry in model.pieces]
     scores = {name: entry.score for name, entry in zip(names, model.pieces) if entry.type == kinds.NORMAL}
-    first_byte_id = names.index("<0x00>")
+    first_byte_id, merges = names.index("<0x00>"), trainer.model_type == TrainerSpec.BPE
 
     rows, surfaces = [], []
     for number, (name, kind) in enumerate(zip(names, types)):
         if kind == kinds.NORMAL:
-            history = _merge_history(name, scores) if trainer.model_type == TrainerSpec.BPE else {}
-            if history is not None:
-                rows.append({"piece": name, "id": number, "score": scores[name]} | history)
+            if (seam := _seam(name, scores) if merges else 0) is not None:
+                rows.append({"piece": name, "id": number, "score": scores[name], "seam": seam})
             surfaces.append(name.encode())
         elif kind == kinds.BYTE:
             surfaces.append(bytes([number - first_byte_id]))
@@ -98,6 +80,7 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
 
     return Vocabulary(
         pieces=pa.Table.from_pylist(rows, _TABLE),
+        merges=merges,
         surfaces=pa.array(surfaces, pa.large_binary()),
         unknown_id=types.index(kinds.UNKNOWN),
         unknown_score=min(scores.values()) - _UNKNOWN_PENALTY,

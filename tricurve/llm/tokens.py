@@ -1,16 +1,17 @@
 """Encoding a corpus into SentencePiece ids, and decoding ids back into text.
 
 Texts are cut into *words* wherever no piece spans the two neighbouring bytes, so a word's pieces do not depend on its
-surroundings. Each distinct word is segmented once, in ``lattice``. The most frequent words, as many as fit a broadcast,
-are then looked up inside the tasks. The rare ones reach their documents through a join, in which no key is hot.
+surroundings and each distinct word is segmented only once, in ``lattice``. The most frequent words, as many as fit a
+broadcast, are looked up inside the tasks. The rare ones reach their documents through a join, in which no key is hot.
 """
 
-from collections.abc import Iterator
-from itertools import accumulate
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +19,13 @@ from tricurve.llm.frames import packed, unpacked
 from tricurve.llm.lattice import segment_words
 from tricurve.llm.pieces import Vocabulary
 from tricurve.llm.texts import as_bytes, bounded_runs, cut_at, ranges
-from tricurve.runtime import BROADCAST_BYTES, checkpoint, setting
+from tricurve.runtime import BROADCAST_BYTES, checkpoint, cores, most_tasks, setting
 
 _BLOCK_BYTES = 4 << 20
+_WORDS_PER_TASK = 20_000
+_USES_PER_RARE_WORD = 2
+_USERS_PER_ROW = 1000
+_LEXICON = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
 _NOTHING = pa.scalar(b"", pa.large_binary())
 
 
@@ -60,27 +65,65 @@ class _WordCutter:
         return np.flatnonzero(cuts)
 
 
-def _word_counts(texts: DataFrame, cutter: _WordCutter) -> DataFrame:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counted = pa.chunked_array([words.value_counts() for _, words, _ in cutter.blocks(batch["text"])])
-            totals = pa.Table.from_struct_array(counted).group_by("values", False).aggregate([("counts", "sum")])
-            yield from pa.table({"word": totals["values"].cast(pa.string()), "uses": totals["counts_sum"]}).to_batches()
+class _Decoder:
+    """Joins the bytes that piece ids stand for."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.surfaces, self.unknown_id, self.prefix = vocabulary.surfaces, vocabulary.unknown_id, vocabulary.prefix
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        joined, lengths = [], lists.value_lengths().fill_null(0).to_numpy()
+        for run in bounded_runs(lengths, _BLOCK_BYTES // 8):
+            ids = lists[run].flatten().fill_null(self.unknown_id).to_numpy()
+            pieces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id))
+            bounds = np.append(0, lengths[run].cumsum())
+            texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces, mask=lists[run].is_null()), _NOTHING)
+            stripped = pc.binary_replace_slice(texts, 0, len(self.prefix), "")
+            joined.append(pc.if_else(pc.starts_with(texts, self.prefix), stripped, texts))
+        return pa.concat_arrays(joined).cast(pa.binary())
+
 
-    return texts.mapInArrow(count, "word string, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
+def _each(convert: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
+    return pa.array((text and convert(text) for text in texts.cast(pa.binary()).to_pylist()), pa.binary())
 
 
-def _least_frequent_uses(lexicon: DataFrame) -> int:
-    """The lowest power of two such that the words used at least that often fit a broadcast; 0 if all words do."""
-    levels = lexicon.groupBy(F.length(F.bin("uses")).alias("digits"))
-    sizes = sorted(levels.agg(F.expr("sum(12 + octet_length(word) + 4 * size(ids)) AS size")).collect(), reverse=True)
-    limit = setting(lexicon.sparkSession, BROADCAST_BYTES)
-    totals = accumulate(level.size for level in sizes)
-    return next((1 << level.digits for level, total in zip(sizes, totals) if total > limit), 0)
+def _by_word(rows: DataFrame, words: int) -> DataFrame:
+    """Partition by word. A word is a few bytes but much work to segment, so the tasks are counted from the words."""
+    spark = rows.sparkSession
+    return rows.repartition(min(max(words // _WORDS_PER_TASK, cores(spark)), most_tasks(spark)), "word")
 
 
-def _rare_words_by_document(rows: DataFrame, rare: DataFrame, frequent, cutter: _WordCutter) -> DataFrame:
-    """For each ``key`` of the ``(key, text)`` rows, its words that are not ``frequent``, with their ids."""
+def _frequent_words(texts: DataFrame, cutter: _WordCutter, vocabulary: Vocabulary) -> tuple[pa.Table, int]:
+    """``(word, ids)`` for the most frequent words that fit a broadcast, and about how many other words there are."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.concat_arrays([words.value_counts() for _, words, _ in cutter.blocks(batch["text"])])
+            distinct = counted.field("values").dictionary_encode()
+            uses = np.bincount(distinct.indices, counted.field("counts")).astype(np.int64)
+            # A word that a whole batch uses only once is no candidate, so these are merely tallied under null.
+            repeated = np.flatnonzero(uses > 1)
+            words = pa.concat_arrays([distinct.dictionary.take(repeated).cast(pa.string()), pa.nulls(1, pa.string())])
+            yield pa.record_batch({"word": words, "uses": np.append(uses[repeated], len(uses) - len(repeated))})
+
+    counts = texts.mapInArrow(count, "word string, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
+    counts = checkpoint(counts.withColumn("level", F.expr("IF(word IS NULL, 0, length(bin(uses)))")))
+    totals = F.count("*"), F.sum("uses"), F.expr("coalesce(sum(12 + 5 * octet_length(word)), 0)")
+
+    room, lowest, listed, unlisted = setting(texts.sparkSession, BROADCAST_BYTES), 64, 0, 0
+    for level, words, uses, most_bytes in sorted(counts.groupBy("level").agg(*totals).collect(), reverse=True):
+        room -= most_bytes
+        if level and room >= 0:
+            lowest, listed = level, listed + words
+        else:
+            unlisted += uses
+    chosen = counts.where(F.col("level") >= lowest).selectExpr("word", "0 AS part")
+    segmented = segment_words(_by_word(chosen, listed), vocabulary).drop("part")
+    return segmented.toArrow().cast(_LEXICON).combine_chunks(), unlisted // _USES_PER_RARE_WORD
+
+
+def _rare_words(rows: DataFrame, frequent: Broadcast, cutter: _WordCutter) -> DataFrame:
+    """``(key, word)`` for the words of ``(key, text)`` rows that are not ``frequent``."""
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,48 +133,56 @@ def _rare_words_by_document(rows: DataFrame, rare: DataFrame, frequent, cutter:
                 needs = pa.table({"key": keys, "word": words.take(unknown).cast(pa.string())})
                 yield from needs.group_by(["key", "word"], False).aggregate([]).to_batches()
 
-    needed = rows.select("key", "text").mapInArrow(missing, "key bigint, word string")
-    return needed.join(rare, "word").groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+    return rows.select("key", "text").mapInArrow(missing, "key bigint, word string")
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int = 512) -> DataFrame:
-    """Add to ``(doc_id, text)`` rows the ``ids`` of their pieces, without start or end marks.
+    """Replace the text of ``(doc_id, text)`` rows by the ``ids`` of its pieces, without start or end marks.
 
     They equal the SentencePiece library's, with two exceptions. The character U+2581 is encoded as its bytes instead of
     being taken for a space. A run of over ``max_word_bytes`` without any safe cut, such as a ruler, is segmented in
-    parts of that size, which bounds every lattice. Either way, decoding gives back the whole text exactly.
+    parts of that size, which bounds every lattice. Either way, decoding gives back the whole text exactly, which is
+    checked for every row and reported as ``round_trip``.
 
     A null text has null ids and an empty one has none. Invalid UTF-8 is read as U+FFFD. Null ids and repeated rows are
     encoded like any other, and no rows give none.
     """
-    spark, cutter = docs.sparkSession, _WordCutter(vocabulary, max(max_word_bytes, 4))
-    rows = packed(docs, text=F.make_valid_utf8("text"), key=F.xxhash64("doc_id", "text"))
-
-    # A word is a few bytes but much work, so the number of tasks is not left to follow from the bytes.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = _word_counts(rows.select("text"), cutter).repartition(tasks, "word")
-    lexicon = checkpoint(segment_words(words, vocabulary))
-    least_uses = _least_frequent_uses(lexicon)
-    layout = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.int32())})
-    listed = lexicon.where(F.col("uses") >= least_uses).select("word", "ids").toArrow().cast(layout)
-    frequent = spark.sparkContext.broadcast(listed.combine_chunks())
-
-    @F.arrow_udf("array<int>")
-    def spell(texts: pa.Array, rare: pa.Array) -> pa.Array:
-        spelt = []
+    cutter, decoder = _WordCutter(vocabulary, max(max_word_bytes, 4)), _Decoder(vocabulary)
+    rows = docs.select(
+        F.struct("*").dropFields("text").alias("row"),
+        F.make_valid_utf8("text").alias("text"),
+        F.xxhash64("doc_id", "text").alias("key"),
+    )
+    listed, rare_count = _frequent_words(rows.select("text"), cutter, vocabulary)
+    frequent = docs.sparkSession.sparkContext.broadcast(listed)
+
+    # Documents that share a key merely get each other's rare words as well.
+    part = F.expr(f"row_number() OVER (PARTITION BY word ORDER BY key) DIV {_USERS_PER_ROW}")
+    needs = _by_word(_rare_words(rows, frequent, cutter), rare_count).withColumn("part", part)
+    wanted = needs.groupBy("word", "part").agg(F.collect_list("key").alias("keys"))
+    supplied = segment_words(wanted, vocabulary).selectExpr("explode(keys) AS key", "word", "ids")
+    rare = supplied.repartition("key").groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+
+    # Texts are nearly all that is shuffled, and Zstandard leaves a third less of them than Spark's default codec.
+    @F.arrow_udf("binary")
+    def compress(texts: pa.Array) -> pa.Array:
+        return _each(zstandard.ZstdCompressor(level=1).compress, texts)
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def spell(compressed: pa.Array, rare_words: pa.Array) -> pa.Array:
+        spelt, texts = [], _each(zstandard.ZstdDecompressor().decompress, compressed)
         for run, words, bounds in cutter.blocks(texts):
-            own = pa.Table.from_arrays(rare[run].flatten().flatten(), layout.names).cast(layout)
+            own = pa.Table.from_struct_array(rare_words[run].flatten()).cast(_LEXICON)
             known = pa.concat_tables([frequent.value, own])
-            ids = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
-            spelt.append(pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values, mask=texts[run].is_null()))
+            per_word = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
+            ids = pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values, mask=texts[run].is_null())
+            intact = pc.equal(decoder.decode(ids), texts[run]).fill_null(True)
+            spelt.append(pa.StructArray.from_arrays([ids, intact], ["ids", "round_trip"]))
         return pa.concat_arrays(spelt)
 
-    if least_uses:
-        rare_words = lexicon.where(F.col("uses") < least_uses).select("word", "ids")
-        rows = rows.join(_rare_words_by_document(rows, rare_words, frequent, cutter), "key", "left")
-    else:
-        rows = rows.withColumn("rare", F.lit(None).cast("array<struct<word string, ids array<int>>>"))
-    return unpacked(rows.withColumn("ids", spell(F.make_valid_utf8("row.text"), "rare")), "ids")
+    joined = rows.withColumn("text", compress("text")).join(rare, "key", "left")
+    encoded = joined.select("row", spell("text", "rare").alias("spelt")).select("row", "spelt.*")
+    return unpacked(encoded, "ids", "round_trip")
 
 
 def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -140,20 +191,10 @@ def decoded(ids: Column, vocabulary: Vocabulary) -> Column:
     Start and end marks give nothing. A null or unknown id gives the model's mark for the unknown, and bytes that make
     no character give U+FFFD.
     """
-    surfaces, unknown_id, prefix = vocabulary.surfaces, vocabulary.unknown_id, vocabulary.prefix
+    decoder = _Decoder(vocabulary)
 
     @F.arrow_udf("binary")
     def join_pieces(lists: pa.Array) -> pa.Array:
-        joined = []
-        lengths = lists.value_lengths().fill_null(0).to_numpy()
-        for run in bounded_runs(lengths, _BLOCK_BYTES // 8):
-            numbers = lists[run].flatten().fill_null(unknown_id).to_numpy()
-            pieces = surfaces.take(np.where((numbers >= 0) & (numbers < len(surfaces)), numbers, unknown_id))
-            bounds = np.append(0, lengths[run].cumsum())
-            grouped = pa.LargeListArray.from_arrays(bounds, pieces, mask=lists[run].is_null())
-            texts = pc.binary_join(grouped, _NOTHING)
-            stripped = pc.binary_replace_slice(texts, 0, len(prefix), "")
-            joined.append(pc.if_else(pc.starts_with(texts, prefix), stripped, texts))
-        return pa.concat_arrays(joined).cast(pa.binary())
+        return decoder.decode(lists)
 
     return F.make_valid_utf8(join_pieces(ids).cast("string"))
