@@ -2,6 +2,7 @@
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tricurve.llm.boosting import BoostedTrees, fit_trees
 from tricurve.llm.frames import packed, unpacked
 from tricurve.operators.lookup import Lookup
-from tricurve.runtime import checkpoint
+from tricurve.runtime import checkpoint, together
 
 RULE_SCHEMA = "verdict string, host string, path string"
 
@@ -59,10 +60,10 @@ def _parts(url: str) -> dict[str, Column]:
 
 
 def _affix(name: str) -> Column:
-    return F.xxhash64(F.lit(name), F.expr(_AFFIXES[name]))
+    return F.xxhash64(F.expr(_AFFIXES[name])).alias("affix")
 
 
-def _with_features(urls: DataFrame, counts: Lookup, overall_rate: float, skipped_fold: Column) -> DataFrame:
+def _with_features(urls: DataFrame, counts: list[Lookup], overall_rate: float, skipped_fold: Column) -> DataFrame:
     """Add the features to parsed URLs with a ``scatter`` column. The rates leave out one fold of the labelled URLs."""
 
     def outside_fold(by_fold: str) -> Column:
@@ -70,18 +71,18 @@ def _with_features(urls: DataFrame, counts: Lookup, overall_rate: float, skipped
         return F.coalesce(F.aggregate(others, F.lit(0.0), lambda total, count: total + count), F.lit(0.0))
 
     rate = (outside_fold("blocked") + _PRIOR_URLS * overall_rate) / (outside_fold("seen") + _PRIOR_URLS)
-    for name, feature in zip(_AFFIXES, _RATES):
-        urls = counts.attach_to(urls.withColumn("affix", _affix(name)), ["scatter"])
+    for name, feature, table in zip(_AFFIXES, _RATES, counts):
+        urls = table.attach_to(urls.withColumn("affix", _affix(name)), ["scatter"])
         urls = urls.withColumn(feature, rate).drop("affix", "seen", "blocked")
     return urls.withColumns({name: F.expr(sql).cast("double") for name, sql in LEXICAL_FEATURES.items()})
 
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Boosted trees, and the counts of labelled URLs by suffix that their features come from."""
+    """Boosted trees, and the counts of labelled URLs by each affix that their features come from."""
 
     trees: BoostedTrees
-    counts: Lookup
+    counts: list[Lookup]
     overall_rate: float
 
 
@@ -92,14 +93,17 @@ def fit_url_model(labelled: DataFrame, max_rows: int = 50_000, trees: int = 10,
     each URL with the statistics of the other folds only, so that a rare domain cannot give away its own label.
     """
     urls = packed(labelled, **_parts("url"), label=F.col("blocked").cast("boolean")).drop("row").dropna()
-    urls = urls.withColumn("scatter", F.xxhash64("url")).withColumn("fold", F.pmod("scatter", F.lit(_FOLDS)))
+    urls = urls.withColumn("scatter", F.xxhash64("url"))
+    urls = checkpoint(urls.withColumn("fold", F.pmod("scatter", F.lit(_FOLDS))))
 
     def by_fold(condition: Column) -> Column:
         return F.array(*(F.count_if(condition & (F.col("fold") == fold)) for fold in range(_FOLDS)))
 
-    affixes = urls.select("label", "fold", F.explode(F.array(*map(_affix, _AFFIXES))).alias("affix"))
-    counted = affixes.groupBy("affix").agg(by_fold(F.lit(True)).alias("seen"), by_fold(F.col("label")).alias("blocked"))
-    counts = Lookup(counted, "affix", str(16 * _FOLDS))
+    def counted(name: str) -> Lookup:
+        tallies = by_fold(F.lit(True)).alias("seen"), by_fold(F.col("label")).alias("blocked")
+        return Lookup(urls.groupBy(_affix(name)).agg(*tallies), "affix", str(16 * _FOLDS))
+
+    counts = together(urls.sparkSession, *(partial(counted, name) for name in _AFFIXES))
     overall_rate = urls.selectExpr("(count_if(label) + 1) / (count(*) + 2)").first()[0]
 
     sample = _with_features(urls.orderBy("scatter", "label").limit(max_rows), counts, overall_rate, F.col("fold"))
@@ -157,6 +161,6 @@ def filter_urls(pages: DataFrame, rules: DataFrame, model: UrlModel | None = Non
     ruled = apply_rules(pages, rules)
     if model is None:
         decided = ruled.where("rule IS NOT NULL").selectExpr("url", "verdict = 'block' AS blocked")
-        model = fit_url_model(checkpoint(decided))
+        model = fit_url_model(decided)
     learnt = F.when(F.col("block_score") > threshold, "block").otherwise("allow")
     return score_urls(ruled, model).withColumn("verdict", F.coalesce("verdict", learnt))
