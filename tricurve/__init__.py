@@ -12,6 +12,7 @@ from tricurve.calendars import Calendar
 from tricurve.operators.preparation import prepare_counts, prepare_levels
 from tricurve.operators.vectors import searchable_vectors
 from tricurve.search.best import best_per_target, best_triples
+from tricurve.search.pruned import search_pruned
 from tricurve.search.triples import search_triples
 
 __all__ = [
@@ -20,6 +21,7 @@ __all__ = [
     "best_triples",
     "prepare_counts",
     "prepare_levels",
+    "search_pruned",
     "search_triples",
     "searchable_vectors",
 ]

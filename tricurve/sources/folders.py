@@ -5,6 +5,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ class Folder:
     """A folder on the file system that its path names."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self.path = spark, path.rstrip("/")
+        self.path = path.rstrip("/")
         self._root = spark._jvm.org.apache.hadoop.fs.Path(self.path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -28,7 +29,9 @@ class Folder:
 
     def inner(self, name: str) -> "Folder":
         """The folder at this relative path."""
-        return Folder(self._spark, f"{self.path}/{name}")
+        folder = copy(self)
+        folder.path, folder._root = f"{self.path}/{name}", self._entry(name)
+        return folder
 
     def size(self, name: str) -> int:
         """The bytes in an entry and all below it."""
