@@ -14,29 +14,29 @@ from pyspark.sql import functions as F
 
 from tricurve.llm.pieces import Vocabulary
 
-# ``best[i]`` is the best path over the first i characters. Its last piece begins at ``start``, and ``merges`` holds the
-# edges that have built that piece from its last character. Edges with one end come shortest first.
-_VITERBI = """
+# ``best[i]`` is the best path over the first i characters, and ``last`` is the last edge of the best path so far to the
+# next position. Edges with one end come shortest first.
+_PATH = """named_struct(
+    'score', state.best[state.last.start].score + state.last.score,
+    'ids', state.best[state.last.start].ids || array(state.last.id),
+    'tails', state.last.tails)"""
+_VITERBI = f"""
 aggregate(
     sort_array(edges),
-    array(CAST(struct(0, 0, array(), array()) AS
-        STRUCT<score FLOAT, start INT, ids ARRAY<INT>, merges ARRAY<STRUCT<seam INT, score FLOAT>>>)),
-    (best, edge) -> IF(
-        edge.length = 1 OR {better},
-        slice(best, 1, edge.stop) || array(named_struct(
-            'score', best[edge.start].score + edge.score,
-            'start', edge.start,
-            'ids', best[edge.start].ids || array(edge.id),
-            'merges', IF(edge.length = 1, array(), best[edge.stop].merges || array(struct(edge.seam, edge.score))))),
-        best),
-    best -> element_at(best, -1).ids)
+    named_struct(
+        'best', array(CAST(struct(0, array(), NULL) AS STRUCT<score FLOAT, ids ARRAY<INT>, tails ARRAY<FLOAT>>)),
+        'last', array_min(edges)),
+    (state, edge) -> CASE
+        WHEN edge.stop > size(state.best) THEN named_struct('best', state.best || array({_PATH}), 'last', edge)
+        WHEN {{better}} THEN named_struct('best', state.best, 'last', edge)
+        ELSE state
+    END,
+    state -> {_PATH}.ids)
 """
 
 # Among equal totals the longest last piece wins, and among equal merges the leftmost.
-_HIGHER_TOTAL = "best[edge.start].score + edge.score >= best[edge.stop].score"
-_MERGED_IN_TIME = """edge.seam = best[edge.stop].start AND (
-    best[edge.seam].start = edge.start
-    OR exists(best[edge.seam].merges, rival -> rival.seam = edge.start AND rival.score < edge.score))"""
+_HIGHER_TOTAL = "state.best[edge.start].score + edge.score >= state.best[state.last.start].score + state.last.score"
+_MERGED_IN_TIME = "edge.seam = state.last.start AND edge.score > try_element_at(state.best[edge.seam].tails, edge.left)"
 
 # A character without a piece is an edge whose id is minus its position, until the path is known.
 _WITH_BYTE_FALLBACK = """IF(array_min(path) >= 0, path, flatten(transform(path, id -> IF(id >= 0, array(id), transform(
@@ -53,7 +53,7 @@ def lattice_edges(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     )
     pieces = F.broadcast(words.sparkSession.createDataFrame(vocabulary.pieces))
     edge = f"""struct(
-        stop, length, stop - length AS start, stop - length + seam AS seam, coalesce(id, -stop) AS id,
+        stop, length, stop - length AS start, stop - length + left AS seam, left, tails, coalesce(id, -stop) AS id,
         coalesce(score, float({vocabulary.unknown_score!r})) AS score) AS edge"""
     matched = substrings.join(pieces, "piece", "left").where("id IS NOT NULL OR length = 1")
     return matched.selectExpr(*words.columns, edge)

@@ -12,23 +12,32 @@ _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # A character without a piece scores this much less than the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
-_TABLE = pa.schema({"piece": pa.string(), "id": pa.int32(), "score": pa.float32(), "seam": pa.int32()})
+_TABLE = pa.schema(
+    {"piece": pa.string(), "id": pa.int32(), "score": pa.float32(), "left": pa.int32(), "tails": pa.list_(pa.float32())}
+)
 
 
-def _seam(piece: str, scores: dict[str, float]) -> int | None:
-    """Where the last merge joins a piece that byte-pair encoding builds from characters; None if it never does."""
-    symbols, seam, latest = list(piece), 0, math.inf
+def _merge_history(piece: str, scores: dict[str, float]) -> dict | None:
+    """How byte-pair encoding builds a piece from its characters, or None if it never does.
+
+    ``left`` is the length of the last merge's left part. ``tails[n - 1]`` is the score of the merge that takes away the
+    symbol made of the last ``n`` characters: infinite if there never is one, and minus infinity for the whole piece.
+    """
+    symbols, left, latest = list(piece), None, math.inf
+    tails = [math.inf] * (len(piece) - 1) + [-math.inf]
     while len(symbols) > 1:
-        merges = [scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
+        merges = [scores.get(first + second, -math.inf) for first, second in pairwise(symbols)]
         score = max(merges)
         if score == -math.inf:
             return None
         if score > latest:
             raise ValueError(f"the piece {piece!r} has a part that ranks above what it is merged from")
         at, latest = merges.index(score), score
-        seam = len(symbols[at])
+        if at == len(merges) - 1:
+            tails[len(symbols[-1]) - 1] = score
+        left = len(symbols[at])
         symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return seam
+    return {"left": left, "tails": tails}
 
 
 @dataclass(frozen=True)
@@ -70,8 +79,8 @@ def load_vocabulary(path: str | Path) -> Vocabulary:
     rows, surfaces = [], []
     for number, (name, kind) in enumerate(zip(names, types)):
         if kind == kinds.NORMAL:
-            if (seam := _seam(name, scores) if merges else 0) is not None:
-                rows.append({"piece": name, "id": number, "score": scores[name], "seam": seam})
+            if (history := _merge_history(name, scores) if merges else {}) is not None:
+                rows.append({"piece": name, "id": number, "score": scores[name]} | history)
             surfaces.append(name.encode())
         elif kind == kinds.BYTE:
             surfaces.append(bytes([number - first_byte_id]))

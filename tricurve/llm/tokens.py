@@ -15,13 +15,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tricurve.llm.frames import packed, unpacked
+from tricurve.llm.frames import unpacked
 from tricurve.llm.lattice import segment_words
 from tricurve.llm.pieces import Vocabulary
 from tricurve.llm.texts import as_bytes, bounded_runs, cut_at, ranges
 from tricurve.runtime import BROADCAST_BYTES, checkpoint, cores, most_tasks, setting
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _WORDS_PER_TASK = 20_000
 _USES_PER_RARE_WORD = 2
 _USERS_PER_ROW = 1000
@@ -40,14 +40,14 @@ class _WordCutter:
             for pair in zip(piece, piece[1:]):
                 self.parts[pair] = False
 
-    def blocks(self, texts: pa.Array) -> Iterator[tuple[slice, pa.Array, np.ndarray]]:
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[slice, pa.DictionaryArray, np.ndarray]]:
         """For each run of texts: the run, its words in order, and where each text's words begin and end."""
         texts = as_bytes(texts)
         for run in bounded_runs(pc.binary_length(texts).to_numpy(), _BLOCK_BYTES):
             marked = [text and self.prefix + text for text in texts[run].to_pylist()]
             data, text_bounds = np.frombuffer(b"".join(marked), np.uint8), np.cumsum([0, *map(len, marked)])
             bounds = self._bounds(data, text_bounds)
-            yield run, cut_at(data, bounds), np.searchsorted(bounds, text_bounds)
+            yield run, cut_at(data, bounds).dictionary_encode(), np.searchsorted(bounds, text_bounds)
 
     def _bounds(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
         cuts = np.zeros(len(data) + 1, bool)
@@ -87,6 +87,14 @@ def _each(convert: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
     return pa.array((text and convert(text) for text in texts.cast(pa.binary()).to_pylist()), pa.binary())
 
 
+def _rows_in(lexicon: pa.Table, words: pa.DictionaryArray) -> np.ndarray:
+    """Each word's row in the lexicon, or -1. Only the smaller side, the block's distinct words, is hashed."""
+    numbers = pc.index_in(lexicon["word"], words.dictionary).fill_null(-1).to_numpy()
+    rows = np.full(len(words.dictionary), -1)
+    rows[numbers[numbers >= 0]] = np.flatnonzero(numbers >= 0)
+    return rows[words.indices]
+
+
 def _by_word(rows: DataFrame, words: int) -> DataFrame:
     """Partition by word. A word is a few bytes but much work to segment, so the tasks are counted from the words."""
     spark = rows.sparkSession
@@ -98,9 +106,10 @@ def _frequent_words(texts: DataFrame, cutter: _WordCutter, vocabulary: Vocabular
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counted = pa.concat_arrays([words.value_counts() for _, words, _ in cutter.blocks(batch["text"])])
-            distinct = counted.field("values").dictionary_encode()
-            uses = np.bincount(distinct.indices, counted.field("counts")).astype(np.int64)
+            counted = ((words.dictionary, np.bincount(words.indices)) for _, words, _ in cutter.blocks(batch["text"]))
+            spellings, times = zip(*counted)
+            distinct = pa.concat_arrays(spellings).dictionary_encode()
+            uses = np.bincount(distinct.indices, np.concatenate(times)).astype(np.int64)
             # A word that a whole batch uses only once is no candidate, so these are merely tallied under null.
             repeated = np.flatnonzero(uses > 1)
             words = pa.concat_arrays([distinct.dictionary.take(repeated).cast(pa.string()), pa.nulls(1, pa.string())])
@@ -128,7 +137,7 @@ def _rare_words(rows: DataFrame, frequent: Broadcast, cutter: _WordCutter) -> Da
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run, words, bounds in cutter.blocks(batch["text"]):
-                unknown = np.flatnonzero(pc.invert(pc.is_in(words, frequent.value["word"])))
+                unknown = np.flatnonzero(_rows_in(frequent.value, words) < 0)
                 keys = batch["key"][run].take(np.searchsorted(bounds, unknown, "right") - 1)
                 needs = pa.table({"key": keys, "word": words.take(unknown).cast(pa.string())})
                 yield from needs.group_by(["key", "word"], False).aggregate([]).to_batches()
@@ -174,7 +183,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int =
         for run, words, bounds in cutter.blocks(texts):
             own = pa.Table.from_struct_array(rare_words[run].flatten()).cast(_LEXICON)
             known = pa.concat_tables([frequent.value, own])
-            per_word = known["ids"].combine_chunks().take(pc.index_in(words, known["word"]))
+            per_word = known["ids"].combine_chunks().take(_rows_in(known, words))
             ids = pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values, mask=texts[run].is_null())
             intact = pc.equal(decoder.decode(ids), texts[run]).fill_null(True)
             spelt.append(pa.StructArray.from_arrays([ids, intact], ["ids", "round_trip"]))
