@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from tricurve.llm.frames import literal_table
 from tricurve.llm.inner_products import top_inner_products
 from tricurve.llm.line_quality import LineModel, fit_line_model, score_quality
-from tricurve.llm.mixing import mix_sources, tempered_weights
+from tricurve.llm.mixing import mix_sources, tempered_weights, text_bytes
 from tricurve.llm.pieces import Vocabulary, load_vocabulary
 from tricurve.llm.repetition import apply_quality_rules
 from tricurve.llm.sharding import shard_of, write_shards
 from tricurve.llm.simhash import near_duplicate_groups
 from tricurve.llm.tokens import encode_texts
 from tricurve.llm.urls import RULE_SCHEMA, filter_urls
-from tricurve.runtime import new_work_folder, spread
+from tricurve.runtime import checkpoint, new_work_folder, spread
 from tricurve.sources.tables import read_table
 
 MOST_EPOCHS = 4
@@ -45,8 +45,9 @@ def mixed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Small sources are repeated, up to four times, until the large ones have been read once.
     """
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mix_sources(docs, tempered_weights(docs), max_epochs=MOST_EPOCHS).drop("text")
+    docs = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "source", text_bytes().alias("bytes")))
+    size = F.col("bytes")
+    return mix_sources(docs, tempered_weights(docs, size=size), max_epochs=MOST_EPOCHS, size=size)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

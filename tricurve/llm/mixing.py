@@ -116,13 +116,14 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The stream that mixes ``(doc_id, text, source)`` rows to the ``weights``: a row for each document and block.
+    """The stream that mixes ``(doc_id, source)`` rows to the ``weights``: a row for each document and block.
 
-    ``size`` measures a document, by default in bytes; ``lit(1)`` mixes by document count. The added columns are the
-    ``epoch`` (pass over the source, from 0), the source's ``block`` with its ``release``, ``deadline`` and ``slot``,
-    the part of the document that lies in it (``span_start``, ``span_size``), and that part's ``position`` in the
-    stream. The stream ends when every source has been seen in full, or sooner if one has used up ``max_epochs``. What
-    the others have left by then is the surplus that the weights exclude. Only a source's very last block can be short.
+    ``size`` measures a document, by default its ``text`` in bytes; ``lit(1)`` mixes by document count. The added
+    columns are the source's ``weight`` as a share, the ``epoch`` (pass over the source, from 0), the source's ``block``
+    with its ``release``, ``deadline`` and ``slot``, the part of the document that lies in it (``span_start``,
+    ``span_size``), and that part's ``position`` in the stream. The stream ends when every source has been seen in full,
+    or sooner if one has used up ``max_epochs``. What the others have left by then is the surplus that the weights
+    exclude. Only a source's very last block can be short.
 
     A null source is a source, with the key None. Sources without a positive weight are left out, and weights of
     absent sources are ignored. A null or empty document has size 1, and a long one spans several blocks. Repeated
@@ -131,8 +132,9 @@ def mix_sources(
     if block_size < 1 or max_epochs < 1 or any(weight < 0 for weight in weights.values()):
         raise ValueError("block_size and max_epochs must be positive, and no weight may be negative")
     spark = docs.sparkSession
-    draw = uniform_draw(F.lit(seed), "doc_id", "text")
-    rows = packed(docs, source=F.col("source").cast("string"), size=_at_least_one(size), draw=draw)
+    size = _at_least_one(size)
+    draw = uniform_draw(F.lit(seed), "doc_id", size)
+    rows = packed(docs, source=F.col("source").cast("string"), size=size, draw=draw)
 
     named = F.col("source").isin([source for source, weight in weights.items() if weight and source is not None])
     totals = _source_sizes(rows.where(F.when(F.isnull("source"), bool(weights.get(None))).otherwise(named)))
@@ -156,4 +158,5 @@ def mix_sources(
     )
     stream = _scheduled(spans, schedule, period).where(F.col("slot") < slots)
     stream = stream.withColumn("position", F.expr(f"slot * {block_size} + (start + span_start) % {block_size}"))
-    return unpacked(stream, "epoch", "block", "release", "deadline", "slot", "span_start", "span_size", "position")
+    results = "weight", "epoch", "block", "release", "deadline", "slot", "span_start", "span_size", "position"
+    return unpacked(stream.withColumn("weight", F.col("quota") / max(period, 1)), *results)
