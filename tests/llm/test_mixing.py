@@ -74,6 +74,15 @@ def test_tempered_weights_lift_the_small_sources(corpus):
     assert weights == {"web": 75, "code": 25}
 
 
+def test_a_tiny_source_does_not_cut_the_stream_short(spark):
+    sources = "CASE WHEN id = 0 THEN 'stray' WHEN id <= 200 THEN 'small' ELSE string(id % 2) END AS source"
+    docs, one = spark.range(20_000).selectExpr("id AS doc_id", sources), F.lit(1)
+    weights = tempered_weights(docs, size=one, max_lift=1.5)
+    assert (weights["stray"], weights["small"]) == (1, 15)
+    assert mix_sources(docs, weights, 1, size=one).count() < 2000
+    assert mix_sources(docs, weights, 1, size=one, max_shortfall=0.01).count() > 20_000 / 1.5
+
+
 def test_odd_rows_are_documents_like_any_other(spark):
     docs = with_clashing_columns(odd_documents(spark), "size", "draw", "lane", "offset", "SLOT")
     stream = mix_sources(docs, {"odd": 5, "web": 1, None: 1, "absent": 9}, block_size=1, size=F.lit(None))

@@ -18,7 +18,12 @@ from tricurve.llm.urls import RULE_SCHEMA, filter_urls
 from tricurve.runtime import checkpoint, new_work_folder, spread
 from tricurve.sources.tables import read_table
 
+# A source's weight is at most this many times its share of the corpus. Those too small for the lowest weight run out
+# early, which is put up with for this share of the stream.
+MOST_LIFT = 1.5
+MOST_SHORTFALL = 0.02
 MOST_EPOCHS = 4
+
 SHARDS = 40
 GOOD_SCORE = 0.7
 SHINGLE_WORDS = 4
@@ -47,7 +52,8 @@ def mixed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "source", text_bytes().alias("bytes")))
     size = F.col("bytes")
-    return mix_sources(docs, tempered_weights(docs, size=size), max_epochs=MOST_EPOCHS, size=size)
+    weights = tempered_weights(docs, size=size, max_lift=MOST_LIFT)
+    return mix_sources(docs, weights, max_epochs=MOST_EPOCHS, size=size, max_shortfall=MOST_SHORTFALL)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

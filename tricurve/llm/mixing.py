@@ -11,7 +11,7 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.llm.frames import laid_end_to_end, literal_table, packed, uniform_draw, unpacked
@@ -62,15 +62,27 @@ def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
 
 
 def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, size: Column | None = None, resolution: int = 1000
+    docs: DataFrame,
+    exponent: float = 0.5,
+    size: Column | None = None,
+    resolution: int = 1000,
+    max_lift: float = math.inf,
 ) -> dict[str | None, int]:
     """Whole weights that add up to about ``resolution`` and follow each source's size to the power ``exponent``.
 
-    An exponent of 1 keeps the corpus's proportions and 0 makes all sources equal. No source gets less than 1.
+    An exponent of 1 keeps the corpus's proportions and 0 makes all sources equal. No source gets less than 1, or
+    otherwise more than ``max_lift`` times its share of the corpus, so that a small one does not run out long before the
+    others.
     """
     sizes = _source_sizes(docs.select(F.col("source").cast("string"), _at_least_one(size).alias("size")))
-    total = sum(amount**exponent for amount in sizes.values())
-    return {source: max(1, round(resolution * amount**exponent / total)) for source, amount in sizes.items()}
+    corpus, claims = sum(sizes.values()), sum(amount**exponent for amount in sizes.values())
+    weights, left = {}, resolution
+    for source in sorted(sizes, key=sizes.get):
+        claim = sizes[source] ** exponent
+        fair, most = left * claim / claims, max_lift * resolution * sizes[source] / corpus
+        weights[source] = max(1, round(fair) if fair <= most else int(most))
+        left, claims = left - min(fair, most), claims - claim
+    return weights
 
 
 def _quotas(weights: list[float]) -> list[int]:
@@ -96,16 +108,20 @@ def _scheduled(blocks: DataFrame, schedule: DataFrame, period: int) -> DataFrame
     return turns.withColumns({name: F.col(name) + shift for name in ("release", "deadline", "slot")})
 
 
-def _stream_length(lanes: DataFrame, schedule: DataFrame, period: int, block_size: int, max_epochs: int) -> int:
-    """The slots until one source has nothing left to give, or until all have been seen in full."""
-    landmarks = lanes.selectExpr(
-        "lane",
-        "quota",
-        f"stack(2, true, (total * {max_epochs} - 1) DIV {block_size} + 1, false, (total - 1) DIV {block_size})"
-        " AS (missing, block)",
-    )
-    ends = _scheduled(landmarks, schedule, period)
-    return ends.selectExpr("least(min(IF(missing, slot, NULL)), max(IF(missing, NULL, slot + 1)))").first()[0] or 0
+def _landmarks(lanes: DataFrame, block_size: int, max_epochs: int) -> DataFrame:
+    """Two blocks for each lane: the first that is ``missing`` after all its epochs, and the last of its first epoch."""
+    blocks = f"true, (total * {max_epochs} - 1) DIV {block_size} + 1, false, (total - 1) DIV {block_size}"
+    return lanes.selectExpr("lane", "quota", f"stack(2, {blocks}) AS (missing, block)")
+
+
+def _stream_length(landmarks: list[Row], spare_quota: float) -> int:
+    """The slots until lanes with more than ``spare_quota`` have run out, or until all have been seen in full."""
+    all_seen = max((mark.slot + 1 for mark in landmarks if not mark.missing), default=0)
+    for slot, quota in sorted((mark.slot, mark.quota) for mark in landmarks if mark.missing):
+        spare_quota -= quota
+        if spare_quota < 0:
+            return min(slot, all_seen)
+    return all_seen
 
 
 def mix_sources(
@@ -115,6 +131,7 @@ def mix_sources(
     max_epochs: int = 1,
     size: Column | None = None,
     seed: int = 0,
+    max_shortfall: float = 0.0,
 ) -> DataFrame:
     """The stream that mixes ``(doc_id, source)`` rows to the ``weights``: a row for each document and block.
 
@@ -123,7 +140,8 @@ def mix_sources(
     with its ``release``, ``deadline`` and ``slot``, the part of the document that lies in it (``span_start``,
     ``span_size``), and that part's ``position`` in the stream. The stream ends when every source has been seen in full,
     or sooner if one has used up ``max_epochs``. What the others have left by then is the surplus that the weights
-    exclude. Only a source's very last block can be short.
+    exclude. Only a source's very last block can be short. Sources with up to the share ``max_shortfall`` of the weight
+    may run out without ending the stream; their later slots stay empty.
 
     A null source is a source, with the key None. Sources without a positive weight are left out, and weights of
     absent sources are ignored. A null or empty document has size 1, and a long one spans several blocks. Repeated
@@ -145,7 +163,8 @@ def mix_sources(
         "lane_source string, lane int, quota bigint, total bigint",
     )
     schedule, period = checkpoint(period_schedule(spark, quotas)), sum(quotas)
-    slots = _stream_length(lanes, schedule, period, block_size, max_epochs)
+    landmarks = _scheduled(_landmarks(lanes, block_size, max_epochs), schedule, period).collect()
+    slots = _stream_length(landmarks, max_shortfall * period)
 
     rows = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("lane_source")))
     spans = (
