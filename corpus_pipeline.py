@@ -37,11 +37,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in reading order, with sources weighted by the square root of their bytes.
 
-    No document is repeated: the mix ends when the first source runs out, and the surplus of the others goes. A null
-    source is a source, and a null or empty text counts as one byte.
+    No document is repeated: the mix ends when the small sources run out, and the surplus of the large ones goes, which
+    is at most about a third of the bytes. A null source is a source, and a null or empty text counts as one byte.
     """
     sources = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    return unpacked(mix_sources(sources, tempered_weights(docs)).where("span_start = 0").orderBy("position"))
+    stream = mix_sources(sources, tempered_weights(docs, max_lift=jobs.MOST_LIFT), max_shortfall=jobs.MOST_SHORTFALL)
+    return unpacked(stream.where("span_start = 0").orderBy("position"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
