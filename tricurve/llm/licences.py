@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tricurve.llm.frames import literal_table
 from tricurve.llm.licence_templates import RESERVED, standard_templates
 from tricurve.operators.lookup import Lookup
-from tricurve.runtime import checkpoint
+from tricurve.runtime import checkpoint, shuffle_partitions
 
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is compared with the templates if it holds one of these.
-CUES = "(?i)licen[cs]|copyright|permission|redistribut|rights reserved|public domain|released under"
+# A passage is compared with the templates if it holds one of these, in any case.
+CUES = ("licen", "copyright", "permission", "redistribut", "rights reserved", "public domain", "released under")
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 # A line without a letter or digit parts paragraphs, as a lone comment mark does within a header.
@@ -38,11 +38,15 @@ def _terms(text: Column) -> Column:
     return F.flatten(F.transform(F.array(words), with_pairs))
 
 
-def _passages(text: Column, cues: str) -> Column:
+def _passages(text: Column, cues: Sequence[str]) -> Column:
     """The lines and paragraphs with a cue, and the short runs of such paragraphs, from anywhere in the text."""
 
+    def has_cue(part: Column) -> Column:
+        listed = F.lit(list(cues))
+        return F.exists(F.array(F.lower(part)), lambda lowered: F.exists(listed, lambda cue: lowered.contains(cue)))
+
     def with_cue(separator: str) -> Column:
-        return F.filter(F.split(text, separator), lambda part: part.rlike(cues))
+        return F.filter(F.split(text, separator), has_cue)
 
     def runs(parts: Column) -> Column:
         lengths = F.sequence(F.lit(1), F.lit(_LONGEST_RUN))
@@ -50,7 +54,7 @@ def _passages(text: Column, cues: str) -> Column:
         return F.transform(F.flatten(from_each), lambda run: F.array_join(run, " "))
 
     paragraphs = F.flatten(F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), runs))
-    return F.when(text.rlike(cues), F.array_union(with_cue("\n"), paragraphs))
+    return F.when(has_cue(text), F.array_union(with_cue("\n"), paragraphs))
 
 
 def _term_frequencies(rows: DataFrame, text: str, owner: Sequence[str]) -> DataFrame:
@@ -78,7 +82,9 @@ def _recognised(passages: DataFrame, templates: Sequence[tuple[str, str]], thres
     rarest = 1 + F.log(F.lit(max(len({licence for licence, _ in templates}), 1)))
     index = _template_index(passages.sparkSession, templates, rarest)
     owner = ["file", "passage"]
-    terms = index.attach_to(_term_frequencies(passages.repartition(*owner), "text", owner), owner)
+    # A passage grows into a row for each term and template, so its tasks are not merged by their bytes.
+    passages = passages.repartition(shuffle_partitions(passages.sparkSession), *owner).distinct()
+    terms = index.attach_to(_term_frequencies(passages, "text", owner), owner)
 
     # A word that no template has weighs as little as the commonest, so a holder's name does not hide a notice.
     weighted = terms.select(*owner, "postings", F.expr("tf * coalesce(idf, 1) AS own_weight"))
@@ -117,7 +123,10 @@ def _inheritance(files: DataFrame) -> Lookup:
 
 
 def scan_licences(
-    files: DataFrame, templates: Sequence[tuple[str, str]] | None = None, threshold: float = 0.7, cues: str = CUES
+    files: DataFrame,
+    templates: Sequence[tuple[str, str]] | None = None,
+    threshold: float = 0.7,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """``(doc_id, path, license, similarity, origin, declared_in, licenses)`` for every ``(doc_id, path, text)`` row.
 
@@ -144,7 +153,7 @@ def scan_licences(
             _passages(F.col("text"), cues).alias("passages"),
         )
     )
-    passages = scanned.selectExpr("file", "posexplode(passages) AS (passage, text)").distinct()
+    passages = scanned.selectExpr("file", "posexplode(passages) AS (passage, text)")
     recognised = _recognised(passages, standard_templates() if templates is None else templates, threshold)
     judged = checkpoint(scanned.drop("passages").join(recognised, "file", "left"))
 
