@@ -3,11 +3,13 @@
 import json
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tricurve.runtime import shuffle_partitions
+from tricurve.operators.lookup import Lookup
+from tricurve.runtime import new_work_folder, shuffle_partitions
 
 _STRETCHES_PER_PARTITION = 3
 
@@ -52,3 +54,31 @@ def laid_end_to_end(rows: DataFrame, group: str, group_share: Column, ties: Sequ
     bases = totals.select("stretch", sum_before(Window.partitionBy("stretch.of").orderBy("stretch")).alias("base"))
     within = sum_before(Window.partitionBy("stretch").orderBy("draw", *ties))
     return rows.join(bases, "stretch").withColumn("offset", F.col("base") + within).drop("stretch", "base")
+
+
+def _located(scan: DataFrame) -> DataFrame:
+    origin = scan.metadataColumn("_metadata")
+    return packed(scan, file=origin["file_path"], index=origin["row_index"])
+
+
+def numbered_as_stored(rows: DataFrame) -> DataFrame:
+    """Add ``position``: each row's place, from 0, when the table's Parquet part files are read one after the other.
+
+    A scan takes files by size and cuts them up, so the order of a table that was written sorted has to be recovered.
+    Only one count per file is shuffled. Rows that a filter took out may leave gaps, and rows that do not come straight
+    from Parquet are first stored as they stand. Repeated rows get a position each, and no rows give none.
+    """
+    try:
+        located = _located(rows)
+    except AnalysisException:
+        folder = new_work_folder(rows.sparkSession, "numbered")
+        rows.write.parquet(folder)
+        located = _located(rows.sparkSession.read.schema(rows.schema).parquet(folder))
+
+    # Part numbers outgrow their five digits, so the names alone would not sort.
+    part = F.regexp_extract("file", r"/part-(\d+)[^/]*$", 1).try_cast("bigint")
+    up_to_here = Window.orderBy(F.regexp_extract("file", "^(.*)/", 1), part, "file")
+    sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    firsts = sizes.select("file", (F.sum("size").over(up_to_here) - F.col("size")).alias("first"))
+    numbered = Lookup(firsts, "file", "octet_length(file)").attach_to(located, ["index"])
+    return unpacked(numbered.withColumn("position", F.col("first") + F.col("index")), "position")
