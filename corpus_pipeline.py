@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.llm import jobs
-from tricurve.llm.frames import packed, unpacked
+from tricurve.llm.frames import numbered_as_stored, packed, unpacked
 from tricurve.llm.line_quality import score_quality
 from tricurve.llm.mixing import mix_sources, tempered_weights
 from tricurve.llm.repetition import apply_quality_rules
@@ -46,9 +46,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """``(doc_id, source, n_tokens, ids)`` for every row. A null text has null ids and an empty one has none."""
-    encoded = encode_texts(docs.select("doc_id", "text", "source"), jobs.piece_vocabulary())
-    return encoded.select("doc_id", "source", F.array_size("ids").alias("n_tokens"), "ids")
+    """``(doc_id, source, position, n_tokens, ids)`` for every row, with ``position`` its place in the reading order.
+
+    A null text has null ids and an empty one has none.
+    """
+    encoded = encode_texts(numbered_as_stored(docs.select("doc_id", "text", "source")), jobs.piece_vocabulary())
+    return encoded.select("doc_id", "source", "position", F.array_size("ids").alias("n_tokens"), "ids")
 
 
 # All but the last return rows of their input unchanged, whatever columns it has. No rows give none.
