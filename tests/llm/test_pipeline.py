@@ -1,5 +1,6 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -34,6 +35,10 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, data_dir, t
     texts = encoded.select("doc_id", decoded(F.col("ids"), jobs.piece_vocabulary())).collect()
     assert sorted(map(tuple, texts)) == sorted(set(map(tuple, mixed.select("doc_id", "text").collect())))
 
+    parts = sorted((tmp_path / "mix_sources").glob("part-*"))
+    reading_order = [doc_id for part in parts for doc_id in pq.read_table(part)["doc_id"].to_pylist()]
+    assert sorted(map(tuple, encoded.select("position", "doc_id").collect())) == list(enumerate(reading_order))
+
 
 def test_clean_documents_stay_and_spoilt_ones_go(spark, data_dir):
     # The spoilt texts are deliberately corrupted for the test.
