@@ -14,29 +14,40 @@ from pyspark.sql import functions as F
 
 from tricurve.llm.pieces import Vocabulary
 
-# ``best[i]`` is the best path over the first i characters, and ``last`` is the last edge of the best path so far to the
-# next position. Edges with one end come shortest first.
-_PATH = """named_struct(
-    'score', state.best[state.last.start].score + state.last.score,
-    'ids', state.best[state.last.start].ids || array(state.last.id),
-    'tails', state.last.tails)"""
-_VITERBI = f"""
+# ``best[i]`` numbers the last edge of the best path over the first i characters, ``totals[i]`` is its score, and
+# ``last`` numbers the best edge so far into the next position. Edges with one end come shortest first. Spark copies the
+# state at every step, so it holds only these back-pointers and no paths.
+_VITERBI = """
 aggregate(
-    sort_array(edges),
-    named_struct(
-        'best', array(CAST(struct(0, array(), NULL) AS STRUCT<score FLOAT, ids ARRAY<INT>, tails ARRAY<FLOAT>>)),
-        'last', array_min(edges)),
+    sequence(0, size(edges) - 1),
+    named_struct('best', array(0), 'totals', array(0F), 'last', 0),
     (state, edge) -> CASE
-        WHEN edge.stop > size(state.best) THEN named_struct('best', state.best || array({_PATH}), 'last', edge)
-        WHEN {{better}} THEN named_struct('best', state.best, 'last', edge)
+        WHEN edges[edge].stop > size(state.best)
+            THEN named_struct('best', state.best || array(state.last), 'totals', {totals}, 'last', edge)
+        WHEN {better} THEN named_struct('best', state.best, 'totals', state.totals, 'last', edge)
         ELSE state
     END,
-    state -> {_PATH}.ids)
+    state -> aggregate(
+        reverse(state.best),
+        named_struct('start', edges[state.last].start, 'ids', array(edges[state.last].id)),
+        (rest, edge) -> IF(
+            edges[edge].stop = rest.start,
+            named_struct('start', edges[edge].start, 'ids', array(edges[edge].id) || rest.ids),
+            rest),
+        rest -> rest.ids))
 """
 
-# Among equal totals the longest last piece wins, and among equal merges the leftmost.
-_HIGHER_TOTAL = "state.best[edge.start].score + edge.score >= state.best[state.last.start].score + state.last.score"
-_MERGED_IN_TIME = "edge.seam = state.last.start AND edge.score > try_element_at(state.best[edge.seam].tails, edge.left)"
+# Among equal totals the longest last piece wins, and among equal merges the leftmost. Merging needs no totals.
+_BEST_TOTAL = "state.totals[edges[state.last].start] + edges[state.last].score"
+_HIGHEST_TOTAL = _VITERBI.format(
+    totals=f"state.totals || array({_BEST_TOTAL})",
+    better=f"state.totals[edges[edge].start] + edges[edge].score >= {_BEST_TOTAL}",
+)
+_REACHED_BY_MERGING = _VITERBI.format(
+    totals="state.totals",
+    better="""edges[edge].seam = edges[state.last].start
+        AND edges[edge].score > try_element_at(edges[state.best[edges[edge].seam]].tails, edges[edge].left)""",
+)
 
 # A character without a piece is an edge whose id is minus its position, until the path is known.
 _WITH_BYTE_FALLBACK = """IF(array_min(path) >= 0, path, flatten(transform(path, id -> IF(id >= 0, array(id), transform(
@@ -66,8 +77,11 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     the words first leaves the grouping little to do for their many edges.
     """
     edges = lattice_edges(words.sortWithinPartitions("word", "part"), vocabulary)
-    carried = (F.first(name).alias(name) for name in words.drop("word", "part").columns)
-    lattices = edges.groupBy("word", "part").agg(F.collect_list("edge").alias("edges"), *carried)
-    path = _VITERBI.format(better=_MERGED_IN_TIME if vocabulary.merges else _HIGHER_TOTAL)
+    # The other columns travel with a word's first edge alone.
+    others = words.drop("word", "part").columns
+    edges = edges.withColumns({name: F.when(F.col("edge.stop") == 1, F.col(name)) for name in others})
+    carried = (F.first(name, ignorenulls=True).alias(name) for name in others)
+    lattices = edges.groupBy("word", "part").agg(F.sort_array(F.collect_list("edge")).alias("edges"), *carried)
+    path = _REACHED_BY_MERGING if vocabulary.merges else _HIGHEST_TOTAL
     ids = _WITH_BYTE_FALLBACK.format(first_byte_id=vocabulary.first_byte_id)
     return lattices.withColumn("path", F.expr(path)).selectExpr(*words.columns, f"{ids} AS ids")
