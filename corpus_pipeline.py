@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tricurve.llm import jobs
 from tricurve.llm.frames import numbered_as_stored, packed, unpacked
 from tricurve.llm.line_quality import score_quality
-from tricurve.llm.mixing import mix_sources, tempered_weights
+from tricurve.llm.mixing import mix_tempered
 from tricurve.llm.repetition import apply_quality_rules
 from tricurve.llm.simhash import drop_near_duplicates
 from tricurve.llm.tokens import encode_texts
@@ -38,10 +38,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """The documents in reading order, with sources weighted by the square root of their bytes.
 
     No document is repeated: the mix ends when the small sources run out, and the surplus of the large ones goes, which
-    is at most about a third of the bytes. A null source is a source, and a null or empty text counts as one byte.
+    is at most a third of the bytes. Tiny sources are scheduled together as one. A null source is a source, and a null
+    or empty text counts as one byte.
     """
     sources = packed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source")})
-    stream = mix_sources(sources, tempered_weights(docs, max_lift=jobs.MOST_LIFT), max_shortfall=jobs.MOST_SHORTFALL)
+    stream = mix_tempered(sources, jobs.MOST_LIFT, max_shortfall=jobs.MOST_SHORTFALL, min_coverage=1 / jobs.MOST_LIFT)
     return unpacked(stream.where("span_start = 0").orderBy("position"))
 
 

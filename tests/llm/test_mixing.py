@@ -5,8 +5,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.samples import DOCUMENTS, assert_columns_survive, assert_native, odd_documents, with_clashing_columns
-from tricurve.llm.mixing import mix_sources, period_schedule, tempered_weights
+from tricurve.llm import jobs
+from tricurve.llm.mixing import MOST_SOURCES, mix_sources, period_schedule, tempered_weights
 
 WEIGHTS = {"web": 0.5, "books": 0.3, "code": 0.15, None: 0.05}
 
@@ -83,6 +85,24 @@ def test_a_tiny_source_does_not_cut_the_stream_short(spark):
     assert mix_sources(docs, weights, 1, size=one, max_shortfall=0.01).count() > 20_000 / 1.5
 
 
+@pytest.mark.parametrize(
+    "source",
+    [
+        pytest.param("IF(id < 300, string(id), IF(id % 2 = 0, 'web', NULL))", id="hundreds of strays"),
+        pytest.param(f"IF(id <= {MOST_SOURCES}, nullif(string(id), '0'), 'web')", id="thousands of strays"),
+        pytest.param("IF(id < 12000, string(id DIV 25), IF(id < 12420, 's' || id % 30, 'web'))", id="too big to pool"),
+    ],
+)
+def test_a_long_tail_of_sources_does_not_cut_the_mix_short(spark, tmp_path, source):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('x', 4000) AS text", f"{source} AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    first_pass = jobs.mixed_stream(spark, str(tmp_path)).where("epoch = 0")
+    read = first_pass.groupBy("doc_id", "source").sum("span_size").collect()
+    kept = corpus_pipeline.mix_to_weights(spark, docs, str(tmp_path)).select("doc_id").collect()
+    assert len(read) == 20_000 and len(kept) == len(set(kept)) >= 20_000 * 2 / 3, (len(read), len(kept))
+    assert set(read) == set(docs.select("doc_id", "source", F.length("text")).collect())
+
+
 def test_odd_rows_are_documents_like_any_other(spark):
     docs = with_clashing_columns(odd_documents(spark), "size", "draw", "lane", "offset", "SLOT")
     stream = mix_sources(docs, {"odd": 5, "web": 1, None: 1, "absent": 9}, block_size=1, size=F.lit(None))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tricurve.llm.frames import literal_table
 from tricurve.llm.inner_products import top_inner_products
 from tricurve.llm.line_quality import LineModel, fit_line_model, score_quality
-from tricurve.llm.mixing import mix_sources, tempered_weights, text_bytes
+from tricurve.llm.mixing import mix_tempered, text_bytes
 from tricurve.llm.pieces import Vocabulary, load_vocabulary
 from tricurve.llm.repetition import apply_quality_rules
 from tricurve.llm.sharding import shard_of, write_shards
@@ -18,8 +18,8 @@ from tricurve.llm.urls import RULE_SCHEMA, filter_urls
 from tricurve.runtime import checkpoint, new_work_folder, spread
 from tricurve.sources.tables import read_table
 
-# A source's weight is at most this many times its share of the corpus. Those too small for the lowest weight run out
-# early, which is put up with for this share of the stream.
+# A source's weight is at most this many times its share of the corpus. Those too small for the lowest weight are
+# pooled. A pool that is still too small runs out early, which is put up with for this share of the stream.
 MOST_LIFT = 1.5
 MOST_SHORTFALL = 0.02
 MOST_EPOCHS = 4
@@ -48,12 +48,11 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading order for training, with sources weighted by the square root of their bytes.
 
-    Small sources are repeated, up to four times, until the large ones have been read once.
+    Small sources are repeated, up to four times, until the large ones have been read once. Every document is read:
+    a source that has used up its passes leaves its later slots empty. Tiny sources are scheduled together as one.
     """
     docs = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "source", text_bytes().alias("bytes")))
-    size = F.col("bytes")
-    weights = tempered_weights(docs, size=size, max_lift=MOST_LIFT)
-    return mix_sources(docs, weights, max_epochs=MOST_EPOCHS, size=size, max_shortfall=MOST_SHORTFALL)
+    return mix_tempered(docs, MOST_LIFT, size=F.col("bytes"), max_epochs=MOST_EPOCHS, min_coverage=1)
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ give or take less than one.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping
 from fractions import Fraction
 
@@ -22,6 +23,8 @@ from tricurve.runtime import checkpoint
 MOST_SOURCES = 4096
 LONGEST_PERIOD = 1 << 16
 
+_RESULTS = "weight", "epoch", "block", "release", "deadline", "slot", "span_start", "span_size", "position"
+
 # Each turn is the smallest (deadline, source) among the next blocks of the sources, as far as they are released.
 _EARLIEST_DEADLINE_FIRST = """
 aggregate(
@@ -72,9 +75,13 @@ def tempered_weights(
 
     An exponent of 1 keeps the corpus's proportions and 0 makes all sources equal. No source gets less than 1, or
     otherwise more than ``max_lift`` times its share of the corpus, so that a small one does not run out long before the
-    others.
+    others. One that the lowest weight lifts further does run out early; ``mix_tempered`` pools those.
     """
     sizes = _source_sizes(docs.select(F.col("source").cast("string"), _at_least_one(size).alias("size")))
+    return _tempered(sizes, exponent, resolution, max_lift)
+
+
+def _tempered(sizes: dict[str | None, int], exponent: float, resolution: int, max_lift: float) -> dict[str | None, int]:
     corpus, claims = sum(sizes.values()), sum(amount**exponent for amount in sizes.values())
     weights, left = {}, resolution
     for source in sorted(sizes, key=sizes.get):
@@ -114,13 +121,23 @@ def _landmarks(lanes: DataFrame, block_size: int, max_epochs: int) -> DataFrame:
     return lanes.selectExpr("lane", "quota", f"stack(2, {blocks}) AS (missing, block)")
 
 
-def _stream_length(landmarks: list[Row], spare_quota: float) -> int:
-    """The slots until lanes with more than ``spare_quota`` have run out, or until all have been seen in full."""
+def _slots_to_cover(share: float, totals: list[int], quotas: list[int], block_size: int) -> int:
+    """After how many slots the ``share`` of the lanes' ``totals`` is sure to have been seen, not counting repeats."""
+    period, corpus = sum(quotas), sum(totals)
+
+    def seen(slots: int) -> int:
+        return sum(min(total, slots * quota // period * block_size) for total, quota in zip(totals, quotas))
+
+    return bisect_left(range((corpus // block_size + 1) * period), share * corpus, key=seen)
+
+
+def _stream_length(landmarks: list[Row], spare_quota: float, fewest: int) -> int:
+    """The slots until all lanes were seen in full or, from ``fewest`` on, those with over ``spare_quota`` ran out."""
     all_seen = max((mark.slot + 1 for mark in landmarks if not mark.missing), default=0)
     for slot, quota in sorted((mark.slot, mark.quota) for mark in landmarks if mark.missing):
         spare_quota -= quota
         if spare_quota < 0:
-            return min(slot, all_seen)
+            return min(max(slot, fewest), all_seen)
     return all_seen
 
 
@@ -132,6 +149,7 @@ def mix_sources(
     size: Column | None = None,
     seed: int = 0,
     max_shortfall: float = 0.0,
+    min_coverage: float = 0.0,
 ) -> DataFrame:
     """The stream that mixes ``(doc_id, source)`` rows to the ``weights``: a row for each document and block.
 
@@ -141,7 +159,8 @@ def mix_sources(
     ``span_size``), and that part's ``position`` in the stream. The stream ends when every source has been seen in full,
     or sooner if one has used up ``max_epochs``. What the others have left by then is the surplus that the weights
     exclude. Only a source's very last block can be short. Sources with up to the share ``max_shortfall`` of the weight
-    may run out without ending the stream; their later slots stay empty.
+    may run out without ending the stream; their later slots stay empty. So may any number of sources until the share
+    ``min_coverage`` of the documents' size has been seen: with 1, no document is left as surplus.
 
     A null source is a source, with the key None. Sources without a positive weight are left out, and weights of
     absent sources are ignored. A null or empty document has size 1, and a long one spans several blocks. Repeated
@@ -164,7 +183,8 @@ def mix_sources(
     )
     schedule, period = checkpoint(period_schedule(spark, quotas)), sum(quotas)
     landmarks = _scheduled(_landmarks(lanes, block_size, max_epochs), schedule, period).collect()
-    slots = _stream_length(landmarks, max_shortfall * period)
+    fewest = _slots_to_cover(min_coverage, list(totals.values()), quotas, block_size)
+    slots = _stream_length(landmarks, max_shortfall * period, fewest)
 
     rows = rows.join(F.broadcast(lanes), F.col("source").eqNullSafe(F.col("lane_source")))
     spans = (
@@ -177,5 +197,32 @@ def mix_sources(
     )
     stream = _scheduled(spans, schedule, period).where(F.col("slot") < slots)
     stream = stream.withColumn("position", F.expr(f"slot * {block_size} + (start + span_start) % {block_size}"))
-    results = "weight", "epoch", "block", "release", "deadline", "slot", "span_start", "span_size", "position"
-    return unpacked(stream.withColumn("weight", F.col("quota") / max(period, 1)), *results)
+    return unpacked(stream.withColumn("weight", F.col("quota") / max(period, 1)), *_RESULTS)
+
+
+def mix_tempered(
+    docs: DataFrame,
+    max_lift: float,
+    exponent: float = 0.5,
+    size: Column | None = None,
+    resolution: int = 1000,
+    **options: float,
+) -> DataFrame:
+    """``mix_sources``, which takes the ``options``, to the ``tempered_weights`` of any number of sources.
+
+    Sources so small that the lowest weight would lift them by more than ``max_lift`` are pooled and scheduled as one,
+    weighted by their joint size. Their rows keep their own ``source``, but ``weight`` and ``block`` are the pool's.
+    """
+    rows = packed(docs, doc_id=F.col("doc_id"), source=F.col("source").cast("string"), size=_at_least_one(size))
+    totals = checkpoint(rows.groupBy("source").agg(F.sum("size").alias("size")))
+    corpus = totals.agg(F.sum("size")).first()[0] or 0
+    sizes = _source_sizes(totals.where(F.col("size") >= corpus / (max_lift * resolution)))
+    if pooled := corpus - sum(sizes.values()):
+        names = [source for source in sizes if source is not None]
+        # This sorts after all the other names, so it is none of them.
+        pool = max(names, default="") + "+"
+        stands_alone = F.when(F.isnull("source"), None in sizes).otherwise(F.col("source").isin(names))
+        rows = rows.withColumn("source", F.when(stands_alone, F.col("source")).otherwise(pool))
+        sizes[pool] = pooled
+    stream = mix_sources(rows, _tempered(sizes, exponent, resolution, max_lift), size=F.col("size"), **options)
+    return unpacked(stream, *_RESULTS)
