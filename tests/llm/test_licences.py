@@ -1,12 +1,15 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
-from tricurve.llm.licence_templates import RESERVED
+from tricurve.llm import licences
+from tricurve.llm.licence_templates import RESERVED, standard_templates
 from tricurve.llm.licences import UNRECOGNISED, scan_licences
 
 FILES = "doc_id bigint, path string, text string"
@@ -56,6 +59,39 @@ def test_notices_are_recognised_anywhere_in_a_text_and_prose_is_left_alone(spark
     assert [row.license for row in scanned(spark, [("a.txt", text) for text in expected])] == list(expected.values())
 
 
+def test_every_template_is_recognised_when_it_stands_alone(spark):
+    templates = standard_templates()
+    rows = scanned(spark, [("a.txt", text) for _, text in templates])
+    missed = [text for (name, text), row in zip(templates, rows) if (row.license, row.similarity) != (name, 1)]
+    assert not missed, f"{len(missed)} of {len(templates)}"
+
+
+def test_a_bare_title_overrides_the_directory_and_is_inherited(spark):
+    tree = {
+        ("p/LICENSE", "MIT License"): "MIT",
+        ("p/essay.txt", prose(3) + "\nCC BY-NC 4.0"): "CC-BY-NC-4.0",
+        ("p/lib/LICENSE", "GNU GPL-3.0"): "GPL-3.0",
+        ("p/lib/a.c", "code"): "GPL-3.0",
+    }
+    assert [row.license for row in scanned(spark, tree)] == list(tree.values())
+
+
+@pytest.mark.parametrize("threshold", [0.4, 0.7])
+def test_the_bounds_skip_nothing_that_scoring_every_passage_finds(spark, monkeypatch, threshold):
+    # The notices are deliberately garbled for the test, so that many of them score close to the threshold.
+    chance, texts = random.Random(0), []
+    for _, wording in standard_templates() * 4:
+        words = [word for word in wording.split() for _ in range(chance.choice([0, 1, 1, 1, 1, 1, 3]))]
+        words += [f"x{number}" for number in range(chance.choice([0, 3, 10, 25, 60]))]
+        texts.append("".join(word + chance.choices([" ", "\n", "\n\n"], [20, 1, 1])[0] for word in words))
+    files = [("a.txt", text) for text in texts]
+    pruned = scanned(spark, files, threshold=threshold)
+    monkeypatch.setattr(licences._Bounds, "candidates", lambda self, _: self.templates)
+    monkeypatch.setattr(licences._Bounds, "could_resemble", lambda *_: F.lit(True))
+    assert pruned == scanned(spark, files, threshold=threshold)
+    assert len(files) / 3 < sum(row.license is not None for row in pruned) < len(files)
+
+
 def test_the_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"A": "license to copy and to share", "B": "license to read", "C": "no copy"}
     passage = "a license to copy and copy"

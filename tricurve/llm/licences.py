@@ -1,10 +1,14 @@
 """Finding out which licence each file of a tree is under.
 
-Passages that speak of licensing are compared with templates by the cosine of sparse TF-IDF vectors of words and word
-pairs. A file without a notice of its own inherits from the licence file of the nearest directory above it that has one.
+Lines, paragraphs and short runs of paragraphs are compared with templates by the cosine of sparse TF-IDF vectors of
+words and word pairs. A passage is skipped only where a bound proves that its cosine stays below the threshold. A file
+without a notice of its own inherits from the licence file of the nearest directory above it that has one.
 """
 
-from collections.abc import Sequence
+import json
+from collections import defaultdict
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,54 +20,148 @@ from tricurve.runtime import checkpoint, shuffle_partitions
 
 UNRECOGNISED = "NOASSERTION"
 
-# A passage is compared with the templates if it holds one of these, in any case.
+# Paragraphs that hold one of these, in any case, also form runs across the other paragraphs between them.
 CUES = ("licen", "copyright", "permission", "redistribut", "rights reserved", "public domain", "released under")
 
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*)?(\.(txt|md|rst|lesser))?\z"
 # A line without a letter or digit parts paragraphs, as a lone comment mark does within a header.
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
+_VERSION_PADDING = r"v(?=\d)|\.(?<=\d\.)0\b"
 # Some licences spread their terms over this many paragraphs.
 _LONGEST_RUN = 4
+# Keeps rounding from putting a bound below the threshold that its cosine reaches.
+_SLACK = 1e-6
+_PROFILES = "array<struct<mass double, terms array<struct<term string, share double>>>>"
 
 
-def _terms(text: Column) -> Column:
-    """Words and pairs of neighbouring words. "Licence" counts as "license", and "v3.0" as "3"."""
-    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), r"v(?=\d)|(?<=\d)\.0\b", " ")
-    words = F.regexp_extract_all(plain, F.lit(r"\d++(?:\.\d++)?|[\p{L}\p{N}]++"), 0)
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), lambda known: use(known))[0]
+
+
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def _words(text: Column) -> Column:
+    """The words in lower case. "Licence" counts as "license", and "v3.0" as "3"."""
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), _VERSION_PADDING, " ")
+    return F.regexp_extract_all(plain, F.lit(r"\d++(?:\.\d++)?|[\p{L}\p{N}]++"), 0)
+
+
+def _terms(words: Column) -> Column:
+    """Words and pairs of neighbouring words."""
 
     def with_pairs(known: Column) -> Column:
         pairs = F.transform(known, lambda word, at: F.concat(word, F.lit(" "), F.get(known, at + 1)))
         return F.concat(known, F.array_compact(pairs))
 
-    return F.flatten(F.transform(F.array(words), with_pairs))
+    return _once(words, with_pairs)
+
+
+class _Bounds:
+    """Tells from a text's terms which templates it cannot resemble, without a shuffle.
+
+    By Cauchy-Schwarz, a squared cosine is at most the share that the common terms have of either vector's squared
+    length. The template's share can only fall in a part of a text, so it also rules out whole texts.
+    """
+
+    def __init__(self, index: Lookup, threshold: float):
+        self.needed = max(threshold - _SLACK, 0.0) ** 2
+        shares, masses, telling = defaultdict(dict), {}, set()
+        for posting in index.table.selectExpr("term", "inline(postings)").collect():
+            shares[posting.template][posting.term] = posting.weight**2
+            masses[posting.template] = posting.mass
+        # A template's shortest terms together fall short of what is needed, so a match holds one of the others.
+        for share in shares.values():
+            terms = sorted(sorted(share), key=len)
+            telling |= {term for term, total in zip(terms, accumulate(map(share.get, terms))) if total >= self.needed}
+        profiles = [
+            {"mass": masses[template], "terms": [{"term": term, "share": part} for term, part in share.items()]}
+            for template, share in shares.items()
+        ]
+        self.templates = _constant(profiles, _PROFILES)
+        self.telling = _constant(sorted(telling), "array<string>")
+        self.vocabulary = sorted(set().union(*shares.values()))
+
+    def _known(self, terms: Column) -> Column:
+        return F.filter(terms, lambda term: term.isin(self.vocabulary))
+
+    @staticmethod
+    def _share(template: Column, factor: Callable[[Column], Column]) -> Column:
+        return F.aggregate(template["terms"], F.lit(0.0), lambda total, of: total + of["share"] * factor(of["term"]))
 
+    def _held(self, templates: Column, known: Column) -> Column:
+        """The templates of which the ``known`` terms make up enough; null or empty if there is none."""
 
-def _passages(text: Column, cues: Sequence[str]) -> Column:
-    """The lines and paragraphs with a cue, and the short runs of such paragraphs, from anywhere in the text."""
+        def among(distinct: Column) -> Column:
+            def enough(template: Column) -> Column:
+                return self._share(template, lambda term: F.array_contains(distinct, term).cast("int")) >= self.needed
+
+            return F.when(F.arrays_overlap(distinct, self.telling), F.filter(templates, enough))
+
+        return _once(F.array_distinct(known), among)
+
+    def candidates(self, terms: Column) -> Column:
+        """The templates that some part of a text with these terms could resemble; null or empty if there is none."""
+        return self._held(self.templates, self._known(terms))
+
+    def could_resemble(self, terms: Column, candidates: Column) -> Column:
+        """Whether a passage with these terms could reach the threshold with one of the ``candidates``."""
+
+        def judge(known: Column) -> Column:
+            def squared_tf(term: Column) -> Column:
+                uses = F.size(known) - F.size(F.array_remove(known, term))
+                return F.coalesce(F.pow(1 + F.log(uses), 2), F.lit(0.0))
+
+            def most_common(template: Column) -> Column:
+                return F.pow(template["mass"], 2) * self._share(template, squared_tf)
+
+            common = F.array_max(F.transform(self._held(candidates, known), most_common))
+            # A term of no template weighs at least 1.
+            foreign = F.size(F.array_except(terms, known))
+            return common * (1 - self.needed) >= foreign * self.needed
+
+        return F.coalesce(_once(self._known(terms), judge), F.lit(False))
+
+
+def _passages(text: Column, cues: Sequence[str], bounds: _Bounds) -> Column:
+    """The lines, paragraphs and short runs of paragraphs that could resemble a template, from anywhere in the text."""
 
     def has_cue(part: Column) -> Column:
-        listed = F.lit(list(cues))
-        return F.exists(F.array(F.lower(part)), lambda lowered: F.exists(listed, lambda cue: lowered.contains(cue)))
+        listed = _constant(list(cues), "array<string>")
+        return _once(F.lower(part["text"]), lambda lowered: F.exists(listed, lambda cue: lowered.contains(cue)))
 
-    def with_cue(separator: str) -> Column:
-        return F.filter(F.split(text, separator), has_cue)
+    def cut_at(separator: str) -> Column:
+        parts = F.split(text, separator)
+        return F.transform(parts, lambda part: F.struct(part.alias("text"), _words(part).alias("words")))
 
     def runs(parts: Column) -> Column:
         lengths = F.sequence(F.lit(1), F.lit(_LONGEST_RUN))
         from_each = F.transform(parts, lambda _, at: F.transform(lengths, lambda count: F.slice(parts, at + 1, count)))
-        return F.transform(F.flatten(from_each), lambda run: F.array_join(run, " "))
+        return F.flatten(from_each)
+
+    def promising(candidates: Column) -> Column:
+        lines = F.transform(cut_at("\n"), lambda line: F.array(line))
+        paragraphs = _once(cut_at(_PARAGRAPH_BREAK), lambda cut: F.concat(runs(cut), runs(F.filter(cut, has_cue))))
+        kept = F.filter(
+            F.concat(lines, paragraphs),
+            lambda run: _once(_terms(F.flatten(run["words"])), lambda terms: bounds.could_resemble(terms, candidates)),
+        )
+        joined = F.transform(kept, lambda run: F.array_join(run["text"], " "))
+        return F.when(F.size(candidates) > 0, F.array_distinct(joined))
 
-    paragraphs = F.flatten(F.transform(F.array(with_cue(_PARAGRAPH_BREAK)), runs))
-    return F.when(has_cue(text), F.array_union(with_cue("\n"), paragraphs))
+    return _once(bounds.candidates(_terms(_words(text))), promising)
 
 
 def _term_frequencies(rows: DataFrame, text: str, owner: Sequence[str]) -> DataFrame:
-    terms = rows.select(*owner, F.explode(_terms(F.col(text))).alias("term"))
+    terms = rows.select(*owner, F.explode(_terms(_words(F.col(text)))).alias("term"))
     return terms.groupBy(*owner, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
 
 
-def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], rarest: Column) -> Lookup:
+def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> Lookup:
     """For each term of the templates, its ``idf`` and its ``postings``: its weight in each template's unit vector."""
+    rarest = 1 + F.log(F.lit(max(len({licence for licence, _ in templates}), 1)))
     numbered = ((number, *pair) for number, pair in enumerate(templates))
     rows = literal_table(spark, numbered, "template int, license string, text string")
     licences_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
@@ -77,10 +175,8 @@ def _template_index(spark: SparkSession, templates: Sequence[tuple[str, str]], r
     return Lookup(index, "term", "octet_length(term) + 64 * size(postings)")
 
 
-def _recognised(passages: DataFrame, templates: Sequence[tuple[str, str]], threshold: float) -> DataFrame:
+def _recognised(passages: DataFrame, index: Lookup, threshold: float) -> DataFrame:
     """``(file, own, licenses)`` for the files with a passage that resembles a template."""
-    rarest = 1 + F.log(F.lit(max(len({licence for licence, _ in templates}), 1)))
-    index = _template_index(passages.sparkSession, templates, rarest)
     owner = ["file", "passage"]
     # A passage grows into a row for each term and template, so its tasks are not merged by their bytes.
     passages = passages.repartition(shuffle_partitions(passages.sparkSession), *owner).distinct()
@@ -140,8 +236,10 @@ def scan_licences(
     one directory the closest match counts. Where nothing applies, all of these are null and the list is empty.
 
     Whole texts are searched. A null or empty text has no notice, and a null path is in no directory. A repeated row is
-    returned each time, other columns are ignored, and no rows give none. Only passages with a cue are ever shuffled.
+    returned each time, other columns are ignored, and no rows give none. Only passages that could reach the threshold
+    are ever shuffled. The ``cues`` exclude nothing: they let a run of paragraphs pass over those without one.
     """
+    index = _template_index(files.sparkSession, standard_templates() if templates is None else templates)
     rooted = F.regexp_replace(F.concat(F.lit("/"), "path"), r"/(\.?/)++", "/")
     scanned = checkpoint(
         files.select(
@@ -150,11 +248,11 @@ def scan_licences(
             F.struct("doc_id", F.xxhash64("path", "text").alias("digest")).alias("file"),
             F.regexp_extract(rooted, "(?s)^.*/", 0).alias("directory"),
             F.coalesce(F.col("path").rlike(_LICENCE_FILE), F.lit(False)).alias("is_licence_file"),
-            _passages(F.col("text"), cues).alias("passages"),
+            _passages(F.col("text"), cues, _Bounds(index, threshold)).alias("passages"),
         )
     )
     passages = scanned.selectExpr("file", "posexplode(passages) AS (passage, text)")
-    recognised = _recognised(passages, standard_templates() if templates is None else templates, threshold)
+    recognised = _recognised(passages, index, threshold)
     judged = checkpoint(scanned.drop("passages").join(recognised, "file", "left"))
 
     decided = _inheritance(judged).attach_to(judged, ["file"]).selectExpr(
