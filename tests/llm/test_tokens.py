@@ -34,6 +34,15 @@ def hard_texts(vocabulary):
     return [*glued, *runs, *map(prose, range(20)), code, " ", "<s><0x41>"]
 
 
+def unbroken_texts(vocabulary):
+    """Rulers, padding and strings of letters that run for thousands of bytes without a safe cut."""
+    chance, pieces = random.Random(2), vocabulary.pieces["piece"].to_pylist()
+    letters = [piece for piece in pieces[:3000] if piece.isascii() and piece.isalpha() and piece.islower()]
+    runs = [f"x{unit * count}y" for unit in ("=", "-", " ", "a", "ab", "привет") for count in (511, 513, 1500)]
+    glued = ["".join(chance.choices(parts, k=2000)) for parts in (letters, "aeinorst") for _ in range(5)]
+    return [*runs, *glued, *["international" * 5000] * 2]
+
+
 def encoded(spark, texts, vocabulary, **options):
     docs = spark.createDataFrame([(number, text, None) for number, text in enumerate(texts)], DOCUMENTS)
     rows = encode_texts(docs, vocabulary, **options).withColumn("back", decoded(F.col("ids"), vocabulary)).collect()
@@ -48,6 +57,14 @@ def test_ids_equal_the_librarys_whatever_is_broadcast(spark, configure, model_fi
     assert encoded(spark, texts, vocabulary) == SentencePieceProcessor(str(model_file)).encode(texts)
 
 
+@pytest.mark.parametrize("options", [{}, {"max_word_bytes": 1}])
+def test_overlong_runs_get_the_librarys_ids(spark, model_file, vocabulary, options):
+    texts = unbroken_texts(vocabulary) + (hard_texts(vocabulary) if options else [])
+    pairs = zip(encoded(spark, texts, vocabulary, **options), SentencePieceProcessor(str(model_file)).encode(texts))
+    differing = [number for number, (ours, theirs) in enumerate(pairs) if ours != theirs]
+    assert not differing, f"{len(differing)} of {len(texts)}"
+
+
 def test_a_unigram_model_gets_its_best_scoring_path(spark, model_file, tmp_path):
     # The same pieces with scores that are made up for the test, in eighths so that sums are exact and ties occur.
     model, chance = ModelProto.FromString(model_file.read_bytes()), random.Random(1)
@@ -60,6 +77,8 @@ def test_a_unigram_model_gets_its_best_scoring_path(spark, model_file, tmp_path)
     unigram = load_vocabulary(path)
     texts = hard_texts(unigram)
     assert encoded(spark, texts, unigram) == SentencePieceProcessor(str(path)).encode(texts)
+    texts += unbroken_texts(unigram)
+    assert encoded(spark, texts, unigram, max_word_bytes=1) == SentencePieceProcessor(str(path)).encode(texts)
 
 
 def test_forced_cuts_and_space_marks_still_decode_exactly(spark, vocabulary):

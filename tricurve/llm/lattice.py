@@ -8,6 +8,10 @@ order of its merges, and their highest total is not its encoding. There the bett
 a longer last piece wins if it joins the present one to a symbol that no earlier merge has taken away.
 """
 
+from array import array
+from functools import cached_property
+
+import numpy as np
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -85,3 +89,54 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     path = _REACHED_BY_MERGING if vocabulary.merges else _HIGHEST_TOTAL
     ids = _WITH_BYTE_FALLBACK.format(first_byte_id=vocabulary.first_byte_id)
     return lattices.withColumn("path", F.expr(path)).selectExpr(*words.columns, f"{ids} AS ids")
+
+
+class LongWordSegmenter:
+    """The same Viterbi pass inside a task, in time linear in a word's length. The fold's grows with its square."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self.longest = pc.max(pc.utf8_length(vocabulary.pieces["piece"])).as_py()
+
+    @cached_property
+    def _pieces(self) -> dict[str, dict]:
+        return {row["piece"]: row for row in self.vocabulary.pieces.to_pylist()}
+
+    def ids(self, word: str) -> list[int]:
+        """The ids of the word's pieces, with a character that has none as its bytes."""
+        lengths = self._reached_by_merging(word) if self.vocabulary.merges else self._highest_total(word)
+        backwards, stop = [], len(word)
+        while stop:
+            piece, stop = word[stop - lengths[stop] : stop], stop - lengths[stop]
+            if piece in self._pieces:
+                backwards.append(self._pieces[piece]["id"])
+            else:
+                backwards.extend(self.vocabulary.first_byte_id + byte for byte in reversed(piece.encode()))
+        return backwards[::-1]
+
+    def _reached_by_merging(self, word: str) -> array:
+        """For each position, the length of the last piece on the path that merging reaches."""
+        pieces, lengths = self._pieces, array("i", [0])
+        for stop in range(1, len(word) + 1):
+            last = 1
+            for length in range(2, min(stop, self.longest) + 1):
+                if (edge := pieces.get(word[stop - length : stop])) and (left := edge["left"]) == length - last:
+                    seam = stop - last
+                    before = pieces.get(word[seam - lengths[seam] : seam])
+                    if before and left <= lengths[seam] and edge["score"] > before["tails"][left - 1]:
+                        last = length
+            lengths.append(last)
+        return lengths
+
+    def _highest_total(self, word: str) -> array:
+        """For each position, the length of the last piece on the path with the highest total score."""
+        pieces, unknown = self._pieces, {"score": self.vocabulary.unknown_score}
+        lengths, totals = array("i", [0]), np.zeros(len(word) + 1, np.float32)
+        for stop in range(1, len(word) + 1):
+            totals[stop], last = max(
+                (totals[stop - length] + edge["score"], length)
+                for length in range(1, min(stop, self.longest) + 1)
+                if (edge := pieces.get(word[stop - length : stop], unknown if length == 1 else None))
+            )
+            lengths.append(last)
+        return lengths

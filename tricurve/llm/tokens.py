@@ -3,6 +3,7 @@
 Texts are cut into *words* wherever no piece spans the two neighbouring bytes, so a word's pieces do not depend on its
 surroundings and each distinct word is segmented only once, in ``lattice``. The most frequent words, as many as fit a
 broadcast, are looked up inside the tasks. The rare ones reach their documents through a join, in which no key is hot.
+A word too long for the lattice's fold, such as a ruler, is segmented whole by the task that encodes its document.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricurve.llm.frames import unpacked
-from tricurve.llm.lattice import segment_words
+from tricurve.llm.lattice import LongWordSegmenter, segment_words
 from tricurve.llm.pieces import Vocabulary
-from tricurve.llm.texts import as_bytes, bounded_runs, cut_at, ranges
+from tricurve.llm.texts import as_bytes, bounded_runs, cut_at
 from tricurve.runtime import BROADCAST_BYTES, checkpoint, cores, most_tasks, setting
 
 _BLOCK_BYTES = 2 << 20
@@ -30,7 +31,7 @@ _NOTHING = pa.scalar(b"", pa.large_binary())
 
 
 class _WordCutter:
-    """Cuts texts between characters that no piece joins, and after ``longest`` bytes at the latest."""
+    """Cuts texts between characters that no piece joins. A word of over ``longest`` bytes is overlong."""
 
     def __init__(self, vocabulary: Vocabulary, longest: int):
         self.longest, self.prefix = longest, vocabulary.prefix.encode()
@@ -53,17 +54,11 @@ class _WordCutter:
         cuts = np.zeros(len(data) + 1, bool)
         cuts[1:-1] = self.parts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cuts[text_bounds] = True
-        bounds = np.flatnonzero(cuts)
-        overlong = np.flatnonzero(np.diff(bounds) > self.longest)
-        if not len(overlong):
-            return bounds
-        word, number = ranges(np.ones_like(overlong), (bounds[overlong + 1] - bounds[overlong] - 1) // self.longest)
-        forced = bounds[overlong][word] + number * self.longest
-        while (inside_character := data[forced] & 0xC0 == 0x80).any():
-            forced -= inside_character
-        cuts[forced] = True
         return np.flatnonzero(cuts)
 
+    def overlong(self, words: pa.Array) -> np.ndarray:
+        return pc.binary_length(words).to_numpy() > self.longest
+
 
 class _Decoder:
     """Joins the bytes that piece ids stand for."""
@@ -111,7 +106,7 @@ def _frequent_words(texts: DataFrame, cutter: _WordCutter, vocabulary: Vocabular
             distinct = pa.concat_arrays(spellings).dictionary_encode()
             uses = np.bincount(distinct.indices, np.concatenate(times)).astype(np.int64)
             # A word that a whole batch uses only once is no candidate, so these are merely tallied under null.
-            repeated = np.flatnonzero(uses > 1)
+            repeated = np.flatnonzero((uses > 1) & ~cutter.overlong(distinct.dictionary))
             words = pa.concat_arrays([distinct.dictionary.take(repeated).cast(pa.string()), pa.nulls(1, pa.string())])
             yield pa.record_batch({"word": words, "uses": np.append(uses[repeated], len(uses) - len(repeated))})
 
@@ -132,12 +127,13 @@ def _frequent_words(texts: DataFrame, cutter: _WordCutter, vocabulary: Vocabular
 
 
 def _rare_words(rows: DataFrame, frequent: Broadcast, cutter: _WordCutter) -> DataFrame:
-    """``(key, word)`` for the words of ``(key, text)`` rows that are not ``frequent``."""
+    """``(key, word)`` for the words of ``(key, text)`` rows that are neither ``frequent`` nor overlong."""
 
     def missing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run, words, bounds in cutter.blocks(batch["text"]):
-                unknown = np.flatnonzero(_rows_in(frequent.value, words) < 0)
+                short = ~cutter.overlong(words.dictionary)[words.indices]
+                unknown = np.flatnonzero((_rows_in(frequent.value, words) < 0) & short)
                 keys = batch["key"][run].take(np.searchsorted(bounds, unknown, "right") - 1)
                 needs = pa.table({"key": keys, "word": words.take(unknown).cast(pa.string())})
                 yield from needs.group_by(["key", "word"], False).aggregate([]).to_batches()
@@ -145,18 +141,24 @@ def _rare_words(rows: DataFrame, frequent: Broadcast, cutter: _WordCutter) -> Da
     return rows.select("key", "text").mapInArrow(missing, "key bigint, word string")
 
 
+def _overlong_words(words: pa.Array, segmenter: Broadcast, cutter: _WordCutter) -> pa.Table:
+    """``(word, ids)`` for the overlong ones among a block's distinct words."""
+    overlong = words.filter(cutter.overlong(words))
+    ids = [segmenter.value.ids(word.decode()) for word in overlong.to_pylist()]
+    return pa.table({"word": overlong, "ids": ids}, schema=_LEXICON)
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int = 512) -> DataFrame:
     """Replace the text of ``(doc_id, text)`` rows by the ``ids`` of its pieces, without start or end marks.
 
-    They equal the SentencePiece library's, with two exceptions. The character U+2581 is encoded as its bytes instead of
-    being taken for a space. A run of over ``max_word_bytes`` without any safe cut, such as a ruler, is segmented in
-    parts of that size, which bounds every lattice. Either way, decoding gives back the whole text exactly, which is
-    checked for every row and reported as ``round_trip``.
+    They equal the SentencePiece library's, except that the character U+2581 is encoded as its bytes instead of being
+    taken for a space. Decoding gives back the whole text exactly, which is checked for every row and reported as
+    ``round_trip``. ``max_word_bytes`` bounds the lattices that are built by a join, and has no effect on the ids.
 
     A null text has null ids and an empty one has none. Invalid UTF-8 is read as U+FFFD. Null ids and repeated rows are
     encoded like any other, and no rows give none.
     """
-    cutter, decoder = _WordCutter(vocabulary, max(max_word_bytes, 4)), _Decoder(vocabulary)
+    cutter, decoder = _WordCutter(vocabulary, max_word_bytes), _Decoder(vocabulary)
     rows = docs.select(
         F.struct("*").dropFields("text").alias("row"),
         F.make_valid_utf8("text").alias("text"),
@@ -164,6 +166,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int =
     )
     listed, rare_count = _frequent_words(rows.select("text"), cutter, vocabulary)
     frequent = docs.sparkSession.sparkContext.broadcast(listed)
+    segmenter = docs.sparkSession.sparkContext.broadcast(LongWordSegmenter(vocabulary))
 
     # Documents that share a key merely get each other's rare words as well.
     part = F.expr(f"row_number() OVER (PARTITION BY word ORDER BY key) DIV {_USERS_PER_ROW}")
@@ -182,7 +185,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int =
         spelt, texts = [], _each(zstandard.ZstdDecompressor().decompress, compressed)
         for run, words, bounds in cutter.blocks(texts):
             own = pa.Table.from_struct_array(rare_words[run].flatten()).cast(_LEXICON)
-            known = pa.concat_tables([frequent.value, own])
+            known = pa.concat_tables([frequent.value, own, _overlong_words(words.dictionary, segmenter, cutter)])
             per_word = known["ids"].combine_chunks().take(_rows_in(known, words))
             ids = pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values, mask=texts[run].is_null())
             intact = pc.equal(decoder.decode(ids), texts[run]).fill_null(True)
