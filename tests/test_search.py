@@ -243,3 +243,15 @@ def test_no_bound_rules_out_a_triple_above_its_floor(seed, length, offset, share
         np.testing.assert_allclose(found[clear], np.where(exact > floors, exact, np.nan)[clear], atol=1e-11)
         if combiner in RULES:
             np.testing.assert_allclose(np.vstack([s for name, s in every_score if name == combiner]), exact, atol=1e-11)
+
+
+def test_a_pair_far_from_all_targets_meets_few_of_them():
+    cell = one_cell(*(np.array(list(random_walks(seed, n, LENGTH).values())) for seed, n in ((1, 600), (2, 40))))
+    exact = brute_force(cell.targets, cell.candidates, RULES["avg"])
+    floor, pairs = np.quantile(exact, 0.9999), np.stack(cell.pairs())
+    weights = cell.norms[pairs] / np.linalg.norm(cell.candidates[pairs].sum(axis=0), axis=1)
+    nearest = scorer_for(cell, "avg")._nearest_targets(np.full(600, floor))
+    pair, target, unsettled = nearest.hopeful(pairs, weights.astype(np.float32))
+    met = np.zeros(exact.shape, bool)
+    met[pair, target] = met[unsettled] = True
+    assert met[exact > floor].all() and met.mean() < 0.05
