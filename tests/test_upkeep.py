@@ -197,3 +197,12 @@ def test_a_search_that_dies_while_writing_resumes_without_doubles(spark, tmp_pat
     assert_rows(search().read(), [(name, *m) for name in RULES for m in matching(all_triples(*sets, name), 0.997)])
     with pytest.raises(ValueError, match="cannot go on"):
         search(0.5).run(*frames)
+
+
+def test_the_keys_of_a_change_are_not_broadcast_by_their_file_size(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path), "id bigint", key=["id"])
+    table.write("start", spark.range(10))
+    table.merge("more", spark.range(5, 20))
+    table.read().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert_rows(table.read(), [(number,) for number in range(20)])

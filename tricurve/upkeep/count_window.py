@@ -22,7 +22,8 @@ class CountWindow:
     def roll(self, batch: str, further: DataFrame, calendar: Calendar) -> None:
         """Add observations that the totals do not hold yet, and drop the days that the new calendar does not cover."""
         stored = self._table.read()
-        old_totals = stored.selectExpr("key", "day", "value AS old")
+        # The stored files are far smaller than their rows. The hint keeps Spark from broadcasting them.
+        old_totals = stored.selectExpr("key", "day", "value AS old").hint("merge")
         merged = _totals(further, calendar).join(old_totals, ["key", "day"], "left")
         changed = merged.where("old IS NULL OR value <> 0").select(
             "key",
