@@ -5,18 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint, setting
+from tricurve.runtime import BROADCAST_BYTES, HOT_KEY_ROWS, checkpoint, cores, setting, shuffle_partitions
 
 # Bounds the broadcast list of hot keys. A key beyond it holds under one in this many rows and needs no salt.
 _MOST_HOT_KEYS = 10_000
 
 _ROW_OVERHEAD = 64
 
+# How much of a table of vectors one task holds in memory while rows stream past it.
+_HASHED_BYTES = 32 << 20
+
+
+def _measured(rows: DataFrame, row_bytes: str) -> int:
+    return rows.selectExpr(f"sum({_ROW_OVERHEAD} + {row_bytes})").first()[0] or 0
+
 
 def fits_broadcast(rows: DataFrame, row_bytes: str) -> bool:
     """Measure a table, given the SQL for the size of one row, against the session's limit for broadcasts."""
-    size = rows.selectExpr(f"sum({_ROW_OVERHEAD} + {row_bytes})").first()[0] or 0
-    return size <= setting(rows.sparkSession, BROADCAST_BYTES)
+    return _measured(rows, row_bytes) <= setting(rows.sparkSession, BROADCAST_BYTES)
 
 
 def hot_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -26,10 +32,13 @@ def hot_keys(rows: DataFrame, key: str) -> DataFrame:
     return shares.where("shares > 1").orderBy(F.desc("shares"), key).limit(_MOST_HOT_KEYS)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, identity: Sequence[str]) -> DataFrame:
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, identity: Sequence[str], parts: int | None = None
+) -> DataFrame:
     """Left-join ``table``, which has one row per key, with each of the ``hot`` keys split over several tasks.
 
-    A row's share follows from its ``identity`` columns, so a retried task sends it the same way.
+    A row's share follows from its ``identity`` columns, so a retried task sends it the same way. Given a number of
+    ``parts`` of the table that each fit into memory, the rows stream past these and are neither sorted nor spilled.
     """
 
     def with_shares(side: DataFrame) -> DataFrame:
@@ -38,6 +47,9 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, hot: DataFrame, ide
     scatter = F.xxhash64(*identity)
     salted = with_shares(rows).withColumn("salt", F.when(F.isnull(key), scatter).otherwise(F.pmod(scatter, "shares")))
     copied = with_shares(table).withColumn("salt", F.expr("explode(sequence(0L, shares - 1))"))
+    if parts:
+        salted, copied = (side.repartition(parts, key, "salt") for side in (salted, copied))
+        copied = copied.hint("shuffle_hash")
     return salted.drop("shares").join(copied.drop("shares"), [key, "salt"], "left").drop("salt")
 
 
@@ -65,7 +77,16 @@ class VectorLookup:
 
     def __init__(self, vectors: DataFrame):
         self.vectors = checkpoint(vectors.select("key", "vec"))
-        self.fits_broadcast = fits_broadcast(self.vectors, "8L * size(vec) + octet_length(string(key))")
+        spark, size = vectors.sparkSession, _measured(self.vectors, "8L * size(vec) + octet_length(string(key))")
+        self.fits_broadcast = size <= setting(spark, BROADCAST_BYTES)
+        self.parts = max(cores(spark), shuffle_partitions(spark), size // _HASHED_BYTES)
+
+    def attach_to(self, rows: DataFrame, column: str, requests: DataFrame) -> DataFrame:
+        """Add ``<column>_vec``. Hot keys are counted in ``requests``: the same rows before any vector was attached."""
+        table = self.vectors.toDF(column, f"{column}_vec")
+        if self.fits_broadcast:
+            return rows.join(F.broadcast(table), column, "left")
+        return salted_join(rows, table, column, hot_keys(requests, column), requests.columns, self.parts)
 
 
 def attach_vectors(rows: DataFrame, **lookups: VectorLookup) -> DataFrame:
@@ -75,9 +96,5 @@ def attach_vectors(rows: DataFrame, **lookups: VectorLookup) -> DataFrame:
     """
     attached = rows
     for column, lookup in lookups.items():
-        table = lookup.vectors.toDF(column, f"{column}_vec")
-        if lookup.fits_broadcast:
-            attached = attached.join(F.broadcast(table), column, "left")
-        else:
-            attached = salted_join(attached, table, column, hot_keys(rows, column), rows.columns)
+        attached = lookup.attach_to(attached, column, rows)
     return attached.select(*rows.columns, *[f"{column}_vec" for column in lookups])

@@ -43,6 +43,11 @@ class WatchedSeries:
     def _attached(self, watches: DataFrame) -> DataFrame:
         return attach_vectors(watches, stock=self.stocks, y1_article=self.articles, y2_article=self.articles)
 
+    def _with_curves(self, watches: DataFrame) -> DataFrame:
+        """Add the ``combined`` articles and the ``stock_vec``. In this order, no shuffled row has two vectors."""
+        paired = attach_vectors(watches, y1_article=self.articles, y2_article=self.articles)
+        return self.stocks.attach_to(_with_combined(paired).select(*watches.columns, "combined"), "stock", watches)
+
     def with_vectors(self, watches: DataFrame) -> DataFrame:
         """The watches that name three complete series and two different articles, with a ``_vec`` for each name."""
         return self._attached(watches.where("y1_article <> y2_article")).where(_HAS_SERIES)
@@ -58,10 +63,10 @@ class WatchedSeries:
         """
         cosine = F.when(F.expr("y1_article <> y2_article"), vec_cosine(F.col("stock_vec"), F.col("combined")))
         # The one-row generator keeps later filters from computing the cosine again.
-        scored = _with_combined(self._attached(watches)).withColumn("score", F.explode(F.array(cosine)))
+        scored = self._with_curves(watches).withColumn("score", F.explode(F.array(cosine)))
         status = (
             F.when(~F.col("combiner").isin(*COMBINERS).eqNullSafe(True), "bad_combiner")
-            .when(~F.expr(_HAS_SERIES), "no_series")
+            .when(F.expr("stock_vec IS NULL OR combined IS NULL"), "no_series")
             .when(F.expr("y1_article = y2_article"), "same_article")
             .when(F.isnull("score"), "zero_vector")
             .otherwise("scored")
