@@ -1,11 +1,14 @@
 """Choosing rows and series."""
 
 from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tricurve.runtime import TASK_ROWS, setting
+
 # A choice of at most this many keys is broadcast to the rows, which then need no shuffle.
 _FEW_KEYS = 100_000
 
@@ -25,6 +28,12 @@ def _distinct_within_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of ``copies`` in which it came."""
+    tasks = 0 if rows.isStreaming else ceil(rows.count() / setting(rows.sparkSession, TASK_ROWS))
+    if tasks > 1 and tasks > rows.rdd.getNumPartitions():
+        # A task holds all its distinct rows, and a split of a compressed file has millions. The number of the split
+        # keeps a flood of copies from meeting in one task.
+        rows = rows.withColumn("_origin", F.spark_partition_id())
+        rows = rows.repartition(tasks, *rows.columns).drop("_origin")
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 

@@ -16,12 +16,14 @@ TILE_ROWS = "spark.tricurve.tileRows"
 BROADCAST_BYTES = "spark.tricurve.broadcastBytes"
 HOT_KEY_ROWS = "spark.tricurve.hotKeyRows"
 TASK_EDGES = "spark.tricurve.taskEdges"
+TASK_ROWS = "spark.tricurve.taskRows"
 BUCKET_BYTES = "spark.tricurve.bucketBytes"
 _DEFAULTS = {
     TILE_ROWS: 1024,
     BROADCAST_BYTES: 64 << 20,
     HOT_KEY_ROWS: 10_000,
     TASK_EDGES: 1 << 20,
+    TASK_ROWS: 1 << 20,
     BUCKET_BYTES: 32 << 20,
 }
 
