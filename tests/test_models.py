@@ -12,6 +12,7 @@ from tricurve.models.forecast import forecast_counts
 from tricurve.models.gap_fill import fill_from_peers
 from tricurve.models.mixtures import nonnegative_least_squares, nonnegative_mix
 from tricurve.models.persistence import predict_persistence
+from tricurve.models.pursuit import pursue
 from tricurve.models.regression import regress_on_candidates
 from tricurve.operators.components import connected_components
 from tricurve.operators.lookup import VectorLookup
@@ -112,3 +113,13 @@ def test_persistence_falls_back_on_the_rate_when_training_shows_one_outcome(spar
     rows = [(index, [1.0] * 10, [2.0] * 10) for index in range(4)]
     curves = spark.createDataFrame(rows, "id int, target_vec array<double>, combined array<double>")
     assert_rows(predict_persistence(curves, 8, 0.99, F.col("id") < 3), [(3, True, 0.8)])
+
+
+def test_a_cell_is_rated_a_few_targets_at_a_time(spark):
+    def rate(targets, picked, candidates):
+        assert len(targets) <= 256
+        return -np.abs(targets - candidates.T)
+
+    targets = spark.range(2000).selectExpr("id AS key", "array(double(id % 7)) AS vec")
+    picked = pursue(targets, targets.where("key < 7"), rate, 1, 0).where("size(picks) = 1")
+    assert_rows(picked.selectExpr("key", "picks[0]"), [(number, number % 7) for number in range(2000)])

@@ -13,13 +13,16 @@ from tricurve.functions.scalars import best_first
 from tricurve.operators.lookup import VectorLookup, attach_vectors
 from tricurve.operators.ranking import top_per_group
 from tricurve.runtime import checkpoint, together
-from tricurve.search.cell import Cell
+from tricurve.search.cell import Cell, slices
 from tricurve.search.grid import single_grid
 
 # Takes the targets, their picks so far (targets x picks x steps) and the candidates. Returns the score that each
 # target (row) would reach with each candidate (column) as its next pick, or NaN to rule the candidate out.
 Rating = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+# Targets that are rated at a time, which bounds the working memory of a rating.
+_RATED_TARGETS = 256
+
 
 def pursue(targets: DataFrame, candidates: DataFrame, rate: Rating, most: int, least_gain: float) -> DataFrame:
     """The state of every target before its first pick and after each one.
@@ -40,11 +43,16 @@ def _after_next_pick(state: DataFrame, candidates: VectorLookup, rate: Rating, l
     def best_in_cell(cell: Cell) -> Iterator[dict]:
         n_targets, length = cell.targets.shape
         picked = to_matrix(cell.target_rows["picked"])
-        scores = rate(cell.targets, picked.reshape(n_targets, picked.shape[1] // length, length), cell.candidates)
-        scores[_already_picked(cell)] = np.nan
-        target = np.flatnonzero(~np.isnan(scores).all(axis=1))
-        pick = ranks(scores[target]).argmax(axis=1)
-        yield {"key": cell.target_keys.take(target), "pick": cell.keys.take(pick), "new_score": scores[target, pick]}
+        picked = picked.reshape(n_targets, picked.shape[1] // length, length)
+        taken = np.zeros((n_targets, len(cell.candidates)), bool)
+        taken[_already_picked(cell)] = True
+        for block in slices(n_targets, _RATED_TARGETS):
+            scores = rate(cell.targets[block], picked[block], cell.candidates)
+            scores[taken[block]] = np.nan
+            target = np.flatnonzero(~np.isnan(scores).all(axis=1))
+            pick = ranks(scores[target]).argmax(axis=1)
+            keys = {"key": cell.target_keys.take(block.start + target), "pick": cell.keys.take(pick)}
+            yield keys | {"new_score": scores[target, pick]}
 
     offers = single_grid(state, candidates.vectors).apply(best_in_cell, "key {target}, pick {key}, new_score double")
     winners = attach_vectors(top_per_group(offers, ["key"], [best_first("new_score"), "pick"], 1), pick=candidates)
