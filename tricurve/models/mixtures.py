@@ -12,7 +12,8 @@ from tricurve.functions.vectors import vec_cosine, vec_is_zero
 from tricurve.operators.blocks import map_blocks
 from tricurve.operators.lookup import VectorLookup, attach_vectors, hot_keys, salted_join
 from tricurve.operators.ranking import top_per_group
-from tricurve.runtime import checkpoint, cores
+from tricurve.operators.vectors import nonzero_vectors
+from tricurve.runtime import checkpoint
 
 # A candidate can still improve a fit if its cosine with what remains of the target is above this.
 _PULL = 1e-9
@@ -88,8 +89,10 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
     types = dict(working.dtypes)
 
     def fit(rows: pa.Table) -> pa.Table:
+        # The target's own row has no key, and so comes last.
         rows = rows.sort_by("key")
-        target, matrix = to_matrix(rows["target_vec"][:1])[0], to_matrix(rows["key_vec"])
+        vectors, rows = to_matrix(rows["vec"]), rows[:-1]
+        target, matrix = vectors[-1], vectors[:-1]
         weights = nonnegative_least_squares(matrix, target)
         remainder = target - weights @ matrix
         used = rows["key"].combine_chunks().filter(weights > 0)
@@ -108,10 +111,12 @@ def _fit_working_sets(working: DataFrame, targets: VectorLookup, candidates: Vec
         f"target {types['target']}, keys array<{types['key']}>, weights array<double>, "
         "remainder array<double>, residual double, tried bigint"
     )
-    # The rows are tiny until they get their vectors. Left to itself, Spark would put them all into one task.
-    dealt_out = working.withColumn("lot", F.hash("target")).repartition(cores(working.sparkSession), "lot")
-    attached = attach_vectors(dealt_out, target=targets, key=candidates)
-    return checkpoint(attached.groupBy("lot", "target").applyInArrow(fit, schema))
+    # Both lookups below must see the very same working sets.
+    working = checkpoint(working)
+    members = attach_vectors(working, key=candidates).withColumnRenamed("key_vec", "vec")
+    goals = attach_vectors(working.select("target").distinct(), target=targets).withColumnRenamed("target_vec", "vec")
+    sets = members.unionByName(goals, allowMissingColumns=True).repartition(targets.parts, "target")
+    return checkpoint(sets.groupBy("target").applyInArrow(fit, schema))
 
 
 def _next_working_sets(fits: DataFrame, links: DataFrame, candidates: VectorLookup, size: int) -> DataFrame:
@@ -135,9 +140,13 @@ def nonnegative_mix(
     set, the other candidates are checked in parallel against what remains of it, and the most promising replace
     those that went unused. When that no longer helps, the fit is the optimum over all candidates.
     """
-    attached = attach_vectors(links.select("target", "key").distinct(), target=targets, key=candidates)
-    usable = attached.where(F.isnotnull("target_vec") & ~vec_is_zero(F.col("key_vec")))
-    links = checkpoint(usable.select("target", "key"))
+    # Only the names are looked up here, so no vector is shuffled.
+    known, nonzero = (
+        VectorLookup(side.selectExpr("key", "slice(vec, 1, 0) AS vec"))
+        for side in (targets.vectors, nonzero_vectors(candidates.vectors))
+    )
+    attached = attach_vectors(links.select("target", "key").distinct(), target=known, key=nonzero)
+    links = checkpoint(attached.dropna().select("target", "key"))
 
     first_sets = top_per_group(links, ["target"], ["key"], working_set).drop("place")
     fits = [_fit_working_sets(first_sets, targets, candidates)]
