@@ -15,6 +15,9 @@ from tricurve.search.scoring import rescore, scorer_for
 
 _BATCH_ROWS = 50_000
 
+# More than two ways of computing one score can differ by.
+_ROUNDING = 1e-9
+
 
 def cell_matches(cell: Cell, combiner: Combiner, threshold: float) -> Iterator[Triples]:
     """The matches of one cell, in batches, so that a low threshold cannot exhaust the task's memory."""
@@ -58,20 +61,23 @@ def search_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapp
 
 
 def compare_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
-    """The triples that any combiner accepts, with ``score_<combiner>`` for each and the number ``accepting``."""
-    names = {combiner: f"score_{combiner}" for combiner in thresholds}
+    """The triples that any combiner accepts, with ``score_<combiner>`` for each and the number ``accepting``.
+
+    Only the first combiner that accepts a triple returns it, so no match is shuffled.
+    """
+    names, limits = [f"score_{combiner}" for combiner in thresholds], np.array(list(thresholds.values()))
 
     def kernel(cell: Cell) -> Iterator[dict]:
-        for accepting, threshold in thresholds.items():
-            for found in cell_matches(cell, accepting, threshold):
-                scores = {name: rescore(found, cell.targets, cell.candidates, other) for other, name in names.items()}
-                yield found.named(cell) | {name: nullable(score) for name, score in scores.items()}
-
-    schema = ", ".join([TRIPLE_SCHEMA, *(f"{name} double" for name in names.values())])
-    accepted = triple_grid(targets, candidates).apply(kernel, schema)
-    return accepted.groupBy("target", "key1", "key2").agg(
-        *[F.max(name).alias(name) for name in names.values()], F.count("*").cast("int").alias("accepting")
-    )
+        for place, (combiner, threshold) in enumerate(thresholds.items()):
+            for found in cell_matches(cell, combiner, threshold - _ROUNDING):
+                scores = np.array([rescore(found, cell.unit_targets, cell.candidates, each) for each in thresholds])
+                accepted = scores > limits[:, None]
+                own = accepted[place] & ~accepted[:place].any(axis=0)
+                columns = found.take(own).named(cell) | dict(zip(names, map(nullable, scores[:, own])))
+                yield columns | {"accepting": accepted[:, own].sum(axis=0)}
+
+    schema = ", ".join([TRIPLE_SCHEMA, *(f"{name} double" for name in names), "accepting int"])
+    return triple_grid(targets, candidates).apply(kernel, schema).drop("score")
 
 
 def search_with_gain(targets: DataFrame, candidates: DataFrame, threshold: float, gain: float) -> DataFrame:
