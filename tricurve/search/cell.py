@@ -1,9 +1,9 @@
 """What one task of a search works on."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from copy import copy
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,7 @@ class Cell:
         self.keys = self.candidate_rows["key"].combine_chunks()
         self.targets = to_matrix(self.target_rows["vec"])
         self.candidates = to_matrix(self.candidate_rows["vec"])
+        self.pair_work: dict | None = None
         if self.has_both_sides and self.targets.shape[1] != self.candidates.shape[1]:
             raise ValueError(UNEQUAL_LENGTHS)
 
@@ -56,6 +57,13 @@ class Cell:
         """The dot products of the candidates with each other."""
         return self.candidates @ self.candidates.T
 
+    def of_pairs(self, name: Hashable, compute: Callable[[], Any]) -> Any:
+        """A result that follows from the candidates alone. It is computed unless a ``PairMemory`` holds it."""
+        known = {} if self.pair_work is None else self.pair_work
+        if name not in known:
+            known[name] = compute()
+        return known[name]
+
     def matrices(self, column: str) -> tuple[np.ndarray, np.ndarray]:
         """Another array column of the targets and of the candidates."""
         return to_matrix(self.target_rows[column]), to_matrix(self.candidate_rows[column])
@@ -74,7 +82,22 @@ class Cell:
         Each candidate row names its own ``tile`` and the ``partner`` tile that it meets here, which may be the same.
         """
         tile, partner = (self.candidate_rows[name].to_numpy() for name in ("tile", "partner"))
-        return np.nonzero(np.triu(partner[:, None] == tile, 1))
+        return self.of_pairs("pairs", lambda: np.nonzero(np.triu(partner[:, None] == tile, 1)))
+
+
+class PairMemory:
+    """Keeps what a cell has worked out about its pairs for as long as a task's next cells have the same candidates."""
+
+    def __init__(self) -> None:
+        self._candidates: pa.Table | None = None
+        self._work: dict = {}
+
+    def lend_to(self, cell: Cell) -> None:
+        """Let a cell use and add to what is known about its candidates."""
+        candidates = cell.candidate_rows.drop_columns("cell")
+        if not candidates.equals(self._candidates):
+            self._work = {}
+        self._candidates, cell.pair_work = candidates, self._work
 
 
 class Triples(NamedTuple):

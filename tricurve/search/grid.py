@@ -19,12 +19,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tricurve.runtime import BROADCAST_BYTES, TILE_ROWS, checkpoint, cores, most_tasks, setting, shuffle_partitions
-from tricurve.search.cell import Cell
+from tricurve.search.cell import Cell, PairMemory
 from tricurve.search.tiles import FOLDER, TileReader, folder_for_tiles, store_tiles
 
 # Candidates may carry this boolean column. Pairs in which neither candidate leads are then left out.
 LEAD = "lead"
 
+# What the cells of one task have in common. Results per target gain from the first, and others from the second.
+SAME_TARGETS, SAME_PAIRS = "targets", "pairs"
+
 # The pairs of a cell are formed once for all its targets, so target tiles are the larger ones.
 TARGET_TILE_FACTOR = 4
 
@@ -37,7 +40,7 @@ _FEW_CELLS = 32
 _FEW_COPIES = 2
 
 # Few enough tasks for each to sum up many cells of the same targets, and enough to end at about the same time.
-_RUNS_PER_CORE = 8
+RUNS_PER_CORE = 8
 
 # Turns a cell into batches of result rows, each a dict of equally long columns.
 Kernel = Callable[[Cell], Iterator[dict]]
@@ -81,6 +84,7 @@ class Grid:
     needs_targets: bool = True
     cell_type: type[Cell] = Cell
     tiling: Tiling | None = None
+    runs: str = SAME_TARGETS
 
     def apply(self, kernel: Kernel, schema: str) -> DataFrame:
         """Run ``kernel`` on every cell. The result has the group columns, then those of ``schema``.
@@ -91,11 +95,14 @@ class Grid:
         types = dict(self.rows.dtypes)
         output = StructType.fromDDL(", ".join([*(f"{name} {types[name]}" for name in groups), schema.format(**types)]))
         arrow_output, reader = to_arrow_schema(output), TileReader()
+        memory = PairMemory() if self.runs == SAME_PAIRS else None
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cell = cell_type(reader.vectors(pa.Table.from_batches(batches)))
             if needs_targets and not cell.has_both_sides:
                 return
+            if memory:
+                memory.lend_to(cell)
             for columns in kernel(cell):
                 size = len(next(iter(columns.values())))
                 if size:
@@ -108,21 +115,28 @@ class Grid:
         """Deal the cells out to the tasks in turn. Spark would go by bytes, which say little about a cell's work."""
         spark, rows = self.rows.sparkSession, self.rows
         tasks = min(max(self.cells, cores(spark)), most_tasks(spark))
-        turn = F.lit(tasks)
+        turn, place = F.lit(tasks), F.col("cell")
         if self.tiling and (tiles := self.tiling.stored()) is not None:
-            # A task keeps to one tile of targets, so it reads them once and combines their results before any shuffle.
-            rows, tasks = tiles, min(tasks, _RUNS_PER_CORE * cores(spark))
-            turn = F.expr(f"IF(target_tiles > {tasks}, {tasks}, {tasks} - {tasks} % target_tiles)")
+            rows, tasks = tiles, min(tasks, RUNS_PER_CORE * cores(spark))
+            if self.runs == SAME_PAIRS:
+                # Neighbouring cells differ only in their targets, so a task combines each pair once for all of them.
+                turn, place = F.lit(tasks), F.expr(f"cell * {tasks} DIV {self.cells}")
+            else:
+                # A task keeps to one tile of targets, so it reads them once and combines their results unshuffled.
+                turn = F.expr(f"IF(target_tiles > {tasks}, {tasks}, {tasks} - {tasks} % target_tiles)")
         start = F.hash(*self.groups) if self.groups else F.lit(0)
-        task = F.pmod(start + F.col("cell"), turn).cast("int").alias("task")
+        task = F.pmod(start + place, turn).cast("int").alias("task")
         columns = [name for name in rows.columns if name in (*self.rows.columns, FOLDER)]
         return rows.select(*columns, task).repartitionById(tasks, "task")
 
 
-def triple_grid(targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = ()) -> Grid:
+def triple_grid(
+    targets: DataFrame, candidates: DataFrame, groups: Sequence[str] = (), runs: str = SAME_TARGETS
+) -> Grid:
     """Cells in which every target meets every unordered pair of the candidates in its group exactly once."""
     tile_rows = TARGET_TILE_FACTOR * setting(targets.sparkSession, TILE_ROWS)
-    return _triple_cells(gather(targets, candidates), groups, tile_count("count(target)", tile_rows))
+    grid = _triple_cells(gather(targets, candidates), groups, tile_count("count(target)", tile_rows))
+    return replace(grid, runs=runs)
 
 
 def pair_grid(candidates: DataFrame) -> Grid:

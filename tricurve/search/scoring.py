@@ -4,7 +4,7 @@ Most triples are ruled out by an upper bound that costs far less than their scor
 estimated, so nothing is missed, and every score that is returned is computed in full double precision.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import pairwise
 
@@ -53,6 +53,23 @@ def rescore(triples: Triples, targets: np.ndarray, candidates: np.ndarray, combi
     return scores
 
 
+class _KeptSketches:
+    """The sketches of those pairs of a cell that have been asked for so far."""
+
+    def __init__(self, cell: Cell, width: int):
+        self._rows, self._used = np.full((len(cell.candidates),) * 2, -1, np.int32), 0
+        self._sketches = np.empty((len(cell.pairs()[0]), width), np.float32)
+
+    def of(self, first: np.ndarray, second: np.ndarray, sketch: Callable[..., np.ndarray]) -> np.ndarray:
+        """The sketches of some distinct pairs. ``sketch`` makes those that are missing."""
+        rows = self._rows[first, second]
+        new = np.flatnonzero(rows < 0)
+        rows[new] = self._rows[first[new], second[new]] = self._used + np.arange(len(new))
+        self._sketches[rows[new]] = sketch(first[new], second[new])
+        self._used += len(new)
+        return self._sketches.take(rows, axis=0)
+
+
 class Scorer:
     """Finds the triples of a cell that score strictly above their target's floor, for any combiner.
 
@@ -91,7 +108,7 @@ class Scorer:
         Two vectors are at least as far apart as their angles to the slow waves differ. A rough combination is
         therefore compared only with the few targets that are nearly as rough.
         """
-        sketches, error = self._pair_sketches(first, second)
+        sketches, error = self._pair_sketches(first, second), self._sketch_error
         roughness = np.arccos((row_norms(sketches[:, :-1].astype(float)) + error + _SINGLE_EPS).clip(max=1))
         smooth = row_norms(self._target_sketches[:-1].T.astype(float)) - _SINGLE_EPS
         reach = np.nan_to_num(np.arccos(smooth.clip(max=1)) + np.arccos(self.floors.clip(-1, 1)) + 1e-6, nan=-1)
@@ -128,16 +145,22 @@ class Scorer:
             return self._singly(target, first[pair], second[pair], floors)
         return _above(self._all_scores(first, second, self.cell.unit_targets), floors, first, second)
 
-    def _pair_sketches(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, float]:
-        """The sketches of combined pairs, and how far rounding may have moved their coordinates."""
+    def _pair_sketches(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The sketches of combined pairs. Short ones are kept for the next cells with the same candidates."""
+        cell, waves = self.cell, self._waves.shape[1]
+        if cell.pair_work is None or waves > _WAVES:
+            return self._new_sketches(first, second)
+        kept = cell.of_pairs(id(self.combine), lambda: _KeptSketches(cell, waves + 1))
+        return kept.of(first, second, self._new_sketches)
+
+    def _new_sketches(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
         vectors = self._vectors_to_sketch
         waves = self._waves.astype(vectors.dtype, copy=False)
         coordinates, squares = np.empty((len(first), waves.shape[1])), np.empty(len(first))
         for block in slices(len(first), CACHED_ROWS * 8 // vectors.itemsize):
             combined = self.combine(vectors[first[block]], vectors[second[block]])
             coordinates[block], squares[block] = combined @ waves, np.vecdot(combined, combined)
-        error = float((np.sqrt(waves.shape[1]) + 1) * (len(waves) + 8) * np.finfo(vectors.dtype).eps / 2)
-        return _sketches(divide(coordinates, np.sqrt(squares)[:, None]), error), error
+        return _sketches(divide(coordinates, np.sqrt(squares)[:, None]), self._sketch_error)
 
     def _all_scores(self, first: np.ndarray, second: np.ndarray, unit_targets: np.ndarray) -> np.ndarray:
         scores = np.empty((len(first), len(unit_targets)), unit_targets.dtype)
@@ -154,6 +177,12 @@ class Scorer:
     def _vectors_to_sketch(self) -> np.ndarray:
         return self.cell.candidates
 
+    @cached_property
+    def _sketch_error(self) -> float:
+        """How far rounding may move the coordinates of a combined pair."""
+        length, waves = self._waves.shape
+        return float((np.sqrt(waves) + 1) * (length + 8) * np.finfo(self._vectors_to_sketch.dtype).eps / 2)
+
     @cached_property
     def _waves(self) -> np.ndarray:
         length = self.cell.targets.shape[1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tricurve.functions.combiners import Combiner, check_combiners
 from tricurve.functions.matrices import divide, nullable
 from tricurve.search.cell import TRIPLE_SCHEMA, Cell, Triples
-from tricurve.search.grid import LEAD, triple_grid
+from tricurve.search.grid import LEAD, SAME_PAIRS, triple_grid
 from tricurve.search.scoring import rescore, scorer_for
 
 _BATCH_ROWS = 50_000
@@ -45,7 +45,7 @@ def search_triples(
     def kernel(cell: Cell) -> Iterator[dict]:
         return (found.named(cell) for found in cell_matches(cell, combiner, threshold))
 
-    return triple_grid(targets, candidates, groups).apply(kernel, TRIPLE_SCHEMA)
+    return triple_grid(targets, candidates, groups, SAME_PAIRS).apply(kernel, TRIPLE_SCHEMA)
 
 
 def search_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
@@ -57,7 +57,7 @@ def search_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapp
             for found in cell_matches(cell, combiner, threshold):
                 yield {"combiner": pa.repeat(combiner, len(found.score))} | found.named(cell)
 
-    return triple_grid(targets, candidates).apply(kernel, f"combiner string, {TRIPLE_SCHEMA}")
+    return triple_grid(targets, candidates, runs=SAME_PAIRS).apply(kernel, f"combiner string, {TRIPLE_SCHEMA}")
 
 
 def compare_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Mapping[str, float]) -> DataFrame:
@@ -77,7 +77,7 @@ def compare_combiners(targets: DataFrame, candidates: DataFrame, thresholds: Map
                 yield columns | {"accepting": accepted[:, own].sum(axis=0)}
 
     schema = ", ".join([TRIPLE_SCHEMA, *(f"{name} double" for name in names), "accepting int"])
-    return triple_grid(targets, candidates).apply(kernel, schema).drop("score")
+    return triple_grid(targets, candidates, runs=SAME_PAIRS).apply(kernel, schema).drop("score")
 
 
 def search_with_gain(targets: DataFrame, candidates: DataFrame, threshold: float, gain: float) -> DataFrame:
