@@ -1,7 +1,8 @@
 """Beyond pairs: baskets of candidates whose mean resembles a target."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tricurve.functions.matrices import divide, row_cosines, unit_rows
 from tricurve.models.pursuit import pursue
@@ -14,11 +15,16 @@ def greedy_baskets(targets: DataFrame, candidates: DataFrame, most: int, least_g
 
     Returns ``(target, size, key, score)`` for each addition. Zero vectors take no part.
     """
-    states = pursue(nonzero_vectors(targets), nonzero_vectors(candidates), _cosine_of_mean, most, least_gain)
+    states = pursue(nonzero_vectors(targets), nonzero_vectors(candidates), _cosine_of_mean, most, least_gain, _summed)
     grown = states.where("size(picks) > 0")
     return grown.selectExpr("key AS target", "size(picks) AS size", "element_at(picks, -1) AS key", "score")
 
 
+def _summed(total: Column, vec: Column) -> Column:
+    """A basket is rated by its sum alone, which starts as an empty array."""
+    return F.zip_with(total, vec, lambda so_far, value: F.coalesce(so_far + value, value))
+
+
 def _cosine_of_mean(targets: np.ndarray, picked: np.ndarray, candidates: np.ndarray) -> np.ndarray:
     """(x.s + x.c) / |s + c| for each unit target x with the sum s of its basket, and each candidate c."""
     targets, sums = unit_rows(targets), picked.sum(axis=1)

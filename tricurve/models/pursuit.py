@@ -5,7 +5,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tricurve.functions.matrices import ranks, to_matrix
@@ -20,26 +20,35 @@ from tricurve.search.grid import single_grid
 # target (row) would reach with each candidate (column) as its next pick, or NaN to rule the candidate out.
 Rating = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
+# Takes what a state has kept of the vectors of its picks and the vector of the next pick. Returns what is kept now.
+Keeping = Callable[[Column, Column], Column]
+
 # Targets that are rated at a time, which bounds the working memory of a rating.
 _RATED_TARGETS = 256
 
 
-def pursue(targets: DataFrame, candidates: DataFrame, rate: Rating, most: int, least_gain: float) -> DataFrame:
+def pursue(
+    targets: DataFrame, candidates: DataFrame, rate: Rating, most: int, least_gain: float, keep: Keeping = F.concat
+) -> DataFrame:
     """The state of every target before its first pick and after each one.
 
     A state is the target's ``key`` and ``vec``, the keys of its ``picks``, their vectors end to end in ``picked``,
     and its ``score``. A target stops after ``most`` picks, or when a further one gains no more than ``least_gain``.
+    Every pass stores and shuffles the states, so a rating that needs fewer vectors, such as their sum, says what to
+    ``keep``.
     """
     no_picks = f"CAST(array() AS ARRAY<{dict(candidates.dtypes)['key']}>) AS picks"
     start = targets.selectExpr("key", "vec", no_picks, "slice(vec, 1, 0) AS picked", "double('-inf') AS score")
     state, lookup = together(targets.sparkSession, lambda: checkpoint(start), lambda: VectorLookup(candidates))
     states = [state]
     while len(states) <= most and not states[-1].isEmpty():
-        states.append(checkpoint(_after_next_pick(states[-1], lookup, rate, least_gain)))
+        states.append(checkpoint(_after_next_pick(states[-1], lookup, rate, least_gain, keep)))
     return reduce(DataFrame.unionByName, states)
 
 
-def _after_next_pick(state: DataFrame, candidates: VectorLookup, rate: Rating, least_gain: float) -> DataFrame:
+def _after_next_pick(
+    state: DataFrame, candidates: VectorLookup, rate: Rating, least_gain: float, keep: Keeping
+) -> DataFrame:
     def best_in_cell(cell: Cell) -> Iterator[dict]:
         n_targets, length = cell.targets.shape
         picked = to_matrix(cell.target_rows["picked"])
@@ -58,9 +67,8 @@ def _after_next_pick(state: DataFrame, candidates: VectorLookup, rate: Rating, l
     winners = attach_vectors(top_per_group(offers, ["key"], [best_first("new_score"), "pick"], 1), pick=candidates)
     # Spark underestimates rows that hold arrays. The hint keeps it from broadcasting either side.
     gaining = state.join(winners.hint("merge"), "key").where(F.expr("new_score - score") > least_gain)
-    return gaining.selectExpr(
-        "key", "vec", "array_append(picks, pick) AS picks", "concat(picked, pick_vec) AS picked", "new_score AS score"
-    )
+    grown = gaining.withColumn("picked", keep(F.col("picked"), F.col("pick_vec")))
+    return grown.selectExpr("key", "vec", "array_append(picks, pick) AS picks", "picked", "new_score AS score")
 
 
 def _already_picked(cell: Cell) -> tuple[np.ndarray, np.ndarray]:
