@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from tests.helpers import all_triples, assert_rows, matching, random_walks, vector_frame
+from tests.test_search import one_cell
 from tricurve.search import grid, triples
+from tricurve.search.cell import PairMemory
 
 LENGTH = 120
 SETS = random_walks(1, 48, LENGTH, "t", wobble=0.01), random_walks(2, 24, LENGTH, "c", wobble=0.01)
@@ -27,3 +29,13 @@ def test_a_pair_is_not_combined_again_for_every_tile_of_targets(spark, long_runs
     assert_rows(triples.search_triples(*(vector_frame(spark, side) for side in SETS), counting, 0.9998), expected)
     # Each match is combined once more, for its exact score.
     assert expected and combined.value - len(expected) < 2 * (24 * 23 // 2)
+
+
+def test_products_of_candidates_are_kept_only_while_these_stay_the_same():
+    targets, candidates = (np.array(list(side.values())) for side in SETS)
+    cells = [one_cell(targets[:5], candidates), one_cell(targets[5:], candidates), one_cell(targets, 2 * candidates)]
+    memory = PairMemory()
+    for cell in cells:
+        memory.lend_to(cell)
+    assert cells[1].gram is cells[0].gram
+    assert cells[2].gram == pytest.approx(4 * cells[0].gram)

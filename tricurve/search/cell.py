@@ -55,7 +55,7 @@ class Cell:
     @cached_property
     def gram(self) -> np.ndarray:
         """The dot products of the candidates with each other."""
-        return self.candidates @ self.candidates.T
+        return self.of_pairs("gram", lambda: self.candidates @ self.candidates.T)
 
     def of_pairs(self, name: Hashable, compute: Callable[[], Any]) -> Any:
         """A result that follows from the candidates alone. It is computed unless a ``PairMemory`` holds it."""
