@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import all_triples, assert_rows, matching, random_walks, vector_frame
 from tests.test_search import one_cell
@@ -39,3 +40,12 @@ def test_products_of_candidates_are_kept_only_while_these_stay_the_same():
         memory.lend_to(cell)
     assert cells[1].gram is cells[0].gram
     assert cells[2].gram == pytest.approx(4 * cells[0].gram)
+
+
+def most_tasks_of_a_pair(found):
+    return found.withColumn("task", F.spark_partition_id()).toPandas().groupby(["key1", "key2"]).task.nunique().max()
+
+
+def test_a_search_with_a_holdout_keeps_the_cells_of_a_pair_together(spark, long_runs):
+    found = triples.search_with_holdout(*(vector_frame(spark, side) for side in SETS), "avg", -2, steps=110)
+    assert most_tasks_of_a_pair(found) <= 2

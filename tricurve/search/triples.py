@@ -108,7 +108,7 @@ def search_with_holdout(
             yield found.named(cell) | {"holdout_score": nullable(rescore(found, *held_out, combiner))}
 
     parts = ["key", f"slice(vec, 1, {steps}) AS vec", f"slice(vec, {steps + 1}, size(vec)) AS holdout"]
-    grid = triple_grid(targets.selectExpr(*parts), candidates.selectExpr(*parts))
+    grid = triple_grid(targets.selectExpr(*parts), candidates.selectExpr(*parts), runs=SAME_PAIRS)
     return grid.apply(kernel, f"{TRIPLE_SCHEMA}, holdout_score double")
 
 
