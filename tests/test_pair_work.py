@@ -49,3 +49,8 @@ def most_tasks_of_a_pair(found):
 def test_a_search_with_a_holdout_keeps_the_cells_of_a_pair_together(spark, long_runs):
     found = triples.search_with_holdout(*(vector_frame(spark, side) for side in SETS), "avg", -2, steps=110)
     assert most_tasks_of_a_pair(found) <= 2
+
+
+def test_a_search_for_gains_keeps_the_cells_of_a_pair_together(spark, long_runs):
+    found = triples.search_with_gain(*(vector_frame(spark, side) for side in SETS), threshold=-2, gain=-2)
+    assert most_tasks_of_a_pair(found) <= 2

@@ -94,7 +94,7 @@ def search_with_gain(targets: DataFrame, candidates: DataFrame, threshold: float
             gaining = found.score - best_single > gain
             yield found.take(gaining).named(cell) | {"best_single": best_single[gaining]}
 
-    return triple_grid(targets, candidates).apply(kernel, f"{TRIPLE_SCHEMA}, best_single double")
+    return triple_grid(targets, candidates, runs=SAME_PAIRS).apply(kernel, f"{TRIPLE_SCHEMA}, best_single double")
 
 
 def search_with_holdout(
