@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import all_triples, assert_rows, matching, random_walks, vector_frame
-from tests.test_search import one_cell
-from tricurve.search import grid, triples
-from tricurve.search.cell import PairMemory
+from tests.test_search import brute_force, one_cell
+from tricurve.search import grid, scoring, triples
+from tricurve.search.cell import PairMemory, Triples
 
 LENGTH = 120
 SETS = random_walks(1, 48, LENGTH, "t", wobble=0.01), random_walks(2, 24, LENGTH, "c", wobble=0.01)
@@ -54,3 +54,18 @@ def test_a_search_with_a_holdout_keeps_the_cells_of_a_pair_together(spark, long_
 def test_a_search_for_gains_keeps_the_cells_of_a_pair_together(spark, long_runs):
     found = triples.search_with_gain(*(vector_frame(spark, side) for side in SETS), threshold=-2, gain=-2)
     assert most_tasks_of_a_pair(found) <= 2
+
+
+def test_boxes_of_pairs_skip_most_targets_and_miss_no_match(monkeypatch):
+    def counting(*arguments):
+        for pairs, reached in meetings(*arguments):
+            compared.append(len(pairs) * len(reached))
+            yield pairs, reached
+
+    compared, meetings = [], scoring._meetings
+    monkeypatch.setattr(scoring, "_meetings", counting)
+    cell = one_cell(*(np.array(list(random_walks(seed, 200, LENGTH).values())) for seed in (1, 2)))
+    exact = brute_force(cell.targets, cell.candidates, np.maximum)
+    found = Triples.concat(triples.cell_matches(cell, np.maximum, 0.996))
+    assert len(found.score) and np.sort(found.score) == pytest.approx(np.sort(exact[exact > 0.996]), abs=1e-12)
+    assert sum(compared) < exact.size / 2
