@@ -69,3 +69,13 @@ def test_boxes_of_pairs_skip_most_targets_and_miss_no_match(monkeypatch):
     found = Triples.concat(triples.cell_matches(cell, np.maximum, 0.996))
     assert len(found.score) and np.sort(found.score) == pytest.approx(np.sort(exact[exact > 0.996]), abs=1e-12)
     assert sum(compared) < exact.size / 2
+
+
+def test_the_minimum_needs_no_exact_products_of_single_candidates():
+    targets, candidates = (np.array(list(side.values())) for side in SETS)
+    candidates[:8, 0], candidates[8:12, ::2] = 0, 0
+    cell = one_cell(targets, candidates)
+    exact = brute_force(cell.targets, cell.candidates, np.minimum)
+    found = Triples.concat(triples.cell_matches(cell, "min", 0.995))
+    assert len(found.score) and np.sort(found.score) == pytest.approx(np.sort(exact[exact > 0.995]), abs=1e-12)
+    assert not cell.has_dots
