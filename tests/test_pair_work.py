@@ -4,9 +4,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import all_triples, assert_rows, matching, random_walks, vector_frame
+from tests.helpers import all_triples, assert_rows, matching, random_walks, series_frame, vector_frame
 from tests.test_search import brute_force, one_cell
-from tricurve.search import grid, scoring, triples
+from tricurve.search import grid, scoring, sql, triples
 from tricurve.search.cell import PairMemory, Triples
 
 LENGTH = 120
@@ -79,3 +79,12 @@ def test_the_minimum_needs_no_exact_products_of_single_candidates():
     found = Triples.concat(triples.cell_matches(cell, "min", 0.995))
     assert len(found.score) and np.sort(found.score) == pytest.approx(np.sort(exact[exact > 0.995]), abs=1e-12)
     assert not cell.has_dots
+
+
+def test_the_search_in_sql_keeps_the_cells_of_a_pair_together(spark, long_runs, monkeypatch):
+    monkeypatch.setattr(sql, "cores", grid.cores)
+    for name, side in zip(("run_targets", "run_candidates"), SETS):
+        series_frame(spark, side).createOrReplaceTempView(name)
+    found = sql.search_triples_sql(spark, "run_targets", "run_candidates", "max", 0.999, LENGTH)
+    assert_rows(found, matching(all_triples(*SETS, "max"), 0.999))
+    assert most_tasks_of_a_pair(found) <= 2
