@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import all_triples, assert_rows, matching, random_walks, series_frame, vector_frame
+from tests.test_execution import plan_of
 from tests.test_search import brute_force, one_cell
-from tricurve.search import grid, scoring, sql, triples
+from tricurve.search import distribution, grid, scoring, sql, triples
 from tricurve.search.cell import PairMemory, Triples
 
 LENGTH = 120
@@ -88,3 +89,16 @@ def test_the_search_in_sql_keeps_the_cells_of_a_pair_together(spark, long_runs,
     found = sql.search_triples_sql(spark, "run_targets", "run_candidates", "max", 0.999, LENGTH)
     assert_rows(found, matching(all_triples(*SETS, "max"), 0.999))
     assert most_tasks_of_a_pair(found) <= 2
+
+
+def test_a_sweep_counts_pairs_once_without_shuffling_their_names(spark, long_runs, capsys):
+    limits, expected = [0.999, 0.9997, 1.5], []
+    for combiner in ("avg", "max"):
+        scored = all_triples(*SETS, combiner)
+        for limit in limits:
+            found = matching(scored, limit)
+            targets, pairs = {row[0] for row in found}, {row[1:3] for row in found}
+            expected.append((combiner, limit, len(found), len(targets), len(pairs)))
+    counts = distribution.sweep_thresholds(*(vector_frame(spark, side) for side in SETS), ["avg", "max"], limits)
+    assert "key1" not in plan_of(counts, capsys)
+    assert_rows(counts, expected)
