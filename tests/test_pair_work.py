@@ -4,10 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import all_triples, assert_rows, matching, random_walks, series_frame, vector_frame
+from tests.helpers import all_triples, assert_rows, matching, random_walks, ranked, series_frame, vector_frame
 from tests.test_execution import plan_of
 from tests.test_search import brute_force, one_cell
-from tricurve.search import distribution, grid, scoring, sql, triples
+from tricurve.search import best, distribution, grid, scoring, sql, triples
 from tricurve.search.cell import PairMemory, Triples
 
 LENGTH = 120
@@ -102,3 +102,17 @@ def test_a_sweep_counts_pairs_once_without_shuffling_their_names(spark, long_run
     counts = distribution.sweep_thresholds(*(vector_frame(spark, side) for side in SETS), ["avg", "max"], limits)
     assert "key1" not in plan_of(counts, capsys)
     assert_rows(counts, expected)
+
+
+def test_the_best_triples_are_found_in_runs_of_neighbouring_cells(spark, long_runs, monkeypatch):
+    def recording(self):
+        dealt.append(deal_out(self))
+        return dealt[-1]
+
+    dealt, deal_out = [], grid.Grid._dealt_out
+    monkeypatch.setattr(grid.Grid, "_dealt_out", recording)
+    found = best.best_triples(*(vector_frame(spark, side) for side in SETS), ["min", "max"], 5)
+    expected = [(name, *triple) for name in ("min", "max") for triple in ranked(all_triples(*SETS, name))[:5]]
+    assert_rows(found.drop("place"), expected)
+    cells = dealt[0].toPandas().groupby("task").cell
+    assert (cells.max() - cells.min() + 1 == cells.nunique()).all()
