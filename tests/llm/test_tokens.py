@@ -110,3 +110,9 @@ def test_a_lossy_model_is_refused(model_file, tmp_path):
     (tmp_path / "lossy.model").write_bytes(model.SerializeToString())
     with pytest.raises(ValueError, match="lossless"):
         load_vocabulary(tmp_path / "lossy.model")
+
+
+def test_rare_words_reach_their_documents_as_ids_alone(spark, vocabulary, capsys):
+    encode_texts(spark.createDataFrame([(1, prose(1), None)], DOCUMENTS), vocabulary).explain()
+    collected = [step for step in capsys.readouterr().out.splitlines() if "collect_set" in step]
+    assert collected and not any("word" in step for step in collected)

@@ -67,16 +67,19 @@ class _Decoder:
         self.surfaces, self.unknown_id, self.prefix = vocabulary.surfaces, vocabulary.unknown_id, vocabulary.prefix
 
     def decode(self, lists: pa.Array) -> pa.Array:
-        joined, lengths = [], lists.value_lengths().fill_null(0).to_numpy()
-        for run in bounded_runs(lengths, _BLOCK_BYTES // 8):
-            ids = lists[run].flatten().fill_null(self.unknown_id).to_numpy()
-            pieces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id))
-            bounds = np.append(0, lengths[run].cumsum())
-            texts = pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces, mask=lists[run].is_null()), _NOTHING)
+        joined = []
+        for run in bounded_runs(lists.value_lengths().fill_null(0).to_numpy(), _BLOCK_BYTES // 8):
+            texts = self.spellings(lists[run])
             stripped = pc.binary_replace_slice(texts, 0, len(self.prefix), "")
             joined.append(pc.if_else(pc.starts_with(texts, self.prefix), stripped, texts))
         return pa.concat_arrays(joined).cast(pa.binary())
 
+    def spellings(self, lists: pa.Array) -> pa.Array:
+        ids = lists.flatten().fill_null(self.unknown_id).to_numpy()
+        pieces = self.surfaces.take(np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown_id))
+        bounds = np.append(0, lists.value_lengths().fill_null(0).to_numpy().cumsum())
+        return pc.binary_join(pa.LargeListArray.from_arrays(bounds, pieces, mask=lists.is_null()), _NOTHING)
+
 
 def _each(convert: Callable[[bytes], bytes], texts: pa.Array) -> pa.Array:
     return pa.array((text and convert(text) for text in texts.cast(pa.binary()).to_pylist()), pa.binary())
@@ -172,8 +175,10 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int =
     part = F.expr(f"row_number() OVER (PARTITION BY word ORDER BY key) DIV {_USERS_PER_ROW}")
     needs = _by_word(_rare_words(rows, frequent, cutter), rare_count).withColumn("part", part)
     wanted = needs.groupBy("word", "part").agg(F.collect_list("key").alias("keys"))
-    supplied = segment_words(wanted, vocabulary).selectExpr("explode(keys) AS key", "word", "ids")
-    rare = supplied.repartition("key").groupBy("key").agg(F.collect_set(F.struct("word", "ids")).alias("rare"))
+    # A word's ids spell it, so they travel without it, in the narrowest type that holds them.
+    narrow = "smallint" if len(vocabulary.surfaces) <= 1 << 15 else "int"
+    supplied = segment_words(wanted, vocabulary).selectExpr("explode(keys) key", f"CAST(ids AS ARRAY<{narrow}>) ids")
+    rare = supplied.repartition("key").groupBy("key").agg(F.collect_set("ids").alias("rare"))
 
     # Texts are nearly all that is shuffled, and Zstandard leaves a third less of them than Spark's default codec.
     @F.arrow_udf("binary")
@@ -184,7 +189,8 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, max_word_bytes: int =
     def spell(compressed: pa.Array, rare_words: pa.Array) -> pa.Array:
         spelt, texts = [], _each(zstandard.ZstdDecompressor().decompress, compressed)
         for run, words, bounds in cutter.blocks(texts):
-            own = pa.Table.from_struct_array(rare_words[run].flatten()).cast(_LEXICON)
+            rare_ids = rare_words[run].flatten().cast(_LEXICON.field("ids").type)
+            own = pa.table({"word": decoder.spellings(rare_ids), "ids": rare_ids}, schema=_LEXICON)
             known = pa.concat_tables([frequent.value, own, _overlong_words(words.dictionary, segmenter, cutter)])
             per_word = known["ids"].combine_chunks().take(_rows_in(known, words))
             ids = pa.ListArray.from_arrays(per_word.offsets.take(bounds), per_word.values, mask=texts[run].is_null())
