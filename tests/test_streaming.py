@@ -200,3 +200,16 @@ def test_running_cosines_keep_unwatched_series_out_and_split_a_much_watched_one(
     assert {row.key for row in job.sink.read().collect()} == {"x", "a"}
     assert largest_task(job.mentions("batch-0")) < 0.25
     assert_rows(job.read(), [(number, 2, 0.8) for number in range(0, 1800, 3)])
+
+
+def test_running_cosines_merge_the_batches_of_a_day_without_a_state_for_days(spark, tmp_path):
+    watches = spark.sql("SELECT 1L watch_id, 'x' stock, 'x' y1_article, 'unseen' y2_article, 'max' combiner")
+    prices, views = (Inbox(spark, tmp_path / table, table) for table in ("stock_prices", "article_views"))
+    job, copied = RunningCosines(spark, f"{tmp_path}/job", watches), ("x", hour(2), 7, hour(3))
+    job.catch_up(prices.deliver(("x", day(1), 1.0, None), ("x", day(2), 4.0, None)), views.deliver(copied))
+    prices.deliver(("x", day(1), 3.0, None), ("x", day(2), 2.0, None))
+    views.deliver(copied, ("x", hour(2, 5), 5, hour(3)), ("x", hour(1), 5, hour(9)))
+    query = job.start(prices.stream, views.stream, availableNow=True)
+    query.awaitTermination()
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
+    assert_rows(job.read(), [(1, 2, (3 * 5 + 4 * 12) / (5 * 13))])

@@ -6,14 +6,15 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tricurve.functions.combiners import COMBINERS
 from tricurve.functions.matrices import divide, nullable
 from tricurve.operators.lookup import Lookup, VectorLookup, attach_vectors, fits_broadcast
 from tricurve.runtime import HOT_KEY_ROWS, checkpoint, cores, setting
-from tricurve.streaming.daily import DAILY_KEY, DAILY_SCHEMA, daily_values_of_feeds
+from tricurve.search.cell import slices
+from tricurve.streaming.daily import daily_values_of_records, feed_records
 from tricurve.streaming.job import StreamJob
 from tricurve.watches import WatchedSeries
 
@@ -23,6 +24,9 @@ _ROLES = {"stock": "stock", "y1_article": "article", "y2_article": "article"}
 # A series with a third of a feed's rows gives each of its tasks a hundredth.
 _SALTS = 32
 
+# Histories that are put in order at a time, which bounds the working memory.
+_SETTLED_ROWS = 256
+
 
 class WatchAlerts(StreamJob):
     """Scores watches as they are submitted, against fixed series, and appends an alert for each that matches."""
@@ -46,11 +50,16 @@ class RunningCosines(StreamJob):
 
     A batch rescores only the watches with a series that it touched. Their scores are computed afresh from the
     stored days, because adjusting running sums for late rows would let rounding errors build up.
+
+    The only state is that which drops copies of views. A batch stores one row for each series, with what it adds to
+    each day, and these pieces are put together when a watch needs them.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, folder: str, watches: DataFrame):
         super().__init__(spark, folder)
-        self.sink = self.table("daily", DAILY_SCHEMA, DAILY_KEY)
+        self.sink = self.table("pieces", "kind string, key string, vec array<double>", ["key", "kind"], replacing=False)
         self.scores = self.table("scores", "watch_id bigint, n_days bigint, score double", key=["watch_id"])
 
         named = watches.where("stock IS NOT NULL AND y1_article <> y2_article")
@@ -61,7 +70,11 @@ class RunningCosines(StreamJob):
         self.few_watched = fits_broadcast(self.watched, "octet_length(key)")
 
     def changes(self, prices: DataFrame, view_log: DataFrame) -> DataFrame:
-        return daily_values_of_feeds(self._if_watched(prices, "stock"), self._if_watched(view_log, "article"))
+        return feed_records(self._if_watched(prices, "stock"), self._if_watched(view_log, "article"))
+
+    def for_sink(self, batch: str, changes: DataFrame) -> DataFrame:
+        in_turns = F.expr("flatten(collect_list(array(double(unix_date(day)), value))) AS vec")
+        return daily_values_of_records(changes).groupBy("kind", "key").agg(in_turns)
 
     def _if_watched(self, rows: DataFrame, kind: str) -> DataFrame:
         """Keep unwatched series out of the state. A stream cannot be counted first, so every name is salted."""
@@ -84,7 +97,8 @@ class RunningCosines(StreamJob):
         affected = checkpoint(self.mentions(batch).repartition(tasks, "watch_id").distinct())
 
         histories = VectorLookup(_histories(self.sink.read(among=_series_of(affected))))
-        attached = attach_vectors(affected, **dict.fromkeys(_ROLES, histories)).where("stock_vec IS NOT NULL")
+        named = affected.withColumns({role: _name(F.col(role)) for role in _ROLES})
+        attached = attach_vectors(named, **dict.fromkeys(_ROLES, histories)).where("stock_vec IS NOT NULL")
         cosine = F.arrow_udf(_cosines_on_priced_days, "double")("combiner", *[f"{role}_vec" for role in _ROLES])
         self.scores.merge(batch, attached.withColumns({"n_days": F.expr("size(stock_vec) DIV 2"), "score": cosine}))
 
@@ -96,10 +110,32 @@ def _series_of(watches: DataFrame) -> DataFrame:
     return watches.select(F.inline(F.array(*_ROLES))).distinct()
 
 
-def _histories(daily: DataFrame) -> DataFrame:
+def _name(series: Column) -> Column:
+    """A series' kind and key as one text. Joining on the struct would shuffle the vectors twice."""
+    return F.concat_ws(":", series["kind"], series["key"])
+
+
+def _histories(pieces: DataFrame) -> DataFrame:
     """One vector for each series, which lists its day numbers and their values in turns, oldest first."""
-    in_turns = F.expr("flatten(sort_array(collect_list(array(double(unix_date(day)), value)))) AS vec")
-    return daily.groupBy("kind", "key").agg(in_turns).selectExpr("struct(kind, key) AS key", "vec")
+
+    @F.arrow_udf("array<double>")
+    def settle(kinds: pa.Array, points: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_settled(kinds[part], points[part]) for part in slices(len(kinds), _SETTLED_ROWS)])
+
+    joined = pieces.groupBy("kind", "key").agg(F.flatten(F.collect_list("vec")).alias("vec"))
+    return joined.select(_name(F.struct("kind", "key")).alias("key"), settle("kind", "vec").alias("vec"))
+
+
+def _settled(kinds: pa.Array, histories: pa.Array) -> pa.Array:
+    """Each day once and in order, with a stock's highest price or the sum of an article's views."""
+    points, values = _points(histories)
+    order = np.argsort(points)
+    starts = np.flatnonzero(np.diff(points[order], prepend=-1))
+    rows, days = np.divmod(points[order[starts]], 1 << 32)
+    is_stock = pc.equal(kinds, "stock").to_numpy(zero_copy_only=False)[rows]
+    values = np.where(is_stock, *(rule.reduceat(values[order], starts) for rule in (np.maximum, np.add)))
+    offsets = 2 * np.searchsorted(rows, np.arange(len(histories) + 1))
+    return pa.ListArray.from_arrays(offsets, np.column_stack([days - (1 << 31), values]).ravel())
 
 
 def _points(histories: pa.Array) -> tuple[np.ndarray, np.ndarray]:
