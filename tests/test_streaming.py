@@ -213,3 +213,13 @@ def test_running_cosines_merge_the_batches_of_a_day_without_a_state_for_days(spa
     query.awaitTermination()
     assert [state.operatorName for state in query.lastProgress.stateOperators] == ["dedupe"]
     assert_rows(job.read(), [(1, 2, (3 * 5 + 4 * 12) / (5 * 13))])
+
+
+def test_stored_steps_are_read_without_a_sort_and_a_later_smaller_value_loses(spark, tmp_path, capsys):
+    inbox = Inbox(spark, tmp_path / "in", "key string, step int, value double")
+    job = TargetSearch(spark, f"{tmp_path}/job", vector_frame(spark, {"a": [1, 1], "b": [3, 3]}), "avg", 0.99, length=2)
+    job.catch_up(inbox.deliver(("x", 1, 5.0), ("x", 2, 5.0)))
+    job.catch_up(inbox.deliver(("x", 2, 1.0)))
+    job.sink.read().explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_rows(job.read(), [("x", "a", "b", 1.0)])
