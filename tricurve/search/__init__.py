@@ -2,5 +2,5 @@
 
 A *triple* is one target and two different candidates ``key1 < key2``. Its score is the cosine between the target
 and the element-wise combination of the candidates. ``grid`` spreads that work over the cluster in bounded cells,
-``scoring`` does the arithmetic of one cell, and the other modules decide what is kept.
+``scoring`` and ``shares`` do the arithmetic of one cell, and the other modules decide what is kept.
 """
