@@ -12,9 +12,10 @@ from tricurve.sources.stored_table import StoredTable
 
 # State lives in RocksDB. A batch uploads only its changes, and does not look rows up merely to count them.
 _STORE = "spark.sql.streaming.stateStore"
+_CHANGE_LOGS = f"{_STORE}.rocksdb.changelogCheckpointing.enabled"
 _STATE_SETTINGS = {
     f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    _CHANGE_LOGS: "true",
     f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
@@ -46,6 +47,9 @@ class StreamJob(ABC):
     output_mode = "update"
     sink: StoredTable
 
+    # A restart replays logged changes row by row. A job with a large state saves its files instead when it catches up.
+    large_state = False
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
@@ -80,7 +84,8 @@ class StreamJob(ABC):
             .foreachBatch(self._on_batch)
         )
         partitions = {"spark.sql.shuffle.partitions": str(state_partitions or cores(self.spark))}
-        with _settings(self.spark, _STATE_SETTINGS | partitions):
+        saving = {_CHANGE_LOGS: "false"} if self.large_state and trigger.get("availableNow") else {}
+        with _settings(self.spark, _STATE_SETTINGS | partitions | saving):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, *streams: DataFrame) -> None:

@@ -24,16 +24,28 @@ class ViewFileIngest(StreamJob):
 
 
 class DailyViews(StreamJob):
-    """Keeps each article's total per day. Only the totals that a batch touches are written."""
+    """Keeps each article's total per day.
+
+    State and table cost by the row, so the seven totals of an article's week share one. Only the weeks that a batch
+    touches are written.
+    """
+
+    large_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "article string, view_day date, views bigint, n_rows bigint"
-        self.sink = self.table("totals", schema, key=["article", "view_day"])
+        schema = "article string, monday date, views array<bigint>, n_rows array<bigint>"
+        self.sink = self.table("totals", schema, key=["article", "monday"])
 
     def changes(self, view_log: DataFrame) -> DataFrame:
-        by_day = feeds.counted_views(view_log).groupBy("article", F.expr("date(view_hour) AS view_day"))
-        return by_day.agg(F.sum("views").alias("views"), F.count("*").alias("n_rows"))
+        counted = feeds.counted_views(view_log).withColumn("weekday", F.expr("weekday(date(view_hour))"))
+        by_week = counted.groupBy("article", F.expr("date_sub(date(view_hour), weekday) AS monday"))
+        days = [F.when(F.col("weekday") == weekday, F.col("views")) for weekday in range(7)]
+        return by_week.agg(F.array(*map(F.sum, days)).alias("views"), F.array(*map(F.count, days)).alias("n_rows"))
+
+    def read(self) -> DataFrame:
+        days = self.sink.read().selectExpr("article", "monday", "posexplode(arrays_zip(views, n_rows)) AS (at, total)")
+        return days.where("total.n_rows > 0").selectExpr("article", "date_add(monday, at) AS view_day", "total.*")
 
 
 class LateViews(StreamJob):
