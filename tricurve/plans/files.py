@@ -21,10 +21,10 @@ from tricurve.sources.tables import read_table
 from tricurve.workflows import prepare_price_files, prepare_view_files
 
 
-def unpack_lines(spark: SparkSession, data_dir: str, table: str) -> str:
+def unpack_lines(spark: SparkSession, data_dir: str, table: str, compress: bool = False) -> str:
     """Restore a table of archived lines to the files in which they came, and return their folder."""
     folder = new_work_folder(spark, table)
-    write_line_files(read_table(spark, data_dir, table), folder)
+    write_line_files(read_table(spark, data_dir, table), folder, compress)
     return folder
 
 
